@@ -1,19 +1,15 @@
 """The arithmetic of one mini-batch: stacked LSTMs (Hochreiter and Schmidhuber, 1997) under dense layers.
 
 MLlib has no recurrent model, so this is the one piece that is written in NumPy. All weights are a single
-flat vector, which is what Spark broadcasts and averages. Arrays are laid out as (step, unit, sample).
+flat vector, which is what Spark broadcasts and averages. Inside, arrays are laid out as (step, unit, sample).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-# Takes the loss gradient of a layer's output, fills in that of its weights, and returns that of its input.
-Backward = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Network:
@@ -29,115 +25,128 @@ class Network:
         """Glorot-uniform weights and zero biases, except that forget gates start open."""
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(rows * columns for rows, columns in self._shapes()), np.float32)
-        for depth, matrix in enumerate(self._matrices(weights)):
+        for matrix in self.matrices(weights):
             limit = np.sqrt(6 / sum(matrix.shape))
             matrix[:, :-1] = random.uniform(-limit, limit, matrix[:, :-1].shape)
-            if depth < len(self.lstm_units):
-                units = self.lstm_units[depth]
-                matrix[2 * units : 3 * units, -1] = 1
+        for matrix, units in zip(self.matrices(weights), self.lstm_units):
+            matrix[2 * units : 3 * units, -1] = 1
         return weights
 
-    def predict(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """Map inputs of shape (sample, step, feature) to outputs of shape (sample, output)."""
-        return self.forward(weights, x)[0]
-
-    def forward(
-        self, weights: np.ndarray, x: np.ndarray, random: np.random.Generator | None = None
-    ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-        """The outputs, and a function from their loss gradient to that of the weights.
-
-        Dropout applies only if ``random`` is given.
-        """
-        signal, trail = x.transpose(1, 2, 0), []
-        for depth, (matrix, rate) in enumerate(zip(self._matrices(weights), self.dropout, strict=True)):
-            mask = None
-            if random is not None and rate:
-                mask = (random.random(signal.shape[-2:]) >= rate).astype(weights.dtype) / (1 - rate)
-                signal = signal * mask
-            if depth < len(self.lstm_units):
-                signal, backward = _lstm(matrix, signal, last_only=depth == len(self.lstm_units) - 1)
-            else:
-                signal, backward = _dense(matrix, signal, relu=depth < len(self.dropout) - 1)
-            trail.append((backward, mask))
-
-        def gradient(upstream: np.ndarray) -> np.ndarray:
-            flat, upstream = np.empty_like(weights), upstream.T
-            for (backward, mask), matrix in reversed(list(zip(trail, self._matrices(flat)))):
-                upstream = backward(upstream, matrix)
-                if mask is not None:
-                    upstream = upstream * mask
-            return flat
-
-        return signal.T, gradient
+    def matrices(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of a flat vector as one matrix per layer, whose last column is the bias."""
+        shapes = self._shapes()
+        pieces = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes]))
+        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
 
     def _shapes(self) -> list[tuple[int, int]]:
-        """Each layer's matrix, whose last column is the bias."""
         widths = (self.inputs, *self.lstm_units, *self.dense_units, self.outputs)
         return [
             (4 * units, below + units + 1) if depth < len(self.lstm_units) else (units, below + 1)
             for depth, (below, units) in enumerate(zip(widths, widths[1:]))
         ]
 
-    def _matrices(self, flat: np.ndarray) -> list[np.ndarray]:
-        shapes = self._shapes()
-        ends = np.cumsum([rows * columns for rows, columns in shapes])
-        return [flat[end - rows * columns : end].reshape(rows, columns) for (rows, columns), end in zip(shapes, ends)]
 
+class Layers:
+    """A network at work on a weight vector, which may be updated in place between mini-batches."""
 
-def _dense(matrix: np.ndarray, x: np.ndarray, relu: bool) -> tuple[np.ndarray, Backward]:
-    y = matrix[:, :-1] @ x + matrix[:, -1:]
-    if relu:
-        y = np.maximum(y, 0)
+    def __init__(self, network: Network, weights: np.ndarray) -> None:
+        self._dropout, self._gradient = network.dropout, np.empty_like(weights)
+        pairs = list(zip(network.matrices(weights), network.matrices(self._gradient)))
+        recurrent = len(network.lstm_units)
+        self._layers = [
+            _Lstm(*pair, last_only=depth == recurrent) if depth <= recurrent else _Dense(*pair, relu=depth < len(pairs))
+            for depth, pair in enumerate(pairs, start=1)
+        ]
+        self._masks: dict[int, np.ndarray] = {}
+
+    def forward(self, x: np.ndarray, random: np.random.Generator | None = None) -> np.ndarray:
+        """Map (sample, step, feature) to (sample, output). Dropout applies only if ``random`` is given."""
+        signal, self._masks = x.transpose(1, 2, 0), {}
+        for depth, (layer, rate) in enumerate(zip(self._layers, self._dropout, strict=True)):
+            if random is not None and rate:
+                self._masks[depth] = (random.random(signal.shape[-2:]) >= rate).astype(signal.dtype) / (1 - rate)
+                signal = signal * self._masks[depth]
+            signal = layer.forward(signal)
+        return signal.T
+
+    def backward(self, output_gradient: np.ndarray) -> np.ndarray:
+        """The gradient of the weights, given that of the last ``forward`` call's outputs."""
+        upstream = output_gradient.T
+        for depth in reversed(range(len(self._layers))):
+            upstream = self._layers[depth].backward(upstream)
+            if depth in self._masks:
+                upstream *= self._masks[depth]
+        return self._gradient
 
-    def backward(upstream: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        if relu:
-            upstream = upstream * (y > 0)
-        gradient[:, :-1], gradient[:, -1] = upstream @ x.T, upstream.sum(axis=1)
-        return matrix[:, :-1].T @ upstream
 
-    return y, backward
+class _Dense:
+    def __init__(self, matrix: np.ndarray, gradient: np.ndarray, relu: bool) -> None:
+        self._matrix, self._gradient, self._relu = matrix, gradient, relu
 
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        self._x, self._y = x, self._matrix[:, :-1] @ x + self._matrix[:, -1:]
+        return np.maximum(self._y, 0) if self._relu else self._y
 
-def _lstm(matrix: np.ndarray, x: np.ndarray, last_only: bool) -> tuple[np.ndarray, Backward]:
+    def backward(self, upstream: np.ndarray) -> np.ndarray:
+        if self._relu:
+            upstream = upstream * (self._y > 0)
+        self._gradient[:, :-1], self._gradient[:, -1] = upstream @ self._x.T, upstream.sum(axis=1)
+        return self._matrix[:, :-1].T @ upstream
+
+
+class _Lstm:
     """The matrix has the rows of the output, input and forget gates, then those of the candidate."""
-    (steps, width, size), units = x.shape, len(matrix) // 4
-    joined = np.empty((steps + 1, width + units + 1, size), matrix.dtype)  # input, previous output and 1
-    hidden = joined[:, width:-1]
-    joined[:-1, :width], hidden[0], joined[:, -1] = x, 0, 1
-    gates = np.empty((steps, 4, units, size), matrix.dtype)
-    cells = np.zeros((steps + 1, units, size), matrix.dtype)
-    squashed = np.empty((steps, units, size), matrix.dtype)
-    output, admit, forget, candidate = gates.swapaxes(0, 1)
-
-    for step, active in enumerate(gates):
-        np.matmul(matrix, joined[step], out=active.reshape(-1, size))
-        sigmoids = active[:3]  # as (1 + tanh(z / 2)) / 2, which cannot overflow
-        sigmoids *= 0.5
-        np.tanh(active, out=active)
-        sigmoids += 1
-        sigmoids *= 0.5
-        cells[step + 1] = forget[step] * cells[step] + admit[step] * candidate[step]
-        np.multiply(output[step], np.tanh(cells[step + 1], out=squashed[step]), out=hidden[step + 1])
-
-    def backward(upstream: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        slopes = (1 - gates) * gates
-        slopes[:, 0] *= squashed
-        slopes[:, 1] *= candidate
-        slopes[:, 2] *= cells[:-1]
-        slopes[:, 3] = admit * (1 - candidate * candidate)
-        to_cell = output * (1 - squashed * squashed)
-
-        d_joined = np.empty_like(joined[:-1])
-        d_hidden, d_cell = upstream if last_only else 0, np.zeros_like(cells[0])
+
+    def __init__(self, matrix: np.ndarray, gradient: np.ndarray, last_only: bool) -> None:
+        self._matrix, self._gradient, self._last_only = matrix, gradient, last_only
+        self._units = len(matrix) // 4
+        self._memory: dict[str, np.ndarray] = {}
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        (steps, width, size), units = x.shape, self._units
+        joined = self._buffer("joined", steps + 1, width + units + 1, size)  # input, previous output and 1
+        gates = self._buffer("gates", steps, 4, units, size)
+        cells, squashed = self._buffer("cells", steps + 1, units, size), self._buffer("squashed", steps, units, size)
+        hidden = joined[:, width:-1]
+        joined[:-1, :width], hidden[0], joined[:, -1], cells[0] = x, 0, 1, 0
+        for step, active in enumerate(gates):
+            np.matmul(self._matrix, joined[step], out=active.reshape(-1, size))
+            sigmoids = active[:3]  # as (1 + tanh(z / 2)) / 2, which cannot overflow
+            sigmoids *= 0.5
+            np.tanh(active, out=active)
+            sigmoids += 1
+            sigmoids *= 0.5
+            output, admit, forget, candidate = active
+            np.add(forget * cells[step], admit * candidate, out=cells[step + 1])
+            np.multiply(output, np.tanh(cells[step + 1], out=squashed[step]), out=hidden[step + 1])
+        self._trace = joined[:-1], gates, cells, squashed
+        return hidden[-1] if self._last_only else hidden[1:]
+
+    def backward(self, upstream: np.ndarray) -> np.ndarray:
+        joined, gates, cells, squashed = self._trace
+        steps, _, units, size = gates.shape
+        d_joined, d_gates = self._buffer("d_joined", *joined.shape), self._buffer("d_gates", 4 * units, steps, size)
+        d_hidden, d_cell = upstream if self._last_only else 0, np.zeros_like(cells[0])
         for step in reversed(range(steps)):
-            if not last_only:
+            output, admit, forget, candidate = gates[step]
+            if not self._last_only:
                 d_hidden = d_hidden + upstream[step]
-            d_cell += d_hidden * to_cell[step]
-            slopes[step, 0] *= d_hidden
-            slopes[step, 1:] *= d_cell
-            d_cell *= forget[step]
-            d_hidden = np.matmul(matrix.T, slopes[step].reshape(-1, size), out=d_joined[step])[width:-1]
-        gradient[:] = np.tensordot(slopes.reshape(steps, -1, size), joined[:-1], axes=([0, 2], [0, 2]))
-        return d_joined[:, :width]
-
-    return hidden[-1] if last_only else hidden[1:], backward
+            d_cell += d_hidden * output * (1 - squashed[step] ** 2)
+            slopes = (1 - gates[step]) * gates[step]
+            slopes[0] *= d_hidden * squashed[step]
+            slopes[1] *= candidate
+            slopes[2] *= cells[step]
+            slopes[3] = admit * (1 - candidate**2)
+            slopes[1:] *= d_cell
+            d_cell *= forget
+            d_gates[:, step] = slopes = slopes.reshape(-1, size)
+            d_hidden = np.matmul(self._matrix.T, slopes, out=d_joined[step])[-units - 1 : -1]
+        np.matmul(d_gates.reshape(-1, steps * size), joined.swapaxes(0, 1).reshape(-1, steps * size).T, out=self._gradient)
+        return d_joined[:, : -units - 1]
+
+    def _buffer(self, name: str, *shape: int) -> np.ndarray:
+        """Memory that is reused from one mini-batch to the next; allocating it costs as much as filling it."""
+        length = int(np.prod(shape))
+        if len(self._memory.get(name, ())) < length:
+            self._memory[name] = np.empty(length, self._matrix.dtype)
+        return self._memory[name][:length].reshape(shape)

@@ -10,8 +10,8 @@ from typing import Literal
 from episeries.learning.network import Network
 from episeries.operators.splits import SEED
 
-# However small the step budget, a second epoch shows whether the loss is falling.
-_MIN_EPOCHS = 2
+# Dividing a batch further than this only adds overhead.
+_MIN_SHARD_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,12 @@ class Recipe:
 
     Attributes:
         dropout: One rate per layer, the output included, for that layer's input.
-        batch_size: Samples per optimiser step on each shard.
+        batch_size: Samples per optimiser step, of which each shard takes a share.
         epochs: The most epochs to run. An epoch uses every training sample once.
         patience: Stop after this many epochs without validation gain, and keep the best weights.
         halving_patience: Halve the learning rate after every so many epochs without validation gain.
-        step_budget: Lower ``epochs`` to as many as it takes to make this many optimiser steps. An epoch
-            of a large table is very many steps, so it needs far fewer epochs than a small one.
+        step_budget: Lower ``epochs`` to as many as it takes to make this many optimiser steps, but not below
+            ``min_epochs``. An epoch of a large table is very many steps, so it needs far fewer of them.
     """
 
     lookback: int
@@ -51,16 +51,20 @@ class Recipe:
     patience: int | None = None
     halving_patience: int | None = None
     step_budget: int | None = None
+    min_epochs: int = 1
     seed: int = SEED
 
     def network(self, inputs: int) -> Network:
         return Network(inputs, tuple(self.lstm_units), tuple(self.dense_units), self.horizon, tuple(self.dropout))
 
-    def epoch_limit(self, samples_per_shard: float) -> int:
+    def shard_batch_size(self, shards: int) -> int:
+        return min(self.batch_size, max(self.batch_size // shards, _MIN_SHARD_BATCH))
+
+    def epoch_limit(self, samples: int, shards: int) -> int:
         if self.step_budget is None:
             return self.epochs
-        steps_per_epoch = max(math.ceil(samples_per_shard / self.batch_size), 1)
-        return min(self.epochs, max(math.ceil(self.step_budget / steps_per_epoch), _MIN_EPOCHS))
+        steps_per_epoch = max(math.ceil(samples / shards / self.shard_batch_size(shards)), 1)
+        return min(self.epochs, max(math.ceil(self.step_budget / steps_per_epoch), self.min_epochs))
 
     def halves_at(self, stale: int) -> bool:
         return bool(self.halving_patience and stale and stale % self.halving_patience == 0)

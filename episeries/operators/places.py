@@ -20,8 +20,13 @@ def slug_ids(cities: DataFrame) -> DataFrame:
 
 
 def select_cities(cities: DataFrame, slugs: Sequence[str] | None) -> DataFrame:
-    """The cities with the given slugs, or all without a list."""
-    return cities if slugs is None else cities.where(F.col("slug").isin(list(slugs)))
+    """The cities with the given slugs, or all without a list. A list that matches none is a mistake."""
+    if slugs is None:
+        return cities
+    chosen = cities.where(F.col("slug").isin(list(slugs)))
+    if chosen.isEmpty():
+        raise ValueError(f"No city has any of the slugs {list(slugs)}.")
+    return chosen
 
 
 def cities_with_series(cities: DataFrame, series: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from episeries.functions.weeks import Week
+from episeries.operators.columns import union_all
 from episeries.operators.rollup import roll_up
 from episeries.plans.result import write_reports
 from episeries.runtime.workspace import work_folder
-from episeries.sources import case_files, epiweek_files, weather_files
+from episeries.sources import case_files, epiweek_files, stations, weather_files
 from episeries.sources.delimited import scan_lines
 from episeries.sources.landing import classify, find_case_files, find_weather_files, is_csv_file, read_packed_folder
 from episeries.sources.tables import read_table, table_path
@@ -69,3 +70,15 @@ def load_epiweek_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded year-and-week files as sums per file, code and opening Sunday."""
     matched = epiweek_files.match_headers(landed(spark, data_dir, "downloads").where(is_csv_file()))
     return roll_up(epiweek_files.epiweek_rows(matched), ["path", "code"], Week.SUNDAY_START, ["cases"])
+
+
+def unloadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file that a load would pass over, with the load and the reason, before any load is run."""
+    downloads = landed(spark, data_dir, "downloads").where(is_csv_file())
+    by_load = {
+        "cases": case_files.rejected_files(case_files.match_headers(inbox_case_files(spark, data_dir))),
+        "weather": weather_files.skipped_files(weather_files.detect_measures(inbox_weather_files(spark, data_dir))),
+        "epiweeks": epiweek_files.skipped_files(epiweek_files.match_headers(downloads)),
+        "stations": stations.skipped_exports(stations.open_exports(landed(spark, data_dir, "stations"))),
+    }
+    return union_all(files.selectExpr("path", f"'{load}' as load", "reason") for load, files in by_load.items())

@@ -9,11 +9,13 @@ from episeries.operators.extracts import history_start
 from episeries.operators.features import finite_weather
 from episeries.operators.places import slug_ids, unseen_cities
 from episeries.operators.reports import weekly_updates
+from episeries.operators.rollup import WEATHER_MEASURES, roll_up_weather
 from episeries.plans import backfill, ingest, raw_loads, store_setup
 from episeries.queries.landing import inbox_case_files, inbox_weather_files, landed
 from episeries.queries.run_dates import RUN_AT, RUN_DATE
 from episeries.runtime.workspace import work_folder
 from episeries.sources.landing import is_csv_file
+from episeries.sources.stations import station_readings
 from episeries.sources.tables import read_table
 from episeries.store import schemas
 from episeries.store.table import Table, TableSpec
@@ -72,6 +74,15 @@ def upsert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.upsert(updates, keep_known=["total_cases"]).read()
 
 
+def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly weather after applying the station readings of known cities. A dead sensor erases nothing."""
+    readings = station_readings(read_table(spark, data_dir, "station_days"))
+    days = readings.selectExpr("place", "date", "temp_media as temp", "chuva as prec", "umi_media as umid")
+    weeks = roll_up_weather(days, "place").join(slug_ids(read_table(spark, data_dir, "cities")), "place")
+    table = work_copy(finite_weather(read_table(spark, data_dir, "weather_weekly")), schemas.WEATHER_WEEKLY)
+    return table.upsert(weeks, keep_known=WEATHER_MEASURES).read()
+
+
 def extend_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city dimension after appending the reported places that it lacks, which are marked ``is_new``."""
     table = work_copy(read_table(spark, data_dir, "cities"), schemas.CITIES)

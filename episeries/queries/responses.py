@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from episeries.functions.weeks import epiweek_start
 from episeries.operators import extracts
 from episeries.queries.run_dates import RUN_DATE
 from episeries.sources.alerts import alert_attempts, alert_lines, pivot_diseases
 from episeries.sources.catalog import select_resources
 from episeries.sources.tables import read_table, spread
-from episeries.sources.weather_service import archive_days, archive_responses
+from episeries.sources.weather_service import archive_days, archive_responses, bad_polls, parse_polls
 
 
 def flatten_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,25 @@ def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw counts that newer alerts have revised, which an insert-only load leaves stale."""
     fresh = extracts.alerts_by_city(pivot_disease_alerts(spark, data_dir), read_table(spark, data_dir, "cities"))
     return extracts.revised_counts(read_table(spark, data_dir, "raw_cases"), fresh)
+
+
+def observed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's weeks with the diseases that reported them, which tells a pivoted 0 from a missing response."""
+    lines = alert_lines(read_table(spark, data_dir, "api_responses"), extracts.alert_years(RUN_DATE))
+    return lines.groupBy("geocode", "date").agg(F.sort_array(F.collect_set("disease")).alias("diseases"))
+
+
+def epiweek_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert service's date for each epidemiological week, beside the one that year-and-week files are given.
+
+    The latter follows ISO weeks. ``days_off`` shows the years in which that puts their counts a week astray.
+    """
+    weeks = pivot_disease_alerts(spark, data_dir).groupBy("se", "date").agg(F.count("*").alias("places"))
+    dated = weeks.withColumn("iso_date", epiweek_start(F.expr("se div 100"), F.col("se") % 100))
+    return dated.withColumn("days_off", F.datediff("iso_date", "date"))
+
+
+def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weather polls of each place brought no observation, by what was wrong with them."""
+    rejected = bad_polls(parse_polls(read_table(spark, data_dir, "weather_polls")))
+    return rejected.groupBy("city", "problem").agg(F.count("*").alias("polls"), F.max("poll_id").alias("last_poll_id"))

@@ -36,3 +36,9 @@ def weather_with_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case counts beside every week of station weather."""
     readings = station_readings(read_table(spark, data_dir, "station_days"))
     return features.weather_with_cases(readings, read_table(spark, data_dir, "case_reports"))
+
+
+def cases_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored case week beside its weather, where that is known."""
+    cases, weather = read_table(spark, data_dir, "weekly_cases"), read_table(spark, data_dir, "weather_weekly")
+    return features.cases_with_weather(cases, weather)

@@ -7,11 +7,11 @@ every week that changed, which makes the upsert safe to repeat when a micro-batc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from episeries.functions.numbers import parse_count
 from episeries.functions.weeks import Week
@@ -21,49 +21,45 @@ from episeries.operators.rollup import roll_up
 from episeries.runtime.workspace import cached
 from episeries.sources.weather_service import archive_days, archive_responses
 from episeries.store.schemas import LIVE_CASES, LIVE_WEATHER, WEEKLY_CASES
-from episeries.store.table import Table
+from episeries.store.table import Table, TableSpec
 from episeries.streaming.sink import start
 
 
 def refresh_from_reports(reports: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Weekly cases per place from reports, of which the highest ``row_id`` of each day counts."""
-    spark = reports.sparkSession
     days = keyed_reports(reports).withColumn("cases", parse_count("total_cases"))
     weekly = _roll_up_latest(days, "place", "row_id", sums=["cases"]).withColumn("total_cases", F.col("cases"))
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        Table(spark, table_path, LIVE_CASES).upsert(changed)
-
-    return start(weekly.writeStream.outputMode("update").foreachBatch(upsert), table_path, "reports", every)
+    return start(_upserting(weekly, table_path, LIVE_CASES), table_path, "reports", every)
 
 
 def refresh_from_notifications(
     notifications: DataFrame, cities: DataFrame, table_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Weekly cases per city from coded notifications, which all add up. Their sum replaces what was stored."""
-    spark = notifications.sparkSession
-    weekly = roll_up(dated_notifications(notifications), ["code"], Week.MONDAY_START, ["cases"])
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # The join may skip its input, as when no city has a code, and skipped state is never committed.
-        with cached(changed):
-            changed.count()
-            batch = attach_cities(changed, cities).withColumn("total_cases", F.col("cases"))
-            Table(spark, table_path, WEEKLY_CASES).upsert(batch)
-
-    return start(weekly.writeStream.outputMode("update").foreachBatch(upsert), table_path, "notifications", every)
+    by_code = roll_up(dated_notifications(notifications), ["code"], Week.MONDAY_START, ["cases"])
+    weekly = by_code.withColumn("total_cases", F.col("cases"))
+    # Cities are joined to the changed weeks and not to the notifications, whose codes are heavily skewed.
+    writer = _upserting(weekly, table_path, WEEKLY_CASES, lambda changed: attach_cities(changed, cities))
+    return start(writer, table_path, "notifications", every)
 
 
 def refresh_from_archives(responses: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Weekly weather per city from overlapping daily responses, so that a fragment revises only its own days."""
-    spark = responses.sparkSession
     days = archive_days(archive_responses(responses).where("city_id is not null"))
     weekly = _roll_up_latest(days, "city_id", "struct(response_id, position)", sums=["prec"], means=["temp", "umid"])
+    return start(_upserting(weekly, table_path, LIVE_WEATHER), table_path, "archives", every)
+
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        Table(spark, table_path, LIVE_WEATHER).upsert(changed)
+def _upserting(
+    weekly: DataFrame, table_path: str, spec: TableSpec, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataStreamWriter:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        # Spark 4.1 fails to cache a micro-batch that still carries the ordering of a sort-based aggregate.
+        with cached(batch.sortWithinPartitions("date")) as changed:
+            changed.count()  # commits the state of every partition, even if a join were to skip its input
+            Table(weekly.sparkSession, table_path, spec).upsert(to_rows(changed))
 
-    return start(weekly.writeStream.outputMode("update").foreachBatch(upsert), table_path, "archives", every)
+    return weekly.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 def _roll_up_latest(days: DataFrame, key: str, rank: str, sums: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
