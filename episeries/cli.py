@@ -40,7 +40,7 @@ from episeries.sources.landing import find_case_files, find_weather_files, read_
 from episeries.sources.tables import read_table, stream_table
 from episeries.store.migration import migrate
 from episeries.store.schemas import CITIES, FACTS, open_table
-from episeries.store.table import read_stored
+from episeries.store.table import read_stored, unused_folders
 from episeries.streaming import kpis, observations, weekly
 
 Argument = tuple[str, dict[str, Any]]
@@ -69,9 +69,11 @@ PATHS = argument("paths", "files or folders to read", nargs="+")
 START = argument("--start", "drop earlier weeks; five years back by default", type=dt.date.fromisoformat)
 SLUGS = argument("--slugs", "load only these cities", nargs="+")
 WEEKS = argument("--weeks", "weeks to forecast", type=int, default=FORECAST_WEEKS)
-EPOCHS = argument("--epochs", "the most epochs to run", type=int)
-STEP_BUDGET = argument("--step-budget", "run only as many epochs as make this many steps", type=int)
-PROGRESS = argument("--progress", "folder that keeps finished epochs, to resume from")
+TRAINING = (
+    argument("--epochs", "the most epochs to run", type=int),
+    argument("--step-budget", "run only as many epochs as make this many steps", type=int),
+    argument("--progress", "folder that keeps finished epochs, to resume from"),
+)
 
 
 @command("set-up", STORE, argument("--data-dir", "folder of Parquet tables to fill the store from"))
@@ -80,7 +82,9 @@ def set_up(spark: SparkSession, args: Namespace) -> JobResult:
     return store_setup.set_up_store(spark, args.store, store_contents(spark, args.data_dir) if args.data_dir else {})
 
 
-@command("migrate", STORE, argument("name", "table to migrate", choices=FACTS), argument("paths", "older data", nargs="*"))
+@command(
+    "migrate", STORE, argument("name", "table to migrate", choices=FACTS), argument("paths", "older data", nargs="*")
+)
 def migrate_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a table, and Parquet data of older schemas, to the current schema."""
     return migrate(spark, args.paths, f"{args.store}/{args.name}", FACTS[args.name]).read()
@@ -119,7 +123,9 @@ def ingest_coded(spark: SparkSession, args: Namespace) -> JobResult:
     return ingest.ingest_coded_cases(args.paths, cities, table, _start(args), args.slugs)
 
 
-@command("ingest-archive", STORE, DATA_DIR, START, argument("--end", "drop later weeks", type=dt.date.fromisoformat), SLUGS)
+@command(
+    "ingest-archive", STORE, DATA_DIR, START, argument("--end", "drop later weeks", type=dt.date.fromisoformat), SLUGS
+)
 def ingest_archive(spark: SparkSession, args: Namespace) -> JobResult:
     """Upsert daily weather responses."""
     responses, cities = read_table(spark, args.data_dir, "api_responses"), _stored(spark, args, "cities")
@@ -145,7 +151,14 @@ def ingest_alerts(spark: SparkSession, args: Namespace) -> JobResult:
 @command(
     "import-stations",
     TABLE,
-    argument("--export", "a file or folder and its source", nargs=2, metavar=("PATH", "SOURCE"), action="append", required=True),
+    argument(
+        "--export",
+        "a file or folder and its source",
+        nargs=2,
+        metavar=("PATH", "SOURCE"),
+        action="append",
+        required=True,
+    ),
     argument("--keep-missing", "store absent readings as null instead of 0", action="store_true"),
 )
 def import_stations(spark: SparkSession, args: Namespace) -> JobResult:
@@ -193,7 +206,9 @@ def build_features(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.store_feature_table(cases, weather, f"{args.store}/features_wide", args.origin)
 
 
-@command("export", STORE, argument("folder", "new folder"), argument("--period", "span", choices=PERIODS, default="12m"))
+@command(
+    "export", STORE, argument("folder", "new folder"), argument("--period", "span", choices=PERIODS, default="12m")
+)
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write one CSV per city with its cases, temperature and four-week mean."""
     cases, weather = _stored(spark, args, "weekly_cases"), _stored(spark, args, "weather_weekly")
@@ -202,7 +217,9 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(
     "train-univariate",
-    *(STORE, MODEL, EPOCHS, STEP_BUDGET, PROGRESS),
+    STORE,
+    MODEL,
+    *TRAINING,
     argument("--window", "weeks that the model sees", type=int, default=UNIVARIATE.lookback),
 )
 def train_univariate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -212,7 +229,7 @@ def train_univariate(spark: SparkSession, args: Namespace) -> DataFrame:
     return univariate.score_test_year(cases, args.model)
 
 
-@command("train-multi-horizon", STORE, MODEL, EPOCHS, STEP_BUDGET, PROGRESS)
+@command("train-multi-horizon", STORE, MODEL, *TRAINING)
 def train_multi_horizon(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Train the twelve-week model on the wide feature table and give its loss curve."""
     recipe = _scheduled(MULTI_HORIZON, args)
@@ -220,7 +237,7 @@ def train_multi_horizon(spark: SparkSession, args: Namespace) -> DataFrame | Non
     return model and model.loss_curve(spark)
 
 
-@command("train-station", DATA_DIR, MODEL, EPOCHS, STEP_BUDGET, PROGRESS)
+@command("train-station", DATA_DIR, MODEL, *TRAINING)
 def train_station(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the next-week model on station weather and give the errors of its splits."""
     features = materialize(station_features(spark, args.data_dir), "station-features")
@@ -228,22 +245,36 @@ def train_station(spark: SparkSession, args: Namespace) -> DataFrame:
     return station_model.evaluate(features, args.model).select("split", "split_mse", "split_mae").distinct()
 
 
-@command("tune", STORE, argument("best", "folder for the best settings"), EPOCHS, STEP_BUDGET)
+@command("tune", STORE, argument("best", "folder for the best settings"), *TRAINING)
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Search settings of the next-week model and save the best."""
+    """Search settings of the next-week model on cases and weather, and save the best."""
     cases, weather = _stored(spark, args, "weekly_cases"), _stored(spark, args, "weather_weekly")
-    return tuning.tune(cases, weather, args.best, epochs=args.epochs or tuning.EPOCHS, step_budget=args.step_budget)
+    schedule = {"epochs": args.epochs or tuning.EPOCHS, "step_budget": args.step_budget}
+    return tuning.tune(cases, weather, args.best, progress_path=args.progress, **schedule)
+
+
+@command("train-tuned", STORE, MODEL, argument("--best", "folder of a finished search"), *TRAINING)
+def train_tuned(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the next-week model on cases and weather under the best known settings."""
+    cases, weather = _stored(spark, args, "weekly_cases"), _stored(spark, args, "weather_weekly")
+    settings = tuning.best_settings(spark, args.best) if args.best else tuning.DEFAULT_SETTINGS
+    if settings is None:
+        raise SystemExit(f"No search has saved settings in {args.best}.")
+    tuning.train(cases, weather, args.model, _scheduled(settings.recipe(), args), args.progress)
+    return tuning.score_validation(cases, weather, args.model)
 
 
 @command(
     "backtest",
-    *(STORE, TABLE, EPOCHS, STEP_BUDGET),
+    STORE,
+    TABLE,
+    *TRAINING,
     argument("--cutoffs", "days on which to refit", type=dt.date.fromisoformat, nargs="+", required=True),
 )
 def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refit the next-week model at each cutoff and save its errors over the following year."""
     cases = _stored(spark, args, "weekly_cases")
-    return univariate.backtest(cases, args.cutoffs, args.table, _scheduled(UNIVARIATE, args))
+    return univariate.backtest(cases, args.cutoffs, args.table, _scheduled(UNIVARIATE, args), args.progress)
 
 
 @command("forecast", STORE, argument("--model", "a twelve-week model; the last count is repeated without one"), WEEKS)
@@ -273,6 +304,12 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_stored(spark, args.path)
 
 
+@command("unused", argument("path", "folder of a stored table"))
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that a stored table no longer uses."""
+    print(*unused_folders(spark, args.path), sep="\n")
+
+
 @command("query", argument("name", "module and function, such as serving.dashboard_kpis"), DATA_DIR)
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries over a data folder."""

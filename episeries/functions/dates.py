@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from episeries.functions.text import SPACE, whole_cell
 
-_ISO = r"((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
+_ISO = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _SLASHED = rf"\A{SPACE}*+([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}){SPACE}*+\z"
 _MONTH_FIRST = "$3-$1-$2"
 _DAY_FIRST = "$3-$2-$1"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from episeries.functions.text import SPACE, fold, has_text, strip_accents, title_case, trim
+from episeries.functions.text import SPACE, fold, has_text, strip_accents, title_case, trim, whole_cell
 
 CODE_LENGTH = 7
 
@@ -61,9 +61,9 @@ def name_in_path(path: Column | str) -> Column:
 
 def padded_code(code: Column | str) -> Column:
     """A municipality code with its leading zeros restored. Long codes are not cut; blank ones are null."""
-    code = trim(code)
-    length = F.length(code)
-    return F.lpad(code, F.when(length > CODE_LENGTH, length).when(length > 0, CODE_LENGTH), "0")
+    full_length = whole_cell(code, f"[0-9]{{{CODE_LENGTH}}}")
+    trimmed = F.nullif(trim(code), F.lit(""))
+    return F.coalesce(full_length, F.lpad(trimmed, F.greatest(F.length(trimmed), F.lit(CODE_LENGTH)), "0"))
 
 
 def _join_words(text: Column, separator: str) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from episeries.functions.text import whole_cell
 
 # A plain cast would also take "NaN", "Infinity", "1d" and hexadecimal floats for numbers.
-_NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
-_INTEGER = r"([+-]?[0-9]++)"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?"
+_INTEGER = r"[+-]?+[0-9]++"
 
 
 def finite(value: Column) -> Column:
@@ -44,7 +44,7 @@ def parse_integer(cell: Column | str) -> Column:
 def parse_truncated(cell: Column | str) -> Column:
     """A number truncated toward zero; null if the cell is no number or exceeds 64 bits."""
     # Plain digits are read exactly. Only forms such as .5 and 1e3 take the way through a double.
-    plain = whole_cell(cell, _INTEGER + r"(?:\.[0-9]*+)?").try_cast("bigint")
+    plain = F.substring_index(whole_cell(cell, _INTEGER + r"\.?+[0-9]*+"), ".", 1).try_cast("bigint")
     other = whole_cell(cell, r"(?=.*[.eE])" + _NUMBER).try_cast("double").try_cast("bigint")
     return F.coalesce(plain, other)
 

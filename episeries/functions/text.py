@@ -29,8 +29,11 @@ def has_text(text: Column | str) -> Column:
 
 
 def whole_cell(text: Column | str, pattern: str) -> Column:
-    """The first group of ``pattern`` if the pattern matches the whole trimmed text, else null."""
-    return F.nullif(F.regexp_extract(text, rf"\A{SPACE}*+{pattern}{SPACE}*+\z", 1), F.lit(""))
+    """The trimmed text if ``pattern`` matches all of it, else null."""
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming costs several times as much as matching, and few cells need it.
+    padded = rf"\A{SPACE}*+(?:{pattern}){SPACE}*+\z"
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text).when(text.rlike(padded), trim(text))
 
 
 def lower_case(text: Column | str) -> Column:

@@ -141,7 +141,8 @@ class _Lstm:
             d_cell *= forget
             d_gates[:, step] = slopes = slopes.reshape(-1, size)
             d_hidden = np.matmul(self._matrix.T, slopes, out=d_joined[step])[-units - 1 : -1]
-        np.matmul(d_gates.reshape(-1, steps * size), joined.swapaxes(0, 1).reshape(-1, steps * size).T, out=self._gradient)
+        all_inputs = joined.swapaxes(0, 1).reshape(-1, steps * size)
+        np.matmul(d_gates.reshape(-1, steps * size), all_inputs.T, out=self._gradient)
         return d_joined[:, : -units - 1]
 
     def _buffer(self, name: str, *shape: int) -> np.ndarray:

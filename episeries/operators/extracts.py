@@ -32,7 +32,11 @@ def extract_manifest(cities: DataFrame, run_date: dt.date) -> DataFrame:
     """What a full load fetches: each disease and year of a city with a code, and weather where it has coordinates."""
     coded = cities.select(F.col("id").alias("city_id"), padded_code("ibge_code").alias("geocode")).dropna()
     alerts = _with_requests(coded, alert_years(run_date)).selectExpr(
-        "city_id", "disease as subject", "make_date(year, 1, 1) as start_date", "make_date(year, 12, 31) as end_date", "geocode"
+        "city_id",
+        "disease as subject",
+        "make_date(year, 1, 1) as start_date",
+        "make_date(year, 12, 31) as end_date",
+        "geocode",
     )
     weather = with_coordinates(cities).select(
         F.col("id").alias("city_id"),
@@ -68,7 +72,9 @@ def pending_requests(attempts: DataFrame, years: range) -> DataFrame:
 def alerts_by_city(extract: DataFrame, cities: DataFrame) -> DataFrame:
     """Pivoted alerts as raw case rows, one per city and date. If a date has two week numbers the lower counts."""
     columns = {"dengue": "dengue", "zika": "zika", "chik": "chikungunya"}
-    dated = extract.groupBy("geocode", "date").agg(*(F.min_by(disease, "se").alias(name) for name, disease in columns.items()))
+    dated = extract.groupBy("geocode", "date").agg(
+        *(F.min_by(disease, "se").alias(name) for name, disease in columns.items())
+    )
     return attach_cities(dated, cities, "geocode").select("city_id", "date", *columns)
 
 

@@ -56,7 +56,8 @@ def known_counts(cases: DataFrame) -> DataFrame:
 
 def cases_with_weather(cases: DataFrame, weather: DataFrame, key: str = "city_id") -> DataFrame:
     """Every case week with its finite weather measures, where there are any."""
-    return join_series(cases.select(key, "date", "cases"), finite_weather(weather).select(key, "date", *WEATHER_MEASURES), key)
+    measures = finite_weather(weather).select(key, "date", *WEATHER_MEASURES)
+    return join_series(cases.select(key, "date", "cases"), measures, key)
 
 
 def filled_series(cases: DataFrame, weather: DataFrame | None, key: str = "city_id") -> DataFrame:
@@ -73,7 +74,9 @@ def season(origin: Column) -> dict[str, Column]:
     return {"s_sin": F.sin(angle), "s_cos": F.cos(angle), "month": F.month("date")}
 
 
-def feature_table(cases: DataFrame, weather: DataFrame, key: str = "city_id", origin: dt.date | None = None) -> DataFrame:
+def feature_table(
+    cases: DataFrame, weather: DataFrame, key: str = "city_id", origin: dt.date | None = None
+) -> DataFrame:
     """Place, date, cases and 42 features: weather, lags, moving means and season.
 
     The season starts at the table's first date. Pass ``origin`` to hold it still when older data arrives.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from episeries.runtime.sizing import fits_broadcast, shuffle_partitions
 from episeries.runtime.workspace import materialize
 
 # A key is hot from this share of the rows, so there are at most 100 hot keys.
@@ -21,9 +22,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
-        if not _fits_broadcast(lookup):
+        if not fits_broadcast(lookup):
             return _salted_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), keys, how)
 
@@ -41,14 +42,9 @@ def join_series(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return joined.where("_is_left").drop("_is_left")
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread the rows of hot keys over all shuffle partitions, and copy only those keys' lookup rows."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    salts = shuffle_partitions(rows.sparkSession) * 4
     key_hash = F.xxhash64(*keys)
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     # The salt depends on the row alone, so a task that is run again sends every row to the same place.

@@ -37,15 +37,10 @@ def collapse_updates(
 def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], keep_known: Sequence[str] = ()) -> DataFrame:
     """Apply a batch with one row per key to stored rows: new keys are inserted and the others updated.
 
-    Columns that the batch lacks stay as stored, and so do ``keep_known`` columns where the batch has null.
+    In the ``keep_known`` columns a null leaves the stored value in place.
     """
-    supplied = [name for name in stored.columns if name in batch.columns and name not in key]
-    incoming = batch.selectExpr(*key, "true as _in_batch", *(f"{name} as _new_{name}" for name in supplied))
-
-    def merged(name: str) -> str:
-        if name not in supplied:
-            return name
-        replaces = f"_new_{name} is not null" if name in keep_known else "_in_batch"
-        return f"if({replaces}, _new_{name}, {name}) as {name}"
-
-    return stored.join(incoming, list(key), "full").selectExpr(*map(merged, stored.columns))
+    values = [name for name in stored.columns if name not in key]
+    incoming = batch.selectExpr(*key, "true as _in_batch", *(f"{name} as _new_{name}" for name in values))
+    replaces = {name: f"_new_{name} is not null" if name in keep_known else "_in_batch" for name in values}
+    merged = (f"if({replaces[name]}, _new_{name}, {name}) as {name}" for name in values)
+    return stored.join(incoming, list(key), "full").selectExpr(*key, *merged)

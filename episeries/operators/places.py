@@ -69,7 +69,7 @@ def resolve_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
 def requested_series(requests: DataFrame, cities: DataFrame, series: DataFrame) -> DataFrame:
     """Answer each distinct ``request`` with the rows of its city's series, numbered by date."""
     resolved = resolve_requests(requests, cities_with_series(cities, series)).dropna(subset="city_id")
-    return with_position(join_lookup(series, resolved, "city_id", "inner"), "request")
+    return with_position(series.join(resolved, "city_id"), "request")
 
 
 def list_names(cities: DataFrame) -> DataFrame:

@@ -66,11 +66,13 @@ def weekly_updates(reports: DataFrame, cities: DataFrame) -> DataFrame:
         parse_truncated("total_cases").alias("total_cases"),
     )
     collapsed = collapse_updates(updates, ["place", "date"], ["row_id"], keep_known=["total_cases"])
-    return join_lookup(collapsed, slug_ids(cities), "place", "inner").drop("place")
+    return collapsed.join(slug_ids(cities), "place").drop("place")
 
 
 def _with_totals(reports: DataFrame, derive_if: Column) -> DataFrame:
-    counted = _flag_files(reports, "derived", derive_if).withColumns({name: parse_count(name) for name in DISEASE_COLUMNS})
+    counted = _flag_files(reports, "derived", derive_if).withColumns(
+        {name: parse_count(name) for name in DISEASE_COLUMNS}
+    )
     summed = counted.withColumn("disease_sum", F.expr(" + ".join(DISEASE_COLUMNS)))
     total = F.when(F.col("derived"), F.col("disease_sum")).otherwise(parse_count("total_cases"))
     return summed.withColumn("total_cases", total)

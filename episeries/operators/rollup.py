@@ -11,11 +11,14 @@ from episeries.functions.weeks import Week
 
 WEATHER_MEASURES = ("temp", "prec", "umid")
 
-# A sketch of 2^14 registers has a standard error of 0.8%, and is nearly exact up to a thousand values.
+# A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many values and has a standard error
+# of 0.8% beyond, and its estimate does not depend on the order of the rows.
 _SKETCH_BITS = 14
 
 
-def roll_up(rows: DataFrame, keys: Sequence[str], week: Week, sums: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
+def roll_up(
+    rows: DataFrame, keys: Sequence[str], week: Week, sums: Sequence[str], means: Sequence[str] = ()
+) -> DataFrame:
     """One row per key and week that has rows. A sum or mean of nothing but nulls is null."""
     measures = [*(f"sum({name}) as {name}" for name in sums), *(f"avg({name}) as {name}" for name in means)]
     return rows.groupBy(*keys, week.label("date").alias("date")).agg(*map(F.expr, measures))
@@ -46,16 +49,21 @@ def roll_up_dense(rows: DataFrame, key: str, week: Week, sums: Sequence[str], me
 
 def roll_up_all_conventions(rows: DataFrame, key: str, count: str) -> DataFrame:
     """Weekly sums under each week label, told apart by ``convention``."""
-    labels = (F.struct(F.lit(week.value).alias("convention"), week.label("date").alias("date")) for week in Week)
+    # Two of the labels name the same seven days, so only two kinds of week have to be summed.
+    kinds = (Week.MONDAY_START, Week.SUNDAY_START)
+    labels = (F.struct(F.lit(week.value).alias("kind"), week.label("date").alias("date")) for week in kinds)
     labelled = rows.select(key, count, F.inline(F.array(*labels)))
-    return labelled.groupBy("convention", key, "date").agg(F.sum(count).alias(count))
+    sums = labelled.groupBy("kind", key, "date").agg(F.sum(count).alias(count))
+    monday, closing = Week.MONDAY_START.value, Week.SUNDAY_END.value
+    named = sums.selectExpr("*", f"explode(if(kind = '{monday}', array(kind, '{closing}'), array(kind))) as convention")
+    return named.selectExpr("convention", key, f"date_add(date, if(convention = '{closing}', 6, 0)) as date", count)
 
 
 def reporting_coverage(rows: DataFrame, key: str) -> DataFrame:
     """Per Monday-dated week and over ``all``, the number of rows and an estimate of the places reporting."""
     weekly = rows.groupBy(Week.MONDAY_START.label("date").alias("week")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(key, _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("row_count"), F.theta_sketch_agg(key, _SKETCH_BITS).alias("sketch")
     )
-    overall = weekly.selectExpr("'all'", "coalesce(sum(row_count), 0)", "hll_union_agg(sketch)")
+    overall = weekly.selectExpr("'all'", "coalesce(sum(row_count), 0)", f"theta_union_agg(sketch, {_SKETCH_BITS})")
     periods = weekly.selectExpr("string(week) as period", "row_count", "sketch").union(overall)
-    return periods.select("period", "row_count", F.hll_sketch_estimate("sketch").alias("places"))
+    return periods.select("period", "row_count", F.theta_sketch_estimate("sketch").alias("places"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +87,21 @@ def load_scaler(spark: SparkSession, path: str) -> Scaler | PlaceScalers:
     return Scaler(**description)
 
 
-def fit_min_max(rows: DataFrame, column: str) -> Scaler:
-    """Map the column's range onto 0 to 1. A constant column becomes 0."""
-    low, high, count = rows.agg(F.min(column), F.max(column), F.count(column)).first()
-    return Scaler([column], [low or 0], [high - low if high != low else 1], count)
+class ValueRange(NamedTuple):
+    """The least and greatest of a column's values, which are None if it has none."""
+
+    column: str
+    low: float | None
+    high: float | None
+    rows: int
+
+    def scaler(self) -> Scaler:
+        """Map the range onto 0 to 1. A constant column becomes 0."""
+        return Scaler([self.column], [self.low or 0], [self.high - self.low if self.high != self.low else 1], self.rows)
+
+
+def fit_range(rows: DataFrame, column: str) -> ValueRange:
+    return ValueRange(column, *rows.agg(F.min(column), F.max(column), F.count(column)).first())
 
 
 def fit_standard(rows: DataFrame, columns: Sequence[str], uses: Column | None = None) -> Scaler:

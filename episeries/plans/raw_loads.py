@@ -14,7 +14,7 @@ from episeries.operators.extracts import ALERT_DISEASES, alert_years, alerts_by_
 from episeries.operators.joins import join_lookup
 from episeries.operators.merge import first_per_key
 from episeries.plans.result import JobResult, finish, write_reports
-from episeries.runtime.workspace import cached
+from episeries.runtime.workspace import materialize
 from episeries.sources.alerts import alert_lines, pivot_diseases
 from episeries.sources.stations import climate_rows, open_exports, skipped_exports
 from episeries.store.schemas import CLIMATE, open_table
@@ -32,19 +32,18 @@ def ingest_disease_alerts(responses: DataFrame, cities: DataFrame, store_path: s
     """
     spark = responses.sparkSession
     raw, sources = open_table(spark, store_path, "raw_cases"), open_table(spark, store_path, "sources")
-    reports = {}
-    with cached(pivot_diseases(alert_lines(responses, alert_years(run_at)))) as extract:
-        if extract.count():
-            extract.write.csv(f"{store_path}/backups/alerts_{run_at:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}", header=True)
-            stamps = {"source_id": F.lit(_source_id(sources, raw, ALERT_SOURCE)), "ingested_at": F.lit(run_at)}
-            inserted = raw.insert_absent(alerts_by_city(extract, cities).withColumns(stamps))
-            reports = write_reports(
-                spark,
-                raw.path,
-                summary=summarize(extract, "geocode", ALERT_DISEASES),
-                unknown_places=attach_cities(extract, cities, "geocode", "left_anti"),
-                inserted=inserted.agg(F.count("*").alias("row_count")),
-            )
+    extract, reports = materialize(pivot_diseases(alert_lines(responses, alert_years(run_at))), "alerts"), {}
+    if not extract.isEmpty():
+        extract.write.csv(f"{store_path}/backups/alerts_{run_at:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}", header=True)
+        stamps = {"source_id": F.lit(_source_id(sources, raw, ALERT_SOURCE)), "ingested_at": F.lit(run_at)}
+        inserted = raw.insert_absent(alerts_by_city(extract, cities).withColumns(stamps))
+        reports = write_reports(
+            spark,
+            raw.path,
+            summary=summarize(extract, "geocode", ALERT_DISEASES),
+            unknown_places=attach_cities(extract, cities, "geocode", "left_anti"),
+            inserted=inserted.agg(F.count("*").alias("row_count")),
+        )
     named = join_lookup(raw.read(), sources.read().selectExpr("id as source_id", "name as source"), "source_id")
     return JobResult(named.select(*("source" if name == "source_id" else name for name in raw.read().columns)), reports)
 
@@ -66,7 +65,9 @@ def _source_id(sources: Table, facts: Table, name: str) -> int:
     """The id of the named source, which is added if it is absent."""
     # A new id must also differ from any that stored facts carry without a source to match.
     in_facts = facts.read().agg(F.max("source_id")).scalar()
-    known = sources.read().agg(F.max(F.when(F.col("name") == name, F.col("id"))).alias("own"), F.max("id").alias("last"))
+    known = sources.read().agg(
+        F.max(F.when(F.col("name") == name, F.col("id"))).alias("own"), F.max("id").alias("last")
+    )
     own, last = known.select("own", F.greatest("last", in_facts, F.lit(0))).first()
     if own is None:
         own = last + 1

@@ -11,7 +11,7 @@ from episeries.operators import places
 from episeries.operators.codes import code_reach
 from episeries.operators.constraints import ForeignKey, NotNull, Unique, with_violations
 from episeries.operators.reports import DISEASE_COLUMNS, read_dates_by_file, repair_zero_totals, with_report_keys
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 
 
 def place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's date, read month-first or day-first as its file votes."""
-    return read_dates_by_file(read_table(spark, data_dir, "case_reports")).select("row_id", "file_name", "day_first", "date")
+    dated = read_dates_by_file(read_table(spark, data_dir, "case_reports"))
+    return dated.select("row_id", "file_name", "day_first", "date")
 
 
 def derive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +49,21 @@ def filter_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities each raw municipality code reaches, and how many notifications carry it."""
-    return code_reach(read_table(spark, data_dir, "notifications"), "cod_municipio", read_table(spark, data_dir, "cities"))
+    notifications, cities = read_tables(spark, data_dir, "notifications", "cities")
+    return code_reach(notifications, "cod_municipio", cities)
 
 
 def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported spelling resolved to the name under which a series is stored, or left as it is."""
     requests = read_table(spark, data_dir, "case_reports").selectExpr("municipality as request").dropna().distinct()
-    stored = places.cities_with_series(read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "weekly_cases"))
+    stored = places.cities_with_series(*read_tables(spark, data_dir, "cities", "weekly_cases"))
     resolved = places.resolve_requests(requests, stored)
     return resolved.selectExpr("request", "coalesce(city, request) as resolved", "city is not null as found")
 
 
 def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's city and source ids, with the rows of unknown places marked as rejected."""
-    reports, cities, sources = (read_table(spark, data_dir, name) for name in ("case_reports", "cities", "data_sources"))
+    reports, cities, sources = read_tables(spark, data_dir, "case_reports", "cities", "data_sources")
     identified = places.attach_ids(reports.select("row_id", "municipality", "source"), cities, sources)
     return identified.select("row_id", "city_id", "source_id", "rejected")
 

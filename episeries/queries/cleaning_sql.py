@@ -78,10 +78,12 @@ with codes as (
     select coalesce({trimmed("cod_municipio")}, '') as code, {padded("cod_municipio")} as padded, count(*) as row_count
     from notifications group by all
 ), known as (
-    select id, {trimmed("ibge_code")} as own, {padded("ibge_code")} as padded from cities where {trimmed("ibge_code")} <> ''
+    select id, {trimmed("ibge_code")} as own, {padded("ibge_code")} as padded from cities
+    where {trimmed("ibge_code")} <> ''
 )
 select code, id as city_id,
-       case when id is null then 'none' when codes.padded = known.padded then 'padded' else 'substring' end as match_kind,
+       case when id is null then 'none' when codes.padded = known.padded then 'padded'
+       else 'substring' end as match_kind,
        row_count
 from codes left join known on codes.padded = known.padded or contains(code, own)
 """

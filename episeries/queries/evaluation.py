@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from episeries.operators import accuracy
 from episeries.queries.run_dates import YEAR_ENDS
 from episeries.runtime.workspace import work_folder, write_and_read
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +32,4 @@ def backtest_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accuracy.scored_values(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "weekly_cases"))
+    return accuracy.scored_values(*read_tables(spark, data_dir, "forecasts", "weekly_cases"))

@@ -11,13 +11,13 @@ from episeries.plans.result import write_reports
 from episeries.runtime.workspace import work_folder
 from episeries.sources import case_files, epiweek_files, stations, weather_files
 from episeries.sources.delimited import scan_lines
-from episeries.sources.landing import classify, find_case_files, find_weather_files, is_csv_file, read_packed_folder
-from episeries.sources.tables import read_table, table_path
+from episeries.sources.landing import classify, find_case_files, find_weather_files, is_csv_file, read_landing_folder
+from episeries.sources.tables import read_table
 
 
 def landed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The files of one landing folder: ``inbox``, ``downloads`` or ``stations``."""
-    return read_packed_folder(spark, table_path(data_dir, "landed_files"), folder)
+    return read_landing_folder(spark, f"{data_dir}/landed_files", folder)
 
 
 def inbox_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def load_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_epiweek_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded year-and-week files as sums per file, code and opening Sunday."""
-    matched = epiweek_files.match_headers(landed(spark, data_dir, "downloads").where(is_csv_file()))
+    matched = epiweek_files.match_headers(landed(spark, data_dir, "downloads"))
     return roll_up(epiweek_files.epiweek_rows(matched), ["path", "code"], Week.SUNDAY_START, ["cases"])
 
 
 def unloadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file that a load would pass over, with the load and the reason, before any load is run."""
-    downloads = landed(spark, data_dir, "downloads").where(is_csv_file())
+    downloads = landed(spark, data_dir, "downloads")
     by_load = {
         "cases": case_files.rejected_files(case_files.match_headers(inbox_case_files(spark, data_dir))),
         "weather": weather_files.skipped_files(weather_files.detect_measures(inbox_weather_files(spark, data_dir))),

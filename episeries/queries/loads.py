@@ -14,9 +14,8 @@ from episeries.plans import backfill, ingest, raw_loads, store_setup
 from episeries.queries.landing import inbox_case_files, inbox_weather_files, landed
 from episeries.queries.run_dates import RUN_AT, RUN_DATE
 from episeries.runtime.workspace import work_folder
-from episeries.sources.landing import is_csv_file
 from episeries.sources.stations import station_readings
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 from episeries.store import schemas
 from episeries.store.table import Table, TableSpec
 
@@ -41,14 +40,14 @@ def backfill_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_archive_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly weather after loading five years of archive responses for the cities with coordinates."""
     table = work_copy(finite_weather(read_table(spark, data_dir, "weather_weekly")), schemas.WEATHER_WEEKLY)
-    responses, cities = read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "cities")
+    responses, cities = read_tables(spark, data_dir, "api_responses", "cities")
     return ingest.ingest_archive_weather(responses, cities, table.path, history_start(RUN_DATE), RUN_DATE).output
 
 
 def ingest_epiweek_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of Sunday-dated weekly cases, loaded from the downloads that the catalogue lists."""
-    responses, cities = read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "cities")
-    downloads = landed(spark, data_dir, "downloads").where(is_csv_file())
+    responses, cities = read_tables(spark, data_dir, "api_responses", "cities")
+    downloads = landed(spark, data_dir, "downloads")
     table_path = work_folder(spark, "epiweek-cases")
     return ingest.ingest_epiweek_cases(responses, downloads, cities, table_path, history_start(RUN_DATE)).output
 
@@ -58,7 +57,7 @@ def ingest_disease_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_folder(spark, "store")
     schemas.open_table(spark, store, "sources").replace(read_table(spark, data_dir, "data_sources"))
     schemas.open_table(spark, store, "raw_cases").replace(read_table(spark, data_dir, "raw_cases"))
-    responses, cities = read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "cities")
+    responses, cities = read_tables(spark, data_dir, "api_responses", "cities")
     return raw_loads.ingest_disease_alerts(responses, cities, store, RUN_AT).output
 
 
@@ -69,9 +68,10 @@ def import_station_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly cases after applying the case reports in arrival order. A report without a total keeps the old one."""
-    updates = weekly_updates(read_table(spark, data_dir, "case_reports"), read_table(spark, data_dir, "cities"))
+    updates = weekly_updates(*read_tables(spark, data_dir, "case_reports", "cities"))
     table = work_copy(read_table(spark, data_dir, "weekly_cases"), schemas.WEEKLY_CASES)
-    return table.upsert(updates, keep_known=["total_cases"]).read()
+    table.upsert(updates, keep_known=["total_cases"])
+    return table.read()
 
 
 def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     days = readings.selectExpr("place", "date", "temp_media as temp", "chuva as prec", "umi_media as umid")
     weeks = roll_up_weather(days, "place").join(slug_ids(read_table(spark, data_dir, "cities")), "place")
     table = work_copy(finite_weather(read_table(spark, data_dir, "weather_weekly")), schemas.WEATHER_WEEKLY)
-    return table.upsert(weeks, keep_known=WEATHER_MEASURES).read()
+    table.upsert(weeks, keep_known=WEATHER_MEASURES)
+    return table.read()
 
 
 def extend_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from episeries.learning.recipe import MULTI_HORIZON, STATION, UNIVARIATE
 from episeries.operators import features
-from episeries.operators.scaling import fit_by_place, fit_min_max, fit_standard, load_scaler
+from episeries.operators.scaling import fit_by_place, fit_range, fit_standard, load_scaler
 from episeries.operators.series import require_history, with_position
-from episeries.operators.splits import holdout_split, random_split, tail_split, tail_training_uses
+from episeries.operators.splits import holdout_split, random_split, tail_split
 from episeries.operators.windows import feature_vector, samples
 from episeries.plans.publish import store_compact_features, store_feature_table
+from episeries.plans.tuning import DEFAULT_SETTINGS, fit_window_scaler
 from episeries.runtime.workspace import materialize, work_folder
 from episeries.sources.stations import station_readings
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 
-# The window of the tuned next-week model.
-TUNED_LOOKBACK = 14
+TUNED_LOOKBACK = DEFAULT_SETTINGS.lookback
 
 
-def weekly_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "weekly_cases"), read_table(spark, data_dir, "weather_weekly")
+def weekly_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "weekly_cases", "weather_weekly")
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,10 @@ def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case counts scaled to the range 0 to 1 over the whole table, and restored. The scaler is saved."""
     counts = read_table(spark, data_dir, "weekly_cases").select("city_id", "date", "cases").dropna()
-    low, high = counts.agg(F.min("cases"), F.max("cases")).first()
-    scaler = fit_min_max(counts, "cases")
+    fitted = fit_range(counts, "cases")
+    scaler = fitted.scaler()
     scaler.save(spark, work_folder(spark, "scaler"))
-    bounds = {"data_min": F.lit(low).cast("bigint"), "data_max": F.lit(high).cast("bigint")}
+    bounds = {"data_min": F.lit(fitted.low).cast("bigint"), "data_max": F.lit(fitted.high).cast("bigint")}
     scaled = counts.withColumns(bounds | {"scaled": scaler.vector()[0]})
     return scaled.withColumn("restored", scaler.restore(F.col("scaled")))
 
@@ -90,7 +90,7 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 weeks of all features, with the following twelve counts as targets."""
     complete = features.feature_table(*weekly_tables(spark, data_dir)).dropna()
-    series = complete.select("city_id", "date", "cases", feature_vector(features.feature_names(complete)).alias("features"))
+    series = complete.withColumn("features", feature_vector(features.feature_names(complete)))
     cut = samples(series, "city_id", "cases", MULTI_HORIZON.lookback, MULTI_HORIZON.horizon)
     return cut.select("city_id", "origin_date", "end_date", "x", "y")
 
@@ -98,7 +98,7 @@ def horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation windows, z-scored with the statistics of the training windows alone."""
     series = with_position(fill_gaps(spark, data_dir), "city_id")
-    scaler = fit_standard(series, features.FILLED_FEATURES, uses=tail_training_uses(TUNED_LOOKBACK))
+    scaler = fit_window_scaler(series, TUNED_LOOKBACK)
     cut = samples(scaler.apply(series), "city_id", "cases", TUNED_LOOKBACK).where(F.lit(scaler.rows > 0))
     return cut.select("city_id", "date", tail_split(TUNED_LOOKBACK).alias("split"), "x", F.col("cases").alias("y"))
 
@@ -121,4 +121,5 @@ def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _targets(counts: DataFrame, split: Column) -> DataFrame:
-    return with_position(counts, "city_id").select("city_id", "date", F.col("cases").alias("y"), split.alias("split")).dropna()
+    labelled = with_position(counts, "city_id").withColumn("split", split)
+    return labelled.dropna(subset="split").selectExpr("city_id", "date", "cases as y", "split")

@@ -42,7 +42,8 @@ _FEATURES = {
 }
 
 BUILD_FEATURE_TABLE = f"""
-select city_id, date, cases, {", ".join(f"{sql} as {name}" for name, sql in _FEATURES.items())} from ({CASES_WITH_WEATHER})
+select city_id, date, cases, {", ".join(f"{sql} as {name}" for name, sql in _FEATURES.items())}
+from ({CASES_WITH_WEATHER})
 """
 
 COMPLETE_FEATURES = f"select * from ({BUILD_FEATURE_TABLE}) where columns(*) is not null"
@@ -57,7 +58,8 @@ from ({CASES_WITH_WEATHER})
 TRAINING_READINESS = f"""
 select *, greatest(complete_weeks - 35, 0) as samples, complete_weeks > 35 as ready from (
     select city_id, count(*) as case_weeks, count(every.temp + every.prec + every.umid) as weather_weeks,
-           count(complete.date) as complete_weeks, min(complete.date) as first_complete, max(complete.date) as last_complete
+           count(complete.date) as complete_weeks, min(complete.date) as first_complete,
+           max(complete.date) as last_complete
     from ({CASES_WITH_WEATHER}) every left join ({COMPLETE_FEATURES}) complete using (city_id, date) group by city_id
 )
 """
@@ -78,7 +80,8 @@ select city_id, date, cases, {", ".join(f"coalesce({finite(name)}, 0) as {name}"
 STATION_FEATURES = f"""
 select * from (
     select place, date, total_cases, {", ".join(_STATION_NAMES[:10])},
-           lag(total_cases, 1) over ({_BY_PLACE}) as total_cases_lag1, lag(total_cases, 2) over ({_BY_PLACE}) as total_cases_lag2
+           lag(total_cases, 1) over ({_BY_PLACE}) as total_cases_lag1,
+           lag(total_cases, 2) over ({_BY_PLACE}) as total_cases_lag2
     from ({WEATHER_WITH_CASES})
 ) where columns(*) is not null
 """
@@ -90,12 +93,14 @@ from weekly_cases where cases is not null
 """
 
 STANDARD_SCALE = f"""
-select city_id, date, [{", ".join(_z_score(name, "") for name in _FEATURES)}] as features, {_z_score("cases", "")} as target
+select city_id, date, [{", ".join(_z_score(name, "") for name in _FEATURES)}] as features,
+       {_z_score("cases", "")} as target
 from ({COMPLETE_FEATURES})
 """
 
 SCALE_BY_PLACE = f"""
-select place, date, [{", ".join(_z_score(name, "partition by place") for name in _STATION_NAMES)}] as features, total_cases
+select place, date, [{", ".join(_z_score(name, "partition by place") for name in _STATION_NAMES)}] as features,
+       total_cases
 from (select * from ({STATION_FEATURES}) qualify count(*) over (partition by place) >= 9)
 """
 
@@ -126,17 +131,20 @@ _BY_TRAINING = (
 
 SCALE_WINDOWS = f"""
 with steps as (
-    select city_id, date, split, y, unnest(x) as step, generate_subscripts(x, 1) as n from ({_tail_split(_FILLED_WINDOWS)})
+    select city_id, date, split, y, unnest(x) as step, generate_subscripts(x, 1) as n
+    from ({_tail_split(_FILLED_WINDOWS)})
 ), scaled as (select *, [{", ".join(map(_BY_TRAINING.format, range(1, 5)))}] as z from steps)
 select city_id, date, split, list(z order by n) as x, y from scaled where z[1] is not null group by all
 """
 
 SPLIT_HOLDOUT = f"""
 with targets as (
-    select city_id, date, cases as y from weekly_cases where cases is not null qualify row_number() over ({_BY_CITY}) > 12
+    select city_id, date, cases as y from weekly_cases where cases is not null
+    qualify row_number() over ({_BY_CITY}) > 12
 )
 select *, case when row_number() over ({_BY_CITY} desc) <= 52 then 'test'
-               when row_number() over ({_BY_CITY}) <= floor(0.8 * (count(*) over (partition by city_id) - 52)) then 'train'
+               when row_number() over ({_BY_CITY}) <= floor(0.8 * (count(*) over (partition by city_id) - 52))
+               then 'train'
                else 'validation' end as split
 from targets
 """

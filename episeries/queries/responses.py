@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from episeries.functions.weeks import epiweek_start
 from episeries.operators import extracts
 from episeries.queries.run_dates import RUN_DATE
+from episeries.runtime.sizing import spread
 from episeries.sources.alerts import alert_attempts, alert_lines, pivot_diseases
 from episeries.sources.catalog import select_resources
-from episeries.sources.tables import read_table, spread
+from episeries.sources.tables import read_table
 from episeries.sources.weather_service import archive_days, archive_responses, bad_polls, parse_polls
 
 

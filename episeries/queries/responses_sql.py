@@ -2,7 +2,9 @@
 
 from episeries.queries.sql_terms import count, day, json_number, padded, trimmed
 
-_REQUESTS = "(select unnest(['dengue', 'zika', 'chikungunya']) as disease), (select unnest(range(2020, 2026))::int as year)"
+_REQUESTS = """
+(select unnest(['dengue', 'zika', 'chikungunya']) as disease), (select unnest(range(2020, 2026))::int as year)
+"""
 
 
 def _documents(service: str) -> str:
@@ -45,7 +47,8 @@ with newest as (
       and disease in ('dengue', 'zika', 'chikungunya')
     qualify row_number() over (partition by code, disease, year order by response_id desc) = 1
 ), split as (
-    select code, disease, string_split(lines[1], ',') as header, string_split(unnest(lines[2:]), ',') as cells from newest
+    select code, disease, string_split(lines[1], ',') as header, string_split(unnest(lines[2:]), ',') as cells
+    from newest
 ), named as (
     select code, disease, cells[list_position(header, 'data_iniSE')] as date_cell,
            cells[list_position(header, 'SE')] as week_cell, {count("cells[list_position(header, 'casos')]")} as cases
@@ -117,7 +120,8 @@ qualify row_number() over (partition by id, date order by se) = 1
 COUNT_REVISIONS = f"""
 select *, fresh - coalesce(stored, 0) as difference from (
     select city_id, date, unnest(['dengue', 'zika', 'chikungunya']) as disease,
-           unnest([kept.dengue, kept.zika, kept.chik]) as stored, unnest([alerts.dengue, alerts.zika, alerts.chik]) as fresh
+           unnest([kept.dengue, kept.zika, kept.chik]) as stored,
+           unnest([alerts.dengue, alerts.zika, alerts.chik]) as fresh
     from raw_cases kept join ({ALERTS_BY_CITY}) alerts using (city_id, date)
 ) where fresh <> coalesce(stored, 0)
 """

@@ -14,21 +14,21 @@ from episeries.plans import publish
 from episeries.queries.loads import work_copy
 from episeries.queries.run_dates import RUN_AT
 from episeries.runtime.workspace import work_folder
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 from episeries.store.schemas import FORECASTS
 from episeries.store.views import create_cases_view, create_weather_view
 
 
 def list_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the places that have a series, in order, with the keys used to request them."""
-    cities, cases = read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "weekly_cases")
+    cities, cases = read_tables(spark, data_dir, "cities", "weekly_cases")
     return places.list_names(places.cities_with_series(cities, cases))
 
 
 def place_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly cases, in date order, of every place for which weather is polled."""
     requests = read_table(spark, data_dir, "weather_polls").selectExpr("city as request").distinct()
-    cities, cases = read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "weekly_cases")
+    cities, cases = read_tables(spark, data_dir, "cities", "weekly_cases")
     answered = places.requested_series(requests, cities, cases.drop("total_cases"))
     return answered.select("request", "date", "position", "city", "cases")
 
@@ -46,7 +46,7 @@ def last_52_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_series(spark: SparkSession, data_dir: str, period: str = "12m") -> DataFrame:
     """Each city's cases, temperature and four-week mean over the period, as read back from its CSV export."""
-    cases, weather = read_table(spark, data_dir, "weekly_cases"), read_table(spark, data_dir, "weather_weekly")
+    cases, weather = read_tables(spark, data_dir, "weekly_cases", "weather_weekly")
     return publish.export_series(cases, weather, work_folder(spark, "export"), period)
 
 
@@ -68,18 +68,18 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's history continued by its newest logged forecast, as the forecast chart shows it."""
-    history = cases_with_weather(read_table(spark, data_dir, "weekly_cases"), read_table(spark, data_dir, "weather_weekly"))
+    history = cases_with_weather(*read_tables(spark, data_dir, "weekly_cases", "weather_weekly"))
     return forecasts.continue_history(history, read_table(spark, data_dir, "forecasts"))
 
 
 def named_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of weekly cases by city name and text date."""
-    return create_cases_view(read_table(spark, data_dir, "weekly_cases"), read_table(spark, data_dir, "cities"))
+    return create_cases_view(*read_tables(spark, data_dir, "weekly_cases", "cities"))
 
 
 def named_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of weekly weather by city name and text date."""
-    return create_weather_view(read_table(spark, data_dir, "weather_weekly"), read_table(spark, data_dir, "cities"))
+    return create_weather_view(*read_tables(spark, data_dir, "weather_weekly", "cities"))
 
 
 def first_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,9 @@ def first_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each fact table, per city and in all."""
-    return count_rows({name: read_table(spark, data_dir, name) for name in ("weekly_cases", "weather_weekly", "raw_cases")})
+    return count_rows(
+        {name: read_table(spark, data_dir, name) for name in ("weekly_cases", "weather_weekly", "raw_cases")}
+    )
 
 
 def summarize_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from episeries.queries.sql_terms import finite, lookup_key, unaccented, undersco
 # Aggregates over rows with "cases" and "recency", and what follows from them.
 LATEST_COUNTS = """
 count(*) as points, max(date) as last_date, max(cases) filter (recency = 1) as last_cases,
-coalesce(max(cases) filter (recency = 2), 0) as previous_cases, floor(avg(cases) filter (recency <= 4) + 0.5)::bigint as ma4
+coalesce(max(cases) filter (recency = 2), 0) as previous_cases,
+floor(avg(cases) filter (recency <= 4) + 0.5)::bigint as ma4
+"""
+CHANGE = """
+if(previous_cases = 0, if(last_cases > 0, 100, 0), 100 * (last_cases - previous_cases) / previous_cases) + 0.0
 """
-CHANGE = "if(previous_cases = 0, if(last_cases > 0, 100, 0), 100 * (last_cases - previous_cases) / previous_cases) + 0.0"
 TREND = f"case when {CHANGE} > 5 then 'alta' when {CHANGE} < -5 then 'queda' else 'estável' end"
 
 RANKED_WEEKS = """
@@ -24,7 +27,8 @@ from (select distinct name from cities where id in (select city_id from weekly_c
 PLACE_SERIES = f"""
 with resolved as (
     select request, id as city_id, name
-    from (select distinct city as request from weather_polls) join cities on {lookup_key("request")} = {lookup_key("name")}
+    from (select distinct city as request from weather_polls)
+    join cities on {lookup_key("request")} = {lookup_key("name")}
     where id in (select city_id from weekly_cases)
     qualify row_number() over (partition by request order by name, id) = 1
 )
@@ -44,7 +48,8 @@ with kept as (
 )
 select city_id, period, points, last_cases, previous_cases, {CHANGE} as change_pct,
        case sign(change_pct) when 1 then 'up' when -1 then 'down' end as direction, {TREND} as trend,
-       concat(case sign(change_pct) when 1 then '+' when -1 then '-' end, tenths // 10, '.', tenths % 10, '%') as change_text,
+       concat(case sign(change_pct) when 1 then '+' when -1 then '-' end, tenths // 10, '.', tenths % 10, '%')
+       as change_text,
        ma4
 from rounded
 """
@@ -86,7 +91,8 @@ from (select *, generate_subscripts(yhat, 1)::int as step from newest)
 
 APPEND_FORECAST = f"""
 with newest as (
-    select * from forecasts qualify row_number() over (partition by city_id order by run_at desc, horizon desc, model_name) = 1
+    select * from forecasts
+    qualify row_number() over (partition by city_id order by run_at desc, horizon desc, model_name) = 1
 ), steps as (select city_id, yhat, generate_subscripts(yhat, 1)::int as step from newest)
 select city_id, date, coalesce(cases, 0)::double as cases, {finite("temp")} as temp, false as predicted
 from weekly_cases left join weather_weekly using (city_id, date)
@@ -117,7 +123,8 @@ COUNT_BY_PLACE = " union all ".join(
 
 SUMMARIZE_EXTRACT = """
 select *, dengue + zika + chik as grand_total from (
-    select count(*) as row_count, count(distinct city_id) as place_count, min(date) as first_date, max(date) as last_date,
+    select count(*) as row_count, count(distinct city_id) as place_count, min(date) as first_date,
+           max(date) as last_date,
            coalesce(sum(dengue), 0)::bigint as dengue, coalesce(sum(zika), 0)::bigint as zika,
            coalesce(sum(chik), 0)::bigint as chik
     from raw_cases

@@ -50,7 +50,8 @@ def count(cell: str) -> str:
 
 
 def day(cell: str, pattern: str = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", form: str = "%Y-%m-%d") -> str:
-    return f"case when regexp_full_match({trimmed(cell)}, '{pattern}') then try_strptime({trimmed(cell)}, '{form}')::date end"
+    text = trimmed(cell)
+    return f"case when regexp_full_match({text}, '{pattern}') then try_strptime({text}, '{form}')::date end"
 
 
 def monday(date: str) -> str:

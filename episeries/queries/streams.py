@@ -26,7 +26,8 @@ def stream_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather per city from the polls, counting each observed moment once."""
     path, cities = work_folder(spark, "raw-weather"), read_table(spark, data_dir, "cities")
     refresh_daily_weather(stream_table(spark, data_dir, "weather_polls"), cities, path).awaitTermination()
-    return Table(spark, path, schemas.RAW_WEATHER).read().select("city_id", "date", "tmed", "prcp", "umid", "observations")
+    daily = Table(spark, path, schemas.RAW_WEATHER).read()
+    return daily.select("city_id", "date", "tmed", "prcp", "umid", "observations")
 
 
 def stream_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

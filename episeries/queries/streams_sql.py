@@ -17,10 +17,12 @@ from moments join cities on city = slug group by all
 
 STREAM_WEEKLY_REFRESH = f"""
 with days as (
-    select {slug("municipality")} as place, {day("date")} as day, last({count("total_cases")} order by row_id) as counted
+    select {slug("municipality")} as place, {day("date")} as day,
+           last({count("total_cases")} order by row_id) as counted
     from case_reports group by all
 )
-select place, {monday("day")} as date, sum(counted)::bigint as cases, sum(counted)::bigint as total_cases, count(*) as days
+select place, {monday("day")} as date, sum(counted)::bigint as cases, sum(counted)::bigint as total_cases,
+       count(*) as days
 from days where place is not null and day is not null group by all
 """
 

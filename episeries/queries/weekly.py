@@ -9,7 +9,7 @@ from episeries.operators.codes import dated_notifications
 from episeries.operators.reports import weekly_diseases
 from episeries.operators.rollup import reporting_coverage, roll_up_all_conventions
 from episeries.sources.stations import station_readings
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 
 
 def weekly_by_convention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +40,5 @@ def weather_with_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cases_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored case week beside its weather, where that is known."""
-    cases, weather = read_table(spark, data_dir, "weekly_cases"), read_table(spark, data_dir, "weather_weekly")
+    cases, weather = read_tables(spark, data_dir, "weekly_cases", "weather_weekly")
     return features.cases_with_weather(cases, weather)

@@ -11,7 +11,8 @@ select place, unnest(generate_series(min(date), max(date), interval 7 day))::dat
 
 NOTIFIED_CASES = f"""
 select * from (
-    select {padded("cod_municipio")} as code, {day("dt_notificacao")} as day, {count("quantidade")} as cases from notifications
+    select {padded("cod_municipio")} as code, {day("dt_notificacao")} as day, {count("quantidade")} as cases
+    from notifications
 ) where code is not null and day is not null
 """
 

@@ -23,6 +23,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, as scans report it."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._fs.exists(self._root):

@@ -10,6 +10,7 @@ from episeries.functions.names import padded_code
 from episeries.functions.numbers import parse_count, parse_integer
 from episeries.operators.columns import with_computed
 from episeries.operators.extracts import ALERT_DISEASES, ALERT_REQUEST
+from episeries.runtime.sizing import spread_by
 from episeries.sources.delimited import explode_cells, index_of, split_cells, split_records
 
 # The header of each column in an alert response.
@@ -24,11 +25,12 @@ def alert_attempts(responses: DataFrame) -> DataFrame:
 
 def alert_lines(responses: DataFrame, years: range) -> DataFrame:
     """The lines of each request's newest successful response: ``geocode``, ``disease``, ``date``, ``se``, ``cases``."""
-    wanted = (F.col("status") == 200) & F.col("disease").isin(*ALERT_DISEASES) & F.col("year").between(years[0], years[-1])
-    newest = alert_attempts(responses.where(wanted)).groupBy(*ALERT_REQUEST).agg(F.max_by("body", "response_id").alias("body"))
+    requested = F.col("disease").isin(*ALERT_DISEASES) & F.col("year").between(years[0], years[-1])
+    answers = alert_attempts(responses.where("status = 200").where(requested))
+    newest = answers.groupBy(*ALERT_REQUEST).agg(F.max_by("body", "response_id").alias("body"))
     # A place now has one body per disease and year at most. Bringing those together while they are still
     # compact text saves the pivot from shuffling their lines.
-    by_place = newest.repartition(int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions")), "geocode")
+    by_place = spread_by(newest, "geocode")
 
     comma = F.lit(",")
     lined = by_place.withColumns({"delimiter": comma, "lines": F.array_remove(split_records(F.col("body"), comma), "")})

@@ -24,7 +24,8 @@ RESOURCES_SCHEMA = "array<struct<format string, name string, url string>>"
 def select_resources(responses: DataFrame, keywords: Sequence[str] = NAME_KEYWORDS) -> DataFrame:
     """Each distinct ``url`` of a CSV resource with a keyword in its name, and its number of ``mentions``."""
     searches = responses.where("service = 'catalog' and status = 200")
-    packages = searches.select(F.explode(parse_object(F.col("body"), CATALOG_SCHEMA)["result"]["results"]).alias("package"))
+    results = parse_object(F.col("body"), CATALOG_SCHEMA)["result"]["results"]
+    packages = searches.select(F.explode(results).alias("package"))
     resources = packages.select(F.inline(F.try_variant_get("package", "$.resources", RESOURCES_SCHEMA)))
     wanted = (
         lower_case("format").isin(*CSV_FORMATS)

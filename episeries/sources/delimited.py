@@ -22,6 +22,7 @@ SNIFFED_CHARACTERS = 4096
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:;{_CELL})*+)(?:\r?\n|\z)"
+_FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
@@ -56,15 +57,15 @@ def open_csv(files: DataFrame) -> DataFrame:
             "when startswith(content, X'EFBBBF') then string(substring(content, 4)) else string(content) end"
         ),
     )
-    delimiter = F.col("delimiter")
-    lined = decoded.withColumn("delimiter", sniff_delimiter("text"))
-    lined = lined.withColumn("lines", F.array_remove(split_records(F.col("text"), delimiter), ""))
-    return with_computed(
-        lined.select(*kept, "encoding", "delimiter", "lines"),
-        delimiter=delimiter,
-        header=F.coalesce(F.transform(split_cells(F.get("lines", 0), delimiter), trim), F.array()),
-        records=F.expr("slice(lines, 2, size(lines))"),
-    ).drop("lines")
+    text, delimiter, first = F.col("text"), F.col("delimiter"), F.col("first")
+    sniffed = with_computed(decoded.drop("content"), text=text, delimiter=sniff_delimiter(text))
+    # The header is found on its own, so that a query of headers alone never splits the rest.
+    headed = sniffed.withColumn(
+        "first", F.call_function("regexp_extract", text, _with_delimiter(_FIRST_RECORD, delimiter))
+    )
+    header = F.when(first == "", F.array()).otherwise(F.transform(split_cells(first, delimiter), trim))
+    lined = with_computed(headed, header=header).withColumn("lines", F.array_remove(split_records(text, delimiter), ""))
+    return lined.selectExpr(*kept, "encoding", "delimiter", "header", "slice(lines, 2, size(lines)) as records")
 
 
 def explode_cells(documents: DataFrame, *carried: Column | str) -> DataFrame:

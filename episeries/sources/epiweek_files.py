@@ -11,6 +11,7 @@ from episeries.functions.text import lower_case
 from episeries.functions.weeks import epiweek_start
 from episeries.operators.columns import with_computed
 from episeries.sources.delimited import explode_cells, first_present, index_of, numeric_cell, open_csv
+from episeries.sources.landing import is_csv_file
 
 # The headers under which these files give each role, in order of preference.
 EPIWEEK_ALIASES = {
@@ -22,9 +23,11 @@ EPIWEEK_ALIASES = {
 
 
 def match_headers(files: DataFrame) -> DataFrame:
-    """Open the files and add each role's column index, and the roles that are ``missing``."""
-    opened = open_csv(files).withColumn("names", F.transform("header", lower_case))
-    indexes = {f"{role}_at": index_of(first_present(names, "names"), "names") for role, names in EPIWEEK_ALIASES.items()}
+    """Open the CSV files and add each role's column index, and the roles that are ``missing``."""
+    opened = open_csv(files.where(is_csv_file())).withColumn("names", F.transform("header", lower_case))
+    indexes = {
+        f"{role}_at": index_of(first_present(names, "names"), "names") for role, names in EPIWEEK_ALIASES.items()
+    }
     missing = ", ".join(f"if({role}_at is null, '{role}', null)" for role in EPIWEEK_ALIASES)
     return with_computed(opened, **indexes).withColumn("missing", F.expr(f"concat_ws('_', {missing})"))
 
@@ -37,7 +40,9 @@ def skipped_files(matched: DataFrame) -> DataFrame:
 def epiweek_rows(matched: DataFrame) -> DataFrame:
     """The usable lines as ``path``, padded ``code``, the Sunday ``date`` that opens the week, and ``cases``."""
     lines = explode_cells(matched.where("missing = ''"), "path", *(f"{role}_at" for role in EPIWEEK_ALIASES))
-    numbered = lines.withColumns({role: parse_truncated(numeric_cell("cells", f"{role}_at")) for role in ("year", "week")})
+    numbered = lines.withColumns(
+        {role: parse_truncated(numeric_cell("cells", f"{role}_at")) for role in ("year", "week")}
+    )
     dated = with_computed(
         numbered, code=padded_code(F.get("cells", "code_at")), date=epiweek_start(F.col("year"), F.col("week"))
     )

@@ -11,7 +11,9 @@ from episeries.functions.names import csv_stem, file_name
 from episeries.functions.text import lower_case
 from episeries.operators.columns import local_rows, union_all
 from episeries.operators.joins import join_lookup
-from episeries.sources.tables import SCHEMAS, spread
+from episeries.runtime.files import Folder, path_exists
+from episeries.runtime.sizing import spread
+from episeries.sources.tables import SCHEMAS
 
 # What the names of case files and of weather files contain.
 CASE_FILE_NAME = r"(?i:sinan|caso)|\Areal_data\.csv\z"
@@ -21,15 +23,17 @@ WEATHER_FILE_NAME = r"(?i:weather|inmet|meteo|clima|tempo)"
 def read_files(spark: SparkSession, paths: Sequence[str], origin: str | None = None) -> DataFrame:
     """The given files and all files below the given folders, each once however often it is named.
 
+    Without ``origin``, a file's is that of an enclosing folder named ``origin=<percent-encoded text>``, if any.
     A file is one row and so at most 2 GB. Larger extracts are read in splits by ``read_header_csv``.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     # The scan skips empty files, but they have to be classified and reported like any other.
     listed = local_rows(spark, "path string", [{"path": path} for path in scan.inputFiles()])
-    empty = listed.select(_decoded_uri("path").alias("path")).join(scan.select("path"), "path", "left_anti")
-    files = scan.select("path", F.col("modificationTime").alias("landed_at"), "content")
-    files = union_all([files, empty.withColumn("content", F.lit(b""))])
-    return files.select("path", "landed_at", F.lit(origin).cast("string").alias("origin"), "content")
+    as_scanned = F.regexp_replace(_percent_decoded("path"), r"\A(\w+):///", "$1:/").alias("path")
+    empty = listed.select(as_scanned).join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    files = union_all([scan.selectExpr("path", "modificationTime as landed_at", "content"), empty])
+    by_folder = _percent_decoded(F.regexp_substr("path", F.lit("(?<=/origin=)[^/]+(?=/)")))
+    return files.select("path", "landed_at", F.coalesce(F.lit(origin), by_folder).alias("origin"), "content")
 
 
 def read_tagged_files(spark: SparkSession, origins: Mapping[str, str]) -> DataFrame:
@@ -40,10 +44,19 @@ def read_tagged_files(spark: SparkSession, origins: Mapping[str, str]) -> DataFr
     return union_all(read_files(spark, paths, origin) for origin, paths in paths_by_origin.items())
 
 
-def read_packed_folder(spark: SparkSession, archive: str, folder: str) -> DataFrame:
-    """One folder of a landing area whose many small files were packed into a Parquet table."""
-    files = spark.read.schema(SCHEMAS["landed_files"]).parquet(archive)
-    return spread(files.where(F.col("path").startswith(f"{folder}/")))
+def read_landing_folder(spark: SparkSession, area: str, folder: str) -> DataFrame:
+    """The files in one folder of a landing area, with paths that start at that folder.
+
+    The area is a real folder or, once its files are too many to list, the table ``<area>.parquet`` of their rows.
+    """
+    if path_exists(spark, f"{area}.parquet"):
+        packed = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{area}.parquet")
+        return spread(packed.where(F.col("path").startswith(f"{folder}/")))
+    root = Folder(spark, area)
+    if root.names() and not root.has(folder):
+        return local_rows(spark, SCHEMAS["landed_files"])
+    files = read_files(spark, [root.path_of(folder)])
+    return files.withColumn("path", F.substr("path", F.lit(len(f"{root.uri()}/") + 1)))
 
 
 def is_csv_file() -> Column:
@@ -70,7 +83,5 @@ def find_weather_files(files: DataFrame, cities: DataFrame) -> DataFrame:
     return classify(files, cities).where("is_weather").select(*files.columns)
 
 
-def _decoded_uri(uri: str) -> Column:
-    """A listed file's URI as the scan writes it: unescaped, and without an empty authority."""
-    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+def _percent_decoded(text: Column | str) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -49,17 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The table as a stream of the files that are in it or arrive later."""
     # A file stream takes a folder or a pattern. As a pattern, the path may be a single file as well.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-
-
-def spread(documents: DataFrame) -> DataFrame:
-    """Share out scanned documents if they lie in fewer splits than there are cores.
-
-    Each unpacks into hundreds of rows, so even a small scan is much work. A large one is left unshuffled.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents

@@ -16,7 +16,6 @@ from episeries.functions.weeks import Week
 from episeries.operators.columns import conform, local_rows
 from episeries.operators.merge import merge_rows
 from episeries.runtime.files import Folder
-from episeries.runtime.workspace import cached
 from episeries.store.versions import Versions, new_data_folder
 
 # Dates outside this span are typing errors. They share the outermost partitions instead of each making one.
@@ -95,7 +94,8 @@ class Table:
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The stored rows of just the periods that ``batch`` touches."""
-        return self._scan(self._touched(batch))
+        periods = {str(period) for (period,) in batch.select(self._period(batch)).distinct().collect()}
+        return self._scan([folder for folder in self.ensure()._folders() if _period_of(folder) in periods])
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content of the table."""
@@ -104,28 +104,50 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as stored."""
-        self.ensure()
-        written = self._write(rows)
-        if written:
-            self._publish([*self._folders(), *written])
-        return self._scan(written)
+        return self.ensure()._add(self._write(rows))
 
     def insert_absent(self, batch: DataFrame) -> DataFrame:
         """Add the rows, one per key, whose key is not stored yet, and return them. Stored rows never change."""
-        if not self.ensure()._folders():
-            return self.append(batch)
-        with cached(batch):
-            return self.append(batch.join(self.read_around(batch), list(self.spec.key), "left_anti"))
-
-    def upsert(self, batch: DataFrame, keep_known: Sequence[str] = (), mark: Any = None) -> Table:
-        """Insert or update by key, as ``merge_rows`` does, and publish ``mark`` in the same step."""
-        self.ensure()
-        with cached(batch):
-            touched = self._touched(batch)
-            written = self._write(merge_rows(self._scan(touched), batch, self.spec.key, keep_known))
-        if written:
-            self._publish([folder for folder in self._folders() if folder not in touched] + written, mark)
-        return self
+        fresh, overlapping, touched = self._stage(batch)
+        if touched:
+            fresh += self._write(self._scan(overlapping).join(self._scan(touched), list(self.spec.key), "left_anti"))
+        return self._add(fresh)
+
+    def upsert(self, batch: DataFrame, keep_known: Sequence[str] = (), mark: Any = None) -> DataFrame:
+        """Insert or update the rows of a batch, one per key, and return that batch without its lineage.
+
+        Columns that the batch lacks stay as stored, and so do ``keep_known`` columns where it has null.
+        ``mark`` is published in the same step as the rows.
+        """
+        spec = self.spec
+        fresh, overlapping, touched = self._stage(batch)
+        folders = [folder for folder in self._folders() if folder not in touched] + fresh
+        if touched:
+            stored, supplied = self._scan(touched), set(batch.columns)
+            lacking = [name for name in stored.columns if not {name, spec.stand_ins.get(name)} & supplied]
+            folders += self._write(merge_rows(stored, self._scan(overlapping), spec.key, [*keep_known, *lacking]))
+        if fresh or touched:
+            self._publish(folders, mark)
+        return self._scan(fresh + overlapping)
+
+    def _stage(self, batch: DataFrame) -> tuple[list[str], list[str], list[str]]:
+        """Write a batch out, which computes it once and shows its periods.
+
+        Returns its folders of periods new to the table, which can be published as they are, its other
+        folders, and the stored folders of those other periods.
+        """
+        stored, staged = self.ensure()._folders(), self._write(batch)
+        shared = set(map(_period_of, stored)) & set(map(_period_of, staged))
+        return (
+            [folder for folder in staged if _period_of(folder) not in shared],
+            [folder for folder in staged if _period_of(folder) in shared],
+            [folder for folder in stored if _period_of(folder) in shared],
+        )
+
+    def _add(self, folders: list[str]) -> DataFrame:
+        if folders:
+            self._publish(self._folders() + folders)
+        return self._scan(folders)
 
     def _is_current(self) -> bool:
         return all(self._record.get(name) == value for name, value in self._layout.items())
@@ -140,12 +162,6 @@ class Table:
         day = utc_day(column) if rows.schema[column].dataType == TimestampType() else column
         return F.trunc(F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)), self.spec.period)
 
-    def _touched(self, batch: DataFrame) -> list[str]:
-        if not self._folders() or self.spec.partition_by is None or not self._is_current():
-            return self._folders()
-        periods = {str(period) for (period,) in batch.select(self._period(batch)).distinct().collect()}
-        return [folder for folder in self._folders() if folder.rpartition("=")[2] in periods]
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return local_rows(self.spark, self.spec.schema)
@@ -177,5 +193,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return _read_folders(spark, path, record["schema"], record["folders"])
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders of a ``Table`` that only older versions or unfinished writes use.
+
+    They may be deleted once no reader or writer is at work. That is left to whoever runs the store.
+    """
+    current, data = set(Versions(spark, path).latest()[1]["folders"]), Folder(spark, f"{path}/data")
+    folders = (f"data/{write}/{name}" for write in data.names() for name in Folder(spark, data.path_of(write)).names())
+    return [f"{path}/{folder}" for folder in folders if folder not in current]
+
+
+def _period_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _read_folders(spark: SparkSession, path: str, schema: str, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*(f"{path}/{folder}" for folder in folders))

@@ -10,6 +10,7 @@ from episeries.functions.dates import utc_day
 from episeries.functions.names import file_key
 from episeries.operators.joins import join_lookup
 from episeries.operators.merge import last_per_key
+from episeries.runtime.sizing import spread_by
 from episeries.runtime.workspace import cached
 from episeries.sources.weather_service import bad_polls, observations, parse_polls
 from episeries.store.schemas import POLLED_MOMENTS, RAW_WEATHER
@@ -30,9 +31,11 @@ def log_observations(polls: DataFrame, path: str, every: str | None = None) -> l
     """
     parsed = parse_polls(polls)
     placed = observations(parsed).withColumn("place", file_key("city"))
-    placed = placed.withColumn("place", F.expr(f"if(length(place) between 1 and {_LONGEST_FOLDER_NAME}, place, md5(city))"))
+    placed = placed.withColumn(
+        "place", F.expr(f"if(length(place) between 1 and {_LONGEST_FOLDER_NAME}, place, md5(city))")
+    )
     # Ids are unique, so splitting a place by ranges of them bounds each writer's share of the busiest place.
-    grouped = placed.repartition("place", F.expr(f"poll_id div {_POLLS_PER_FILE}"))
+    grouped = spread_by(placed, "place", F.expr(f"poll_id div {_POLLS_PER_FILE}"))
     log = grouped.writeStream.format("csv").partitionBy("place").options(path=f"{path}/log", **_LOG_FORMAT)
     rejected = bad_polls(parsed).writeStream.format("parquet").option("path", f"{path}/rejected")
     return [start(log, path, "log", every), start(rejected, path, "rejected", every)]
@@ -43,7 +46,9 @@ def read_observation_log(spark: SparkSession, path: str) -> DataFrame:
     return lines.drop("place").fillna("", ["city"])
 
 
-def refresh_daily_weather(polls: DataFrame, cities: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
+def refresh_daily_weather(
+    polls: DataFrame, cities: DataFrame, table_path: str, every: str | None = None
+) -> StreamingQuery:
     """Daily weather per known city and UTC day, in which each observed moment counts once, as last polled.
 
     A day has too many possible moments for a state of fixed size, so they are kept in a table beside the
@@ -57,9 +62,8 @@ def refresh_daily_weather(polls: DataFrame, cities: DataFrame, table_path: str,
         known = join_lookup(batch.withColumnRenamed("date", "observed_at"), city_ids, "city", "inner")
         with cached(POLLED_MOMENTS.conform(known.withColumn("date", utc_day("observed_at")))) as polled:
             earlier = moments.read_around(polled).join(polled.select(day).distinct(), day, "left_semi")
-            with cached(last_per_key(earlier.unionByName(polled), POLLED_MOMENTS.key, ["poll_id"])) as latest:
-                moments.upsert(latest)
-                Table(spark, table_path, RAW_WEATHER).upsert(_daily_weather(latest))
+            latest = moments.upsert(last_per_key(earlier.unionByName(polled), POLLED_MOMENTS.key, ["poll_id"]))
+        Table(spark, table_path, RAW_WEATHER).upsert(_daily_weather(latest))
 
     return start(observations(parse_polls(polls)).writeStream.foreachBatch(apply), table_path, "polls", every)
 

@@ -7,6 +7,7 @@ every week that changed, which makes the upsert safe to repeat when a micro-batc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from episeries.store.schemas import LIVE_CASES, LIVE_WEATHER, WEEKLY_CASES
 from episeries.store.table import Table, TableSpec
 from episeries.streaming.sink import start
 
+_ROWS_PER_TASK = 500_000
+
 
 def refresh_from_reports(reports: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Weekly cases per place from reports, of which the highest ``row_id`` of each day counts."""
@@ -56,8 +59,10 @@ def _upserting(
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         # Spark 4.1 fails to cache a micro-batch that still carries the ordering of a sort-based aggregate.
         with cached(batch.sortWithinPartitions("date")) as changed:
-            changed.count()  # commits the state of every partition, even if a join were to skip its input
-            Table(weekly.sparkSession, table_path, spec).upsert(to_rows(changed))
+            # Counting commits the state of every partition, and tells how many files the changes are worth.
+            if count := changed.count():
+                compact = changed.coalesce(math.ceil(count / _ROWS_PER_TASK))
+                Table(weekly.sparkSession, table_path, spec).upsert(to_rows(compact))
 
     return weekly.writeStream.outputMode("update").foreachBatch(upsert)
 

@@ -57,7 +57,12 @@ def test_names_agree_with_python(cells):
 
 
 def test_codes_are_padded_and_never_cut():
-    assert applied(names.padded_code("cell"), [" 12\xa0", "123456789", " ", None]) == ["0000012", "123456789", None, None]
+    assert applied(names.padded_code("cell"), [" 12\xa0", "123456789", " ", None]) == [
+        "0000012",
+        "123456789",
+        None,
+        None,
+    ]
 
 
 def test_counts():

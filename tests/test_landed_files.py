@@ -44,7 +44,9 @@ def case_files(data_dir: str) -> Iterator[tuple]:
         if is_cases:
             table = by_hand.read_csv(file["content"])
             city = table.find("municipio", "município", "municipality", "cidade", "city")
-            date, cases = table.find("date", "data", "semana"), table.find("casos", "total_cases", "cases", "notificacoes")
+            date, cases = table.find("date", "data", "semana"), table.find(
+                "casos", "total_cases", "cases", "notificacoes"
+            )
             diseases = [name for name in DISEASES if table.find(name) is not None]
             status = "missing_keys" if None in (city, date) else "accepted"
             if status == "accepted" and cases is None and not diseases:
@@ -68,7 +70,11 @@ def weather_columns(header: list[str]) -> list[int | None]:
     def take(aliases: str, words: str = "", unit: str = "\0", unless: str = "\0\0") -> int | None:
         exact = [index for alias in aliases.split() for index, name in free.items() if name == alias]
         parts = {index: set(re.findall(r"[^\W\d_]+", name)) for index, name in free.items() if unless not in name}
-        near = [index for index in parts if parts[index] & set(words.split()) or (words and unit != "\0" and unit in free[index])]
+        near = [
+            index
+            for index in parts
+            if parts[index] & set(words.split()) or (words and unit != "\0" and unit in free[index])
+        ]
         chosen = next(iter(exact + [index for index in near if "media" in parts[index]] + near), None)
         free.pop(chosen, None)
         return chosen
@@ -107,8 +113,13 @@ def epiweek_sums(file: dict) -> Counter:
     if None in (code, week, year, cases):
         return sums
     for cell, number, iso_year, count in zip(table.column(code), *map(table.counts, (week, year, cases))):
-        if cell and cell.strip() and 1000 <= iso_year <= 9999 and 1 <= number <= dt.date(iso_year, 12, 28).isocalendar().week:
-            sums[cell.strip().rjust(7, "0"), dt.date.fromisocalendar(iso_year, number, 1) - dt.timedelta(days=1)] += count
+        if cell and cell.strip() and 1000 <= iso_year <= 9999 and 1 <= number <= dt.date(
+            iso_year, 12, 28
+        ).isocalendar().week:
+            sums[
+                cell.strip().rjust(7, "0"),
+                dt.date.fromisocalendar(iso_year, number, 1) - dt.timedelta(days=1),
+            ] += count
     return sums
 
 
@@ -123,7 +134,11 @@ def test_classify_files(spark, data_dir):
 
 
 def test_scan_mixed_csv(spark, data_dir):
-    files = [file for file in files_in(data_dir, "inbox/") + files_in(data_dir, "downloads/") if file["path"].endswith(".csv")]
+    files = [
+        file
+        for file in files_in(data_dir, "inbox/") + files_in(data_dir, "downloads/")
+        if file["path"].endswith(".csv")
+    ]
     tables = {file["path"]: by_hand.read_csv(file["content"]) for file in files}
     expected = [(path, t.encoding, t.delimiter, t.header, line) for path, t in tables.items() for line in t.lines]
     assert_rows(landing.scan_mixed_csv(spark, data_dir), expected)
@@ -154,7 +169,9 @@ def test_load_weather_files(spark, data_dir):
 
 
 def test_load_epiweek_files(spark, data_dir):
-    expected = [(file["path"], *key, n) for file in files_in(data_dir, "downloads/") for key, n in epiweek_sums(file).items()]
+    expected = [
+        (file["path"], *key, n) for file in files_in(data_dir, "downloads/") for key, n in epiweek_sums(file).items()
+    ]
     assert_rows(landing.load_epiweek_files(spark, data_dir), expected)
 
 
@@ -194,10 +211,14 @@ def test_ingest_epiweek_cases(spark, data_dir):
 def test_import_station_exports(spark, data_dir):
     table = {}
     for file in files_in(data_dir, "stations/"):
-        header, *lines = [line.split(";") for line in re.split(r"\r?\n", file["content"].decode("latin-1"))[10:]] or [[]]
+        header, *lines = [
+            line.split(";") for line in re.split(r"\r?\n", file["content"].decode("latin-1"))[10:]
+        ] or [[]]
         for line in lines if file["origin"] else ():
             cells = dict(zip((name.strip().replace("Â°C", "°C") for name in header), line))
             if day := by_hand.date(cells.get("Data Medicao")):
-                values = (by_hand.measure(cells.get(STATION_HEADERS[name]), True) or 0.0 for name in CLIMATE_COLUMNS.values())
+                values = (
+                    by_hand.measure(cells.get(STATION_HEADERS[name]), True) or 0.0 for name in CLIMATE_COLUMNS.values()
+                )
                 table.setdefault((file["origin"], day), tuple(values))
     assert_rows(loads.import_station_exports(spark, data_dir), [key + values for key, values in table.items()])

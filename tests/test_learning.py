@@ -42,7 +42,9 @@ def shards(series) -> Iterator[Shards]:
 
 
 def trainer(shards: Shards, **changes) -> Trainer:
-    return Trainer(shards, replace(TINY, **changes), SCALER.vector(), 1, SCALER, tail_split(TINY.lookback, TINY.horizon))
+    return Trainer(
+        shards, replace(TINY, **changes), SCALER.vector(), 1, SCALER, tail_split(TINY.lookback, TINY.horizon)
+    )
 
 
 def test_gradients_match_finite_differences():
@@ -96,10 +98,23 @@ def test_training_halves_its_rate_then_stops_and_keeps_the_best_weights(series):
     # The held-out targets are the opposite of the training ones, so every epoch validates worse.
     contrary = series.withColumn("cases", F.expr("if(position < length * 0.8, 30, -30)"))
     with sharded(contrary, "city_id", TINY.lookback, TINY.horizon) as dealt:
-        run = Trainer(dealt, replace(TINY, epochs=50, patience=4, halving_patience=2), F.array(F.lit(1)), 1, SCALER, tail_split(5, 2))
+        run = Trainer(
+            dealt,
+            replace(TINY, epochs=50, patience=4, halving_patience=2),
+            F.array(F.lit(1)),
+            1,
+            SCALER,
+            tail_split(5, 2),
+        )
         first = Trainer(dealt, replace(TINY, epochs=1), F.array(F.lit(1)), 1, SCALER, tail_split(5, 2))
         stopped = run.fit()
-        assert [(epoch.stale, epoch.learning_rate) for epoch in stopped.history] == [(0, 1e-3), (1, 1e-3), (2, 1e-3), (3, 5e-4), (4, 5e-4)]
+        assert [(epoch.stale, epoch.learning_rate) for epoch in stopped.history] == [
+            (0, 1e-3),
+            (1, 1e-3),
+            (2, 1e-3),
+            (3, 5e-4),
+            (4, 5e-4),
+        ]
         assert np.array_equal(stopped.weights, first.fit().weights)
 
 

@@ -40,17 +40,22 @@ def table_path(tmp_path) -> str:
 @pytest.fixture
 def landing_area(tmp_path) -> Path:
     for name, landed_at, _, content in LANDED_FILES:
-        path = tmp_path / "landing" / name
+        path = tmp_path / "landed_files" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
         os.utime(path, (landed_at.timestamp(),) * 2)
-    return tmp_path / "landing"
+    return tmp_path / "landed_files"
 
 
 def test_a_folder_reads_like_its_packed_copy(spark, landing_area, awkward_dir):
-    files = read_files(spark, [str(landing_area / "inbox"), str(landing_area / "inbox" / "casos_a.csv")])
-    listed = sorted((path.partition("/landing/")[2], content) for path, _, _, content in tuples(files))
-    assert listed == tuples(landed(spark, awkward_dir, "inbox").select("path", "content"))
+    folder, packed = (landed(spark, data_dir, "inbox") for data_dir in (str(landing_area.parent), awkward_dir))
+    assert tuples(folder.drop("landed_at")) == tuples(packed.drop("landed_at"))
+    assert tuples(folder.where("length(content) > 0")) == tuples(packed.where("length(content) > 0"))
+
+
+def test_a_folder_can_name_the_origin_of_its_files(spark, tmp_path):
+    path = put(tmp_path / "origin=https%3A%2F%2Fx.example%2Fa+b" / "file.csv", "x")
+    assert tuples(read_files(spark, [str(tmp_path), path]).select("origin")) == [("https://x.example/a+b",)]
 
 
 def test_header_csv_files_may_differ_in_every_way(spark, tmp_path):
@@ -58,7 +63,10 @@ def test_header_csv_files_may_differ_in_every_way(spark, tmp_path):
     put(tmp_path / "sub" / "b.csv", "\ncasos;date;cases;nota\n2;2024-01-02;9;ação\n3\n", "latin-1")
     put(tmp_path / "empty.csv", "")
     rows = read_header_csv(
-        spark, [str(tmp_path), str(tmp_path / "absent")], {"date": ["date", "data"], "n": ["casos", "cases"]}, {"note": ["nota"], "uf": ["uf"]}
+        spark,
+        [str(tmp_path), str(tmp_path / "absent")],
+        {"date": ["date", "data"], "n": ["casos", "cases"]},
+        {"note": ["nota"], "uf": ["uf"]},
     )
     assert [row[:2] for row in tuples(rows)] == [("2024-01-01", "1"), ("2024-01-02", "2"), (None, "3")]
     assert [note and note.split() for _, _, note, _ in tuples(rows)] == [["x,", '"y"'], ["ação"], None]
@@ -74,7 +82,9 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, configure):
 
 def test_a_rebuild_replaces_everything_but_not_on_bad_input(spark, tmp_path, table_path):
     rebuild.rebuild_weekly(spark, [put(tmp_path / "old.csv", WIDE_HEADER + "2020-01-05,Velha,1\n")], table_path)
-    rebuild.rebuild_weekly(spark, [put(tmp_path / "new.csv", WIDE_HEADER + "2024-1-1,Nova,2\n2024-01-21,NOVA,x\n")], table_path)
+    rebuild.rebuild_weekly(
+        spark, [put(tmp_path / "new.csv", WIDE_HEADER + "2024-1-1,Nova,2\n2024-01-21,NOVA,x\n")], table_path
+    )
     expected = [("nova", day("2024-01-07"), 2), ("nova", day("2024-01-14"), 0), ("nova", day("2024-01-21"), 0)]
     assert_rows(read_stored(spark, table_path), expected)
 
@@ -89,14 +99,18 @@ def test_a_rebuild_replaces_everything_but_not_on_bad_input(spark, tmp_path, tab
 
 def test_the_snapshot_is_served_from_the_rebuilt_table(spark, tmp_path, table_path):
     lines = "2024-01-07,São João,3\n2024-01-21,sao joao,10\n2024-01-28,SÃO JOÃO,5\n"
-    snapshot = rebuild.surveillance_snapshot(spark, [put(tmp_path / "cases.csv", WIDE_HEADER + lines)], table_path, weeks=2)
+    snapshot = rebuild.surveillance_snapshot(
+        spark, [put(tmp_path / "cases.csv", WIDE_HEADER + lines)], table_path, weeks=2
+    )
     assert_rows(snapshot, [("sao_joao", 4, day("2024-01-28"), 5, 10, -50, "queda", 5, day("2024-02-04"), [5, 5])])
 
 
 def test_backfilling_cases_finds_files_reports_rejects_and_can_be_repeated(spark, landing_area, table_path):
     named = put(landing_area / "by_hand.csv", "city,date,cases\nAvulsa,2024-01-03,2\n2024\n")
     paths = [str(landing_area / "inbox"), named, str(landing_area / "inbox" / "casos_a.csv")]
-    first, second = (backfill.backfill_cases(backfill.gather_files(spark, paths, find_case_files), table_path) for _ in range(2))
+    first, second = (
+        backfill.backfill_cases(backfill.gather_files(spark, paths, find_case_files), table_path) for _ in range(2)
+    )
     assert tuples(first.output) == tuples(second.output)
     assert {("avulsa", week(0), 2, 2), ("sao_joao", week(1), 7, 7)} < set(tuples(second.output))
     assert by_name(second.reports["rejected_files"]) == {
@@ -109,13 +123,17 @@ def test_backfilling_cases_finds_files_reports_rejects_and_can_be_repeated(spark
 
 def test_a_weather_file_named_twice_counts_once(spark, tmp_path, table_path):
     path = put(tmp_path / "in" / "clima-x.csv", "data;chuva\n2024-01-01;1,5\n")
-    files = backfill.gather_files(spark, [path, path, str(tmp_path / "in")], lambda found: find_weather_files(found, frame("cities")))
+    files = backfill.gather_files(
+        spark, [path, path, str(tmp_path / "in")], lambda found: find_weather_files(found, frame("cities"))
+    )
     assert_rows(backfill.backfill_weather(files, table_path).output, [("clima_x", week(0), None, 1.5, None)])
 
 
 def test_unusable_weather_files_leave_the_table_alone(spark, tmp_path, table_path):
     table = Table(spark, table_path, PLACE_WEATHER).replace(frame(PLACE_WEATHER.schema, [("x", week(0), 1.0)]))
-    result = backfill.backfill_weather(read_files(spark, [put(tmp_path / "clima.csv", "cidade,dia\nx,1\n")]), table_path)
+    result = backfill.backfill_weather(
+        read_files(spark, [put(tmp_path / "clima.csv", "cidade,dia\nx,1\n")]), table_path
+    )
     assert by_name(result.reports["skipped_files"]) == {"clima.csv": "missing_date_column"}
     assert Table(spark, table_path, PLACE_WEATHER).version == table.version
 
@@ -134,7 +152,8 @@ def test_unloadable_files(spark, awkward_dir):
 
 
 def test_coded_cases_reach_every_matching_city_once(tmp_path, table_path):
-    lines = "3100001;2024-01-02;2\n3100001.0;2024-01-03;3\n200002 - Olhos;2024-01-03;4\n999;2024-01-03;1\n200002;2023-12-31;9\n"
+    lines = "3100001;2024-01-02;2\n3100001.0;2024-01-03;3\n200002 - Olhos;2024-01-03;4\n"
+    lines += "999;2024-01-03;1\n200002;2023-12-31;9\n"
     path, cities = put(tmp_path / "coded.csv", "IBGE;Data;Casos\n" + lines), frame("cities", CITIES)
     chosen = ingest.ingest_coded_cases([path], cities, table_path, week(0), slugs=["sao_joao"])
     assert_rows(chosen.output, [(1, week(0), 5, 5)])
@@ -146,7 +165,9 @@ def test_coded_cases_reach_every_matching_city_once(tmp_path, table_path):
 
 def test_coded_cases_without_a_count_column_fail_before_writing(tmp_path, table_path):
     with pytest.raises(MissingColumnsError, match="cases"):
-        ingest.ingest_coded_cases([put(tmp_path / "c.csv", "ibge,data\n")], frame("cities", CITIES), table_path, LONG_AGO)
+        ingest.ingest_coded_cases(
+            [put(tmp_path / "c.csv", "ibge,data\n")], frame("cities", CITIES), table_path, LONG_AGO
+        )
     assert not os.path.exists(table_path)
 
 
@@ -162,7 +183,9 @@ def test_archive_weather_reports_cities_without_coordinates_and_needs_a_city(tab
 def test_sunday_weeks_are_not_merged_into_a_monday_table(spark, table_path):
     Table(spark, table_path, WEEKLY_CASES).ensure()
     with pytest.raises(WeekMismatchError):
-        ingest.ingest_epiweek_cases(frame("api_responses"), frame("landed_files"), frame("cities", CITIES), table_path, LONG_AGO)
+        ingest.ingest_epiweek_cases(
+            frame("api_responses"), frame("landed_files"), frame("cities", CITIES), table_path, LONG_AGO
+        )
 
 
 def test_alerts_are_backed_up_and_inserted_once(spark, tmp_path):
@@ -198,10 +221,16 @@ def test_station_exports_are_tagged_and_the_first_write_wins(spark, landing_area
 
 
 def test_station_files_are_tagged_and_need_their_date_column(spark, tmp_path):
-    good = put(tmp_path / "good.csv", f" {STATION_HEADERS['temp_max']};Data Medicao;\n31,5;2024-1-1;\n-;2024-1-2;\n1;x;\n")
+    good = put(
+        tmp_path / "good.csv", f" {STATION_HEADERS['temp_max']};Data Medicao;\n31,5;2024-1-1;\n-;2024-1-2;\n1;x;\n"
+    )
     bad = put(tmp_path / "bad.csv", "Dia;Chuva\n")
-    tags = frame("path string, municipio string, station string", [(f"file:{path}", "São João", "A1") for path in (good, bad)])
-    readings = read_station_files(read_files(spark, [good]), tags).select("place", "station", "date", "temp_max", "chuva")
+    tags = frame(
+        "path string, municipio string, station string", [(f"file:{path}", "São João", "A1") for path in (good, bad)]
+    )
+    readings = read_station_files(read_files(spark, [good]), tags).select(
+        "place", "station", "date", "temp_max", "chuva"
+    )
     assert_rows(readings, [("sao_joao", "A1", week(0), 31.5, None), ("sao_joao", "A1", day("2024-01-02"), None, None)])
     with pytest.raises(Exception, match="bad.csv has no column Data Medicao"):
         read_station_files(read_files(spark, [good, bad]), tags).collect()

@@ -27,7 +27,9 @@ def counts(*values: float | None, kind: str = "bigint", city: int = 1) -> DataFr
 
 
 def test_sparse_and_dense_roll_ups():
-    days = frame("city_id bigint, date date, cases bigint", [(1, week(0), 2), (1, day("2024-01-07"), 3), (1, week(2), 4)])
+    days = frame(
+        "city_id bigint, date date, cases bigint", [(1, week(0), 2), (1, day("2024-01-07"), 3), (1, week(2), 4)]
+    )
     assert_rows(rollup.roll_up(days, ["city_id"], Week.MONDAY_START, ["cases"]), [(1, week(0), 5), (1, week(2), 4)])
     dense = rollup.roll_up_dense(days, "city_id", Week.SUNDAY_END, ["cases"])
     assert_rows(dense, [(1, day("2024-01-07"), 5), (1, day("2024-01-14"), 0), (1, day("2024-01-21"), 4)])
@@ -73,15 +75,16 @@ def test_a_zero_denominator_counts_in_smape():
     assert_rows(scored.agg(*accuracy.error_metrics("mae", "mse", "smape")), [(10, 200, 50)])
 
 
-def test_merging_keeps_known_values_and_columns_that_the_batch_lacks():
-    stored = frame("k int, a int, b int, c int", [(1, 5, 5, 5), (2, 6, 6, 6)])
+def test_merging_replaces_values_but_keeps_known_ones():
+    stored = frame("k int, a int, b int", [(1, 5, 5), (2, 6, 6)])
     batch = frame("k int, a int, b int", [(1, None, None), (3, 7, 7)])
-    merged = merge.merge_rows(stored, batch, ["k"], keep_known=["b"])
-    assert_rows(merged, [(1, None, 5, 5), (2, 6, 6, 6), (3, 7, 7, None)])
+    assert_rows(merge.merge_rows(stored, batch, ["k"], keep_known=["b"]), [(1, None, 5), (2, 6, 6), (3, 7, 7)])
 
 
 def test_windows_stay_within_their_place():
-    both = counts(1, 2, 3, 4, 5).union(counts(8, 9, 10, city=2)).withColumn("features", windows.feature_vector(["cases"]))
+    both = counts(1, 2, 3, 4, 5).union(counts(8, 9, 10, city=2)).withColumn(
+        "features", windows.feature_vector(["cases"])
+    )
     cut = windows.samples(both, "city_id", "cases", lookback=2, horizon=2)
     assert_rows(cut.select("origin_date", "x", "y"), [(week(1), [[1], [2]], [3, 4]), (week(2), [[2], [3]], [4, 5])])
     assert_rows(windows.latest_inputs(both, "city_id", 4), [(1, week(1), week(4), [[2], [3], [4], [5]])])
@@ -96,7 +99,9 @@ def test_windows_stay_within_their_place():
     ],
 )
 def test_splits_by_time(split, rows, expected):
-    assert column(series.with_position(counts(*range(rows)), "city_id").withColumn("split", split()), "split") == expected
+    assert column(
+        series.with_position(counts(*range(rows)), "city_id").withColumn("split", split()), "split"
+    ) == expected
 
 
 def test_a_scaler_sees_no_row_after_the_last_training_target():
@@ -105,10 +110,12 @@ def test_a_scaler_sees_no_row_after_the_last_training_target():
     assert column(seen, "cases") == list(range(16))
 
 
-@pytest.mark.parametrize(("values", "min_max", "z_score"), [((1, 3), [[0], [1]], [[-1], [1]]), ((5, 5), [[0], [0]], [[0], [0]])])
+@pytest.mark.parametrize(
+    ("values", "min_max", "z_score"), [((1, 3), [[0], [1]], [[-1], [1]]), ((5, 5), [[0], [0]], [[0], [0]])]
+)
 def test_scalers(spark, tmp_path, values, min_max, z_score):
     rows = counts(*values)
-    assert column(scaling.fit_min_max(rows, "cases").apply(rows), "features") == min_max
+    assert column(scaling.fit_range(rows, "cases").scaler().apply(rows), "features") == min_max
     scaling.fit_standard(rows, ["cases"]).save(spark, str(tmp_path))
     assert column(scaling.load_scaler(spark, str(tmp_path)).apply(rows), "features") == z_score
 
@@ -150,8 +157,8 @@ def test_rows_are_numbered_across_partitions(spark, configure):
 
 
 def test_reporting_coverage_is_close_to_the_exact_count(spark, medium_dir):
-    period = "coalesce(date_trunc('week', day)::date::varchar, 'all')"
-    sql = f"select {period}, count(*), count(distinct code) from ({NOTIFIED_CASES}) group by rollup (date_trunc('week', day))"
+    sql = f"""select coalesce(date_trunc('week', day)::date::varchar, 'all'), count(*), count(distinct code)
+              from ({NOTIFIED_CASES}) group by rollup (date_trunc('week', day))"""
     estimated = tuples(weekly.approx_reporting_coverage(spark, medium_dir))
     for (*got, places), (*wanted, exact) in zip(estimated, sorted(run_sql(sql, medium_dir)[1]), strict=True):
         assert got == wanted
@@ -163,7 +170,9 @@ def test_forecast_bounds_are_close_to_the_exact_quantiles(spark, medium_dir):
     for _, model, step, predicted, actual in run_sql(SCORED_VALUES, medium_dir)[1]:
         residuals[model, step].append(actual - predicted)
     bounds = tuples(evaluation.approx_forecast_bounds(spark, medium_dir))
-    assert {(model, step): n for model, step, n, *_ in bounds} == {key: len(values) for key, values in residuals.items()}
+    assert {(model, step): n for model, step, n, *_ in bounds} == {
+        key: len(values) for key, values in residuals.items()
+    }
     for model, step, n, *offsets in bounds:
         ordered = sorted(residuals[model, step])
         for quantile, offset in zip((0.1, 0.5, 0.9), offsets):

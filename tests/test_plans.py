@@ -20,7 +20,9 @@ def queries_of(*modules) -> list:
     return [function for function in own if function.__doc__ and function.__code__.co_argcount == 2]
 
 
-@pytest.mark.parametrize("query", queries_of(cleaning, weekly, responses, landing, evaluation), ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", queries_of(cleaning, weekly, responses, landing, evaluation), ids=lambda query: query.__name__
+)
 def test_no_python_no_cross_join_and_no_window_over_everything(spark, small_dir, query):
     text = plan(query(spark, small_dir))
     assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", text)
