@@ -36,6 +36,7 @@ from episeries.queries.loads import store_contents
 from episeries.queries.model_inputs import station_features
 from episeries.runtime.workspace import materialize
 from episeries.session import build_session
+from episeries.sources.header_csv import Dialect
 from episeries.sources.landing import find_case_files, find_weather_files, read_tagged_files
 from episeries.sources.tables import read_table, stream_table
 from episeries.store.migration import migrate
@@ -68,6 +69,7 @@ DATA_DIR = argument("data_dir", "folder of the input Parquet tables")
 PATHS = argument("paths", "files or folders to read", nargs="+")
 START = argument("--start", "drop earlier weeks; five years back by default", type=dt.date.fromisoformat)
 SLUGS = argument("--slugs", "load only these cities", nargs="+")
+DELIMITER = argument("--delimiter", "saves a pass over UTF-8 files that are all alike", type=Dialect, dest="dialect")
 WEEKS = argument("--weeks", "weeks to forecast", type=int, default=FORECAST_WEEKS)
 TRAINING = (
     argument("--epochs", "the most epochs to run", type=int),
@@ -90,10 +92,17 @@ def migrate_table(spark: SparkSession, args: Namespace) -> DataFrame:
     return migrate(spark, args.paths, f"{args.store}/{args.name}", FACTS[args.name]).read()
 
 
-@command("rebuild", TABLE, PATHS)
+@command(
+    "rebuild",
+    TABLE,
+    PATHS,
+    DELIMITER,
+    argument("--date-header", "header of the date column", default="date"),
+    argument("--place-header", "header of the place column", default="municipality"),
+)
 def rebuild_weekly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the served weekly table from wide case files."""
-    return rebuild.rebuild_weekly(spark, args.paths, args.table)
+    return rebuild.rebuild_weekly(spark, args.paths, args.table, args.date_header, args.place_header, args.dialect)
 
 
 @command("snapshot", TABLE, PATHS, WEEKS)
@@ -116,11 +125,11 @@ def backfill_weather(spark: SparkSession, args: Namespace) -> JobResult:
     return backfill.backfill_weather(files, args.table)
 
 
-@command("ingest-coded", STORE, PATHS, START, SLUGS)
+@command("ingest-coded", STORE, PATHS, START, SLUGS, DELIMITER)
 def ingest_coded(spark: SparkSession, args: Namespace) -> JobResult:
     """Upsert a large case extract keyed by municipality code."""
     cities, table = _stored(spark, args, "cities"), f"{args.store}/weekly_cases"
-    return ingest.ingest_coded_cases(args.paths, cities, table, _start(args), args.slugs)
+    return ingest.ingest_coded_cases(args.paths, cities, table, _start(args), args.slugs, args.dialect)
 
 
 @command(

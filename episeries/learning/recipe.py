@@ -13,6 +13,10 @@ from episeries.operators.splits import SEED
 # Dividing a batch further than this only adds overhead.
 _MIN_SHARD_BATCH = 32
 
+# Shards drift apart with every step, until their average is worse than any one of them. So a large shard
+# takes larger batches instead of more steps than this.
+_MAX_LOCAL_STEPS = 250
+
 
 @dataclass(frozen=True)
 class Epoch:
@@ -36,7 +40,7 @@ class Recipe:
         patience: Stop after this many epochs without validation gain, and keep the best weights.
         halving_patience: Halve the learning rate after every so many epochs without validation gain.
         step_budget: Lower ``epochs`` to as many as it takes to make this many optimiser steps, but not below
-            ``min_epochs``. An epoch of a large table is very many steps, so it needs far fewer of them.
+            ``min_epochs``. An epoch of a large table is many steps, so it needs far fewer of them.
     """
 
     lookback: int
@@ -57,13 +61,14 @@ class Recipe:
     def network(self, inputs: int) -> Network:
         return Network(inputs, tuple(self.lstm_units), tuple(self.dense_units), self.horizon, tuple(self.dropout))
 
-    def shard_batch_size(self, shards: int) -> int:
-        return min(self.batch_size, max(self.batch_size // shards, _MIN_SHARD_BATCH))
+    def shard_batch_size(self, samples: int, shards: int) -> int:
+        share = min(self.batch_size, max(self.batch_size // shards, _MIN_SHARD_BATCH))
+        return max(share, math.ceil(samples / shards / _MAX_LOCAL_STEPS))
 
     def epoch_limit(self, samples: int, shards: int) -> int:
         if self.step_budget is None:
             return self.epochs
-        steps_per_epoch = max(math.ceil(samples / shards / self.shard_batch_size(shards)), 1)
+        steps_per_epoch = max(math.ceil(samples / shards / self.shard_batch_size(samples, shards)), 1)
         return min(self.epochs, max(math.ceil(self.step_budget / steps_per_epoch), self.min_epochs))
 
     def halves_at(self, stale: int) -> bool:

@@ -45,9 +45,10 @@ def join_series(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread the rows of hot keys over all shuffle partitions, and copy only those keys' lookup rows."""
     salts = shuffle_partitions(rows.sparkSession) * 4
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))  # the same for an int as for a bigint
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    # The salt depends on the row alone, so a task that is run again sends every row to the same place.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+    # The partition number splits up even identical rows. Unlike a random salt, it is the same when a task is rerun.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

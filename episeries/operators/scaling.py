@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episeries.operators.windows import feature_vector
 from episeries.runtime.files import Folder
 
 # Weekly means of a stuck sensor differ in their last bits. A relative spread this small is no variation.
@@ -109,17 +110,28 @@ def fit_standard(rows: DataFrame, columns: Sequence[str], uses: Column | None =
     if uses is not None:
         # The copies go straight into the partial aggregate and are never stored or shuffled.
         rows = rows.select(*columns, F.explode(F.array_repeat(F.lit(0), uses)))
-    centers, scales, count = rows.agg(*_standard_statistics(columns), F.count("*")).first()
-    return Scaler(list(columns), centers, scales, count)
+    fitted = sorted(_column_statistics(rows, columns).collect())  # one row per column
+    if not fitted:
+        return Scaler(list(columns), [0.0] * len(columns), [1.0] * len(columns), rows=0)
+    _, centers, scales, counts = zip(*fitted)
+    return Scaler(list(columns), list(centers), list(scales), counts[0])
 
 
 def fit_by_place(series: DataFrame, key: str, columns: Sequence[str]) -> PlaceScalers:
-    return PlaceScalers(key, list(columns), series.groupBy(key).agg(*_standard_statistics(columns)))
-
-
-def _standard_statistics(columns: Sequence[str]) -> tuple[Column, Column]:
-    """Means and deviations. A constant column is centred on its value and divided by 1."""
-    varies = {name: f"max({name}) - min({name}) > {_CONSTANT_SPREAD} * abs(max({name}))" for name in columns}
-    centers = (f"if({test}, avg({name}), coalesce(min({name}), 0))" for name, test in varies.items())
-    scales = (f"if({test}, stddev_pop({name}), 1)" for name, test in varies.items())
-    return F.expr(f"array({', '.join(centers)}) as centers"), F.expr(f"array({', '.join(scales)}) as scales")
+    in_order = F.expr("sort_array(collect_list(struct(pos, center, scale))) as fitted")
+    places = _column_statistics(series, columns, key).groupBy(key).agg(in_order)
+    return PlaceScalers(
+        key, list(columns), places.selectExpr(key, "fitted.center as centers", "fitted.scale as scales")
+    )
+
+
+def _column_statistics(rows: DataFrame, columns: Sequence[str], *groups: str) -> DataFrame:
+    """Per group and column, the mean and deviation. A constant column is centred on its value and divided by 1."""
+    # With a row per value the aggregate stays narrow. One over dozens of columns is too wide to be compiled.
+    values = rows.select(*groups, F.posexplode(feature_vector(columns)))
+    varies = f"max(col) - min(col) > {_CONSTANT_SPREAD} * abs(max(col))"
+    return values.groupBy(*groups, "pos").agg(
+        F.expr(f"if({varies}, avg(col), min(col)) as center"),
+        F.expr(f"if({varies}, stddev_pop(col), 1) as scale"),
+        F.count("*").alias("rows"),
+    )

@@ -30,13 +30,14 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's date, read month-first or day-first as its file votes."""
-    dated = read_dates_by_file(read_table(spark, data_dir, "case_reports"))
+    dated = read_dates_by_file(read_table(spark, data_dir, "case_reports").select("row_id", "file_name", "date"))
     return dated.select("row_id", "file_name", "day_first", "date")
 
 
 def derive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's counts as integers, with the totals repaired in files that left them out or at zero."""
-    repaired = repair_zero_totals(read_table(spark, data_dir, "case_reports"))
+    cells = read_table(spark, data_dir, "case_reports").select("row_id", "file_name", *DISEASE_COLUMNS, "total_cases")
+    repaired = repair_zero_totals(cells)
     return repaired.select("row_id", *DISEASE_COLUMNS, "disease_sum", "derived", "total_cases")
 
 

@@ -84,4 +84,4 @@ def find_weather_files(files: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _percent_decoded(text: Column | str) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -82,10 +82,13 @@ class Table:
         return self._record.get("mark")
 
     def ensure(self) -> Table:
-        """Create the table if it is absent, and rewrite it if it was stored under another schema."""
+        """Create the table if it is absent, and rewrite it if it was stored under an older schema."""
         if not self.version:
             self._publish([])
         elif not self._is_current():
+            stored, wanted = (set(StructType.fromDDL(ddl).names) for ddl in (self._record["schema"], self.spec.schema))
+            if stored - wanted:
+                raise ValueError(f"Migrating {self.path} would drop its columns {', '.join(sorted(stored - wanted))}.")
             self.replace(self.read())
         return self
 

@@ -70,6 +70,10 @@ def test_a_step_budget_lowers_the_epoch_limit_as_the_table_grows():
     assert [recipe.epoch_limit(samples, shards=2) for samples in (1, 640, 10**6)] == [50, 10, 2]
 
 
+def test_large_shards_take_larger_batches_instead_of_more_steps():
+    assert [TINY.shard_batch_size(samples, shards=10) for samples in (100, 80_000, 1_000_000)] == [32, 32, 400]
+
+
 def test_windows_cut_in_shards_are_the_windows_cut_by_spark(series, shards):
     training_run = trainer(shards, learning_rate=0.02)
     model = Forecaster(TINY, training_run.fit(), SCALER, SCALER)

@@ -10,7 +10,7 @@ import pytest
 from episeries.operators.columns import MissingColumnsError
 from episeries.plans import backfill, ingest, publish, raw_loads, rebuild
 from episeries.queries.landing import landed, unloadable_files
-from episeries.sources.header_csv import read_header_csv
+from episeries.sources.header_csv import Dialect, read_header_csv
 from episeries.sources.landing import find_case_files, find_weather_files, read_files, read_tagged_files
 from episeries.sources.stations import STATION_HEADERS, read_station_files
 from episeries.store.schemas import PLACE_WEATHER, WEEKLY_CASES, open_table
@@ -62,14 +62,22 @@ def test_header_csv_files_may_differ_in_every_way(spark, tmp_path):
     put(tmp_path / "a [1] 100%.csv", '\N{ZERO WIDTH NO-BREAK SPACE}Data, Nota ,casos\r\n2024-01-01,"x,\r\n""y""",1\r\n')
     put(tmp_path / "sub" / "b.csv", "\ncasos;date;cases;nota\n2;2024-01-02;9;ação\n3\n", "latin-1")
     put(tmp_path / "empty.csv", "")
-    rows = read_header_csv(
-        spark,
-        [str(tmp_path), str(tmp_path / "absent")],
-        {"date": ["date", "data"], "n": ["casos", "cases"]},
-        {"note": ["nota"], "uf": ["uf"]},
-    )
-    assert [row[:2] for row in tuples(rows)] == [("2024-01-01", "1"), ("2024-01-02", "2"), (None, "3")]
-    assert [note and note.split() for _, _, note, _ in tuples(rows)] == [["x,", '"y"'], ["ação"], None]
+    columns = {"date": ["date", "data"], "n": ["casos", "cases"], "note": ["nota"]}
+    rows = tuples(read_header_csv(spark, [str(tmp_path), str(tmp_path / "absent")], columns))
+    assert [row[:2] for row in rows] == [("2024-01-01", "1"), ("2024-01-02", "2"), (None, "3")]
+    assert [note and note.split() for *_, note in rows] == [["x,", '"y"'], ["ação"], None]
+
+
+def test_files_of_a_stated_dialect_must_share_their_header(spark, tmp_path):
+    def read() -> list[tuple]:
+        return tuples(read_header_csv(spark, [str(tmp_path)], {"n": ["casos"]}, Dialect(";", "ISO-8859-1")))
+
+    put(tmp_path / "a.csv", "Município;Casos\nx;1\n", "latin-1")
+    put(tmp_path / "b.csv", "Município;Casos\ny;2\n", "latin-1")
+    assert read() == [("1",), ("2",)]
+    put(tmp_path / "c.csv", "Casos;Município\n3;z\n", "latin-1")
+    with pytest.raises(Exception, match="header does not conform"):
+        read()
 
 
 def test_a_large_file_is_read_in_splits(spark, tmp_path, configure):

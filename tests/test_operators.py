@@ -135,7 +135,7 @@ def test_a_fixed_origin_keeps_the_season_when_older_rows_arrive():
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, configure, how):
     rows = spark.range(3000).selectExpr("id", "case id % 3 when 0 then 7 when 1 then null else id end as key")
-    lookup = spark.range(2000).selectExpr("id div 2 as key", "id as value")
+    lookup = spark.range(2000).selectExpr("int(id div 2) as key", "id as value")
     expected = tuples(rows.join(lookup, "key", how))
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert tuples(join_lookup(rows, lookup, "key", how)) == expected
