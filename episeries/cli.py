@@ -41,7 +41,7 @@ from episeries.sources.landing import find_case_files, find_weather_files, read_
 from episeries.sources.tables import read_table, stream_table
 from episeries.store.migration import migrate
 from episeries.store.schemas import CITIES, FACTS, open_table
-from episeries.store.table import read_stored, unused_folders
+from episeries.store.table import SPANS, Table, open_stored, read_stored
 from episeries.streaming import kpis, observations, weekly
 
 Argument = tuple[str, dict[str, Any]]
@@ -313,10 +313,16 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_stored(spark, args.path)
 
 
+@command("compact", argument("path", "folder of a stored table"), argument("--period", "new span", choices=SPANS))
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a stored table's small files, optionally into partitions of another span."""
+    _existing_table(spark, args.path).compact(args.period)
+
+
 @command("unused", argument("path", "folder of a stored table"))
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that a stored table no longer uses."""
-    print(*unused_folders(spark, args.path), sep="\n")
+    print(*_existing_table(spark, args.path).unused_folders(), sep="\n")
 
 
 @command("query", argument("name", "module and function, such as serving.dashboard_kpis"), DATA_DIR)
@@ -364,6 +370,12 @@ def _stored(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return open_table(spark, args.store, name).read()
 
 
+def _existing_table(spark: SparkSession, path: str) -> Table:
+    if table := open_stored(spark, path):
+        return table
+    raise SystemExit(f"There is no stored table at {path}.")
+
+
 def _start(args: Namespace) -> dt.date:
     return args.start or history_start(args.run_at.date())
 

@@ -21,6 +21,8 @@ from episeries.store.versions import Versions, new_data_folder
 # Dates outside this span are typing errors. They share the outermost partitions instead of each making one.
 _FIRST_DAY, _LAST_DAY = dt.date(1990, 1, 1), dt.date(2099, 12, 31)
 
+SPANS = ("year", "quarter", "month", "week")
+
 
 class WeekMismatchError(ValueError):
     """A table dates its weeks differently, so merging into it would store every week twice."""
@@ -35,8 +37,8 @@ class TableSpec:
         key: The primary key.
         partition_by: A date or timestamp of the key by which files are divided. None suits a table
             that is small or only ever replaced.
-        period: The span of one partition: ``year``, ``quarter``, ``month`` or ``week``. An upsert
-            rewrites only the periods that it touches.
+        period: The span of a new table's partitions, one of ``SPANS``. An upsert rewrites only the
+            periods that it touches, so a large table that is upserted often wants a short one.
         week: How a weekly table dates its rows.
         not_null: Columns besides the key that must have a value.
         unique: A second column that identifies a row.
@@ -56,9 +58,12 @@ class TableSpec:
     generated: Mapping[str, str] = field(default_factory=dict)
     stand_ins: Mapping[str, str] = field(default_factory=dict)
 
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in this table's columns. Only the key is required."""
-        rows = conform(rows, StructType.fromDDL(self.schema), self.key, self.stand_ins)
+        rows = conform(rows, self.struct(), self.key, self.stand_ins)
         return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()}) if self.generated else rows
 
 
@@ -72,9 +77,10 @@ class Table:
         self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
         self._versions = Versions(spark, self.path)
         self.version, self._record = self._versions.latest()
-        self._layout = {"schema": spec.schema, "period": spec.period, "week": spec.week and spec.week.value}
-        if self.version and self._record["week"] != self._layout["week"]:
-            raise WeekMismatchError(f"{path} is dated by {self._record['week']}, not by {self._layout['week']}.")
+        self._stored_as = _stored_spec(self._record) if self.version else spec
+        self._span = self._stored_as.period
+        if self._stored_as.week != spec.week:
+            raise WeekMismatchError(f"{path} is dated by {self._stored_as.week}, not by {spec.week}.")
 
     @property
     def mark(self) -> Any:
@@ -86,9 +92,8 @@ class Table:
         if not self.version:
             self._publish([])
         elif not self._is_current():
-            stored, wanted = (set(StructType.fromDDL(ddl).names) for ddl in (self._record["schema"], self.spec.schema))
-            if stored - wanted:
-                raise ValueError(f"Migrating {self.path} would drop its columns {', '.join(sorted(stored - wanted))}.")
+            if dropped := set(self._stored_as.struct().names) - set(self.spec.struct().names):
+                raise ValueError(f"Migrating {self.path} would drop its columns {', '.join(sorted(dropped))}.")
             self.replace(self.read())
         return self
 
@@ -133,6 +138,23 @@ class Table:
             self._publish(folders, mark)
         return self._scan(fresh + overlapping)
 
+    def compact(self, period: str | None = None) -> Table:
+        """Merge the small files of many appends, optionally into other partitions, and return the table anew."""
+        if period not in (None, *SPANS):
+            raise ValueError(f"The period must be one of {', '.join(SPANS)}, not {period}.")
+        rewritten = Table(self.spark, self.path, self.spec)
+        rows, rewritten._span = rewritten.read(), period or rewritten._span
+        return rewritten.replace(rows.repartitionByRange(rewritten._period(rows), *self.spec.key))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that only older versions or unfinished writes use.
+
+        They may be deleted once no reader or writer is at work. That is left to whoever runs the store.
+        """
+        data, current = Folder(self.spark, f"{self.path}/data"), {f"{self.path}/{name}" for name in self._folders()}
+        writes = (Folder(self.spark, data.path_of(name)) for name in data.names())
+        return [path for write in writes for path in map(write.path_of, write.names()) if path not in current]
+
     def _stage(self, batch: DataFrame) -> tuple[list[str], list[str], list[str]]:
         """Write a batch out, which computes it once and shows its periods.
 
@@ -153,7 +175,7 @@ class Table:
         return self._scan(folders)
 
     def _is_current(self) -> bool:
-        return all(self._record.get(name) == value for name, value in self._layout.items())
+        return (self._stored_as.schema, self._stored_as.partition_by) == (self.spec.schema, self.spec.partition_by)
 
     def _folders(self) -> list[str]:
         return self._record.get("folders", [])
@@ -163,12 +185,12 @@ class Table:
         if column is None:
             return F.lit("all")
         day = utc_day(column) if rows.schema[column].dataType == TimestampType() else column
-        return F.trunc(F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)), self.spec.period)
+        return F.trunc(F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)), self._span)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return local_rows(self.spark, self.spec.schema)
-        rows = _read_folders(self.spark, self.path, self._record["schema"], folders)
+        rows = self.spark.read.schema(self._stored_as.schema).parquet(*(f"{self.path}/{name}" for name in folders))
         return rows if self._is_current() else self.spec.conform(rows)
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -181,34 +203,35 @@ class Table:
         return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()]
 
     def _publish(self, folders: list[str], mark: Any = None) -> None:
-        record = {**self._layout, "key": self.spec.key, "folders": folders, "mark": self.mark if mark is None else mark}
+        record = {
+            "schema": self.spec.schema,
+            "key": self.spec.key,
+            "partition_by": self.spec.partition_by,
+            "period": self._span,
+            "week": self.spec.week and self.spec.week.value,
+            "mark": self.mark if mark is None else mark,
+            "folders": folders,
+        }
         self._versions.publish(record, after=self.version)
-        self.version, self._record = self.version + 1, record
+        self.version, self._record, self._stored_as = self.version + 1, record, _stored_spec(record)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``Table`` without knowing its spec, or else the plain Parquet data at ``path``."""
+def open_stored(spark: SparkSession, path: str) -> Table | None:
+    """The table at ``path`` under the columns and key that it was written with, or None if there is none."""
     version, record = Versions(spark, path).latest()
-    if not version:
-        return spark.read.parquet(path)
-    if not record["folders"]:
-        return local_rows(spark, record["schema"])
-    return _read_folders(spark, path, record["schema"], record["folders"])
+    return Table(spark, path, _stored_spec(record)) if version else None
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The data folders of a ``Table`` that only older versions or unfinished writes use.
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the table at ``path``, or else of the plain Parquet data there."""
+    table = open_stored(spark, path)
+    return table.read() if table else spark.read.parquet(path)
 
-    They may be deleted once no reader or writer is at work. That is left to whoever runs the store.
-    """
-    current, data = set(Versions(spark, path).latest()[1]["folders"]), Folder(spark, f"{path}/data")
-    folders = (f"data/{write}/{name}" for write in data.names() for name in Folder(spark, data.path_of(write)).names())
-    return [f"{path}/{folder}" for folder in folders if folder not in current]
+
+def _stored_spec(record: Mapping[str, Any]) -> TableSpec:
+    week = record["week"] and Week(record["week"])
+    return TableSpec(record["schema"], tuple(record["key"]), record["partition_by"], record["period"], week)
 
 
 def _period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _read_folders(spark: SparkSession, path: str, schema: str, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(f"{path}/{folder}" for folder in folders))

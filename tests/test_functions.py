@@ -1,4 +1,7 @@
-"""Cell-level expressions, on worked examples and against plain Python on generated text."""
+"""Cell-level expressions, on worked examples and against plain Python on generated text.
+
+All cells, the garbled ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -91,6 +91,14 @@ def test_the_same_seed_gives_the_same_model_whatever_the_partitioning(series, sh
     assert not np.array_equal(trainer(shards, epochs=1).fit().weights, trainer(shards, epochs=1, seed=1).fit().weights)
 
 
+def test_shards_that_are_lost_from_the_cache_are_recomputed_alike(series):
+    with sharded(series.where("city_id < 9"), "city_id", TINY.lookback, TINY.horizon) as dealt:
+        run = trainer(dealt, epochs=2)
+        cached = run.fit()
+        dealt.rows.unpersist(blocking=True)
+        assert np.array_equal(run.fit().weights, cached.weights)
+
+
 def test_averaging_in_a_tree_gives_the_flat_average(shards, monkeypatch):
     flat = trainer(shards, epochs=1).fit()
     monkeypatch.setattr(training, "FAN_IN", 2)

@@ -1,4 +1,7 @@
-"""Loads from real files and folders: their options, reports, failures and reruns."""
+"""Loads from real files and folders: their options, reports, failures and reruns.
+
+All file contents, the broken ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
