@@ -105,10 +105,10 @@ def rebuild_weekly(spark: SparkSession, args: Namespace) -> DataFrame:
     return rebuild.rebuild_weekly(spark, args.paths, args.table, args.date_header, args.place_header, args.dialect)
 
 
-@command("snapshot", TABLE, PATHS, WEEKS)
+@command("snapshot", TABLE, PATHS, WEEKS, DELIMITER)
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the served weekly table and give each place's latest count, trend and forecast."""
-    return rebuild.surveillance_snapshot(spark, args.paths, args.table, args.weeks)
+    return rebuild.surveillance_snapshot(spark, args.paths, args.table, args.weeks, args.dialect)
 
 
 @command("backfill-cases", TABLE, PATHS)

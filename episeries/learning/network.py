@@ -110,7 +110,7 @@ class _Lstm:
         hidden = joined[:, width:-1]
         joined[:-1, :width], hidden[0], joined[:, -1], cells[0] = x, 0, 1, 0
         for step, active in enumerate(gates):
-            np.matmul(self._matrix, joined[step], out=active.reshape(-1, size))
+            np.matmul(self._matrix.reshape(4, units, -1), joined[step], out=active)
             sigmoids = active[:3]  # as (1 + tanh(z / 2)) / 2, which cannot overflow
             sigmoids *= 0.5
             np.tanh(active, out=active)

@@ -17,6 +17,9 @@ _MIN_SHARD_BATCH = 32
 # takes larger batches instead of more steps than this.
 _MAX_LOCAL_STEPS = 250
 
+# Matrix products are much faster on a batch that fills whole vector registers.
+_VECTOR_WIDTH = 16
+
 
 @dataclass(frozen=True)
 class Epoch:
@@ -63,7 +66,9 @@ class Recipe:
 
     def shard_batch_size(self, samples: int, shards: int) -> int:
         share = min(self.batch_size, max(self.batch_size // shards, _MIN_SHARD_BATCH))
-        return max(share, math.ceil(samples / shards / _MAX_LOCAL_STEPS))
+        if samples <= shards * share * _MAX_LOCAL_STEPS:
+            return share
+        return _VECTOR_WIDTH * math.ceil(samples / shards / _MAX_LOCAL_STEPS / _VECTOR_WIDTH)
 
     def epoch_limit(self, samples: int, shards: int) -> int:
         if self.step_budget is None:

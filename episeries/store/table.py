@@ -102,6 +102,7 @@ class Table:
 
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The stored rows of just the periods that ``batch`` touches."""
+        # Dates are clamped, so there are a few thousand periods at most.
         periods = {str(period) for (period,) in batch.select(self._period(batch)).distinct().collect()}
         return self._scan([folder for folder in self.ensure()._folders() if _period_of(folder) in periods])
 

@@ -245,6 +245,8 @@ def test_station_files_are_tagged_and_need_their_date_column(spark, tmp_path):
     assert_rows(readings, [("sao_joao", "A1", week(0), 31.5, None), ("sao_joao", "A1", day("2024-01-02"), None, None)])
     with pytest.raises(Exception, match="bad.csv has no column Data Medicao"):
         read_station_files(read_files(spark, [good, bad]), tags).collect()
+    with pytest.raises(Exception, match="good.csv has no tag"):
+        read_station_files(read_files(spark, [good]), tags.where("path like '%bad.csv'")).collect()
 
 
 def test_exports_are_one_ordered_file_per_city(tmp_path):
