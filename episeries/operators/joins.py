@@ -21,12 +21,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     estimate or else as measured by writing it out. Beyond that the join is shuffled with hot keys salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    return join_stored(rows, lookup if fits_broadcast(lookup) else materialize(lookup, "lookup"), on, how)
+
+
+def join_stored(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """``join_lookup`` for a lookup that is written already, so that its size is known."""
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
-        if not fits_broadcast(lookup):
-            return _salted_join(rows, lookup, keys, how)
-    return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how)
 
 
 def join_series(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share.
@@ -39,7 +41,23 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, by way of a table in the shared work folder."""
-    return write_and_read(rows, work_folder(rows.sparkSession, label))
+    with releasing_shuffles(rows.sparkSession):
+        return write_and_read(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection.
+
+    A job of many written steps then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
