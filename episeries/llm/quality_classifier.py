@@ -1,7 +1,7 @@
 """A quality classifier by compression: text that resembles a dictionary compresses better with it.
 
 One zstandard dictionary is trained on good text and one on bad. A document's *margin* is the difference of its two
-compressed sizes divided by their sum, and a logistic curve fitted on other labelled documents (Platt, 1999) turns
+compressed sizes per byte of text, and a logistic curve fitted on other labelled documents (Platt, 1999) turns
 the margin into the probability of being good. Texts are compressed piece by piece, because a compressor soon stops
 looking at its dictionary; so all of a long text counts, not only its beginning.
 """
@@ -140,7 +140,7 @@ def _margins(batches: Batches, good: bytes, bad: bytes) -> Iterator[pa.RecordBat
     def margin(text: bytes) -> float:
         pieces = [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
         as_good, as_bad = (sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors)
-        return (as_bad - as_good) / (as_bad + as_good) if pieces else 0.0
+        return (as_bad - as_good) / len(text) if text else 0.0
 
     for chunk in chunks(batches):
         texts = chunk["text"].fill_null("").cast(pa.large_binary()).to_pylist()
