@@ -24,7 +24,11 @@ from episeries.plans import (
     multi_horizon,
     publish,
     raw_loads,
+    raw_weeks,
     rebuild,
+    refresh,
+    restore,
+    retrain,
     station_model,
     store_setup,
     tuning,
@@ -36,12 +40,13 @@ from episeries.queries.loads import store_contents
 from episeries.queries.model_inputs import station_features
 from episeries.runtime.workspace import materialize
 from episeries.session import build_session
-from episeries.sources.header_csv import Dialect
+from episeries.sources.csv_files import Dialect
 from episeries.sources.landing import find_case_files, find_weather_files, read_tagged_files
 from episeries.sources.tables import read_table, stream_table
 from episeries.store.migration import migrate
 from episeries.store.schemas import CITIES, FACTS, open_table
 from episeries.store.table import SPANS, Table, open_stored, read_stored
+from episeries.store.views import CASES_VIEW, WEATHER_VIEW, open_store
 from episeries.streaming import kpis, observations, weekly
 
 Argument = tuple[str, dict[str, Any]]
@@ -62,18 +67,23 @@ def command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
     return register
 
 
+def _instant(text: str) -> dt.datetime:
+    moment = dt.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
 STORE = argument("store", "folder of the store")
 TABLE = argument("table", "folder of the table to write")
 MODEL = argument("model", "folder of the model")
 DATA_DIR = argument("data_dir", "folder of the input Parquet tables")
 PATHS = argument("paths", "files or folders to read", nargs="+")
 START = argument("--start", "drop earlier weeks; five years back by default", type=dt.date.fromisoformat)
+END = argument("--end", "drop later weeks of weather", type=dt.date.fromisoformat)
 SLUGS = argument("--slugs", "load only these cities", nargs="+")
 DELIMITER = argument("--delimiter", "saves a pass over UTF-8 files that are all alike", type=Dialect, dest="dialect")
 WEEKS = argument("--weeks", "weeks to forecast", type=int, default=FORECAST_WEEKS)
 TRAINING = (
     argument("--epochs", "the most epochs to run", type=int),
-    argument("--step-budget", "run only as many epochs as make this many steps", type=int),
     argument("--progress", "folder that keeps finished epochs, to resume from"),
 )
 
@@ -125,6 +135,26 @@ def backfill_weather(spark: SparkSession, args: Namespace) -> JobResult:
     return backfill.backfill_weather(files, args.table)
 
 
+@command(
+    "backfill-features",
+    STORE,
+    argument("--cases", "case files or folders", nargs="+", required=True),
+    argument("--weather", "weather files or folders", nargs="*", default=[]),
+)
+def backfill_features(spark: SparkSession, args: Namespace) -> JobResult:
+    """Upsert case and weather files, going on past absent and unreadable ones, and rebuild the features by place."""
+    cities = _stored(spark, args, "cities")
+    weather = backfill.gather_files(spark, args.weather, lambda listed: find_weather_files(listed, cities))
+    return backfill.backfill_to_features(args.store, backfill.gather_files(spark, args.cases, find_case_files), weather)
+
+
+@command("refresh", STORE, DATA_DIR, PATHS, START, END, SLUGS, DELIMITER)
+def refresh_store(spark: SparkSession, args: Namespace) -> JobResult:
+    """Upsert daily weather responses and a coded case extract, and give what the store's views then show."""
+    responses, end = read_table(spark, args.data_dir, "api_responses"), args.end or args.run_at.date()
+    return refresh.refresh_store(args.store, responses, args.paths, _start(args), end, args.slugs, args.dialect)
+
+
 @command("ingest-coded", STORE, PATHS, START, SLUGS, DELIMITER)
 def ingest_coded(spark: SparkSession, args: Namespace) -> JobResult:
     """Upsert a large case extract keyed by municipality code."""
@@ -132,9 +162,7 @@ def ingest_coded(spark: SparkSession, args: Namespace) -> JobResult:
     return ingest.ingest_coded_cases(args.paths, cities, table, _start(args), args.slugs, args.dialect)
 
 
-@command(
-    "ingest-archive", STORE, DATA_DIR, START, argument("--end", "drop later weeks", type=dt.date.fromisoformat), SLUGS
-)
+@command("ingest-archive", STORE, DATA_DIR, START, END, SLUGS)
 def ingest_archive(spark: SparkSession, args: Namespace) -> JobResult:
     """Upsert daily weather responses."""
     responses, cities = read_table(spark, args.data_dir, "api_responses"), _stored(spark, args, "cities")
@@ -157,6 +185,18 @@ def ingest_alerts(spark: SparkSession, args: Namespace) -> JobResult:
     return raw_loads.ingest_disease_alerts(responses, _stored(spark, args, "cities"), args.store, args.run_at)
 
 
+@command("restore", STORE, PATHS)
+def restore_raw_cases(spark: SparkSession, args: Namespace) -> JobResult:
+    """Add the rows of time-stamped CSV backups to the raw cases, oldest backup first."""
+    return restore.restore_raw_cases(spark, args.store, args.paths)
+
+
+@command("roll-up", STORE, argument("--until", "read only rows ingested before this time, in UTC", type=_instant))
+def roll_up_raw_cases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the weekly sums of the raw cases up to date."""
+    return raw_weeks.roll_up_raw_cases(spark, args.store, args.until)
+
+
 @command(
     "import-stations",
     TABLE,
@@ -234,7 +274,7 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_univariate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the next-week model on counts alone and test it on each city's last year."""
     cases, epochs = _stored(spark, args, "weekly_cases"), args.epochs or UNIVARIATE.epochs
-    univariate.train(cases, args.model, args.window, epochs, args.step_budget, args.progress)
+    univariate.train(cases, args.model, args.window, epochs, args.progress)
     return univariate.score_test_year(cases, args.model)
 
 
@@ -246,6 +286,12 @@ def train_multi_horizon(spark: SparkSession, args: Namespace) -> DataFrame | Non
     return model and model.loss_curve(spark)
 
 
+@command("retrain", STORE, *TRAINING)
+def retrain_forecasters(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the features, retrain and save the next-week and twelve-week models, and give the run's log."""
+    return retrain.retrain_forecasters(spark, args.store, args.epochs, args.progress)
+
+
 @command("train-station", DATA_DIR, MODEL, *TRAINING)
 def train_station(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the next-week model on station weather and give the errors of its splits."""
@@ -254,12 +300,18 @@ def train_station(spark: SparkSession, args: Namespace) -> DataFrame:
     return station_model.evaluate(features, args.model).select("split", "split_mse", "split_mae").distinct()
 
 
-@command("tune", STORE, argument("best", "folder for the best settings"), *TRAINING)
+@command(
+    "tune",
+    STORE,
+    argument("best", "folder for the best settings"),
+    argument("--trials", "settings to try", type=int, default=tuning.TRIALS),
+    *TRAINING,
+)
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search settings of the next-week model on cases and weather, and save the best."""
     cases, weather = _stored(spark, args, "weekly_cases"), _stored(spark, args, "weather_weekly")
-    schedule = {"epochs": args.epochs or tuning.EPOCHS, "step_budget": args.step_budget}
-    return tuning.tune(cases, weather, args.best, progress_path=args.progress, **schedule)
+    epochs = args.epochs or tuning.EPOCHS
+    return tuning.tune(cases, weather, args.best, args.trials, epochs, progress_path=args.progress)
 
 
 @command("train-tuned", STORE, MODEL, argument("--best", "folder of a finished search"), *TRAINING)
@@ -313,10 +365,21 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_stored(spark, args.path)
 
 
-@command("compact", argument("path", "folder of a stored table"), argument("--period", "new span", choices=SPANS))
+@command("view", STORE, argument("name", "view to read", choices=(CASES_VIEW, WEATHER_VIEW)))
+def view(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read one of the store's compatibility views."""
+    return open_store(spark, args.store)[args.name]
+
+
+@command(
+    "compact",
+    argument("path", "folder of a stored table"),
+    argument("--period", "new span of a cell", choices=SPANS),
+    argument("--buckets", "new number of cells per period", type=int),
+)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a stored table's small files, optionally into partitions of another span."""
-    _existing_table(spark, args.path).compact(args.period)
+    """Merge a stored table's small files, optionally into other cells."""
+    _existing_table(spark, args.path).compact(args.period, args.buckets)
 
 
 @command("unused", argument("path", "folder of a stored table"))
@@ -361,11 +424,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _instant(text: str) -> dt.datetime:
-    moment = dt.datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
-
-
 def _stored(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return open_table(spark, args.store, name).read()
 
@@ -381,7 +439,7 @@ def _start(args: Namespace) -> dt.date:
 
 
 def _scheduled(recipe: Recipe, args: Namespace) -> Recipe:
-    return replace(recipe, epochs=args.epochs or recipe.epochs, step_budget=args.step_budget)
+    return replace(recipe, epochs=args.epochs or recipe.epochs)
 
 
 if __name__ == "__main__":

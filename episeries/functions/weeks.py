@@ -1,13 +1,20 @@
-"""Week labels. Joining tables of different labels matches nothing, so the label is always explicit."""
+"""Week labels. Joining tables of different labels matches nothing, so the label is always explicit.
+
+A weekly series carries its label as metadata of its ``date`` column, which joins and writes compare.
+"""
 
 from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class WeekMismatchError(ValueError):
+    """Two series date their weeks differently, so a join would match nothing and a merge store every week twice."""
+
+
 class Week(Enum):
     """Which seven days form a week, and which of them dates it."""
 
@@ -23,6 +30,25 @@ class Week(Enum):
             return F.date_add(day, 6 - F.weekday(day))
         return F.date_sub(day, F.dayofweek(day) - 1)
 
+    def dating(self, week_date: Column) -> Column:
+        """A column that dates weeks this way, as the labelled column ``date``."""
+        return week_date.alias("date", metadata={"week": self.value})
+
+
+def with_week(series: DataFrame, week: Week | None) -> DataFrame:
+    """Label the ``date`` of a series that is known to be dated that way."""
+    return series.withMetadata("date", {"week": week.value}) if week else series
+
+
+def week_of(series: DataFrame) -> Week | None:
+    label = series.schema["date"].metadata.get("week") if "date" in series.columns else None
+    return label and Week(label)
+
+
+def require_same_week(one: Week | None, other: Week | None) -> None:
+    if one and other and one != other:
+        raise WeekMismatchError(f"Weeks dated by {one.value} cannot meet weeks dated by {other.value}.")
+
 
 def add_weeks(day: Column | str, weeks: Column | int) -> Column:
     return F.date_add(day, weeks * 7)

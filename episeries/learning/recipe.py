@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -10,16 +9,6 @@ from typing import Literal
 from episeries.learning.network import Network
 from episeries.operators.splits import SEED
 
-# Dividing a batch further than this only adds overhead.
-_MIN_SHARD_BATCH = 32
-
-# Shards drift apart with every step, until their average is worse than any one of them. So a large shard
-# takes larger batches instead of more steps than this.
-_MAX_LOCAL_STEPS = 250
-
-# Matrix products are much faster on a batch that fills whole vector registers.
-_VECTOR_WIDTH = 16
-
 
 @dataclass(frozen=True)
 class Epoch:
@@ -34,16 +23,14 @@ class Epoch:
 
 @dataclass(frozen=True)
 class Recipe:
-    """A model's shape and training schedule.
+    """A model's shape and training schedule, neither of which depends on the size of the table.
 
     Attributes:
         dropout: One rate per layer, the output included, for that layer's input.
-        batch_size: Samples per optimiser step, of which each shard takes a share.
+        batch_size: Samples per optimiser step.
         epochs: The most epochs to run. An epoch uses every training sample once.
         patience: Stop after this many epochs without validation gain, and keep the best weights.
         halving_patience: Halve the learning rate after every so many epochs without validation gain.
-        step_budget: Lower ``epochs`` to as many as it takes to make this many optimiser steps, but not below
-            ``min_epochs``. An epoch of a large table is many steps, so it needs far fewer of them.
     """
 
     lookback: int
@@ -57,24 +44,13 @@ class Recipe:
     learning_rate: float = 1e-3
     patience: int | None = None
     halving_patience: int | None = None
-    step_budget: int | None = None
-    min_epochs: int = 1
     seed: int = SEED
 
     def network(self, inputs: int) -> Network:
         return Network(inputs, tuple(self.lstm_units), tuple(self.dense_units), self.horizon, tuple(self.dropout))
 
-    def shard_batch_size(self, samples: int, shards: int) -> int:
-        share = min(self.batch_size, max(self.batch_size // shards, _MIN_SHARD_BATCH))
-        if samples <= shards * share * _MAX_LOCAL_STEPS:
-            return share
-        return _VECTOR_WIDTH * math.ceil(samples / shards / _MAX_LOCAL_STEPS / _VECTOR_WIDTH)
-
-    def epoch_limit(self, samples: int, shards: int) -> int:
-        if self.step_budget is None:
-            return self.epochs
-        steps_per_epoch = max(math.ceil(samples / shards / self.shard_batch_size(samples, shards)), 1)
-        return min(self.epochs, max(math.ceil(self.step_budget / steps_per_epoch), self.min_epochs))
+    def stops_at(self, epoch: int, stale: int) -> bool:
+        return epoch >= self.epochs or stale == self.patience
 
     def halves_at(self, stale: int) -> bool:
         return bool(self.halving_patience and stale and stale % self.halving_patience == 0)

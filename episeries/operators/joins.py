@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from episeries.functions.weeks import require_same_week, week_of
 from episeries.runtime.sizing import fits_broadcast, shuffle_partitions
 from episeries.runtime.workspace import materialize
 
@@ -37,7 +38,9 @@ def join_series(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     A shuffle join would partition by both columns, and the per-place windows that always follow would
     have to shuffle and sort its output again. Stacking the sides costs one shuffle and one sort in all.
+    Series with different week labels are refused.
     """
+    require_same_week(week_of(left), week_of(right))
     added = [name for name in right.columns if name not in (key, "date")]
     stacked = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
     same_date = Window.partitionBy(key).orderBy("date").rangeBetween(Window.currentRow, Window.currentRow)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from episeries.functions.names import lookup_key, match_key, place_slug, url_key
 from episeries.functions.text import has_text, trim
-from episeries.operators.joins import join_lookup
+from episeries.operators.joins import join_lookup, join_stored
 from episeries.operators.ordering import number_rows
 from episeries.operators.series import with_position
+from episeries.runtime.workspace import materialize
 
 
 def slug_ids(cities: DataFrame) -> DataFrame:
@@ -19,6 +20,14 @@ def slug_ids(cities: DataFrame) -> DataFrame:
     return cities.selectExpr("slug as place", "id as city_id")
 
 
+def with_place(rows: DataFrame, name: str) -> DataFrame:
+    """Add the ``place`` slug of a freely written name. Except in a stream, each spelling is folded only once."""
+    if rows.isStreaming:
+        return rows.withColumn("place", place_slug(name))
+    places = materialize(rows.select(name).distinct().withColumn("place", place_slug(name)), "spellings")
+    return join_stored(rows, places, name)
+
+
 def select_cities(cities: DataFrame, slugs: Sequence[str] | None) -> DataFrame:
     """The cities with the given slugs, or all without a list. A list that matches none is a mistake."""
     if slugs is None:

@@ -12,15 +12,15 @@ from episeries.functions.weeks import Week
 from episeries.operators.columns import with_computed
 from episeries.operators.joins import join_lookup
 from episeries.operators.merge import collapse_updates
-from episeries.operators.places import slug_ids
-from episeries.operators.rollup import roll_up_dense
+from episeries.operators.places import slug_ids, with_place
+from episeries.operators.rollup import roll_up_dense, roll_up_spellings, with_silent_weeks
 
 DISEASE_COLUMNS = ("dengue_cases", "zika_cases", "chikungunya_cases", "febre_amarela_cases")
 
 
 def with_report_keys(reports: DataFrame) -> DataFrame:
     """Add the ``place`` slug and type the ISO ``date``. Each is null where its cell is unusable."""
-    return with_computed(reports, place=place_slug("municipality"), date=parse_date("date"))
+    return with_computed(with_place(reports, "municipality"), date=parse_date("date"))
 
 
 def keyed_reports(reports: DataFrame) -> DataFrame:
@@ -46,8 +46,10 @@ def fill_absent_totals(reports: DataFrame) -> DataFrame:
 
 def weekly_totals(reports: DataFrame) -> DataFrame:
     """Each place's gapless weekly ``total_cases``, dated by the closing Sunday."""
-    counted = keyed_reports(reports).withColumn("total_cases", parse_count("total_cases"))
-    return roll_up_dense(counted, "place", Week.SUNDAY_END, ["total_cases"])
+    dated = with_computed(reports, date=parse_date("date")).dropna(subset="date")
+    counted = dated.withColumn("total_cases", parse_count("total_cases"))
+    weekly = roll_up_spellings(counted, "municipality", place_slug, Week.SUNDAY_END, ["total_cases"])
+    return with_silent_weeks(weekly, "place", ["total_cases"])
 
 
 def weekly_diseases(reports: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from episeries.functions.weeks import Week
+from episeries.functions.weeks import Week, week_of, with_week
 
 WEATHER_MEASURES = ("temp", "prec", "umid")
 
@@ -21,7 +21,31 @@ def roll_up(
 ) -> DataFrame:
     """One row per key and week that has rows. A sum or mean of nothing but nulls is null."""
     measures = [*(f"sum({name}) as {name}" for name in sums), *(f"avg({name}) as {name}" for name in means)]
-    return rows.groupBy(*keys, week.label("date").alias("date")).agg(*map(F.expr, measures))
+    return rows.groupBy(*keys, week.dating(week.label("date"))).agg(*map(F.expr, measures))
+
+
+def roll_up_spellings(
+    rows: DataFrame,
+    spelling: str,
+    to_place: Callable[[str], Column],
+    week: Week,
+    sums: Sequence[str],
+    means: Sequence[str] = (),
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """``roll_up`` by ``keys`` and the ``place`` that a freely written name stands for. Rows without one are dropped.
+
+    Folding a name is costly and keeps its whole projection from being compiled. So the rows are first summed under
+    their spelling, and only those sums are folded and combined.
+    """
+    totals = (F.sum(name).alias(name) for name in (*sums, *means))
+    counts = (F.count(name).alias(f"{name}_count") for name in means)
+    spelled = rows.groupBy(*keys, spelling, week.dating(week.label("date"))).agg(*totals, *counts)
+    placed = spelled.withColumn("place", to_place(spelling)).dropna(subset="place")
+    return placed.groupBy(*keys, "place", "date").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.try_divide(F.sum(name), F.sum(f"{name}_count")).alias(name) for name in means),
+    )
 
 
 def roll_up_weather(days: DataFrame, key: str) -> DataFrame:
@@ -35,16 +59,20 @@ def roll_up_weather(days: DataFrame, key: str) -> DataFrame:
 
 def roll_up_dense(rows: DataFrame, key: str, week: Week, sums: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
     """Every week from a place's first to its last. Where there is nothing, sums are 0 and means null."""
-    weekly = roll_up(rows, [key], week, sums, means)
+    return with_silent_weeks(roll_up(rows, [key], week, sums, means), key, sums, means)
+
+
+def with_silent_weeks(weekly: DataFrame, key: str, sums: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
     # Each week emits itself and the silent weeks up to the next one, so no calendar has to be joined.
     spanned = weekly.withColumn("_next", F.lead("date").over(Window.partitionBy(key).orderBy("date")))
     ahead = spanned.selectExpr("*", "explode(sequence(0, coalesce(datediff(_next, date), 1) - 1, 7)) as _days")
-    return ahead.selectExpr(
+    dense = ahead.selectExpr(
         key,
         "date_add(date, _days) as date",
         *(f"coalesce(if(_days = 0, {name}, null), 0) as {name}" for name in sums),
         *(f"if(_days = 0, {name}, null) as {name}" for name in means),
     )
+    return with_week(dense, week_of(weekly))
 
 
 def roll_up_all_conventions(rows: DataFrame, key: str, count: str) -> DataFrame:

@@ -13,7 +13,7 @@ from episeries.operators.windows import feature_vector
 from episeries.runtime.files import Folder
 
 # Weekly means of a stuck sensor differ in their last bits. A relative spread this small is no variation.
-_CONSTANT_SPREAD = 1e-13
+_VARIES = "max(col) - min(col) > 1e-13 * abs(max(col))"
 
 _DESCRIPTION = "scaler.json"
 
@@ -105,11 +105,8 @@ def fit_range(rows: DataFrame, column: str) -> ValueRange:
     return ValueRange(column, *rows.agg(F.min(column), F.max(column), F.count(column)).first())
 
 
-def fit_standard(rows: DataFrame, columns: Sequence[str], uses: Column | None = None) -> Scaler:
-    """Z-scores with the population deviation, over all rows. With ``uses``, each row counts that many times."""
-    if uses is not None:
-        # The copies go straight into the partial aggregate and are never stored or shuffled.
-        rows = rows.select(*columns, F.explode(F.array_repeat(F.lit(0), uses)))
+def fit_standard(rows: DataFrame, columns: Sequence[str]) -> Scaler:
+    """Z-scores with the population deviation, over all rows."""
     fitted = sorted(_column_statistics(rows, columns).collect())  # one row per column
     if not fitted:
         return Scaler(list(columns), [0.0] * len(columns), [1.0] * len(columns), rows=0)
@@ -117,6 +114,28 @@ def fit_standard(rows: DataFrame, columns: Sequence[str], uses: Column | None =
     return Scaler(list(columns), list(centers), list(scales), counts[0])
 
 
+def fit_weighted(rows: DataFrame, columns: Sequence[str], weightings: Sequence[Column]) -> list[Scaler]:
+    """A z-score for each weighting, which says how many times a row counts. Two passes serve any number of them."""
+    weighted = rows.select(*columns, F.posexplode(F.array(*weightings)).alias("weighting", "uses")).where("uses > 0")
+    values = weighted.select("weighting", "uses", F.posexplode(feature_vector(columns)))
+    values = values.withColumn("slot", F.col("weighting") * len(columns) + F.col("pos")).groupBy("slot")
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(F.col("uses") * value) / F.sum("uses")
+
+    slots = len(weightings) * len(columns)
+    centers, scales, counts = [0.0] * slots, [1.0] * slots, [0] * slots
+    center = F.when(F.expr(_VARIES), weighted_mean(F.col("col"))).otherwise(F.min("col"))
+    for slot, mean, count in values.agg(center, F.sum("uses")).collect():
+        centers[slot], counts[slot] = mean, count
+    # Squares are taken around the mean, since the difference of two large sums would lose their digits.
+    deviation = F.sqrt(weighted_mean(F.pow(F.col("col") - F.lit(centers)[F.col("slot")], 2)))
+    for slot, scale in values.agg(F.when(F.expr(_VARIES), deviation).otherwise(1.0)).collect():
+        scales[slot] = scale
+    parts = (slice(first, first + len(columns)) for first in range(0, slots, len(columns)))
+    return [Scaler(list(columns), centers[part], scales[part], counts[part.start]) for part in parts]
+
+
 def fit_by_place(series: DataFrame, key: str, columns: Sequence[str]) -> PlaceScalers:
     in_order = F.expr("sort_array(collect_list(struct(pos, center, scale))) as fitted")
     places = _column_statistics(series, columns, key).groupBy(key).agg(in_order)
@@ -129,9 +148,8 @@ def _column_statistics(rows: DataFrame, columns: Sequence[str], *groups: str) ->
     """Per group and column, the mean and deviation. A constant column is centred on its value and divided by 1."""
     # With a row per value the aggregate stays narrow. One over dozens of columns is too wide to be compiled.
     values = rows.select(*groups, F.posexplode(feature_vector(columns)))
-    varies = f"max(col) - min(col) > {_CONSTANT_SPREAD} * abs(max(col))"
     return values.groupBy(*groups, "pos").agg(
-        F.expr(f"if({varies}, avg(col), min(col)) as center"),
-        F.expr(f"if({varies}, stddev_pop(col), 1) as scale"),
+        F.expr(f"if({_VARIES}, avg(col), min(col)) as center"),
+        F.expr(f"if({_VARIES}, stddev_pop(col), 1) as scale"),
         F.count("*").alias("rows"),
     )

@@ -1,39 +1,33 @@
 """Upserting case and weather files of any layout into weekly tables keyed by place.
 
-Both jobs compute whole weeks from their files and replace what is stored, so a rerun changes nothing.
+The jobs compute whole weeks from their files and replace what is stored, so a rerun changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episeries.functions.names import place_slug
+from episeries.functions.names import display_name, place_slug
 from episeries.functions.weeks import Week
 from episeries.operators.columns import union_all
-from episeries.operators.joins import join_lookup
 from episeries.operators.merge import collapse_updates
-from episeries.operators.rollup import WEATHER_MEASURES, roll_up, roll_up_weather
-from episeries.plans.result import JobResult, finish, table_size
+from episeries.operators.rollup import WEATHER_MEASURES, roll_up_spellings
+from episeries.plans.publish import store_feature_table
+from episeries.plans.result import JobResult, finish, table_size, write_reports
 from episeries.sources import case_files, weather_files
-from episeries.sources.landing import read_files
+from episeries.sources.landing import ABSENT, read_files
 from episeries.store.schemas import PLACE_CASES, PLACE_WEATHER
 from episeries.store.table import Table
 
 
 def gather_files(spark: SparkSession, paths: Sequence[str], find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The CSV files among ``paths`` whatever their names, and what ``find`` picks in the folders, each once."""
+    """The CSV files among ``paths`` whatever their names, what ``find`` picks in the folders, and the absent paths."""
     named = [path for path in paths if path.lower().endswith(".csv")]
-    folders = [path for path in paths if path not in named]
-    if not folders:
-        return read_files(spark, named)
-    found = find(read_files(spark, folders))
-    if not named:
-        return found
-    given = read_files(spark, named)
-    return union_all([given, join_lookup(found, given.select("path"), "path", "left_anti")])
+    given, listed = read_files(spark, named), read_files(spark, [path for path in paths if path not in named])
+    return union_all([given, find(listed), listed.where(F.col("problem") == ABSENT)]).dropDuplicates(["path"])
 
 
 def backfill_cases(files: DataFrame, table_path: str) -> JobResult:
@@ -43,20 +37,59 @@ def backfill_cases(files: DataFrame, table_path: str) -> JobResult:
     """
     table = Table(files.sparkSession, table_path, PLACE_CASES).ensure()
     matched = case_files.match_headers(files)
-    rows = case_files.case_rows(matched).withColumn("place", place_slug("city"))
-    by_file = roll_up(rows, ["landed_at", "path", "place"], Week.MONDAY_START, ["cases"])
-    batch = collapse_updates(by_file, PLACE_CASES.key, order=["landed_at", "path"])
-    table.upsert(batch.withColumn("total_cases", F.col("cases")))
+    table.upsert(case_weeks(matched))
     return finish(table, rejected_files=case_files.rejected_files(matched), table_size=table_size(table))
 
 
 def backfill_weather(files: DataFrame, table_path: str) -> JobResult:
     """Upsert the weeks of pooled weather files. A measure that they lack keeps its stored value.
 
-    Reports ``skipped_files`` and ``table_size``. Without a usable file the table is left alone.
+    Reports ``skipped_files``, absent and unreadable ones included, and ``table_size``. Without a usable file the
+    table is left alone.
     """
     table = Table(files.sparkSession, table_path, PLACE_WEATHER).ensure()
     detected = weather_files.detect_measures(files)
-    days = weather_files.weather_rows(detected).withColumn("place", place_slug("city"))
-    table.upsert(roll_up_weather(days, "place"), keep_known=WEATHER_MEASURES)
+    table.upsert(weather_weeks(detected), keep_known=WEATHER_MEASURES)
     return finish(table, skipped_files=weather_files.skipped_files(detected), table_size=table_size(table))
+
+
+def backfill_to_features(store_path: str, cases: DataFrame, weather: DataFrame) -> JobResult:
+    """Upsert case files and weather files into a store's tables by place, and rebuild its feature table from them.
+
+    The tables are ``place_cases``, ``place_weather`` and ``place_features``, which is the output. Without any case
+    file nothing is written; without a usable weather file the features are built from the weather stored so far.
+    Reports ``passed_over``, with the table and the reason, and ``table_sizes``.
+    """
+    if cases.where(~F.col("problem").eqNullSafe(ABSENT)).isEmpty():
+        raise FileNotFoundError("There is no case file to load.")
+    loads = {
+        "place_cases": backfill_cases(cases, f"{store_path}/place_cases"),
+        "place_weather": backfill_weather(weather, f"{store_path}/place_weather"),
+    }
+
+    def of_both(*names: str) -> DataFrame:
+        reports = ((table, load.reports[name]) for (table, load), name in zip(loads.items(), names))
+        return union_all(report.select(F.lit(table).alias("table_name"), "*") for table, report in reports)
+
+    path = f"{store_path}/place_features"
+    features = store_feature_table(*(load.output for load in loads.values()), path, key="place")
+    passed_over, sizes = of_both("rejected_files", "skipped_files"), of_both("table_size", "table_size")
+    return JobResult(features, write_reports(cases.sparkSession, path, passed_over=passed_over, table_sizes=sizes))
+
+
+def case_weeks(matched: DataFrame) -> DataFrame:
+    """Per place and week, the sum of the last file that has lines for it."""
+    arrival = ["landed_at", "path"]
+    lines = case_files.case_lines(matched)
+    by_file = roll_up_spellings(lines, "city", _place, Week.MONDAY_START, ["cases"], keys=arrival)
+    return collapse_updates(by_file, PLACE_CASES.key, arrival).withColumn("total_cases", F.col("cases"))
+
+
+def weather_weeks(detected: DataFrame) -> DataFrame:
+    """Per place and week, the total rain and the mean temperature and humidity over all files."""
+    lines = weather_files.weather_lines(detected)
+    return roll_up_spellings(lines, "city", _place, Week.MONDAY_START, sums=["prec"], means=["temp", "umid"])
+
+
+def _place(city: str) -> Column:
+    return place_slug(display_name(city))

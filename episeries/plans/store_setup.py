@@ -14,7 +14,7 @@ from episeries.plans.result import JobResult, write_reports
 from episeries.runtime.workspace import in_parallel
 from episeries.store.schemas import DIMENSIONS, FACTS, open_table
 from episeries.store.table import Table
-from episeries.store.views import CASES_VIEW, WEATHER_VIEW, create_cases_view, create_weather_view
+from episeries.store.views import open_store
 
 _REFUSED_SCHEMA = "table_name string, row string, violations array<string>"
 
@@ -40,13 +40,9 @@ def set_up_store(spark: SparkSession, store_path: str, contents: Mapping[str, Da
     reports = write_reports(spark, store_path, refused_rows=union_all(refused))
 
     stored = {name: table.read() for name, table in tables.items()}
-    views = {
-        CASES_VIEW: create_cases_view(stored["weekly_cases"], stored["cities"]),
-        WEATHER_VIEW: create_weather_view(stored["weather_weekly"], stored["cities"]),
-    }
     sizes = (
         rows.selectExpr(f"'{name}' as name", f"'{kind}' as kind", "count(*) as row_count")
-        for kind, relations in (("table", stored), ("view", views))
+        for kind, relations in (("table", stored), ("view", open_store(spark, store_path)))
         for name, rows in relations.items()
     )
     return JobResult(union_all(sizes), reports)

@@ -17,7 +17,7 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's logged model with the lowest error one week ahead."""
-    return accuracy.best_models(_scored(spark, data_dir))
+    return accuracy.best_models(*read_tables(spark, data_dir, "forecasts", "weekly_cases"))
 
 
 def approx_forecast_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

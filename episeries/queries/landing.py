@@ -31,7 +31,7 @@ def inbox_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file in the inbox is named like a case file, a weather file, both or neither."""
     classified = classify(landed(spark, data_dir, "inbox"), read_table(spark, data_dir, "cities"))
-    return classified.selectExpr("path", "is_cases", "is_weather", "bigint(length(content)) as size_bytes")
+    return classified.selectExpr("path", "is_cases", "is_weather", "size as size_bytes")
 
 
 def scan_mixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:

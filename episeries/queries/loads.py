@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from episeries.operators.features import finite_weather
 from episeries.operators.places import slug_ids, unseen_cities
 from episeries.operators.reports import weekly_updates
 from episeries.operators.rollup import WEATHER_MEASURES, roll_up_weather
-from episeries.plans import backfill, ingest, raw_loads, store_setup
+from episeries.plans import backfill, ingest, raw_loads, raw_weeks, store_setup
 from episeries.queries.landing import inbox_case_files, inbox_weather_files, landed
 from episeries.queries.run_dates import RUN_AT, RUN_DATE
 from episeries.runtime.workspace import work_folder
@@ -27,13 +29,13 @@ def work_copy(rows: DataFrame, spec: TableSpec) -> Table:
 
 def backfill_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly cases by place slug, after upserting the inbox's case files."""
-    table = work_copy(_by_slug(spark, data_dir, "weekly_cases"), schemas.PLACE_CASES)
+    table = work_copy(by_slug(spark, data_dir, "weekly_cases"), schemas.PLACE_CASES)
     return backfill.backfill_cases(inbox_case_files(spark, data_dir), table.path).output
 
 
 def backfill_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly weather by place slug, after upserting the inbox's weather files."""
-    table = work_copy(finite_weather(_by_slug(spark, data_dir, "weather_weekly")), schemas.PLACE_WEATHER)
+    table = work_copy(finite_weather(by_slug(spark, data_dir, "weather_weekly")), schemas.PLACE_WEATHER)
     return backfill.backfill_weather(inbox_weather_files(spark, data_dir), table.path).output
 
 
@@ -99,6 +101,14 @@ def set_up_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_setup.set_up_store(spark, store, contents).output
 
 
+def roll_up_raw_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw cases by week after two runs: one over what was ingested before April 2024, and one over the rest."""
+    store = work_folder(spark, "store")
+    schemas.open_table(spark, store, "raw_cases").replace(read_table(spark, data_dir, "raw_cases"))
+    raw_weeks.roll_up_raw_cases(spark, store, until=dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc))
+    return raw_weeks.roll_up_raw_cases(spark, store)
+
+
 def store_contents(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables of a data folder that fill a store, under the store's names."""
     same_name = ("cities", "raw_cases", "weekly_cases", "weather_weekly", "forecasts")
@@ -106,5 +116,6 @@ def store_contents(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return contents | {"sources": read_table(spark, data_dir, "data_sources")}
 
 
-def _by_slug(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def by_slug(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A weekly table with each city's slug as ``place``."""
     return read_table(spark, data_dir, name).join(slug_ids(read_table(spark, data_dir, "cities")), "city_id")

@@ -86,3 +86,14 @@ union all select 'forecasts', 'table', count(*) from forecasts where {_KNOWN_CIT
 union all select 'weekly_cases_legacy', 'view', count(*) from weekly_cases where {_KNOWN_CITY}
 union all select 'weather_weekly_legacy', 'view', count(*) from weather_weekly where {_KNOWN_CITY}
 """
+
+ROLL_UP_RAW_CASES = """
+with weeks as (
+    select city_id, date - dayofweek(date)::int as week,
+           sum(coalesce(dengue, 0) + coalesce(zika, 0) + coalesce(chik, 0) + coalesce(other, 0))::bigint as cases,
+           count(*) as raw_rows, max(ingested_at at time zone 'UTC') as last_ingested
+    from raw_cases group by all
+)
+select city_id, week as date, cases, cases as total_cases, raw_rows, if(last_ingested < '2024-04-01', 1, 2) as last_run
+from weeks
+"""

@@ -12,7 +12,7 @@ from episeries.operators.series import require_history, with_position
 from episeries.operators.splits import holdout_split, random_split, tail_split
 from episeries.operators.windows import feature_vector, samples
 from episeries.plans.publish import store_compact_features, store_feature_table
-from episeries.plans.tuning import DEFAULT_SETTINGS, fit_window_scaler
+from episeries.plans.tuning import DEFAULT_SETTINGS, fit_window_scalers
 from episeries.runtime.workspace import materialize, work_folder
 from episeries.sources.stations import station_readings
 from episeries.sources.tables import read_table, read_tables
@@ -98,7 +98,7 @@ def horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation windows, z-scored with the statistics of the training windows alone."""
     series = with_position(fill_gaps(spark, data_dir), "city_id")
-    scaler = fit_window_scaler(series, TUNED_LOOKBACK)
+    (scaler,) = fit_window_scalers(series, [TUNED_LOOKBACK])
     cut = samples(scaler.apply(series), "city_id", "cases", TUNED_LOOKBACK).where(F.lit(scaler.rows > 0))
     return cut.select("city_id", "date", tail_split(TUNED_LOOKBACK).alias("split"), "x", F.col("cases").alias("y"))
 

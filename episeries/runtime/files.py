@@ -1,12 +1,14 @@
-"""Small metadata files on any file system that Spark can reach. Rows never pass through here."""
+"""Listings and small metadata files on any file system that Spark can reach. Rows never pass through here."""
 
 from __future__ import annotations
 
 import json
 import re
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,7 +34,7 @@ class Folder:
         if not self._fs.exists(self._root):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not is_hidden(name))
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_hadoop(self.path_of(name)))
@@ -58,14 +60,55 @@ class Folder:
     def read_json(self, name: str) -> Any:
         return json.loads(self.read(name))
 
-    def create_json(self, name: str, value: Any) -> None:
-        self.create(name, json.dumps(value, indent=2, ensure_ascii=False).encode())
+    def create_json(self, name: str, value: Any, indent: int | None = 2) -> None:
+        self.create(name, json.dumps(value, indent=indent, ensure_ascii=False).encode())
+
+
+class ListedFile(NamedTuple):
+    """A file's plain ``path``, its percent-encoded ``location``, and whether it or a folder above it is hidden."""
+
+    path: str
+    location: str
+    size: int
+    modified_millis: int
+    hidden: bool
+
+
+def list_files(spark: SparkSession, pattern: str) -> Iterator[ListedFile]:
+    """The files that a pattern matches and all below the folders that it does, empty and hidden ones included."""
+    root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    waiting = [(entry, False) for entry in system.globStatus(root) or ()]
+    while waiting:
+        entry, below_hidden = waiting.pop()
+        path = entry.getPath()
+        hidden = below_hidden or is_hidden(path.getName())
+        if entry.isDirectory():
+            waiting += [(child, hidden) for child in system.listStatus(path)]
+        else:
+            location = path.toUri().toString().replace(":///", ":/")
+            yield ListedFile(path.toString(), location, entry.getLen(), entry.getModificationTime(), hidden)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name without a word."""
+    return name.startswith((".", "_")) and name not in (".", "..")
+
+
+def pattern_of(spark: SparkSession, path: str) -> str | None:
+    """What to read for a path: itself if it exists, brackets and all, else what it matches. None if nothing."""
+    return next((pattern for pattern in (escape_glob(path), path) if path_exists(spark, pattern)), None)
 
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may be a glob pattern, matches anything."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+    try:
+        return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+    except Py4JJavaError as error:
+        if "Illegal file pattern" not in error.java_exception.getMessage():
+            raise
+        return False
 
 
 def escape_glob(path: str) -> str:

@@ -14,13 +14,14 @@ from episeries.functions.text import has_text, lower_case
 from episeries.operators.columns import with_computed
 from episeries.operators.reports import DISEASE_COLUMNS
 from episeries.sources.delimited import (
+    LineSum,
+    day_first_votes,
     explode_cells,
     first_present,
     index_of,
-    is_day_first,
     numeric_cell,
     open_csv,
-    split_cells,
+    with_line_sums,
 )
 
 # The headers under which case files give each role, in order of preference.
@@ -40,7 +41,8 @@ def match_headers(files: DataFrame, aliases: Mapping[str, Sequence[str]] = CASE_
         disease_headers=F.array_intersect(F.lit(list(DISEASE_COLUMNS)), "names"),
     )
     status = (
-        "case when city_header is null or date_header is null then 'missing_keys' "
+        "case when problem is not null then problem "
+        "when city_header is null or date_header is null then 'missing_keys' "
         "when cases_header is null and size(disease_headers) = 0 then 'missing_counts' else 'accepted' end"
     )
     return matched.withColumn("status", F.expr(status))
@@ -52,37 +54,29 @@ def rejected_files(matched: DataFrame) -> DataFrame:
 
 
 def case_rows(matched: DataFrame) -> DataFrame:
-    """The lines of the accepted files as ``path``, ``landed_at``, ``city``, ``date`` and ``cases``.
+    """``case_lines`` with each ``city`` as its display name. Lines without a place are dropped."""
+    lines = case_lines(matched)
+    return with_computed(lines, city=display_name("city")).where(has_text("city")).select(*lines.columns)
+
+
+def case_lines(matched: DataFrame) -> DataFrame:
+    """The dated lines of the accepted files as ``path``, ``landed_at``, ``city`` as written, ``date`` and ``cases``.
 
     The count is the sum of the disease cells if the file has no case column or left it at zero throughout.
-    Lines without a place or a date are dropped.
     """
     indexed = with_computed(
         matched.where("status = 'accepted'"),
         **{f"{role}_at": index_of(F.col(f"{role}_header"), "names") for role in CASE_ALIASES},
         diseases_at=F.transform("disease_headers", lambda name: index_of(name, "names")),
     )
-    decided = indexed.withColumns({"day_first": is_day_first("date_at"), "from_diseases": _counts_diseases()})
-    lines = explode_cells(
-        decided, "path", "landed_at", "city_at", "date_at", "cases_at", "diseases_at", "day_first", "from_diseases"
-    )
-    parsed = with_computed(
-        lines,
-        city=display_name(F.get("cells", "city_at")),
-        date=parse_loose_date(F.get("cells", "date_at"), F.col("day_first")),
-    )
-    counted_cells = F.expr("if(from_diseases, diseases_at, array(cases_at))")
-    cases = F.aggregate(counted_cells, _zero(), lambda total, index: total + parse_count(numeric_cell("cells", index)))
-    kept = parsed.where(has_text("city") & F.isnotnull("date"))
-    return kept.select("path", "landed_at", "city", "date", cases.alias("cases"))
-
-
-def _counts_diseases() -> Column:
-    def add_count(total: Column, record: Column) -> Column:
-        return total + parse_count(numeric_cell(split_cells(record, F.col("delimiter")), "cases_at"))
-
-    return F.isnull("cases_at") | ((F.size("diseases_at") > 0) & (F.aggregate("records", _zero(), add_count) == 0))
-
-
-def _zero() -> Column:
-    return F.lit(0).cast("bigint")
+    has_diseases = F.size("diseases_at") > 0
+    stated = LineSum(lambda cells: parse_count(numeric_cell(cells, "cases_at")), has_diseases)
+    summed = with_line_sums(indexed, ["date_at", "cases_at"], votes=day_first_votes("date_at"), stated=stated)
+    counted_at = F.when(has_diseases & (F.col("stated") == 0), F.col("diseases_at")).otherwise(F.array("cases_at"))
+    decided = summed.withColumns({"day_first": F.col("votes") > 0, "counted_at": counted_at})
+
+    lines = explode_cells(decided, "path", "landed_at", "city_at", "date_at", "counted_at", "day_first")
+    dated = with_computed(lines, date=parse_loose_date(F.get("cells", "date_at"), F.col("day_first")))
+    zero, city = F.lit(0).cast("bigint"), F.get("cells", "city_at").alias("city")
+    cases = F.aggregate("counted_at", zero, lambda total, index: total + parse_count(numeric_cell("cells", index)))
+    return dated.dropna(subset="date").select("path", "landed_at", city, "date", cases.alias("cases"))

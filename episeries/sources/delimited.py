@@ -1,12 +1,15 @@
-"""CSV text held in a column, where every row may have its own encoding, delimiter and header.
+"""CSV files of which each may have its own encoding, delimiter and header.
 
-Spark's CSV source takes one dialect per scan. These expressions take it from the row, so any number of
-differently written files is read in one pass, without a shuffle and without leaving the JVM.
+Listed files are profiled, grouped by dialect, and read in splits by Spark's CSV source. That source cannot read
+text that is held in a column, as packed files and service responses are; for those, expressions take the dialect
+from the row and cut the text in one pass. Both kinds are *opened* into a row per file and then give the same lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,11 @@ from pyspark.sql import functions as F
 from episeries.functions.dates import day_first_vote
 from episeries.functions.numbers import decimal_point
 from episeries.functions.text import trim
-from episeries.operators.columns import with_computed
+from episeries.operators.columns import local_rows, union_all, with_computed
+from episeries.operators.joins import join_stored
+from episeries.runtime.workspace import materialize
+from episeries.sources.csv_files import Dialect, path_to_read, profile_files, scanned_location
+from episeries.sources.landing import unreadable_without
 
 SNIFFED_CHARACTERS = 4096
 
@@ -25,6 +32,13 @@ _RECORD = rf"({_CELL}(?:;{_CELL})*+)(?:\r?\n|\z)"
 _FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 
 
+class LineSum(NamedTuple):
+    """The ``term`` of each line's cells. For a packed file it is summed only where it ``matters``, and is else 0."""
+
+    term: Callable[[Column], Column]
+    matters: Column
+
+
 def split_records(text: Column, delimiter: Column) -> Column:
     """The records of a text, empty ones included. Line ends inside quoted cells do not end a record."""
     quoted = F.regexp_extract_all(text, _with_delimiter(_RECORD, delimiter), 1)
@@ -45,35 +59,50 @@ def sniff_delimiter(text: Column | str) -> Column:
 
 
 def open_csv(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``encoding``, ``delimiter``, ``header`` and data ``records``.
+    """Add each file's ``encoding``, ``delimiter`` and ``header``. A packed file's ``content`` becomes its ``records``.
 
     A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1.
     """
-    kept = [name for name in files.columns if name != "content"]
-    decoded = files.withColumn("encoding", F.expr("if(is_valid_utf8(content), 'utf-8', 'latin-1')")).withColumn(
-        "text",
-        F.expr(
-            "case when encoding = 'latin-1' then decode(content, 'ISO-8859-1') "
-            "when startswith(content, X'EFBBBF') then string(substring(content, 4)) else string(content) end"
-        ),
-    )
-    text, delimiter, first = F.col("text"), F.col("delimiter"), F.col("first")
-    sniffed = with_computed(decoded.drop("content"), text=text, delimiter=sniff_delimiter(text))
-    # The header is found on its own, so that a query of headers alone never splits the rest.
-    headed = sniffed.withColumn(
-        "first", F.call_function("regexp_extract", text, _with_delimiter(_FIRST_RECORD, delimiter))
+    if "content" in files.columns:
+        headed = _with_header(files, ~F.is_valid_utf8("content"))
+        lined = headed.withColumn("lines", F.array_remove(split_records(F.col("text"), F.col("delimiter")), ""))
+        return lined.withColumn("records", F.expr("slice(lines, 2, size(lines))")).drop("text", "lines")
+    readable = files.where("problem is null and size > 0").select("location").distinct().collect()
+    profiles = profile_files(files.sparkSession, [path_to_read(row.location) for row in readable], skip_unreadable=True)
+    started = files.join(profiles, "location", "left").withColumns(
+        {"problem": unreadable_without("start"), "content": F.coalesce("start", F.lit(b""))}
     )
-    header = F.when(first == "", F.array()).otherwise(F.transform(split_cells(first, delimiter), trim))
-    lined = with_computed(headed, header=header).withColumn("lines", F.array_remove(split_records(text, delimiter), ""))
-    return lined.selectExpr(*kept, "encoding", "delimiter", "header", "slice(lines, 2, size(lines)) as records")
+    headed = _with_header(started, F.col("latin")).withColumn("multiline", F.contains("open_under", "delimiter"))
+    return materialize(headed.drop("text", "start", "latin", "open_under"), "opened-files")
 
 
-def explode_cells(documents: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per record of each document: the ``carried`` columns, its ``line`` index and its ``cells``."""
+def explode_cells(documents: DataFrame, *carried: str) -> DataFrame:
+    """One row per data line of each opened document: the ``carried`` columns, ``delimiter`` and its ``cells``.
+
+    Lines that are held in a column also get their ``line`` index.
+    """
+    if "records" not in documents.columns:
+        return _scan_listed(documents, carried)
     records = documents.select(*carried, "delimiter", F.posexplode("records").alias("line", "record"))
     return records.withColumn("cells", split_cells(F.col("record"), F.col("delimiter"))).drop("record")
 
 
+def with_line_sums(documents: DataFrame, needs: Sequence[str], **sums: LineSum) -> DataFrame:
+    """Add to each opened document sums over all its lines, whose terms may read the document's columns in ``needs``."""
+    if "records" not in documents.columns:
+        terms = (F.sum(total.term(F.col("cells"))).alias(name) for name, total in sums.items())
+        totals = explode_cells(documents, "location", *needs).groupBy("location").agg(*terms)
+        return documents.join(totals, "location", "left").fillna(0, list(sums))
+
+    def summed(total: LineSum) -> Column:
+        def add(so_far: Column, record: Column) -> Column:
+            return so_far + total.term(split_cells(record, F.col("delimiter")))
+
+        return F.when(total.matters, F.aggregate("records", F.lit(0).cast("bigint"), add)).otherwise(0)
+
+    return documents.withColumns({name: summed(total) for name, total in sums.items()})
+
+
 def scan_lines(files: DataFrame) -> DataFrame:
     """Every data line of CSV files of any dialect, with as many ``cells`` as its file's ``header`` has names."""
     lines = explode_cells(open_csv(files), "path", "encoding", "header")
@@ -96,15 +125,48 @@ def numeric_cell(cells: Column | str, index: Column | str) -> Column:
     return decimal_point(F.get(cells, index), F.expr("if(delimiter = ';', ',', '.')"))
 
 
-def is_day_first(date_index: str) -> Column:
-    """Whether the date cells of a document's ``records`` vote for the day-first order."""
-
-    def count_vote(votes: Column, record: Column) -> Column:
-        return votes + day_first_vote(F.get(split_cells(record, F.col("delimiter")), date_index))
-
+def day_first_votes(date_index: str) -> LineSum:
+    """The votes of a document's date cells, which are read day first if their sum is above zero."""
     # Without a slashed date the order makes no difference, and most files have none.
     has_slash = F.exists("records", lambda record: record.contains("/"))
-    return has_slash & (F.aggregate("records", F.lit(0), count_vote) > 0)
+    return LineSum(lambda cells: day_first_vote(F.get(cells, date_index)), has_slash)
+
+
+def _with_header(files: DataFrame, is_latin: Column) -> DataFrame:
+    """Replace ``content``, which is a file or its start, by ``encoding``, ``text``, ``delimiter`` and ``header``."""
+    decoded = files.withColumn("encoding", F.when(is_latin, "latin-1").otherwise("utf-8")).withColumn(
+        "text",
+        F.expr(
+            "case when encoding = 'latin-1' then decode(content, 'ISO-8859-1') "
+            "when startswith(content, X'EFBBBF') then string(substring(content, 4)) else string(content) end"
+        ),
+    )
+    text, delimiter, first = F.col("text"), F.col("delimiter"), F.col("first")
+    sniffed = with_computed(decoded.drop("content"), text=text, delimiter=sniff_delimiter(text))
+    # The header is found on its own, so that a query of headers alone never splits the rest.
+    headed = sniffed.withColumn(
+        "first", F.call_function("regexp_extract", text, _with_delimiter(_FIRST_RECORD, delimiter))
+    )
+    header = F.when(first == "", F.array()).otherwise(F.transform(split_cells(first, delimiter), trim))
+    return with_computed(headed, header=header).drop("first")
+
+
+def _scan_listed(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One scan per dialect, of which there are eight at most, joined with what is known of each file."""
+    spark, kept = documents.sparkSession, list(dict.fromkeys(["location", *carried, "delimiter"]))
+    traits = F.struct("delimiter", "encoding", "multiline", F.size("header").alias("width")).alias("traits")
+    files = materialize(documents.where(F.size("header") > 0).select(*kept, traits), "opened-files")
+    paths, widths = defaultdict(list), defaultdict(int)
+    for location, (delimiter, encoding, multiline, width) in files.select("location", "traits").collect():
+        dialect = Dialect(delimiter, "UTF-8" if encoding == "utf-8" else "ISO-8859-1", multiline)
+        paths[dialect].append(path_to_read(location))
+        widths[dialect] = max(widths[dialect], width)
+
+    scans = [local_rows(spark, "location string, cells array<string>")]
+    for dialect, width in widths.items():
+        lines = dialect.reader(spark).csv(paths[dialect], ", ".join(f"cell{index} string" for index in range(width)))
+        scans.append(lines.select(scanned_location(), F.array(*lines.columns).alias("cells")))
+    return join_stored(union_all(scans), files.select(*kept), "location").select(*carried, "delimiter", "cells")
 
 
 def _with_delimiter(pattern: str, delimiter: Column) -> Column:

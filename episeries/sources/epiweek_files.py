@@ -34,7 +34,7 @@ def match_headers(files: DataFrame) -> DataFrame:
 
 def skipped_files(matched: DataFrame) -> DataFrame:
     """The ``path`` and ``reason`` of every file that lacks one of the four columns."""
-    return matched.where("missing != ''").selectExpr("path", "concat('missing_', missing) as reason")
+    return matched.where("missing != ''").selectExpr("path", "coalesce(problem, 'missing_' || missing) as reason")
 
 
 def epiweek_rows(matched: DataFrame) -> DataFrame:

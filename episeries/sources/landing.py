@@ -1,4 +1,8 @@
-"""Landed files as rows of ``path``, ``landed_at``, ``origin`` and ``content``, and what their names tell."""
+"""Landed files as rows of ``path``, ``landed_at``, ``origin``, ``size`` and ``problem``, and what their names tell.
+
+Files come from two kinds of source. A real folder is *listed*: its rows have a ``location``, from which the files
+are later read in splits. A *packed* table holds many small files, with their bytes as ``content``.
+"""
 
 from __future__ import annotations
 
@@ -11,29 +15,65 @@ from episeries.functions.names import csv_stem, file_name
 from episeries.functions.text import lower_case
 from episeries.operators.columns import local_rows, union_all
 from episeries.operators.joins import join_lookup
-from episeries.runtime.files import Folder, path_exists
+from episeries.runtime.files import Folder, list_files, path_exists, pattern_of
 from episeries.runtime.sizing import spread
+from episeries.sources.csv_files import path_to_read, scanned_location
 from episeries.sources.tables import SCHEMAS
 
+ABSENT = "absent_file"
+
+_LISTING = "path string, location string, size bigint, modified_millis bigint, hidden boolean"
+
 # What the names of case files and of weather files contain.
-CASE_FILE_NAME = r"(?i:sinan|caso)|\Areal_data\.csv\z"
+CASE_FILE_NAME = r"(?i:sinan|caso|arbovirose)|\Areal_data\.csv\z"
 WEATHER_FILE_NAME = r"(?i:weather|inmet|meteo|clima|tempo)"
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], origin: str | None = None) -> DataFrame:
-    """The given files and all files below the given folders, each once however often it is named.
+    """List the given files and all files below the given folders, each once however often it is named.
 
-    Without ``origin``, a file's is that of an enclosing folder named ``origin=<percent-encoded text>``, if any.
-    A file is one row and so at most 2 GB. Larger extracts are read in splits by ``read_header_csv``.
+    Every path is accounted for: one that does not exist has the ``problem`` ``absent_file``, and a file that Spark
+    cannot read because its name starts with a dot or an underscore has ``hidden_name``. Without ``origin``, a
+    file's is that of an enclosing folder named ``origin=<percent-encoded text>``, if any.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    # The scan skips empty files, but they have to be classified and reported like any other.
-    listed = local_rows(spark, "path string", [{"path": path} for path in scan.inputFiles()])
-    as_scanned = F.regexp_replace(_percent_decoded("path"), r"\A(\w+):///", "$1:/").alias("path")
-    empty = listed.select(as_scanned).join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    files = union_all([scan.selectExpr("path", "modificationTime as landed_at", "content"), empty])
+    listed = {}
+    for path in paths:
+        if pattern := pattern_of(spark, path):
+            listed |= {file.location: file._asdict() for file in list_files(spark, pattern)}
+        else:
+            listed[path] = {"path": path}
     by_folder = _percent_decoded(F.regexp_substr("path", F.lit("(?<=/origin=)[^/]+(?=/)")))
-    return files.select("path", "landed_at", F.coalesce(F.lit(origin), by_folder).alias("origin"), "content")
+    return local_rows(spark, _LISTING, list(listed.values())).select(
+        "path",
+        F.timestamp_millis("modified_millis").alias("landed_at"),
+        F.coalesce(F.lit(origin), by_folder).alias("origin"),
+        "size",
+        F.when(F.isnull("location"), ABSENT).when(F.col("hidden"), "hidden_name").alias("problem"),
+        "location",
+    )
+
+
+def packed_files(rows: DataFrame) -> DataFrame:
+    """The files that are rows of ``path``, ``landed_at``, ``origin`` and ``content``."""
+    return rows.selectExpr(
+        "path", "landed_at", "origin", "bigint(length(content)) as size", "string(null) as problem", "content"
+    )
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Files with their bytes, for formats that are small by nature. A listed file that cannot be read has none."""
+    if "content" in files.columns:
+        return files
+    readable = files.where("problem is null and size > 0").select("location")
+    reader = files.sparkSession.read.format("binaryFile").options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    scan = reader.load([path_to_read(location) for (location,) in readable.distinct().collect()])
+    read = files.join(scan.select(scanned_location(), "content"), "location", "left")
+    return read.withColumns({"problem": unreadable_without("content"), "content": F.coalesce("content", F.lit(b""))})
+
+
+def unreadable_without(result: str) -> Column:
+    """The ``problem`` of a listed file after reading it gave ``result``."""
+    return F.coalesce("problem", F.when(F.isnull(result) & (F.col("size") > 0), "unreadable_file"))
 
 
 def read_tagged_files(spark: SparkSession, origins: Mapping[str, str]) -> DataFrame:
@@ -51,11 +91,11 @@ def read_landing_folder(spark: SparkSession, area: str, folder: str) -> DataFram
     """
     if path_exists(spark, f"{area}.parquet"):
         packed = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{area}.parquet")
-        return spread(packed.where(F.col("path").startswith(f"{folder}/")))
+        return packed_files(spread(packed.where(F.col("path").startswith(f"{folder}/"))))
     root = Folder(spark, area)
-    if root.names() and not root.has(folder):
-        return local_rows(spark, SCHEMAS["landed_files"])
-    files = read_files(spark, [root.path_of(folder)])
+    if not pattern_of(spark, area):
+        raise FileNotFoundError(f"There is no landing area at {area}.")
+    files = read_files(spark, [root.path_of(folder)] if root.has(folder) else [])
     return files.withColumn("path", F.substr("path", F.lit(len(f"{root.uri()}/") + 1)))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from episeries.functions.weeks import Week, with_week
+
 SCHEMAS = {
     # Typed tables, as earlier loads left them.
     "cities": "id bigint, name string, slug string, ibge_code string, lat double, lon double",
@@ -40,13 +42,15 @@ SCHEMAS = {
     "weather_polls": "poll_id bigint, city string, polled_at timestamp, payload string",
 }
 
+_WEEKS = {"weekly_cases": Week.MONDAY_START, "weather_weekly": Week.MONDAY_START}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return with_week(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), _WEEKS.get(name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

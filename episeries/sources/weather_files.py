@@ -15,13 +15,14 @@ from episeries.functions.text import has_text
 from episeries.operators.columns import with_computed
 from episeries.operators.rollup import WEATHER_MEASURES
 from episeries.sources.delimited import (
+    LineSum,
+    day_first_votes,
     explode_cells,
     first_present,
     index_of,
-    is_day_first,
     numeric_cell,
     open_csv,
-    split_cells,
+    with_line_sums,
 )
 
 
@@ -57,29 +58,32 @@ def detect_measures(files: DataFrame) -> DataFrame:
 
 def skipped_files(detected: DataFrame) -> DataFrame:
     """The ``path`` and ``reason`` of every detected file that cannot be loaded."""
-    reason = "if(size(header) = 0, 'empty_file', 'missing_date_column') as reason"
+    reason = "coalesce(problem, if(size(header) = 0, 'empty_file', 'missing_date_column')) as reason"
     return detected.where("not accepted").selectExpr("path", reason)
 
 
 def weather_rows(detected: DataFrame) -> DataFrame:
-    """The lines of the accepted files as ``path``, ``city``, ``date``, ``temp``, ``prec`` and ``umid``.
+    """``weather_lines`` with each ``city`` as its display name. Lines without a place are dropped."""
+    lines = weather_lines(detected)
+    return with_computed(lines, city=display_name("city")).where(has_text("city")).select(*lines.columns)
+
+
+def weather_lines(detected: DataFrame) -> DataFrame:
+    """The dated lines of the accepted files as ``path``, ``city`` as written, ``date`` and the three measures.
 
     A file that names no place on any line belongs to the place in its file name.
     """
-    names_places = F.isnotnull("city_at") & F.exists(
-        "records", lambda record: has_text(F.get(split_cells(record, F.col("delimiter")), "city_at"))
-    )
-    decided = detected.where("accepted").withColumns(
-        {"day_first": is_day_first("date_at"), "file_place": F.when(names_places, None).otherwise(name_in_path("path"))}
+    named = LineSum(lambda cells: F.when(has_text(F.get(cells, "city_at")), 1).otherwise(0), F.isnotnull("city_at"))
+    accepted = detected.where("accepted")
+    summed = with_line_sums(accepted, ["date_at", "city_at"], votes=day_first_votes("date_at"), named=named)
+    decided = summed.withColumns(
+        {"day_first": F.col("votes") > 0, "file_place": F.when(F.col("named") == 0, name_in_path("path"))}
     )
     lines = explode_cells(decided, "path", "day_first", "file_place", *(f"{name}_at" for name in ROLES))
-    parsed = with_computed(
-        lines,
-        city=display_name(F.coalesce("file_place", F.get("cells", "city_at"))),
-        date=parse_loose_date(F.get("cells", "date_at"), F.col("day_first")),
-    )
+    dated = with_computed(lines, date=parse_loose_date(F.get("cells", "date_at"), F.col("day_first")))
+    city = F.coalesce("file_place", F.get("cells", "city_at")).alias("city")
     measures = (parse_number(numeric_cell("cells", f"{name}_at")).alias(name) for name in WEATHER_MEASURES)
-    return parsed.where(has_text("city") & F.isnotnull("date")).select("path", "city", "date", *measures)
+    return dated.dropna(subset="date").select("path", city, "date", *measures)
 
 
 def _choose(role: Role) -> Column:

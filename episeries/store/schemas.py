@@ -105,6 +105,9 @@ CLIMATE = TableSpec(
 # Epidemiological weeks open on Sunday, so they cannot share a table with Monday-dated weeks.
 EPIWEEK_CASES = replace(WEEKLY_CASES, week=Week.SUNDAY_START)
 
+# The raw cases summed by week, with the number of their rows and the last run that summed them.
+RAW_WEEKS = replace(EPIWEEK_CASES, schema=f"{EPIWEEK_CASES.schema}, raw_rows bigint, last_run int")
+
 # Tables that streams keep current. ``days`` tells a complete week from one that is still filling.
 LIVE_CASES = replace(PLACE_CASES, schema=f"{PLACE_CASES.schema}, days bigint")
 LIVE_WEATHER = replace(WEATHER_WEEKLY, schema=f"{WEATHER_WEEKLY.schema}, days bigint")

@@ -1,9 +1,14 @@
-"""A keyed Parquet table that can be replaced, upserted into and appended to atomically."""
+"""A keyed Parquet table that can be replaced, upserted into and appended to atomically.
+
+Rows fall into *cells*: a short period times a hash bucket of the place. An upsert rewrites only the cells that it
+touches. Since a file per cell would be tiny, a folder holds a year's cells, sorted, and reads leave out those that
+a later write has replaced.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -12,20 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from episeries.functions.dates import utc_day
-from episeries.functions.weeks import Week
+from episeries.functions.weeks import Week, WeekMismatchError, require_same_week, week_of, with_week
 from episeries.operators.columns import conform, local_rows
 from episeries.operators.merge import merge_rows
-from episeries.runtime.files import Folder
+from episeries.runtime.files import Folder, escape_glob
 from episeries.store.versions import Versions, new_data_folder
 
-# Dates outside this span are typing errors. They share the outermost partitions instead of each making one.
+# Dates outside this span are typing errors. They share the outermost periods instead of each making one.
 _FIRST_DAY, _LAST_DAY = dt.date(1990, 1, 1), dt.date(2099, 12, 31)
 
 SPANS = ("year", "quarter", "month", "week")
 
+# Functions that are called with a table after each of its writes.
+AFTER_WRITE: list[Callable[[Table], None]] = []
 
-class WeekMismatchError(ValueError):
-    """A table dates its weeks differently, so merging into it would store every week twice."""
+# Data folders with the cells that each holds.
+Folders = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
@@ -35,10 +42,10 @@ class TableSpec:
     Attributes:
         schema: The columns, as DDL.
         key: The primary key.
-        partition_by: A date or timestamp of the key by which files are divided. None suits a table
+        partition_by: A date or timestamp of the key that gives the period. None suits a table
             that is small or only ever replaced.
-        period: The span of a new table's partitions, one of ``SPANS``. An upsert rewrites only the
-            periods that it touches, so a large table that is upserted often wants a short one.
+        period: The span of a new table's cells, one of ``SPANS``.
+        buckets: Into how many cells a new table hashes the first key column within each period.
         week: How a weekly table dates its rows.
         not_null: Columns besides the key that must have a value.
         unique: A second column that identifies a row.
@@ -50,7 +57,8 @@ class TableSpec:
     schema: str
     key: tuple[str, ...]
     partition_by: str | None = "date"
-    period: str = "year"
+    period: str = "month"
+    buckets: int = 32
     week: Week | None = None
     not_null: tuple[str, ...] = ()
     unique: str | None = None
@@ -78,7 +86,7 @@ class Table:
         self._versions = Versions(spark, self.path)
         self.version, self._record = self._versions.latest()
         self._stored_as = _stored_spec(self._record) if self.version else spec
-        self._span = self._stored_as.period
+        self._span, self._buckets = self._stored_as.period, self._stored_as.buckets
         if self._stored_as.week != spec.week:
             raise WeekMismatchError(f"{path} is dated by {self._stored_as.week}, not by {spec.week}.")
 
@@ -88,9 +96,9 @@ class Table:
         return self._record.get("mark")
 
     def ensure(self) -> Table:
-        """Create the table if it is absent, and rewrite it if it was stored under an older schema."""
+        """Create the table if it is absent, and rewrite it if it was stored under an older schema or layout."""
         if not self.version:
-            self._publish([])
+            self._publish({})
         elif not self._is_current():
             if dropped := set(self._stored_as.struct().names) - set(self.spec.struct().names):
                 raise ValueError(f"Migrating {self.path} would drop its columns {', '.join(sorted(dropped))}.")
@@ -101,14 +109,13 @@ class Table:
         return self._scan(self._folders())
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of just the periods that ``batch`` touches."""
-        # Dates are clamped, so there are a few thousand periods at most.
-        periods = {str(period) for (period,) in batch.select(self._period(batch)).distinct().collect()}
-        return self._scan([folder for folder in self.ensure()._folders() if _period_of(folder) in periods])
+        """The stored rows of just the cells that ``batch`` touches."""
+        # Dates are clamped, so the number of cells is bounded.
+        return self.ensure()._read_cells({cell for (cell,) in batch.select(self._cell(batch)).distinct().collect()})
 
-    def replace(self, rows: DataFrame) -> Table:
+    def replace(self, rows: DataFrame, mark: Any = None) -> Table:
         """Make ``rows`` the whole content of the table."""
-        self._publish(self._write(rows))
+        self._publish(self._write(rows), mark)
         return self
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -117,9 +124,10 @@ class Table:
 
     def insert_absent(self, batch: DataFrame) -> DataFrame:
         """Add the rows, one per key, whose key is not stored yet, and return them. Stored rows never change."""
-        fresh, overlapping, touched = self._stage(batch)
-        if touched:
-            fresh += self._write(self._scan(overlapping).join(self._scan(touched), list(self.spec.key), "left_anti"))
+        fresh, overlapping = self._stage(batch)
+        if overlapping:
+            stored = self._read_cells(_cells_of(overlapping))
+            fresh |= self._write(self._scan(overlapping).join(stored, list(self.spec.key), "left_anti"))
         return self._add(fresh)
 
     def upsert(self, batch: DataFrame, keep_known: Sequence[str] = (), mark: Any = None) -> DataFrame:
@@ -128,24 +136,29 @@ class Table:
         Columns that the batch lacks stay as stored, and so do ``keep_known`` columns where it has null.
         ``mark`` is published in the same step as the rows.
         """
-        spec = self.spec
-        fresh, overlapping, touched = self._stage(batch)
-        folders = [folder for folder in self._folders() if folder not in touched] + fresh
-        if touched:
-            stored, supplied = self._scan(touched), set(batch.columns)
+        spec, (fresh, overlapping) = self.spec, self._stage(batch)
+        cells, merged = _cells_of(overlapping), {}
+        if overlapping:
+            # A folder that loses most of its cells hands over the rest too, so at most half of what is read is void.
+            for folder, live in self._folders().items():
+                if 2 * len(set(live) - cells) < len(live) + len(self._replaced(folder)):
+                    cells |= set(live)
+            stored, supplied = self._read_cells(cells), set(batch.columns)
             lacking = [name for name in stored.columns if not {name, spec.stand_ins.get(name)} & supplied]
-            folders += self._write(merge_rows(stored, self._scan(overlapping), spec.key, [*keep_known, *lacking]))
-        if fresh or touched:
-            self._publish(folders, mark)
-        return self._scan(fresh + overlapping)
-
-    def compact(self, period: str | None = None) -> Table:
-        """Merge the small files of many appends, optionally into other partitions, and return the table anew."""
+            merged = self._write(merge_rows(stored, self._scan(overlapping), spec.key, [*keep_known, *lacking]))
+        if fresh or merged or mark not in (None, self.mark):
+            remaining = {folder: sorted(set(live) - cells) for folder, live in self._folders().items()}
+            self._publish({folder: live for folder, live in remaining.items() if live} | fresh | merged, mark)
+        return self._scan(fresh | overlapping)
+
+    def compact(self, period: str | None = None, buckets: int | None = None) -> Table:
+        """Merge the small files of many writes, optionally into other cells, and return the table anew."""
         if period not in (None, *SPANS):
             raise ValueError(f"The period must be one of {', '.join(SPANS)}, not {period}.")
         rewritten = Table(self.spark, self.path, self.spec)
-        rows, rewritten._span = rewritten.read(), period or rewritten._span
-        return rewritten.replace(rows.repartitionByRange(rewritten._period(rows), *self.spec.key))
+        rows = rewritten.read()
+        rewritten._span, rewritten._buckets = period or rewritten._span, buckets or rewritten._buckets
+        return rewritten.replace(rows.repartitionByRange(rewritten._cell(rows), *self.spec.key))
 
     def unused_folders(self) -> list[str]:
         """The data folders that only older versions or unfinished writes use.
@@ -156,65 +169,88 @@ class Table:
         writes = (Folder(self.spark, data.path_of(name)) for name in data.names())
         return [path for write in writes for path in map(write.path_of, write.names()) if path not in current]
 
-    def _stage(self, batch: DataFrame) -> tuple[list[str], list[str], list[str]]:
-        """Write a batch out, which computes it once and shows its periods.
+    def _stage(self, batch: DataFrame) -> tuple[Folders, Folders]:
+        """Write a batch out, which computes it once and shows its cells.
 
-        Returns its folders of periods new to the table, which can be published as they are, its other
-        folders, and the stored folders of those other periods.
+        Returns its folders whose cells are all new, which can be published as they are, and its other folders.
         """
-        stored, staged = self.ensure()._folders(), self._write(batch)
-        shared = set(map(_period_of, stored)) & set(map(_period_of, staged))
-        return (
-            [folder for folder in staged if _period_of(folder) not in shared],
-            [folder for folder in staged if _period_of(folder) in shared],
-            [folder for folder in stored if _period_of(folder) in shared],
-        )
-
-    def _add(self, folders: list[str]) -> DataFrame:
+        stored, staged = _cells_of(self.ensure()._folders()), self._write(batch)
+        fresh = {folder: cells for folder, cells in staged.items() if stored.isdisjoint(cells)}
+        return fresh, {folder: cells for folder, cells in staged.items() if folder not in fresh}
+
+    def _add(self, folders: Folders) -> DataFrame:
         if folders:
-            self._publish(self._folders() + folders)
+            self._publish(self._folders() | folders)
         return self._scan(folders)
 
     def _is_current(self) -> bool:
-        return (self._stored_as.schema, self._stored_as.partition_by) == (self.spec.schema, self.spec.partition_by)
+        same = (self._stored_as.schema, self._stored_as.partition_by) == (self.spec.schema, self.spec.partition_by)
+        return same and "buckets" in self._record
+
+    def _folders(self) -> Folders:
+        return self._record.get("folders", {})
 
-    def _folders(self) -> list[str]:
-        return self._record.get("folders", [])
+    def _replaced(self, folder: str) -> list[int]:
+        return self._record.get("replaced", {}).get(folder, [])
 
-    def _period(self, rows: DataFrame) -> Column:
+    def _day(self, rows: DataFrame) -> Column:
         column = self.spec.partition_by
         if column is None:
-            return F.lit("all")
+            return F.lit(_FIRST_DAY)
         day = utc_day(column) if rows.schema[column].dataType == TimestampType() else column
-        return F.trunc(F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)), self._span)
+        return F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _cell(self, rows: DataFrame) -> Column:
+        period = F.datediff(F.trunc(self._day(rows), self._span), F.lit(_FIRST_DAY))
+        return period * self._buckets + F.pmod(F.xxhash64(self.spec.key[0]), F.lit(self._buckets)).cast("int")
+
+    def _read_cells(self, cells: set[int]) -> DataFrame:
+        return self._scan([folder for folder, live in self._folders().items() if not cells.isdisjoint(live)], cells)
+
+    def _scan(self, folders: Collection[str], cells: set[int] | None = None) -> DataFrame:
         if not folders:
-            return local_rows(self.spark, self.spec.schema)
-        rows = self.spark.read.schema(self._stored_as.schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if self._is_current() else self.spec.conform(rows)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders, one per period, and name them. Nothing is visible until published."""
-        folder = new_data_folder()
-        arranged = self.spec.conform(rows).withColumn("period", self._period(rows))
-        # Files sorted by key let a reader skip row groups by their statistics.
-        arranged = arranged.sortWithinPartitions("period", *self.spec.key)
-        arranged.write.partitionBy("period").parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()]
-
-    def _publish(self, folders: list[str], mark: Any = None) -> None:
+            return with_week(local_rows(self.spark, self.spec.schema), self.spec.week)
+        reader = self.spark.read.schema(f"{self._stored_as.schema}, _cell int, _write bigint")
+        rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
+        if cells is not None:
+            rows = rows.where(f"_cell in ({', '.join(map(str, cells))})")
+        if void := [_write_number(folder) + cell for folder in folders for cell in self._replaced(folder)]:
+            rows = rows.where(f"_write + _cell not in ({', '.join(map(str, void))})")
+        rows = rows.drop("_cell", "_write")
+        return with_week(rows if self._is_current() else self.spec.conform(rows), self.spec.week)
+
+    def _write(self, rows: DataFrame) -> Folders:
+        """Write rows to new folders, one per year, and name them. Nothing is visible until published."""
+        require_same_week(week_of(rows), self.spec.week)
+        name, rows = new_data_folder(), self.spec.conform(rows)
+        period = F.year(self._day(rows)) if self.spec.partition_by else F.lit("all")
+        placed = rows.withColumns({"period": period, "_cell": self._cell(rows)})
+        placed = placed.withColumn("_write", F.lit(_write_number(name)).cast("bigint"))
+        # Sorted files let a reader skip other cells by the statistics of their row groups and pages.
+        arranged = placed.sortWithinPartitions("period", "_cell", *self.spec.key)
+        arranged.write.partitionBy("period").parquet(f"{self.path}/{name}")
+        written = self.spark.read.schema("_cell int, period string").parquet(escape_glob(f"{self.path}/{name}"))
+        held = written.groupBy("period").agg(F.collect_set("_cell")).collect()
+        return {f"{name}/period={period}": sorted(cells) for period, cells in held}
+
+    def _publish(self, folders: Folders, mark: Any = None) -> None:
+        before = self._folders()
+        lost = {folder: set(before[folder]) - set(live) for folder, live in folders.items() if folder in before}
         record = {
             "schema": self.spec.schema,
             "key": self.spec.key,
             "partition_by": self.spec.partition_by,
             "period": self._span,
+            "buckets": self._buckets,
             "week": self.spec.week and self.spec.week.value,
             "mark": self.mark if mark is None else mark,
             "folders": folders,
+            "replaced": {folder: sorted({*cells, *self._replaced(folder)}) for folder, cells in lost.items()},
         }
         self._versions.publish(record, after=self.version)
         self.version, self._record, self._stored_as = self.version + 1, record, _stored_spec(record)
+        for notify in AFTER_WRITE:
+            notify(self)
 
 
 def open_stored(spark: SparkSession, path: str) -> Table | None:
@@ -230,9 +266,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_spec(record: Mapping[str, Any]) -> TableSpec:
-    week = record["week"] and Week(record["week"])
-    return TableSpec(record["schema"], tuple(record["key"]), record["partition_by"], record["period"], week)
+    layout = record["partition_by"], record["period"], record.get("buckets", TableSpec.buckets)
+    return TableSpec(record["schema"], tuple(record["key"]), *layout, record["week"] and Week(record["week"]))
+
+
+def _cells_of(folders: Folders) -> set[int]:
+    return set().union(*folders.values())
 
 
-def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _write_number(folder: str) -> int:
+    """A number from the random name of the write that made a folder, which that write's rows carry."""
+    return int(folder.split("/")[1][-15:], 16)

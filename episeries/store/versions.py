@@ -38,7 +38,7 @@ class Versions:
     def publish(self, record: dict[str, Any], after: int) -> None:
         """Make ``record`` current, provided that version ``after`` still is."""
         try:
-            self._folder.create_json(_name(after + 1), record)
+            self._folder.create_json(_name(after + 1), record, indent=None)
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{taken} was published by another writer; run the job again.") from taken
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
@@ -60,6 +61,21 @@ def table_rows(data_dir: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def unpack_landed_files(data_dir: str, area: Path) -> Path:
+    """Write a data folder's packed files out as real ones, each last changed when it landed."""
+    for file in table_rows(data_dir, "landed_files"):
+        path = area / file["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+        os.utime(path, (file["landed_at"].timestamp(),) * 2)
+    return area
+
+
+def rows_on_disk(table_folder: Path) -> int:
+    """How many rows have been written below a stored table, those of older versions included."""
+    return sum(pq.read_metadata(file).num_rows for file in (table_folder / "data").rglob("*.parquet"))
+
+
 def tuples(result: DataFrame) -> list[tuple]:
     """A result's rows in a fixed order, with instants in UTC."""
     return _in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))

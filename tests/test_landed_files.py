@@ -14,7 +14,7 @@ from episeries.queries import landing, loads
 from episeries.queries.responses_sql import SELECT_CATALOG_RESOURCES
 from episeries.sources.stations import CLIMATE_COLUMNS, STATION_HEADERS
 from tests import by_hand
-from tests.support import assert_rows, run_sql, table_rows
+from tests.support import assert_rows, run_sql, table_rows, tuples, unpack_landed_files
 
 DISEASES = ("dengue_cases", "zika_cases", "chikungunya_cases", "febre_amarela_cases")
 
@@ -34,7 +34,7 @@ def classified(data_dir: str) -> Iterator[tuple[dict, bool, bool]]:
     slugs = {city["slug"] for city in table_rows(data_dir, "cities")}
     for file in files_in(data_dir, "inbox/"):
         name = file["path"].split("/")[-1]
-        is_cases = name == "real_data.csv" or any(word in name.lower() for word in ("sinan", "caso"))
+        is_cases = name == "real_data.csv" or any(word in name.lower() for word in ("sinan", "caso", "arbovirose"))
         is_weather = name[:-4].lower() in slugs or bool(re.search("weather|inmet|meteo|clima|tempo", name.lower()))
         yield file, is_cases and name.endswith(".csv"), is_weather and name.endswith(".csv")
 
@@ -175,6 +175,15 @@ def test_load_epiweek_files(spark, data_dir):
     assert_rows(landing.load_epiweek_files(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "query", [landing.classify_files, landing.scan_mixed_csv, landing.load_case_files, landing.load_weather_files]
+)
+def test_a_real_folder_gives_the_rows_of_its_packed_copy(spark, medium_dir, tmp_path, query):
+    (tmp_path / "cities.parquet").symlink_to(f"{medium_dir}/cities.parquet")
+    unpack_landed_files(medium_dir, tmp_path / "landed_files")
+    assert tuples(query(spark, str(tmp_path))) == tuples(query(spark, medium_dir))
+
+
 def test_backfill_weekly_cases(spark, data_dir):
     table, batches = stored_by_slug(data_dir, "weekly_cases", "cases, total_cases"), defaultdict(Counter)
     for path, city, day, cases in case_rows(data_dir):

@@ -16,7 +16,7 @@ from episeries.learning.forecaster import Forecaster, load_forecaster
 from episeries.learning.network import Layers, Network
 from episeries.learning.recipe import Recipe
 from episeries.learning.sharding import MAX_SHARD_ROWS, Shards, shard_count, sharded
-from episeries.learning.trainer import DivergedError, Trainer
+from episeries.learning.trainer import DivergedError, Trainer, fit_together
 from episeries.operators.scaling import Scaler
 from episeries.operators.series import with_position
 from episeries.operators.splits import VALIDATION, tail_split
@@ -41,6 +41,19 @@ def shards(series) -> Iterator[Shards]:
         yield dealt
 
 
+@pytest.fixture
+def legs_run(monkeypatch) -> list[tuple[dict, dict]]:
+    """The legs and outcomes of every Spark job that trains."""
+    jobs, run_legs = [], training._run_legs
+
+    def recording(trainers, legs):
+        jobs.append((legs, run_legs(trainers, legs)))
+        return jobs[-1][1]
+
+    monkeypatch.setattr(training, "_run_legs", recording)
+    return jobs
+
+
 def trainer(shards: Shards, **changes) -> Trainer:
     return Trainer(
         shards, replace(TINY, **changes), SCALER.vector(), 1, SCALER, tail_split(TINY.lookback, TINY.horizon)
@@ -65,13 +78,26 @@ def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
 
-def test_a_step_budget_lowers_the_epoch_limit_as_the_table_grows():
-    recipe = replace(TINY, epochs=50, step_budget=100, min_epochs=2)
-    assert [recipe.epoch_limit(samples, shards=2) for samples in (1, 640, 10**6)] == [50, 10, 2]
+def test_limits_and_batches_are_the_same_for_a_small_and_a_large_table(series, shards, legs_run):
+    with sharded(series.where("city_id = 0"), "city_id", TINY.lookback, TINY.horizon) as few:
+        small = trainer(few, batch_size=1, epochs=2).fit()
+    small_legs = len(legs_run)
+    large = trainer(shards, batch_size=1, epochs=2).fit()
+    assert large.n_train > 20 * small.n_train
+    assert len(small.history) == len(large.history) == 2
+    assert {leg.batch_size for legs, _ in legs_run for leg in legs.values()} == {1}
+    # The larger shards need three legs an epoch, which together use every sample once.
+    assert (small_legs, len(legs_run) - small_legs) == (3, 7)
+    assert sum(outcomes[0]["trained"] for _, outcomes in legs_run) == 2 * (small.n_train + large.n_train)
 
 
-def test_large_shards_take_larger_batches_instead_of_more_steps():
-    assert [TINY.shard_batch_size(samples, shards=10) for samples in (100, 80_000, 1_000_000)] == [32, 32, 400]
+def test_models_trained_together_share_their_jobs_and_end_as_they_would_alone(shards, legs_run):
+    first = trainer(shards)
+    others = [first.with_recipe(replace(TINY, epochs=1, lstm_units=(3,), learning_rate=rate)) for rate in (0.1, 1e38)]
+    *fits, diverged = fit_together([first, *others], [None] * 3)
+    assert len(legs_run) == TINY.epochs + 1
+    assert isinstance(diverged, DivergedError)
+    assert all(np.array_equal(fit.weights, alone.fit().weights) for fit, alone in zip(fits, [first, *others]))
 
 
 def test_windows_cut_in_shards_are_the_windows_cut_by_spark(series, shards):
@@ -93,15 +119,15 @@ def test_the_same_seed_gives_the_same_model_whatever_the_partitioning(series, sh
 
 def test_shards_that_are_lost_from_the_cache_are_recomputed_alike(series):
     with sharded(series.where("city_id < 9"), "city_id", TINY.lookback, TINY.horizon) as dealt:
-        run = trainer(dealt, epochs=2)
-        cached = run.fit()
+        cached = trainer(dealt, epochs=2).fit()
         dealt.rows.unpersist(blocking=True)
-        assert np.array_equal(run.fit().weights, cached.weights)
+        assert np.array_equal(trainer(dealt, epochs=2).fit().weights, cached.weights)
 
 
 def test_averaging_in_a_tree_gives_the_flat_average(shards, monkeypatch):
     flat = trainer(shards, epochs=1).fit()
     monkeypatch.setattr(training, "FAN_IN", 2)
+    monkeypatch.setattr(training, "MOST_COLLECTED", 2)
     assert shards.count > 4
     np.testing.assert_allclose(trainer(shards, epochs=1).fit().weights, flat.weights, atol=1e-6)
 

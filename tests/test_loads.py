@@ -9,17 +9,28 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from episeries.functions.weeks import WeekMismatchError
 from episeries.operators.columns import MissingColumnsError
 from episeries.plans import backfill, ingest, publish, raw_loads, rebuild
 from episeries.queries.landing import landed, unloadable_files
-from episeries.sources.header_csv import Dialect, read_header_csv
-from episeries.sources.landing import find_case_files, find_weather_files, read_files, read_tagged_files
+from episeries.sources.case_files import case_rows, match_headers
+from episeries.sources.csv_files import Dialect
+from episeries.sources.header_csv import UnclosedQuoteError, read_header_csv
+from episeries.sources.landing import (
+    find_case_files,
+    find_weather_files,
+    packed_files,
+    read_files,
+    read_tagged_files,
+    with_content,
+)
 from episeries.sources.stations import STATION_HEADERS, read_station_files
 from episeries.store.schemas import PLACE_WEATHER, WEEKLY_CASES, open_table
-from episeries.store.table import Table, WeekMismatchError, read_stored
-from tests.awkward_tables import API_RESPONSES, CITIES, LANDED_FILES
-from tests.support import assert_rows, day, frame, hour, tuples, week
+from episeries.store.table import Table, read_stored
+from tests.awkward_tables import API_RESPONSES, CITIES
+from tests.support import assert_rows, day, frame, hour, tuples, unpack_landed_files, week
 
 WIDE_HEADER = "date,municipality,total_cases\n"
 LONG_AGO = day("2000-01-01")
@@ -41,19 +52,42 @@ def table_path(tmp_path) -> str:
 
 
 @pytest.fixture
-def landing_area(tmp_path) -> Path:
-    for name, landed_at, _, content in LANDED_FILES:
-        path = tmp_path / "landed_files" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-        os.utime(path, (landed_at.timestamp(),) * 2)
-    return tmp_path / "landed_files"
+def landing_area(awkward_dir, tmp_path) -> Path:
+    return unpack_landed_files(awkward_dir, tmp_path / "landed_files")
 
 
-def test_a_folder_reads_like_its_packed_copy(spark, landing_area, awkward_dir):
+def test_a_folder_lists_like_its_packed_copy(spark, landing_area, awkward_dir):
     folder, packed = (landed(spark, data_dir, "inbox") for data_dir in (str(landing_area.parent), awkward_dir))
-    assert tuples(folder.drop("landed_at")) == tuples(packed.drop("landed_at"))
-    assert tuples(folder.where("length(content) > 0")) == tuples(packed.where("length(content) > 0"))
+    assert tuples(with_content(folder).select(*packed.columns)) == tuples(packed)
+
+
+def test_a_large_case_file_loads_in_splits_with_the_rows_of_its_packed_copy(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "16384")
+    # Only the end of the file shows that it is Latin-1 and has the day first. Its case column is all zero.
+    lines = [f'"Vila; {n % 7}";{n % 12 + 1 if n < 1400 else 25}/1/2024;0;{n},5;5" de chuva\r\n' for n in range(3000)]
+    text = "".join(["Cidade;Data;Casos;dengue_cases;nota\r\n", *lines, "São João;2/1/2024;0;1"])
+    listed = read_files(spark, [put(tmp_path / "casos [1].csv", text, "latin-1")])
+    packed = packed_files(frame("landed_files", [("casos.csv", hour(0), None, text.encode("latin-1"))]))
+    in_splits, whole = (case_rows(match_headers(files)).drop("path", "landed_at") for files in (listed, packed))
+    assert in_splits.select(F.spark_partition_id()).distinct().count() > 4
+    assert tuples(in_splits) == tuples(whole)
+    assert (whole.count(), tuples(whole)[0]) == (3001, ("São João", day("2024-01-02"), 1))
+
+
+def test_absent_hidden_and_unreadable_paths_are_reported_and_the_others_load(spark, tmp_path, table_path):
+    for name in ("clima-x.csv", "_clima.csv", "clima-gone.csv"):
+        put(tmp_path / "in" / name, "data;chuva\n2024-01-01;1,5\n")
+    paths = [str(tmp_path / name) for name in ("in", "absent [.csv", "no_folder")]
+    files = backfill.gather_files(spark, paths, lambda found: find_weather_files(found, frame("cities")))
+    (tmp_path / "in" / "clima-gone.csv").write_bytes(b"")
+    result = backfill.backfill_weather(files, table_path)
+    assert_rows(result.output, [("clima_x", week(0), None, 1.5, None)])
+    assert by_name(result.reports["skipped_files"]) == {
+        "_clima.csv": "hidden_name",
+        "clima-gone.csv": "unreadable_file",
+        "absent [.csv": "absent_file",
+        "no_folder": "absent_file",
+    }
 
 
 def test_a_folder_can_name_the_origin_of_its_files(spark, tmp_path):
@@ -83,14 +117,45 @@ def test_files_of_a_stated_dialect_must_share_their_header(spark, tmp_path):
         read()
 
 
-def test_a_large_file_is_read_in_splits(spark, tmp_path, configure):
+@pytest.mark.parametrize("note", ['"a, b"', '5" de chuva'])
+def test_a_large_file_is_read_in_splits(spark, tmp_path, configure, note):
     configure("spark.sql.files.maxPartitionBytes", "4096")
-    path = put(tmp_path / "large.csv", "n,note\n" + "".join(f'{n},"a, b"\n' for n in range(3000)))
+    path = put(tmp_path / "large.csv", "n,note\n" + "".join(f"{n},{note}\n" for n in range(3000)))
     rows = read_header_csv(spark, [path], {"n": ["n"]})
     assert rows.rdd.getNumPartitions() > 4
     assert sorted(int(n) for (n,) in tuples(rows)) == list(range(3000))
 
 
+@pytest.mark.parametrize("later_note", ["x", '"a, b"', '5" de chuva'])
+def test_an_unclosed_quote_raises_with_the_table_intact(spark, tmp_path, table_path, later_note):
+    notes = ["x"] * 10 + ['"sem fim'] + [later_note] * 89
+    lines = "".join(f"2024-1-7,A,1,{note}\n" for note in notes)
+    path = put(tmp_path / "w.csv", f"date,municipality,total_cases,nota\n{lines}")
+    expected = [("a", day("2024-01-07"), 100)]
+    assert_rows(rebuild.rebuild_weekly(spark, [path], table_path, dialect=Dialect()), expected)
+    with pytest.raises(UnclosedQuoteError, match="sem fim"):
+        rebuild.rebuild_weekly(spark, [path], table_path)
+    assert_rows(read_stored(spark, table_path), expected)
+
+
+def test_cells_with_line_ends_are_read_whole_among_stray_quotes(spark, tmp_path):
+    path = put(tmp_path / "w.csv", 'n,note\n1,"\n"\n2,5" de chuva\n3,"a\n""b""\n\nc"\n"4","\nd"\n')
+    expected = [("1", "\n"), ("2", '5" de chuva'), ("3", 'a\n"b"\n\nc'), ("4", "\nd")]
+    assert tuples(read_header_csv(spark, [path], {"n": ["n"], "note": ["note"]})) == expected
+
+
+def test_a_path_is_taken_literally_before_it_is_taken_as_a_pattern(spark, tmp_path):
+    def read(name: str, dialect: Dialect | None = None) -> list[tuple]:
+        return tuples(read_header_csv(spark, [str(tmp_path / name)], {"n": ["n"]}, dialect))
+
+    for name, number in (("w [1].csv", 1), ("w 1.csv", 2), ("_w.csv", 3)):
+        put(tmp_path / name, f"n\n{number}\n")
+    assert read("w [1].csv") == read("w [1].csv", Dialect()) == [("1",)]
+    assert read("w*.csv") == [("1",), ("2",)]
+    with pytest.raises(ValueError, match="underscore"):
+        read("_w.csv")
+
+
 def test_a_rebuild_replaces_everything_but_not_on_bad_input(spark, tmp_path, table_path):
     rebuild.rebuild_weekly(spark, [put(tmp_path / "old.csv", WIDE_HEADER + "2020-01-05,Velha,1\n")], table_path)
     rebuild.rebuild_weekly(
@@ -222,13 +287,13 @@ def test_station_exports_are_tagged_and_the_first_write_wins(spark, landing_area
         return raw_loads.import_station_exports(files, table_path, missing=None)
 
     load({"a.csv": "A1"})
-    result = load({"a.csv": "A1", "b.csv": "A1", "c.csv": "B2", "cut.csv": "C3"})
+    result = load({"a.csv": "A1", "b.csv": "A1", "c.csv": "B2", "cut.csv": "C3", "absent.csv": "A1"})
     assert_rows(
         result.output.select("source", "date", "temperature_mean"),
         [("A1", week(0), 20.5), ("A1", day("2024-01-02"), 7), ("A1", day("2024-01-03"), 8.5), ("B2", week(0), None)],
     )
     assert_rows(result.reports["new_rows"], [("A1", 1), ("B2", 1)])
-    assert by_name(result.reports["skipped_files"]) == {"cut.csv": "missing_date_column"}
+    assert by_name(result.reports["skipped_files"]) == {"cut.csv": "missing_date_column", "absent.csv": "absent_file"}
 
 
 def test_station_files_are_tagged_and_need_their_date_column(spark, tmp_path):

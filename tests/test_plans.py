@@ -7,7 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from episeries.operators.reports import weekly_totals
+from episeries.plans.backfill import case_weeks, weather_weeks
 from episeries.queries import cleaning, evaluation, landing, model_inputs, responses, serving, weekly
+from episeries.sources.case_files import match_headers
+from episeries.sources.tables import read_table
+from episeries.sources.weather_files import detect_measures
 
 
 def plan(result: DataFrame) -> str:
@@ -48,6 +53,21 @@ def test_number_of_shuffles_by_key(spark, small_dir, query, shuffles):
     assert plan(query(spark, small_dir)).count("Exchange hashpartitioning") == shuffles
 
 
+def test_names_are_not_folded_on_raw_rows(spark, small_dir):
+    def expressions(result: DataFrame) -> str:
+        return result._jdf.queryExecution().optimizedPlan().toString()
+
+    for query in (weekly.weekly_dense_cases, weekly.weekly_dense_weather, model_inputs.station_features):
+        assert "java_method" not in expressions(query(spark, small_dir))
+    for weeks in (
+        weekly_totals(read_table(spark, small_dir, "case_reports")),
+        case_weeks(match_headers(landing.inbox_case_files(spark, small_dir))),
+        weather_weeks(detect_measures(landing.inbox_weather_files(spark, small_dir))),
+    ):
+        on_sums, _, on_lines = expressions(weeks).partition("posexplode(records")[0].rpartition("Aggregate")
+        assert "java_method" in on_sums and "java_method" not in on_lines
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     assert "observacao" not in plan(weekly.weekly_by_convention(spark, small_dir))

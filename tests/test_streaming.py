@@ -15,7 +15,7 @@ from episeries.store.schemas import WEEKLY_CASES
 from episeries.store.table import Table, read_stored
 from episeries.streaming import kpis, observations, weekly
 from tests.awkward_tables import TABLES
-from tests.support import assert_matches_sql, frame, write_table
+from tests.support import assert_matches_sql, frame, hour, rows_on_disk, week, write_table
 
 PIECES = 3
 
@@ -83,3 +83,14 @@ def test_every_poll_is_logged_or_rejected_exactly_once(spark, feed, output, awkw
     log = observations.read_observation_log(spark, output)
     assert_matches_sql(log, streams_sql.STREAM_OBSERVATIONS, awkward_dir)
     assert log.count() + spark.read.parquet(f"{output}/rejected").count() == len(TABLES["weather_polls"])
+
+
+def test_a_late_micro_batch_writes_far_fewer_rows_than_a_year_has(spark, tmp_path, output):
+    a_year = [(city, week(n), 1, 1) for city in range(200) for n in range(52)]
+    Table(spark, output, WEEKLY_CASES).replace(frame("weekly_cases", a_year))
+    late = [("3100001", "2024-03-05", "9", None, hour(0))]
+    write_table(tmp_path / "notifications.parquet" / "late.parquet", "notifications", late)
+    arriving, known = stream_table(spark, str(tmp_path), "notifications"), frame("cities", [(1, "Um", "um", "3100001")])
+    weekly.refresh_from_notifications(arriving, known, output).awaitTermination()
+    assert read_stored(spark, output).groupBy().sum("cases").first()[0] == len(a_year) + 8
+    assert rows_on_disk(Path(output)) - len(a_year) < len(a_year) / 100
