@@ -6,6 +6,9 @@ treats nulls, empty texts, repeated rows and further columns as the docstring of
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from episeries.llm.bpe import encode_documents
@@ -17,6 +20,7 @@ from episeries.llm.queries import BYTE_TOKENIZER
 from episeries.llm.tables import read_corpus_table
 from episeries.llm.token_ids import tokenizer_file
 from episeries.runtime.workspace import materialize
+from episeries.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

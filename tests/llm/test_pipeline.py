@@ -26,7 +26,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     rows = [*(clean | with_notice).items(), *enumerate(AWKWARD_TEXTS), (20, clean[20])]
     rows += [(40, "### ".join(prose(40, 120))), (41, f"{clean[21]} again"), (42, f"{text(42, 100)} {ITEM}")]
     expected = {doc_id: library_ids(content) for doc_id, content in (clean | {14: with_notice[14]}).items()}
-    result = corpus_pipeline.run(spark, data_folder(tmp_path, rows))
+    corpus_pipeline.main([data_folder(tmp_path, rows), str(tmp_path / "tokens")])
+    result = spark.read.parquet(str(tmp_path / "tokens"))
     assert_rows(result, [(doc_id, len(ids) // 4, ids) for doc_id, ids in expected.items()])
 
 
