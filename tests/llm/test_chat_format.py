@@ -47,9 +47,11 @@ def test_a_template_that_drops_earlier_reasoning_is_detected():
 
 
 def test_any_callable_serves_as_a_template():
-    turns = frame(TURNS, [(1, 1, "bot", " hi "), (1, 0, "user", "bot")])
-    formatted = format_conversations(turns, lambda ts: "".join(f"{t.role}>{t.text.strip()};" for t in ts) + "$", ["bot"])
-    (row,) = formatted.collect()
+    def closed(turns: list[Turn]) -> str:
+        return "".join(f"{turn.role}>{turn.text.strip()};" for turn in turns) + "$"
+
+    rows = frame(TURNS, [(1, 1, "bot", " hi "), (1, 0, "user", "bot")])
+    (row,) = format_conversations(rows, closed, loss_roles=["bot"]).collect()
     assert (row.text, row.rewrites_history) == ("user>bot;bot>hi;$", True)
     assert [(span.text_start, span.text_stop, span.in_loss) for span in row.spans] == [(5, 8, False), (13, 15, True)]
 

@@ -56,7 +56,8 @@ def test_a_filter_never_misses_a_key_and_seldom_invents_one():
 
 def test_odd_rows():
     at_limit, below_limit, in_four = "é" * 40, "é" * 39, text(1, 10)
-    rows = [(n, f"{at_limit}\n{below_limit}\n\n \t{MENU.upper() if n % 2 else MENU}\r\n{MENU}\n") for n in range(10, 15)]
+    menus = enumerate([MENU, MENU.upper(), MENU, MENU.upper(), MENU], start=10)
+    rows = [(n, f"{at_limit}\n{below_limit}\n\n \t{menu}\r\n{MENU}\n") for n, menu in menus]
     rows += [*enumerate(AWKWARD_TEXTS), (7, MENU), (8, f"{MENU}\nown\n" * 20_000), (9, "É" * 40), (None, MENU)]
     rows += [(n, in_four) for n in (20, 21, 22, 23, 23, None)] + [(14, f"other\n{MENU}"), (7, f"other\n{MENU}")]
     assert_rows(dedup_lines(with_clashing_columns(docs(rows))), brute_force(rows))

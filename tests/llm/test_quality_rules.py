@@ -35,8 +35,8 @@ def code(seed: int) -> str:
 
 
 def test_counts_of_odd_rows():
-    half = f"{text(1, 25)} {text(2, 50)} {text(1, 25)}"
-    texts = [*AWKWARD_TEXTS, "a a a a", "a b\n\na b\na b\r\n \n \n#*$%&|<>!", half, half[: half.rindex(text(2, 50)[-20:])]]
+    half, over_half = (f"{text(1, 25)} {text(2, between)} {text(1, 25)}" for between in (50, 49))
+    texts = [*AWKWARD_TEXTS, "a a a a", "a b\n\na b\na b\r\n \n \n#*$%&|<>!", half, over_half]
     texts += [text(3, 49), text(3, 50), f"{text(4, 60_000)} {text(4, 10)}", "same " * 30_000]
     rows = [*enumerate(texts), (None, half), (1, half), (1, half)]
     judged = judge_quality(with_clashing_columns(docs(rows)))

@@ -27,7 +27,9 @@ def texts(data_dir: str) -> list[tuple[int, str]]:
     return sorted((row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents"))
 
 
-@pytest.mark.parametrize("query", [queries.similar_documents, queries.deduplicated_lines, queries.deduplicated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.similar_documents, queries.deduplicated_lines, queries.deduplicated_passages]
+)
 def test_query_matches_sql(spark, medium_dir, query):
     assert_matches_corpus_sql(query(spark, medium_dir), getattr(queries_sql, query.__name__.upper()), medium_dir)
 
@@ -46,7 +48,8 @@ def test_packed_token_stream(spark, medium_dir):
 
 
 def test_formatted_conversations_read_back_as_they_were(spark, medium_dir):
-    turns = groupby(sorted(table_rows(medium_dir, "conversations"), key=itemgetter("conv_id", "turn")), itemgetter("conv_id"))
+    in_order = sorted(table_rows(medium_dir, "conversations"), key=itemgetter("conv_id", "turn"))
+    turns = groupby(in_order, itemgetter("conv_id"))
     expected = [digests(conv_id, [(row["role"], row["text"]) for row in rows]) for conv_id, rows in turns]
     result = digest_conversations(format_conversations(read_corpus_table(spark, medium_dir, "conversations")))
     assert_rows(result.drop("formatted_chars", "rewrites_history"), expected)

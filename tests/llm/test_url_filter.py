@@ -47,8 +47,8 @@ def test_templates_carry_labels_over_to_unseen_urls():
         "d.org/pills/0123456789abcdef01": ("/pills/{id}", "allow"),
     }
     rows = [*((0, f"http://{url}", bad) for url, bad in labelled), *((1, f"http://{url}") for url in unseen)]
-    judged = filter_urls(frame(PAGES, rows)).where("page_id = 1").selectExpr("host || path", "template", "verdict", "purity")
-    found = {url: rest for url, *rest in tuples(judged)}
+    judged = filter_urls(frame(PAGES, rows)).where("page_id = 1")
+    found = {url: rest for url, *rest in tuples(judged.selectExpr("host || path", "template", "verdict", "purity"))}
     assert {url: (template, verdict) for url, (template, verdict, _) in found.items()} == unseen
     assert found["c.org/only/2"][2] == pytest.approx((1 + 2 * 91 / 151) / 3)
 
