@@ -50,7 +50,8 @@ def filled_store(spark, folder: Path, data_dir: str, *names: str) -> str:
 
 
 def weekly_cases_after_notifications(data_dir: str) -> list[tuple]:
-    sums, cities = Counter(), [(city["id"], (city["ibge_code"] or "").strip()) for city in table_rows(data_dir, "cities")]
+    sums = Counter()
+    cities = [(city["id"], (city["ibge_code"] or "").strip()) for city in table_rows(data_dir, "cities")]
     for line in table_rows(data_dir, "notifications"):
         code, date = (line["cod_municipio"] or "").strip(), by_hand.date(line["dt_notificacao"])
         for city_id, own in cities if code and date and by_hand.monday(date) >= START else ():
@@ -174,8 +175,9 @@ def test_a_roll_up_sums_just_the_weeks_that_gained_a_row(spark, tmp_path):
     assert raw_weeks.roll_up_raw_cases(spark, store, until=hour(0)).isEmpty()
     raw_weeks.roll_up_raw_cases(spark, store)
     raw.append(frame("raw_cases", [(1, day("2024-01-06"), 4, None, None, None, None, hour(1))]))
+    expected = [(1, sunday, 7, 7, 2, 3), (2, sunday, 3, 3, 1, 2)]
     for until in (None, None, hour(0), hour(9)):
-        assert_rows(raw_weeks.roll_up_raw_cases(spark, store, until), [(1, sunday, 7, 7, 2, 3), (2, sunday, 3, 3, 1, 2)])
+        assert_rows(raw_weeks.roll_up_raw_cases(spark, store, until), expected)
 
     Table(spark, f"{store}/other/raw_weeks", WEEKLY_CASES).ensure()
     with pytest.raises(WeekMismatchError):
