@@ -64,8 +64,10 @@ def test_names_are_not_folded_on_raw_rows(spark, small_dir):
         case_weeks(match_headers(landing.inbox_case_files(spark, small_dir))),
         weather_weeks(detect_measures(landing.inbox_weather_files(spark, small_dir))),
     ):
-        on_sums, _, on_lines = expressions(weeks).partition("posexplode(records")[0].rpartition("Aggregate")
-        assert "java_method" in on_sums and "java_method" not in on_lines
+        above_files = expressions(weeks).partition("posexplode(records")[0]
+        below_first_aggregate = above_files.rpartition("Aggregate")[2].partition("+-")[2]
+        assert "java_method" in above_files and "date" in below_first_aggregate
+        assert "java_method" not in below_first_aggregate
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, configure):
