@@ -27,7 +27,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from episeries.llm.execution import map_batches, rereadable
 from episeries.llm.kernels import Batches, as_lists, chunks
-from episeries.llm.tables import picked
+from episeries.llm.tables import picked, with_valid_text
 from episeries.llm.token_ids import broadcast_vocabulary, unpack_ids
 
 # How byte-level tokenizers cut a text before merging, with the classes of letters and numbers left open.
@@ -46,7 +46,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     is encoded by itself, so ``doc_id`` may be null or repeated. Other columns are ignored, and an empty table gives
     an empty result. A file that is not a plain byte-level BPE is refused.
     """
-    texts, vocabulary = rereadable(picked(docs, "doc_id", "text")), _checked_vocabulary(docs, tokenizer_path)
+    vocabulary = _checked_vocabulary(docs, tokenizer_path)
+    texts = with_valid_text(rereadable(picked(docs, "doc_id", "text")))
     if decode:
         return map_batches(texts, _encode_and_decode, "doc_id bigint, ids binary, text string", vocabulary=vocabulary)
     return map_batches(texts, _encode, "doc_id bigint, ids binary", vocabulary=vocabulary)

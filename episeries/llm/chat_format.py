@@ -25,7 +25,7 @@ from episeries.llm.chat_template import Turn
 from episeries.llm.execution import map_batches
 from episeries.llm.expressions import or_empty
 from episeries.llm.kernels import Batches
-from episeries.llm.tables import picked
+from episeries.llm.tables import picked, with_valid_text
 from episeries.operators.joins import join_stored
 from episeries.runtime.workspace import materialize
 
@@ -73,7 +73,7 @@ def format_conversations(
     gives an empty result.
     """
     order = F.isnull("turn").alias("is_last"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    rows = picked(turns, "conv_id", "turn", "role", "text").select(
+    rows = with_valid_text(picked(turns, "conv_id", "turn", "role", "text")).select(
         "conv_id", or_empty(F.col("conv_id").cast("string")).alias("conversation"), F.struct(*order).alias("said")
     )
     long_ones = rows.groupBy("conversation").count().where(F.col("count") > max_turns).select("conversation")

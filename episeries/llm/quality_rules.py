@@ -22,7 +22,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
-# Sketches of this size are exact up to as many documents, and within about 0.15% in rank beyond.
+# Sketches of this size are exact up to as many documents. Beyond that they err at random by about 0.15% in rank,
+# so thresholds are written once, and a text right at one may fare differently in another run.
 _SKETCH_SIZE = 2048
 
 # The partial sketches of one group are merged by up to this many tasks before they meet in one.

@@ -56,6 +56,11 @@ def picked(rows: DataFrame, *names: str) -> DataFrame:
     return carried(rows, *names).select(*names)
 
 
+def with_valid_text(rows: DataFrame) -> DataFrame:
+    """Turn bytes that are no UTF-8 into U+FFFD. Spark lets them into a string, but Python cannot decode them."""
+    return rows.withColumn("text", F.make_valid_utf8("text"))
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     digest = F.xxhash64(F.isnull("doc_id"), F.isnull("text"), "text")
     return docs.withColumns({"row_id": F.coalesce("doc_id", F.lit(0)), "row_text": digest})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from episeries.llm import pfor
 from episeries.llm.execution import map_batches, rereadable
 from episeries.llm.kernels import Batches, bounds_of, chunks, runs
-from episeries.llm.tables import picked
+from episeries.llm.tables import picked, with_valid_text
 from episeries.llm.text_encoder import CHUNK_BYTES, shared_encoder
 from episeries.llm.token_ids import broadcast_vocabulary, pack_ids
 from episeries.operators.joins import join_stored
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     texts = rereadable(picked(docs, "doc_id", "text")).withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     segments = map_batches(
-        ordered.select(F.spark_partition_id().alias("file"), "doc_id", "text"),
+        with_valid_text(ordered).select(F.spark_partition_id().alias("file"), "doc_id", "text"),
         _write_segments,
         _SEGMENTS,
         vocabulary=broadcast_vocabulary(spark, tokenizer_path),

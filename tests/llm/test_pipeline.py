@@ -5,9 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import AWKWARD_TEXTS, docs, prose, text
+from tests.llm.support import AWKWARD_TEXTS, docs, prose, text, with_clashing_columns
 from tests.llm.test_bpe import library_ids
 from tests.support import assert_rows, frame
 
@@ -31,6 +32,26 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     assert_rows(result, [(doc_id, len(ids) // 4, ids) for doc_id, ids in expected.items()])
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_quality, [1, 1, 2, None]),
+        (corpus_pipeline.remove_boilerplate, [1, 1, 2, 3, 4, 5, None, None]),
+        (corpus_pipeline.remove_near_duplicates, [1, 2, 3, 4, 5, None]),
+        (corpus_pipeline.remove_benchmark_leaks, [1, 1, 3, 4, 5, None, None]),
+        (corpus_pipeline.tokenize, [1, 1, 2, 3, 4, 5, None, None]),
+    ],
+)
+def test_a_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    rows = docs([*[(1, text(1, 60))] * 2, (None, text(1, 60)), (2, f"{text(2, 30_000)} {ITEM}"), (3, ""), (4,), ()])
+    # The bytes of this last text are deliberately no UTF-8.
+    rows = rows.union(docs([(5,)]).withColumn("text", F.lit(b"cut \xc3").cast("string")))
+    given = with_clashing_columns(rows).withColumn("nothing", F.lit(None))
+    result = stage(spark, given, data_folder(tmp_path, []))
+    assert result.dtypes == given.dtypes or stage is corpus_pipeline.tokenize
+    assert_rows(result.select("doc_id"), [(doc_id,) for doc_id in kept])
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_passes_on_an_empty_table(spark, tmp_path, stage):
     result = stage(spark, docs(), data_folder(tmp_path, []))
