@@ -81,8 +81,8 @@ def profile_files(spark: SparkSession, paths: Sequence[str], skip_unreadable: bo
     )
 
 
-def find_unclosed_quote(spark: SparkSession, paths: Sequence[str], delimiter: str) -> tuple[str, str] | None:
-    """The location and line of a quoted cell that never ends, or that a later cell's opening quote would end.
+def unclosed_quotes(spark: SparkSession, paths: Sequence[str], delimiter: str) -> DataFrame:
+    """The ``location`` and ``line`` of each quoted cell that never ends, or that a later cell's quote would end.
 
     Only the lines with a quote are looked at. Each either sets whether a cell is open after it, or leaves or
     swaps that, so running totals tell the state before every line.
@@ -103,7 +103,7 @@ def find_unclosed_quote(spark: SparkSession, paths: Sequence[str], delimiter: st
         .withColumn("closes_badly", _matches(_CLOSES_BADLY, delimiter))
         .withColumn("ends_badly", F.expr(f"lead(closes_badly, 1, true) {in_order}"))
     )
-    return traced.where("leaves_open and ends_badly").select("location", F.make_valid_utf8("value")).first()
+    return traced.where("leaves_open and ends_badly").select("location", F.make_valid_utf8("value").alias("line"))
 
 
 def _matches(pattern: str, delimiter: str) -> Column:

@@ -20,14 +20,16 @@ from episeries.functions.text import trim
 from episeries.operators.columns import local_rows, union_all, with_computed
 from episeries.operators.joins import join_stored
 from episeries.runtime.workspace import materialize
-from episeries.sources.csv_files import Dialect, path_to_read, profile_files, scanned_location
+from episeries.sources.csv_files import Dialect, path_to_read, profile_files, scanned_location, unclosed_quotes
 from episeries.sources.landing import unreadable_without
 
 SNIFFED_CHARACTERS = 4096
 
-# Patterns for text with quotes, written for semicolons. A quote counts only at the start of a cell.
+# Patterns for text with quotes, written for semicolons. A quote counts only at the start of a cell, and one that
+# is not closed at the end of a cell reaches no further than its line.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
-_CELL = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
+_CLOSED, _UNCLOSED = r'"(?:[^"]++|"")*+"(?=;|\r?\n|\z)', r'"(?:[^"\r\n]++|"")*+"?'
+_CELL = rf"(?:{_CLOSED}|{_UNCLOSED})?+(?:[^;\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:;{_CELL})*+)(?:\r?\n|\z)"
 _FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 
@@ -61,7 +63,8 @@ def sniff_delimiter(text: Column | str) -> Column:
 def open_csv(files: DataFrame) -> DataFrame:
     """Add each file's ``encoding``, ``delimiter`` and ``header``. A packed file's ``content`` becomes its ``records``.
 
-    A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1.
+    A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1. A quoted
+    cell that never ends is taken to end with its line, so that the lines after it are not lost.
     """
     if "content" in files.columns:
         headed = _with_header(files, ~F.is_valid_utf8("content"))
@@ -73,7 +76,7 @@ def open_csv(files: DataFrame) -> DataFrame:
         {"problem": unreadable_without("start"), "content": F.coalesce("start", F.lit(b""))}
     )
     headed = _with_header(started, F.col("latin")).withColumn("multiline", F.contains("open_under", "delimiter"))
-    return materialize(headed.drop("text", "start", "latin", "open_under"), "opened-files")
+    return _by_line_if_unclosed(materialize(headed.drop("text", "start", "latin", "open_under"), "opened-files"))
 
 
 def explode_cells(documents: DataFrame, *carried: str) -> DataFrame:
@@ -151,6 +154,17 @@ def _with_header(files: DataFrame, is_latin: Column) -> DataFrame:
     return with_computed(headed, header=header).drop("first")
 
 
+def _by_line_if_unclosed(opened: DataFrame) -> DataFrame:
+    paths = defaultdict(list)
+    for location, delimiter in opened.where("multiline").select("location", "delimiter").collect():
+        paths[delimiter].append(path_to_read(location))
+    if not paths:
+        return opened
+    unclosed = union_all(unclosed_quotes(opened.sparkSession, files, delimiter) for delimiter, files in paths.items())
+    marked = opened.join(unclosed.groupBy("location").agg(F.min("line").alias("unclosed")), "location", "left")
+    return materialize(marked.withColumn("multiline", F.expr("multiline and unclosed is null")), "opened-files")
+
+
 def _scan_listed(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One scan per dialect, of which there are eight at most, joined with what is known of each file."""
     spark, kept = documents.sparkSession, list(dict.fromkeys(["location", *carried, "delimiter"]))
