@@ -76,7 +76,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised"))
     found = _leaks(docs, benchmark, matching).groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
-    return join_findings(picked(docs, "doc_id", "text"), found).selectExpr(
+    return join_findings(with_row_key(picked(docs, "doc_id", "text")), found).selectExpr(
         "doc_id",
         "n_items is not null as contaminated",
         "coalesce(n_items, 0) as n_items",
@@ -89,7 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
     leaking = _leaks(docs, benchmark, matching).select(*ROW_KEY).distinct()
-    return restored(join_findings(carried(docs, "doc_id", "text"), leaking, "left_anti"), docs)
+    return restored(join_findings(with_row_key(carried(docs, "doc_id", "text")), leaking, "left_anti"), docs)
 
 
 def canonical_form(text: Column | str) -> Column:

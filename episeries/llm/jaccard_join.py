@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from episeries.llm.components import connected_components
 from episeries.llm.execution import rereadable
 from episeries.llm.shingles import BITMAP_WORDS, profile_sets, with_shingles
-from episeries.llm.tables import ROW_KEY, carried, picked, restored, with_row_key
+from episeries.llm.tables import ROW_KEY, carried, join_findings, picked, restored, with_row_key
 from episeries.operators.joins import join_stored
 from episeries.runtime.sizing import spread_by
 from episeries.runtime.workspace import materialize
@@ -72,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     findings = materialize(findings.where("not is_first or copies > 1"), "duplicates")
 
     rows = with_row_key(carried(docs, "doc_id", "text"))
-    kept = restored(rows.join(findings, ROW_KEY, "left_anti"), docs)
+    kept = restored(join_findings(rows, findings, "left_anti"), docs)
     if findings.where("is_first").isEmpty():
         return kept
     row = F.struct(*carried(docs).columns)
-    repeated = rows.join(findings.where("is_first"), ROW_KEY, "left_semi")
+    repeated = join_findings(rows, findings.where("is_first"), "left_semi")
     once = repeated.groupBy(F.struct(*ROW_KEY)).agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))
     return kept.union(restored(once.select("row.*"), docs))
 
@@ -191,7 +191,7 @@ class _SetJoin:
         """The pairs that link. Whole sets are larger than their texts, so they are made again for just these."""
         involved = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
         wanted = self.sets.join(involved, "set_id", "left_semi").select("set_id", "first.row_id", "first.row_text")
-        texts = self.texts.join(materialize(wanted, "wanted-sets"), ROW_KEY).select("set_id", "text")
+        texts = join_findings(self.texts, wanted, "inner").select("set_id", "text")
         texts = spread_by(texts.dropDuplicates(["set_id"]), "set_id")
         shingles = materialize(with_shingles(texts, self.width), "shingles")
         common = F.size(F.array_intersect("a", "b")).cast("bigint")

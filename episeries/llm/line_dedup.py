@@ -161,7 +161,7 @@ def _cleaned(rows: DataFrame, index: LineIndex | None) -> DataFrame:
         return F.array_join(F.transform(F.array_except(indexes(F.size(lines)), "dropped"), lambda n: lines[n]), "\n")
 
     texts = rereadable(rows.select("doc_id", "text"))
-    marked = join_findings(rows, (index or LineIndex.build(texts)).surplus_lines(texts))
+    marked = join_findings(with_row_key(rows), (index or LineIndex.build(texts)).surplus_lines(texts))
     kept = F.when(F.isnull("dropped"), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
     return marked.withColumn("kept", kept)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from episeries.llm.execution import rereadable
 from episeries.llm.expressions import WORD, indexes, let, or_empty, words
-from episeries.llm.tables import carried, picked, restored
+from episeries.llm.tables import ROW_KEY, carried, join_findings, picked, restored, with_row_key
 from episeries.operators.joins import join_stored
 from episeries.runtime.workspace import materialize
 
@@ -84,7 +84,9 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return restored(_judged(carried(docs, "text", "lang", "source"), fences).where("kept"), docs)
+    rows = with_row_key(carried(docs, "doc_id", "text", "lang", "source"), _group("lang", "source"))
+    rejected = _judged(rows.select(*ROW_KEY, "text", "lang", "source"), fences).where("not kept")
+    return restored(join_findings(rows, rejected.select(*ROW_KEY).distinct(), "left_anti"), docs)
 
 
 def text_counts(text: Column | str) -> Column:

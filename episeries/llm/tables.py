@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episeries.runtime.sizing import estimated_bytes, is_scan
 from episeries.runtime.workspace import materialize
 from episeries.sources.tables import table_path
 
@@ -29,6 +30,10 @@ COLUMN_TYPES = {
 # Tells rows apart even where doc_id is null or repeated. Rows equal in id and text share it, and share their fate.
 ROW_KEY = ["row_id", "row_text"]
 
+# Findings of up to this stored size, two million rows at the very most, are broadcast whatever the session's
+# threshold for other tables, since the other way is to shuffle the whole corpus.
+BROADCAST_BYTES = 16 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -61,15 +66,17 @@ def with_valid_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.make_valid_utf8("text"))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    digest = F.xxhash64(F.isnull("doc_id"), F.isnull("text"), "text")
+def with_row_key(docs: DataFrame, *also: Column) -> DataFrame:
+    """Add ``ROW_KEY``, which tells rows apart by id, text, and whatever ``also`` decides their fate."""
+    digest = F.xxhash64(F.isnull("doc_id"), F.isnull("text"), "text", *also)
     return docs.withColumns({"row_id": F.coalesce("doc_id", F.lit(0)), "row_text": digest})
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def join_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join what was found out about some documents, unique by ``ROW_KEY``, back onto all of them.
 
-    The findings are written first. Spark then knows whether they are small enough to broadcast, and otherwise
-    is free to split a partition that repeated rows have made large.
+    The findings are written first, which gives their size. Beyond ``BROADCAST_BYTES`` the texts are shuffled to
+    meet them, and Spark splits any partition that repeated rows have made large.
     """
-    return with_row_key(docs).join(materialize(findings, "findings"), ROW_KEY, how)
+    stored = findings if is_scan(findings) else materialize(findings, "findings")
+    return keyed.join(F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored, ROW_KEY, how)

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from episeries.llm import jaccard_join
+from episeries.llm import jaccard_join, tables
 from episeries.llm.components import connected_components
 from episeries.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import AWKWARD_TEXTS, ascii_lower, docs, prose, text, with_clashing_columns, words_of
@@ -56,6 +56,7 @@ def test_groups_are_those_of_all_pairs_wherever_the_boundary_lies(width, percent
 def test_large_loose_families_lose_no_link_in_long_lists(monkeypatch, configure):
     monkeypatch.setattr(jaccard_join, "SHORT_LIST", 6)
     monkeypatch.setattr(jaccard_join, "_TILE", 16)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = edited_families([(90, 150), (40, 60)], most_edits=3)
     assert_rows(near_duplicate_groups(docs(rows), 3, 90), brute_force(rows, 3, 90))

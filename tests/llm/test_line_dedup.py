@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from episeries.llm import cuckoo, line_dedup
+from episeries.llm import cuckoo, line_dedup, tables
 from episeries.llm.line_dedup import LineIndex, dedup_lines, drop_frequent_lines
 from tests.llm.support import AWKWARD_TEXTS, ascii_lower, docs, text, with_clashing_columns
 from tests.support import assert_rows, frame, tuples
@@ -76,10 +76,12 @@ def test_insertions_and_deletions_give_the_index_of_what_remains(spark, tmp_path
     assert_rows(dedup_lines(docs(first), undone), brute_force(first))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, 0])
-def test_filters_grow_more_shards_and_need_not_be_broadcast(monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [line_dedup.BROADCAST_BYTES, -1])
+def test_filters_grow_more_shards_and_need_not_be_broadcast(monkeypatch, configure, broadcast_bytes):
     monkeypatch.setattr(cuckoo, "CAPACITY", 8)
     monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
+    configure("spark.sql.autoBroadcastJoinThreshold", str(broadcast_bytes))
     rows = mixed_documents(range(40))
     index = LineIndex.build(docs()).insert(docs(rows))
     assert index.shards > 3
