@@ -22,6 +22,7 @@ from episeries.llm.components import connected_components
 from episeries.llm.execution import rereadable
 from episeries.llm.shingles import BITMAP_WORDS, profile_sets, with_shingles
 from episeries.llm.tables import ROW_KEY, carried, join_findings, picked, restored, with_row_key
+from episeries.operators.columns import union_all
 from episeries.operators.joins import join_stored
 from episeries.runtime.sizing import spread_by
 from episeries.runtime.workspace import materialize
@@ -38,6 +39,9 @@ _SUBSET_COST = 3
 # Sets of this size or more are always heavy, which bounds the histogram that the boundary is chosen from.
 _ALWAYS_HEAVY = 1024
 
+# Leaders are drawn by a hash with this many values, more than any list has members.
+_LOTS = 2**40
+
 _ENTRY = ["signature", "set_id", "size", "reach"]
 
 
@@ -120,15 +124,25 @@ class _SetJoin:
         crowded = entries.where(F.col("length") > SHORT_LIST).select(*_ENTRY)
         pairs = self._short_list_pairs(entries.where(F.col("length") <= SHORT_LIST)).union(self._hub_pairs(crowded))
         components = connected_components(self._verified(self._with_close_bitmaps(pairs)))
-        leaders = SHORT_LIST
-        while not crowded.isEmpty():
-            crowded = self._open_entries(crowded, components, leaders)
-            pairs = materialize(self._leader_pairs(crowded), "candidates")
-            if not pairs.isEmpty():
-                components = connected_components(components.union(self._verified(pairs)))
-            # A leader has now met everyone on its list, and a list whose outsiders all led is finished.
-            crowded = crowded.where(~F.col("leads") & (F.col("outsiders") > leaders))
-            leaders *= leaders
+        return self._joined_across(crowded, components)
+
+    def _joined_across(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
+        """Add the links that long lists hold between different components.
+
+        Leaders are compared with their whole list and then leave it. A few go first, and the candidates that they
+        yield tell how many more can follow before the candidates would outnumber the entries.
+        """
+        leaders, waiting, finished = SHORT_LIST, [], crowded.isEmpty()
+        while not finished:
+            entries = self._open_entries(crowded, components, leaders)
+            waiting.append(materialize(self._leader_pairs(entries), "candidates"))
+            crowded = entries.where(~F.col("leads") & (F.col("outsiders") > leaders))
+            candidates, finished = union_all(waiting).count(), crowded.isEmpty()
+            room = entries.count() // max(candidates, 1)
+            # Verifying early pays only if it is likely to merge much of what is still to be compared.
+            if candidates and (finished or room < SHORT_LIST):
+                components, waiting = connected_components(components.union(self._verified(union_all(waiting)))), []
+            leaders = min(leaders * max(room, SHORT_LIST), _LOTS)
         return components
 
     def _entries(self, boundary: int | None) -> DataFrame:
@@ -168,7 +182,7 @@ class _SetJoin:
             .selectExpr("signature", "length", "largest.component as majority", "length - largest.count as outsiders")
         )
         still_open = join_stored(labelled, materialize(lists.where("outsiders > 0"), "lists"), "signature", "inner")
-        lot = F.pmod(F.xxhash64("set_id", F.lit(leaders)), F.lit(2**40)) / 2**40
+        lot = F.pmod(F.xxhash64("set_id", F.lit(leaders)), F.lit(_LOTS)) / _LOTS
         leads = (F.col("component") != F.col("majority")) & (lot * F.col("outsiders") < leaders)
         with_bitmaps = still_open.join(self.sets.select("set_id", "bitmap"), "set_id")
         return materialize(with_bitmaps.withColumn("leads", leads), "entries")
