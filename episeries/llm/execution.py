@@ -19,14 +19,22 @@ from episeries.runtime.workspace import materialize, work_folder
 Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
 _ARCHIVE = "episeries-library.zip"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
 
 # Between these many stored bytes per core, a few files are too much work for one task and too small to be split.
 _WORTH_SHARING, _SPLIT_BYTES = 16 * 1024, 4 * 1024 * 1024
 
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str, **settings: Any) -> DataFrame:
-    """Apply ``kernel(batches, **settings)`` to each partition."""
-    ship_library(rows.sparkSession)
+    """Apply ``kernel(batches, **settings)`` to each partition.
+
+    Unless the session has its own limit for Arrow batches it is given one, since a batch of text is held several
+    times over outside the heap, by the JVM and by Python.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    ship_library(spark)
     return rows.mapInArrow(partial(kernel, **settings), schema)
 
 
