@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 *
 # Between these many stored bytes per core, a few files are too much work for one task and too small to be split.
 _WORTH_SHARING, _SPLIT_BYTES = 16 * 1024, 4 * 1024 * 1024
 
+_shipping = Lock()
+
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str, **settings: Any) -> DataFrame:
     """Apply ``kernel(batches, **settings)`` to each partition.
@@ -40,17 +43,13 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str, **settings: Any) -
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors, where imported modules keep their caches from task to task."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():  # It was submitted as an archive, which executors have as well.
-        return
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, work_folder(spark, "library"))
-    folder.create(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
+    package = Path(__file__).parents[1]
+    with _shipping:
+        # A package that is no folder was submitted as an archive, which executors have as well.
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = Folder(spark, work_folder(spark, "library"))
+            folder.create(_ARCHIVE, _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
@@ -63,3 +62,11 @@ def rereadable(rows: DataFrame) -> DataFrame:
     if _WORTH_SHARING < estimated_bytes(stored) / cores < _SPLIT_BYTES and 2 * len(stored.inputFiles()) < cores:
         return materialize(stored.repartition(cores), "input")
     return stored
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
