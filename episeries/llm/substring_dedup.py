@@ -64,7 +64,7 @@ def _repeated_windows(texts: DataFrame, window: int, share: int, passes: int) ->
     counted = windows.withColumns({"copies": F.count("*").over(same_words), "first": F.min("doc_id").over(same_words)})
     repeated = counted.where("check < 0 or copies > 1 and doc_id > first")
     # Dealt out first, each document's hashes are gathered once, not in every task that holds one of them.
-    return repeated.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("hash").alias("repeats"))
+    return repeated.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("hash").alias("repeats"))
 
 
 def _fingerprints(batches: Batches, window: int, share: int, passes: int) -> Iterator[pa.RecordBatch]:
