@@ -28,7 +28,7 @@ from tokenizers import Regex, pre_tokenizers
 from episeries.llm.execution import map_batches, rereadable
 from episeries.llm.kernels import Batches, as_lists, chunks
 from episeries.llm.tables import picked, with_valid_text
-from episeries.llm.token_ids import broadcast_vocabulary, unpack_ids
+from episeries.llm.token_ids import broadcast_vocabulary, byte_alphabet, unpack_ids
 
 # How byte-level tokenizers cut a text before merging, with the classes of letters and numbers left open.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
@@ -68,7 +68,7 @@ class BytePairCodec:
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         _require_plain_byte_level(settings)
-        ids, alphabet = settings["model"]["vocab"], _byte_alphabet()
+        ids, alphabet = settings["model"]["vocab"], byte_alphabet()
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges, 1)}
         self._merged = [-1, *(ids[left + right] for left, right in merges)]
@@ -172,12 +172,6 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("Only a byte-level BPE without normalizer, affixes or dropout is supported.")
 
 
-def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a vocabulary: itself if visible, else the next from U+0100."""
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(0x100)]
-
-
 def _split_pieces(text: str) -> list[str]:
     usual, may_be_recent, strict = _patterns()
     return (strict if not text.isascii() and may_be_recent.search(text) else usual).findall(text, concurrent=False)

@@ -3,37 +3,51 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from episeries.llm.kernels import bounds_of, ranges, split_words
+from episeries.llm.token_ids import byte_alphabet
 
 # How many bytes of text to encode at once. Every call goes over the known words, so smaller chunks cost more.
 CHUNK_BYTES = 8 * 1024 * 1024
 
-# A worker remembers the ids of about this many bytes of words.
-_CACHED_BYTES = 32 * 1024 * 1024
+# A worker remembers the ids of about this many words, and bytes of words.
+_CACHED_WORDS, _CACHED_BYTES = 1_700_000, 32 * 1024 * 1024
+
+# Most words are plain: Latin-1 letters, perhaps followed by punctuation marks.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(0x100)))), ".,:;!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_BYTE_ALPHABET = byte_alphabet()
 
 
 class TextEncoder:
-    """A ``tokenizers`` tokenizer. If it drops white space, each distinct word is encoded once and then looked up."""
+    """A ``tokenizers`` tokenizer, with two short cuts that it takes if probes show them to change no id.
+
+    If it drops white space, each distinct word is encoded once and then looked up. If all it does to a plain word
+    is to lower-case it and cut off its marks, such words go straight to its model, which takes a third of the time.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.by_word = self._drops_white_space()
+        self._tokenize = self._tokenizer.model.tokenize
+        self.knows_plain_words = self.by_word and self._agrees_on_plain_words()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         if not self.by_word:
-            ids, lengths = self._encode_each(texts.fill_null("").to_pylist())
+            ids, lengths = _concatenated(map(self._ids_of, texts.fill_null("").to_pylist()))
             return ids, bounds_of(lengths)
         words, word_bounds = split_words(texts)
         numbers = self._numbered(words.cast(pa.string()))
@@ -42,19 +56,27 @@ class TextEncoder:
 
     def _numbered(self, words: pa.Array) -> np.ndarray:
         """Each word's number among the known words, after encoding those that are new."""
-        if self._words.nbytes > _CACHED_BYTES:
+        if len(self._words) > _CACHED_WORDS or self._words.nbytes > _CACHED_BYTES:
             self._forget()
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, lengths = self._encode_each(coded.dictionary[known:].to_numpy(zero_copy_only=False))
+        ids_of = self._ids_of_word if self.knows_plain_words else self._ids_of
+        ids, lengths = _concatenated(map(ids_of, coded.dictionary[known:].to_numpy(zero_copy_only=False)))
         self._words = coded.dictionary
         self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
         return coded.indices.to_numpy()[known:]
 
-    def _encode_each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        parts = [item.ids for group in batched(texts, 256) for item in encode(group, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(parts), np.uint32), np.fromiter(map(len, parts), np.int32)
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ids_of(word)
+        letters, marks = plain[1].lower(), plain[2]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        tokens = self._tokenize(letters) + self._tokenize(marks) if marks else self._tokenize(letters)
+        return [token.id for token in tokens]
 
     def _forget(self) -> None:
         self._words, self._ids, self._lengths = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int32)
@@ -66,9 +88,22 @@ class TextEncoder:
             splitter is not None
             and [piece for piece, _ in splitter.pre_tokenize_str("a b")] == ["a", "b"]
             and all(token.content.split() == [token.content] for token in added)
-            and np.array_equal(self._encode_each([probe])[0], self._encode_each(probe.split())[0])
+            and self._ids_of(probe) == [token for word in probe.split() for token in self._ids_of(word)]
         )
 
+    def _agrees_on_plain_words(self) -> bool:
+        endings = ["", _MARKS, *_MARKS]
+        probes = (f"{letter}ing{letter}{ending}" for letter, ending in product(_LETTERS, endings))
+        return all(self._ids_of_word(word) == self._ids_of(word) for word in probes)
+
+
+def _concatenated(parts: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = array("I"), array("i")
+    for part in parts:
+        ids.fromlist(part)
+        lengths.append(len(part))
+    return np.array(ids, np.uint32), np.array(lengths, np.int32)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:

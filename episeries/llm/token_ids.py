@@ -34,6 +34,12 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(content.decode())
 
 
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte in a vocabulary: itself if visible, else the next from U+0100."""
+    spare = iter(range(0x100, 0x200))
+    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(0x100)]
+
+
 def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary value for each run of ids between consecutive bounds."""
     buffers = [None, pa.array(4 * bounds, pa.int32()).buffers()[1], pa.py_buffer(ids.astype("<u4", copy=False))]

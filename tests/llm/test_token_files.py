@@ -50,9 +50,9 @@ def test_a_block_subtracts_its_minimum_and_patches_its_outlier():
 
 @pytest.mark.parametrize("name", PATHS)
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.sampled_from(AWKWARD_TEXTS) | st.text() | st.text(" \n'sΣÁ̸<1.~"), min_size=1))
+@given(st.lists(st.sampled_from(AWKWARD_TEXTS) | st.text() | st.text(" \n'sΣÁ̸<1.ßÿ!"), min_size=1))
 def test_encoding_word_by_word_changes_no_id(name, texts):
-    assert ENCODERS[name].by_word == (name == WORD_TOKENIZER)
+    assert ENCODERS[name].by_word == ENCODERS[name].knows_plain_words == (name == WORD_TOKENIZER)
     ids, bounds = ENCODERS[name].encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [library_ids(content, name) for content in texts]
 
