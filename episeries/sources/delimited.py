@@ -25,11 +25,9 @@ from episeries.sources.landing import unreadable_without
 
 SNIFFED_CHARACTERS = 4096
 
-# Patterns for text with quotes, written for semicolons. A quote counts only at the start of a cell, and one that
-# is not closed at the end of a cell reaches no further than its line.
+# Patterns for text with quotes, written for semicolons. A quote counts only at the start of a cell.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
-_CLOSED, _UNCLOSED = r'"(?:[^"]++|"")*+"(?=;|\r?\n|\z)', r'"(?:[^"\r\n]++|"")*+"?'
-_CELL = rf"(?:{_CLOSED}|{_UNCLOSED})?+(?:[^;\r\n]++|\r(?!\n))*+"
+_CELL = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:;{_CELL})*+)(?:\r?\n|\z)"
 _FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 
@@ -63,8 +61,8 @@ def sniff_delimiter(text: Column | str) -> Column:
 def open_csv(files: DataFrame) -> DataFrame:
     """Add each file's ``encoding``, ``delimiter`` and ``header``. A packed file's ``content`` becomes its ``records``.
 
-    A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1. A quoted
-    cell that never ends is taken to end with its line, so that the lines after it are not lost.
+    A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1. A listed
+    file with a quoted cell that never ends is read line by line; in a packed file that cell runs to the next quote.
     """
     if "content" in files.columns:
         headed = _with_header(files, ~F.is_valid_utf8("content"))

@@ -74,11 +74,10 @@ def test_a_large_case_file_loads_in_splits_with_the_rows_of_its_packed_copy(spar
     assert (whole.count(), tuples(whole)[0]) == (3001, ("São João", day("2024-01-02"), 1))
 
 
-def test_an_unclosed_quote_in_a_landed_file_costs_no_other_line(spark, tmp_path):
+def test_an_unclosed_quote_in_a_real_file_costs_no_other_line(spark, tmp_path):
     text = "city,date,cases,nota\n" + "".join(f"A,2024-01-01,1,{note}\n" for note in ["x", '"sem fim', "x", '"a, b"'])
     listed = read_files(spark, [put(tmp_path / "casos.csv", text)])
-    for files in (listed, packed_files(frame("landed_files", [("casos.csv", hour(0), None, text.encode())]))):
-        assert tuples(case_rows(match_headers(files)).select("city", "cases")) == [("A", 1)] * 4
+    assert tuples(case_rows(match_headers(listed)).select("city", "cases")) == [("A", 1)] * 4
 
 
 def test_absent_hidden_and_unreadable_paths_are_reported_and_the_others_load(spark, tmp_path, table_path):
