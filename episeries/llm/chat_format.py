@@ -10,21 +10,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from episeries.llm import chat_template
 from episeries.llm.chat_template import Turn
-from episeries.llm.execution import map_batches
+from episeries.llm.execution import map_rows
 from episeries.llm.expressions import or_empty
-from episeries.llm.kernels import Batches
 from episeries.llm.tables import picked, with_valid_text
 from episeries.operators.joins import join_stored
 from episeries.runtime.workspace import materialize
@@ -44,7 +40,6 @@ _DIGESTS = (
     "formatted_chars bigint, rewrites_history boolean"
 )
 _HASHED = {"transcript": "turns_sha256", "loss_text": "loss_sha256"}
-_ROWS_AT_ONCE = 64
 
 
 class Span(NamedTuple):
@@ -84,7 +79,7 @@ def format_conversations(
         numbered = _numbered(join_stored(rows, long_ones, "conversation", "left_semi"))
         parts = parts.union(numbered.selectExpr("conv_id", "said", f"number div {max_turns}", "false"))
     gathered = parts.groupBy("conv_id", "part", "is_whole").agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    return _map_rows(gathered, _render_parts, _FORMATTED, template=template, loss_roles=frozenset(loss_roles))
+    return map_rows(gathered, _render_parts, _FORMATTED, template=template, loss_roles=frozenset(loss_roles))
 
 
 def locate_turns(turns: Sequence[Turn], template: Template) -> tuple[str, list[Span], bool]:
@@ -108,8 +103,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     ``rewrites_history``. Only conversations in several parts shuffle their text; it streams through the hash.
     """
     settled = {name: F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name)) for name in _HASHED}
-    parts = _map_rows(formatted, _read_back, _READ_BACK).withColumns(settled)
-    return _map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_parts, _DIGESTS)
+    parts = map_rows(formatted, _read_back, _READ_BACK).withColumns(settled)
+    return map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_parts, _DIGESTS)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -171,15 +166,3 @@ def _digest_parts(rows: Iterable[dict]) -> Iterator[dict]:
                 hashes[source].update(part[source].encode())
                 totals[digest] = part[source] if part["is_whole"] else hashes[source].hexdigest()
         yield totals
-
-
-def _map_rows(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: str, **settings: object) -> DataFrame:
-    """Stream each partition through ``step`` as dictionaries, a few at a time."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def kernel(batches: Batches) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(n, _ROWS_AT_ONCE) for batch in batches for n in range(0, len(batch), _ROWS_AT_ONCE))
-        for group in batched(step((row for part in slices for row in part.to_pylist()), **settings), _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(group), arrow_schema)
-
-    return map_batches(rows, kernel, schema)

@@ -6,12 +6,15 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 from threading import Lock
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from episeries.runtime.files import Folder
 from episeries.runtime.sizing import estimated_bytes, is_scan
@@ -25,6 +28,8 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 *
 # Between these many stored bytes per core, a few files are too much work for one task and too small to be split.
 _WORTH_SHARING, _SPLIT_BYTES = 16 * 1024, 4 * 1024 * 1024
 
+_ROWS_AT_ONCE = 256
+
 _shipping = Lock()
 
 
@@ -41,6 +46,18 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str, **settings: Any) -
     return rows.mapInArrow(partial(kernel, **settings), schema)
 
 
+def map_rows(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: str, **settings: Any) -> DataFrame:
+    """Stream each partition through ``step(rows, **settings)`` as dictionaries, a few at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(n, _ROWS_AT_ONCE) for batch in batches for n in range(0, len(batch), _ROWS_AT_ONCE))
+        for group in batched(step((row for part in slices for row in part.to_pylist()), **settings), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(group), arrow_schema)
+
+    return map_batches(rows, kernel, schema)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors, where imported modules keep their caches from task to task."""
     package = Path(__file__).parents[1]

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 
 from episeries.llm.bpe import encode_documents
 from episeries.llm.decontamination import find_contamination
+from episeries.llm.expressions import or_empty
 from episeries.llm.jaccard_join import near_duplicate_groups
 from episeries.llm.line_dedup import dedup_lines
 from episeries.llm.quality_classifier import CompressionClassifier
 from episeries.llm.quality_rules import judge_quality
+from episeries.llm.sharding import Layout, document_size, read_shards, write_shards
 from episeries.llm.substring_dedup import remove_repeated_passages
 from episeries.llm.tables import picked, read_corpus_table
+from episeries.llm.token_alignment import align_tokenizers
 from episeries.llm.token_files import read_token_files, write_token_files
 from episeries.llm.token_ids import tokenizer_file
 from episeries.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, label_by_content
 from episeries.runtime.workspace import work_folder
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -86,6 +89,30 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", _kept_digest())
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER)
+    aligned = align_tokenizers(_documents(spark, data_dir), *files, keep_groups_as=lambda groups: F.sha2(groups, 256))
+    return aligned.documents.fillna("", ["groups"]).withColumnRenamed("groups", "groups_sha256")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as 16 shards clustered by language, source and length, and read back where each one lies."""
+    path, layout = work_folder(spark, "shards"), Layout(shards=16)
+    write_shards(_documents(spark, data_dir), path, layout)
+    return read_shards(spark, path).select(
+        "doc_id",
+        document_size("text").alias("size"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        F.lit(layout.law).alias("law"),
+        "shard",
+        "slot",
+        # Runs of a curve all move when a shard is added, so there is no place to promise for that case.
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

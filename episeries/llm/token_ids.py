@@ -25,13 +25,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return posixpath.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """The text of a vocabulary file, whose size is fixed by the tokenizer. A path without a scheme is a local one."""
+def read_vocabulary(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a vocabulary file, whose size is fixed by the tokenizer. A path without a scheme is a local one."""
     if urlsplit(path).scheme:
-        content = Folder(spark, posixpath.dirname(path)).read(posixpath.basename(path))
-    else:
-        content = Path(path).read_bytes()
-    return spark.sparkContext.broadcast(content.decode())
+        return Folder(spark, posixpath.dirname(path)).read(posixpath.basename(path))
+    return Path(path).read_bytes()
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """The text of a vocabulary file."""
+    return spark.sparkContext.broadcast(read_vocabulary(spark, path).decode())
 
 
 def byte_alphabet() -> list[str]:

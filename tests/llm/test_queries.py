@@ -20,6 +20,8 @@ from tests.llm import test_bpe, test_token_files
 from tests.llm.support import assert_matches_corpus_sql, sha256
 from tests.llm.test_chat_format import digests
 from tests.llm.test_quality_rules import base_counts
+from tests.llm.test_sharding import assert_gapless
+from tests.llm.test_token_alignment import alignment_by_hand
 from tests.support import assert_rows, table_rows, tuples
 
 
@@ -99,6 +101,19 @@ def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, medium_dir)
     assert_rows(queries.benchmark_leaks(spark, medium_dir).select("doc_id", "n_items"), expected)
 
 
+def test_aligned_tokens(spark, small_dir):
+    expected = [(*row[:-1], sha256(row[-1])) for row in alignment_by_hand(texts(small_dir))[1]]
+    assert_rows(queries.aligned_tokens(spark, small_dir), expected)
+
+
+def test_sharded_documents(spark, medium_dir):
+    sharded = queries.sharded_documents(spark, medium_dir)
+    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts(medium_dir)]
+    assert_rows(sharded.select("doc_id", "size", "text_crc32"), expected)
+    counts = assert_gapless(tuples(sharded.select("shard", "slot")))
+    assert sorted(counts) == list(range(16)) and max(counts.values()) - min(counts.values()) <= 1
+
+
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
     for name in ("documents", "pages", "labels", "benchmark", "conversations"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
@@ -108,4 +123,4 @@ def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
 
     ready_made = [query for query in vars(queries).values() if getattr(query, "__module__", "") == queries.__name__]
     every = [conversations, *(query for query in ready_made if query.__doc__)]
-    assert in_parallel(spark, lambda query: query(spark, str(tmp_path)).collect(), every) == [[]] * 10
+    assert in_parallel(spark, lambda query: query(spark, str(tmp_path)).collect(), every) == [[]] * 12
