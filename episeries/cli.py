@@ -305,13 +305,14 @@ def train_station(spark: SparkSession, args: Namespace) -> DataFrame:
     STORE,
     argument("best", "folder for the best settings"),
     argument("--trials", "settings to try", type=int, default=tuning.TRIALS),
+    argument("--thrift", "how much to prefer cheap trials; 0 draws evenly", type=float, default=tuning.THRIFT),
     *TRAINING,
 )
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search settings of the next-week model on cases and weather, and save the best."""
     cases, weather = _stored(spark, args, "weekly_cases"), _stored(spark, args, "weather_weekly")
     epochs = args.epochs or tuning.EPOCHS
-    return tuning.tune(cases, weather, args.best, args.trials, epochs, progress_path=args.progress)
+    return tuning.tune(cases, weather, args.best, args.trials, epochs, progress_path=args.progress, thrift=args.thrift)
 
 
 @command("train-tuned", STORE, MODEL, argument("--best", "folder of a finished search"), *TRAINING)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 from episeries.learning.network import Network
@@ -49,6 +50,11 @@ class Recipe:
     def network(self, inputs: int) -> Network:
         return Network(inputs, tuple(self.lstm_units), tuple(self.dense_units), self.horizon, tuple(self.dropout))
 
+    def sample_cost(self, inputs: int) -> int:
+        """The multiplications that take one sample through the recurrent layers, which are nearly all of the work."""
+        widths = (inputs, *self.lstm_units)
+        return self.lookback * sum(4 * units * (below + units + 1) for below, units in pairwise(widths))
+
     def stops_at(self, epoch: int, stale: int) -> bool:
         return epoch >= self.epochs or stale == self.patience
 
