@@ -372,15 +372,10 @@ def view(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_store(spark, args.store)[args.name]
 
 
-@command(
-    "compact",
-    argument("path", "folder of a stored table"),
-    argument("--period", "new span of a cell", choices=SPANS),
-    argument("--buckets", "new number of cells per period", type=int),
-)
+@command("compact", argument("path", "folder of a stored table"), argument("--period", "new span", choices=SPANS))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge a stored table's small files, optionally into other cells."""
-    _existing_table(spark, args.path).compact(args.period, args.buckets)
+    """Fold a stored table's layers into few sorted files, optionally under periods of another span."""
+    _existing_table(spark, args.path).compact(args.period)
 
 
 @command("unused", argument("path", "folder of a stored table"))

@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from episeries.runtime.sizing import estimated_bytes, fits_broadcast
+
+# What makes a row a *change*: the number of its write, and a bit for each column that it leaves as it was.
+CHANGE_COLUMNS = "_version int, _kept bigint"
+
+# Scanning a base twice is cheaper than shuffling it only if it is this many times as large as its changes.
+_FEW_CHANGES = 4
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row in ``order``, whole."""
@@ -34,13 +42,30 @@ def collapse_updates(
     return updates.groupBy(*key).agg(*(F.max_by(name, ranks[name]).alias(name) for name in values))
 
 
-def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], keep_known: Sequence[str] = ()) -> DataFrame:
-    """Apply a batch with one row per key to stored rows: new keys are inserted and the others updated.
+def as_changes(rows: DataFrame, key: Sequence[str], version: int, keep_known: Sequence[str] = ()) -> DataFrame:
+    """Add ``CHANGE_COLUMNS`` to rows that replace what came before, except by a null in a ``keep_known`` column."""
+    bits = [f"if({name} is null, {bit}L, 0)" for name, bit in _value_bits(rows, key).items() if name in keep_known]
+    return rows.selectExpr("*", f"{version} as _version", f"{' + '.join(bits) or '0L'} as _kept")
 
-    In the ``keep_known`` columns a null leaves the stored value in place.
-    """
-    values = [name for name in stored.columns if name not in key]
-    incoming = batch.selectExpr(*key, "true as _in_batch", *(f"{name} as _new_{name}" for name in values))
-    replaces = {name: f"_new_{name} is not null" if name in keep_known else "_in_batch" for name in values}
-    merged = (f"if({replaces[name]}, _new_{name}, {name}) as {name}" for name in values)
-    return stored.join(incoming, list(key), "full").selectExpr(*key, *merged)
+
+def fold_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The one change per key that has the effect of all its changes, which may have been folded before."""
+    values = (
+        F.expr(f"max_by({name}, if(_kept & {bit}L = 0, _version, null)) as {name}")
+        for name, bit in _value_bits(changes, key).items()
+    )
+    return changes.groupBy(*key).agg(*values, F.max("_version").alias("_version"), F.bit_and("_kept").alias("_kept"))
+
+
+def apply_changes(base: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``fold_changes`` of a base with one row per key and stored later changes. Few of those spare it the shuffle."""
+    changed = later.select(*key)
+    if not fits_broadcast(changed) or estimated_bytes(base) < _FEW_CHANGES * estimated_bytes(later):
+        return fold_changes(base.unionByName(later), key)
+    untouched, touched = (base.join(F.broadcast(changed), list(key), how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(fold_changes(touched.unionByName(later), key))
+
+
+def _value_bits(rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
+    values = [name for name in rows.columns if name not in (*key, "_version", "_kept")]
+    return {name: 1 << number for number, name in enumerate(values)}

@@ -1,16 +1,17 @@
 """A keyed Parquet table that can be replaced, upserted into and appended to atomically.
 
-Rows fall into *cells*: a short period times a hash bucket of the place. An upsert rewrites only the cells that it
-touches. Since a file per cell would be tiny, a folder holds a year's cells, sorted, and reads leave out those that
-a later write has replaced.
+Every write adds a *layer*, a folder, to each period that it touches. An upsert writes nothing but its batch, as a
+*delta*, and reads apply deltas with an aggregate. Once a period's deltas have as many rows as its base, or are many,
+they are folded together, so a row is rewritten only a few times however scattered the changes are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql.types import StructType, TimestampType
 
 from episeries.functions.dates import utc_day
 from episeries.functions.weeks import Week, WeekMismatchError, require_same_week, week_of, with_week
-from episeries.operators.columns import conform, local_rows
-from episeries.operators.merge import merge_rows
+from episeries.operators.columns import conform, local_rows, union_all
+from episeries.operators.merge import CHANGE_COLUMNS, apply_changes, as_changes, fold_changes
 from episeries.runtime.files import Folder, escape_glob
 from episeries.store.versions import Versions, new_data_folder
 
@@ -27,13 +28,11 @@ from episeries.store.versions import Versions, new_data_folder
 _FIRST_DAY, _LAST_DAY = dt.date(1990, 1, 1), dt.date(2099, 12, 31)
 
 SPANS = ("year", "quarter", "month", "week")
+MOST_DELTAS = 8
 
 # Functions that are called with a table after each of its writes.
 AFTER_WRITE: list[Callable[[Table], None]] = []
 
-# Data folders with the cells that each holds.
-Folders = dict[str, list[int]]
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -44,8 +43,7 @@ class TableSpec:
         key: The primary key.
         partition_by: A date or timestamp of the key that gives the period. None suits a table
             that is small or only ever replaced.
-        period: The span of a new table's cells, one of ``SPANS``.
-        buckets: Into how many cells a new table hashes the first key column within each period.
+        period: The span of a new table's periods, one of ``SPANS``.
         week: How a weekly table dates its rows.
         not_null: Columns besides the key that must have a value.
         unique: A second column that identifies a row.
@@ -57,8 +55,7 @@ class TableSpec:
     schema: str
     key: tuple[str, ...]
     partition_by: str | None = "date"
-    period: str = "month"
-    buckets: int = 32
+    period: str = "year"
     week: Week | None = None
     not_null: tuple[str, ...] = ()
     unique: str | None = None
@@ -75,6 +72,16 @@ class TableSpec:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()}) if self.generated else rows
 
 
+class Layer(NamedTuple):
+    """One write's rows of a period, none newer than ``version``. No two base layers share a key."""
+
+    folder: str
+    period: str = ""
+    rows: int = 0
+    version: int = 0
+    is_delta: bool = False
+
+
 class Table:
     """The table at ``path`` as it was when opened, plus the writes made through this object.
 
@@ -84,9 +91,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
         self._versions = Versions(spark, self.path)
-        self.version, self._record = self._versions.latest()
-        self._stored_as = _stored_spec(self._record) if self.version else spec
-        self._span, self._buckets = self._stored_as.period, self._stored_as.buckets
+        self._open(*self._versions.latest())
         if self._stored_as.week != spec.week:
             raise WeekMismatchError(f"{path} is dated by {self._stored_as.week}, not by {spec.week}.")
 
@@ -95,10 +100,15 @@ class Table:
         """What the last marked write noted about itself, such as the micro-batch that it applied."""
         return self._record.get("mark")
 
+    @property
+    def position(self) -> list:
+        """Where the table stands in its history, which starts anew whenever it is replaced."""
+        return [self._record.get("history"), self.version]
+
     def ensure(self) -> Table:
         """Create the table if it is absent, and rewrite it if it was stored under an older schema or layout."""
         if not self.version:
-            self._publish({})
+            self._publish([])
         elif not self._is_current():
             if dropped := set(self._stored_as.struct().names) - set(self.spec.struct().names):
                 raise ValueError(f"Migrating {self.path} would drop its columns {', '.join(sorted(dropped))}.")
@@ -106,29 +116,36 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
-        return self._scan(self._folders())
+        return self._shown(self._merged(self._layers))
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of just the cells that ``batch`` touches."""
-        # Dates are clamped, so the number of cells is bounded.
-        return self.ensure()._read_cells({cell for (cell,) in batch.select(self._cell(batch)).distinct().collect()})
+        """The stored rows of just the periods that ``batch`` touches, which are few since dates are clamped."""
+        periods = {period for (period,) in batch.select(self._period(batch)).distinct().collect()}
+        return self._shown(self._merged(self.ensure()._of_periods(periods)))
+
+    def keys_written_since(self, position: Sequence) -> DataFrame | None:
+        """The keys of all that was committed after an earlier ``position``; None if the table was replaced since."""
+        history, version = position
+        if not history or history != self.position[0]:
+            return None
+        newer = self._scan([layer for layer in self._layers if layer.version > version])
+        return newer.where(F.col("_version") > version).select(*self.spec.key)
 
     def replace(self, rows: DataFrame, mark: Any = None) -> Table:
         """Make ``rows`` the whole content of the table."""
-        self._publish(self._write(rows), mark)
+        self._publish(self._write(self._changes(rows)), mark, history=uuid.uuid4().hex)
         return self
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as stored."""
-        return self.ensure()._add(self._write(rows))
+        return self._add(self._write(self.ensure()._changes(rows)))
 
     def insert_absent(self, batch: DataFrame) -> DataFrame:
         """Add the rows, one per key, whose key is not stored yet, and return them. Stored rows never change."""
-        fresh, overlapping = self._stage(batch)
-        if overlapping:
-            stored = self._read_cells(_cells_of(overlapping))
-            fresh |= self._write(self._scan(overlapping).join(stored, list(self.spec.key), "left_anti"))
-        return self._add(fresh)
+        staged = self._write(self.ensure()._changes(batch))
+        if stored := self._of_periods({layer.period for layer in staged}):
+            staged = self._write(self._scan(staged).join(self._scan(stored), list(self.spec.key), "left_anti"))
+        return self._add(staged)
 
     def upsert(self, batch: DataFrame, keep_known: Sequence[str] = (), mark: Any = None) -> DataFrame:
         """Insert or update the rows of a batch, one per key, and return that batch without its lineage.
@@ -136,119 +153,100 @@ class Table:
         Columns that the batch lacks stay as stored, and so do ``keep_known`` columns where it has null.
         ``mark`` is published in the same step as the rows.
         """
-        spec, (fresh, overlapping) = self.spec, self._stage(batch)
-        cells, merged = _cells_of(overlapping), {}
-        if overlapping:
-            # A folder that loses most of its cells hands over the rest too, so at most half of what is read is void.
-            for folder, live in self._folders().items():
-                if 2 * len(set(live) - cells) < len(live) + len(self._replaced(folder)):
-                    cells |= set(live)
-            stored, supplied = self._read_cells(cells), set(batch.columns)
-            lacking = [name for name in stored.columns if not {name, spec.stand_ins.get(name)} & supplied]
-            merged = self._write(merge_rows(stored, self._scan(overlapping), spec.key, [*keep_known, *lacking]))
-        if fresh or merged or mark not in (None, self.mark):
-            remaining = {folder: sorted(set(live) - cells) for folder, live in self._folders().items()}
-            self._publish({folder: live for folder, live in remaining.items() if live} | fresh | merged, mark)
-        return self._scan(fresh | overlapping)
-
-    def compact(self, period: str | None = None, buckets: int | None = None) -> Table:
-        """Merge the small files of many writes, optionally into other cells, and return the table anew."""
+        supplied, stored = set(batch.columns), {layer.period for layer in self.ensure()._layers}
+        lacking = [name for name in self.spec.struct().names if not {name, self.spec.stand_ins.get(name)} & supplied]
+        written = self._write(self._changes(batch, [*keep_known, *lacking]), over=stored)
+        layers = [*self._layers, *written]
+        due = [layer for new in written for layer in _due([layer for layer in layers if layer.period == new.period])]
+        if due:
+            layers = [layer for layer in layers if layer not in due]
+            layers += self._write(fold_changes(self._scan(due), self.spec.key), {layer.period for layer in layers})
+        if written or mark not in (None, self.mark):
+            self._publish(layers, mark)
+        return self._shown(self._scan(written))
+
+    def compact(self, period: str | None = None) -> Table:
+        """Fold all layers into few files sorted by key, optionally under another span, and return the table anew."""
         if period not in (None, *SPANS):
             raise ValueError(f"The period must be one of {', '.join(SPANS)}, not {period}.")
-        rewritten = Table(self.spark, self.path, self.spec)
-        rows = rewritten.read()
-        rewritten._span, rewritten._buckets = period or rewritten._span, buckets or rewritten._buckets
-        return rewritten.replace(rows.repartitionByRange(rewritten._cell(rows), *self.spec.key))
+        table = Table(self.spark, self.path, self.spec).ensure()
+        rows, table._span = table._merged(table._layers), period or table._span
+        table._publish(table._write(rows.repartitionByRange(table._period(rows), *self.spec.key)))
+        return table
 
     def unused_folders(self) -> list[str]:
-        """The data folders that only older versions or unfinished writes use.
-
-        They may be deleted once no reader or writer is at work. That is left to whoever runs the store.
-        """
-        data, current = Folder(self.spark, f"{self.path}/data"), {f"{self.path}/{name}" for name in self._folders()}
+        """The data folders of older versions and unfinished writes. Whoever runs the store may delete them at rest."""
+        data, current = Folder(self.spark, f"{self.path}/data"), {f"{self.path}/{at.folder}" for at in self._layers}
         writes = (Folder(self.spark, data.path_of(name)) for name in data.names())
         return [path for write in writes for path in map(write.path_of, write.names()) if path not in current]
 
-    def _stage(self, batch: DataFrame) -> tuple[Folders, Folders]:
-        """Write a batch out, which computes it once and shows its cells.
+    def _open(self, version: int, record: Mapping[str, Any]) -> None:
+        self.version, self._record, self._stored_as = version, record, _stored_spec(record) if version else self.spec
+        self._layers = [*(Layer(*layer) for layer in record.get("layers", ())), *map(Layer, record.get("folders", ()))]
+        self._span = self._stored_as.period
 
-        Returns its folders whose cells are all new, which can be published as they are, and its other folders.
-        """
-        stored, staged = _cells_of(self.ensure()._folders()), self._write(batch)
-        fresh = {folder: cells for folder, cells in staged.items() if stored.isdisjoint(cells)}
-        return fresh, {folder: cells for folder, cells in staged.items() if folder not in fresh}
-
-    def _add(self, folders: Folders) -> DataFrame:
-        if folders:
-            self._publish(self._folders() | folders)
-        return self._scan(folders)
+    def _add(self, layers: list[Layer]) -> DataFrame:
+        if layers:
+            self._publish([*self._layers, *layers])
+        return self._shown(self._scan(layers))
 
     def _is_current(self) -> bool:
         same = (self._stored_as.schema, self._stored_as.partition_by) == (self.spec.schema, self.spec.partition_by)
-        return same and "buckets" in self._record
+        return same and "folders" not in self._record
 
-    def _folders(self) -> Folders:
-        return self._record.get("folders", {})
+    def _of_periods(self, periods: Collection[str]) -> list[Layer]:
+        return [layer for layer in self._layers if layer.period in periods]
 
-    def _replaced(self, folder: str) -> list[int]:
-        return self._record.get("replaced", {}).get(folder, [])
-
-    def _day(self, rows: DataFrame) -> Column:
-        column = self.spec.partition_by
-        if column is None:
-            return F.lit(_FIRST_DAY)
+    def _period(self, rows: DataFrame) -> Column:
+        if not (column := self.spec.partition_by):
+            return F.lit("all")
         day = utc_day(column) if rows.schema[column].dataType == TimestampType() else column
-        return F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
-
-    def _cell(self, rows: DataFrame) -> Column:
-        period = F.datediff(F.trunc(self._day(rows), self._span), F.lit(_FIRST_DAY))
-        return period * self._buckets + F.pmod(F.xxhash64(self.spec.key[0]), F.lit(self._buckets)).cast("int")
-
-    def _read_cells(self, cells: set[int]) -> DataFrame:
-        return self._scan([folder for folder, live in self._folders().items() if not cells.isdisjoint(live)], cells)
-
-    def _scan(self, folders: Collection[str], cells: set[int] | None = None) -> DataFrame:
-        if not folders:
-            return with_week(local_rows(self.spark, self.spec.schema), self.spec.week)
-        reader = self.spark.read.schema(f"{self._stored_as.schema}, _cell int, _write bigint")
-        rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
-        if cells is not None:
-            rows = rows.where(f"_cell in ({', '.join(map(str, cells))})")
-        if void := [_write_number(folder) + cell for folder in folders for cell in self._replaced(folder)]:
-            rows = rows.where(f"_write + _cell not in ({', '.join(map(str, void))})")
-        rows = rows.drop("_cell", "_write")
-        return with_week(rows if self._is_current() else self.spec.conform(rows), self.spec.week)
-
-    def _write(self, rows: DataFrame) -> Folders:
-        """Write rows to new folders, one per year, and name them. Nothing is visible until published."""
+        return F.trunc(F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)), self._span).cast("string")
+
+    def _scan(self, layers: Sequence[Layer]) -> DataFrame:
+        columns = f"{self._stored_as.schema}, {CHANGE_COLUMNS}"
+        if not (paths := [escape_glob(f"{self.path}/{layer.folder}") for layer in layers]):
+            return local_rows(self.spark, columns)
+        # The layout before layers listed the cells of each folder that later writes had replaced.
+        replaced = self._record.get("replaced", {})
+        if void := [int(folder.split("/")[1][-15:], 16) + cell for folder in replaced for cell in replaced[folder]]:
+            rows = self.spark.read.schema(f"{columns}, _cell int, _write bigint").parquet(*paths)
+            return rows.where(~F.expr("_write + _cell").isin(void))
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _merged(self, layers: Sequence[Layer]) -> DataFrame:
+        if not (deltas := [layer for layer in layers if layer.is_delta]):
+            return self._scan(layers)
+        changed = [layer for layer in self._of_periods({delta.period for delta in deltas}) if not layer.is_delta]
+        merged = apply_changes(self._scan(changed), self._scan(deltas), self.spec.key)
+        untouched = sorted({*layers} - {*changed, *deltas})
+        return union_all([merged, self._scan(untouched)]) if untouched else merged
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return with_week(self.spec.conform(rows), self.spec.week)
+
+    def _changes(self, rows: DataFrame, keep_known: Sequence[str] = ()) -> DataFrame:
         require_same_week(week_of(rows), self.spec.week)
-        name, rows = new_data_folder(), self.spec.conform(rows)
-        period = F.year(self._day(rows)) if self.spec.partition_by else F.lit("all")
-        placed = rows.withColumns({"period": period, "_cell": self._cell(rows)})
-        placed = placed.withColumn("_write", F.lit(_write_number(name)).cast("bigint"))
-        # Sorted files let a reader skip other cells by the statistics of their row groups and pages.
-        arranged = placed.sortWithinPartitions("period", "_cell", *self.spec.key)
-        arranged.write.partitionBy("period").parquet(f"{self.path}/{name}")
-        written = self.spark.read.schema("_cell int, period string").parquet(escape_glob(f"{self.path}/{name}"))
-        held = written.groupBy("period").agg(F.collect_set("_cell")).collect()
-        return {f"{name}/period={period}": sorted(cells) for period, cells in held}
-
-    def _publish(self, folders: Folders, mark: Any = None) -> None:
-        before = self._folders()
-        lost = {folder: set(before[folder]) - set(live) for folder, live in folders.items() if folder in before}
-        record = {
-            "schema": self.spec.schema,
-            "key": self.spec.key,
-            "partition_by": self.spec.partition_by,
+        return as_changes(self.spec.conform(rows), self.spec.key, self.version + 1, keep_known)
+
+    def _write(self, rows: DataFrame, over: Collection[str] = ()) -> list[Layer]:
+        """Write changes as new layers, which are deltas in the periods ``over``. Nothing is visible until published."""
+        name, placed = new_data_folder(), rows.withColumn("period", self._period(rows))
+        placed.sortWithinPartitions("period", *self.spec.key).write.partitionBy("period").parquet(f"{self.path}/{name}")
+        footers = self.spark.read.schema("_version int, period string").parquet(escape_glob(f"{self.path}/{name}"))
+        sizes = footers.groupBy("period").count().collect()
+        return [Layer(f"{name}/period={period}", period, n, self.version + 1, period in over) for period, n in sizes]
+
+    def _publish(self, layers: Sequence[Layer], mark: Any = None, history: str | None = None) -> None:
+        record = {name: getattr(self.spec, name) for name in ("schema", "key", "partition_by", "generated")} | {
             "period": self._span,
-            "buckets": self._buckets,
             "week": self.spec.week and self.spec.week.value,
             "mark": self.mark if mark is None else mark,
-            "folders": folders,
-            "replaced": {folder: sorted({*cells, *self._replaced(folder)}) for folder, cells in lost.items()},
+            "history": history or self.position[0] or uuid.uuid4().hex,
+            "layers": layers,
         }
         self._versions.publish(record, after=self.version)
-        self.version, self._record, self._stored_as = self.version + 1, record, _stored_spec(record)
+        self._open(self.version + 1, record)
         for notify in AFTER_WRITE:
             notify(self)
 
@@ -266,14 +264,15 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_spec(record: Mapping[str, Any]) -> TableSpec:
-    layout = record["partition_by"], record["period"], record.get("buckets", TableSpec.buckets)
-    return TableSpec(record["schema"], tuple(record["key"]), *layout, record["week"] and Week(record["week"]))
-
-
-def _cells_of(folders: Folders) -> set[int]:
-    return set().union(*folders.values())
-
-
-def _write_number(folder: str) -> int:
-    """A number from the random name of the write that made a folder, which that write's rows carry."""
-    return int(folder.split("/")[1][-15:], 16)
+    layout = record["partition_by"], record["period"], record["week"] and Week(record["week"])
+    return TableSpec(record["schema"], tuple(record["key"]), *layout, generated=record.get("generated", {}))
+
+
+def _due(layers: list[Layer]) -> list[Layer]:
+    """Which of a period's layers to fold: all, the deltas from the first that later ones outweigh, or none."""
+    deltas = [layer for layer in layers if layer.is_delta]
+    sizes = [delta.rows for delta in deltas]
+    if 2 * sum(sizes) >= sum(layer.rows for layer in layers):
+        return layers
+    outweighed = (number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :]))
+    return deltas[next(outweighed, -2) :] if len(deltas) > MOST_DELTAS else []

@@ -78,7 +78,8 @@ def test_a_zero_denominator_counts_in_smape():
 def test_merging_replaces_values_but_keeps_known_ones():
     stored = frame("k int, a int, b int", [(1, 5, 5), (2, 6, 6)])
     batch = frame("k int, a int, b int", [(1, None, None), (3, 7, 7)])
-    assert_rows(merge.merge_rows(stored, batch, ["k"], keep_known=["b"]), [(1, None, 5), (2, 6, 6), (3, 7, 7)])
+    changes = merge.as_changes(stored, ["k"], 1), merge.as_changes(batch, ["k"], 2, keep_known=["b"])
+    assert_rows(merge.apply_changes(*changes, ["k"]).select(stored.columns), [(1, None, 5), (2, 6, 6), (3, 7, 7)])
 
 
 def test_windows_stay_within_their_place():
