@@ -7,32 +7,56 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episeries.operators.rollup import roll_up
+from episeries.runtime.workspace import materialize
 from episeries.store.schemas import RAW_WEEKS, open_table
 from episeries.store.table import Table
 
 _EPOCH, _MICROSECOND = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(microseconds=1)
-_NEVER_RUN = {"run": 0, "until": -(2**63)}
+_KEY = list(RAW_WEEKS.key)
+
+# What a run remembers: its number, the raw table's position, the ingestion time before which it has seen all rows
+# at that position, and whether later ones may be waiting there.
+_NEVER_RUN = {"run": 0, "position": [None, 0], "until": -(2**63), "waiting": False}
 
 
 def roll_up_raw_cases(spark: SparkSession, store_path: str, until: dt.datetime | None = None) -> DataFrame:
     """Upsert into ``raw_weeks`` every Sunday-dated week that gained a raw row since the last run, and return it.
 
-    A run sees the rows ingested before ``until``, or all, and sums each touched week from all its rows seen so
-    far. How far it has read is published in the same step as the sums, so a stopped run neither loses nor doubles
-    a count. Rows that are added later under an earlier ingestion time are summed only once their week is touched.
+    A run sees the rows ingested before ``until``, or all, and never fewer than an earlier run. New rows are told by
+    when they were committed, so restored and back-dated ones count, and only their periods are read. Each touched
+    week is summed from all its rows. If the raw table was replaced, all weeks are compared with it, and those that
+    it no longer has go. Progress is published with the sums, so a stopped run neither loses nor doubles a count.
     """
-    weeks = Table(spark, f"{store_path}/raw_weeks", RAW_WEEKS)
-    raw = open_table(spark, store_path, "raw_cases").read()
-    last, ingested = weeks.mark or _NEVER_RUN, F.unix_micros("ingested_at")
-    limit = (until - _EPOCH) // _MICROSECOND if until else raw.agg(F.max(ingested) + 1).first()[0]
-    if limit is None or limit <= last["until"]:
+    weeks, raw = Table(spark, f"{store_path}/raw_weeks", RAW_WEEKS), open_table(spark, store_path, "raw_cases")
+    last, ingested = _NEVER_RUN | (weeks.mark or {}), F.unix_micros("ingested_at")
+    limit = max((until - _EPOCH) // _MICROSECOND, last["until"]) if until else 2**63 - 1
+    if raw.position == last["position"] and not (last["waiting"] and limit > last["until"]):
+        return weeks.read()
+
+    rows, gained = raw.read(), raw.keys_written_since(last["position"])
+    if gained is not None:
+        if last["waiting"]:
+            gained = gained.union(rows.where((ingested >= last["until"]) & (ingested < limit)).select(_KEY))
+        touched = materialize(_in_weeks(gained).distinct(), "touched-weeks")
+        days = touched.withColumn("date", F.explode(F.sequence("date", F.date_add("date", 6))))
+        rows = _in_weeks(raw.read_around(days)).join(touched, _KEY, "left_semi")
+    by_week = rows.where(ingested < limit).groupBy("city_id", RAW_WEEKS.week.label("date").alias("date"))
+    totals = F.sum("total_cases").alias("total_cases"), F.count("*").alias("raw_rows")
+    sums = materialize(by_week.agg(*totals, F.max(ingested).alias("latest")), "raw-weeks")
+    latest = sums.agg(F.max("latest")).first()[0]
+    if latest is None and raw.position == last["position"]:
         return weeks.read()
 
-    seen = raw.where(ingested < limit).withColumn("date", RAW_WEEKS.week.label("date"))
-    touched = seen.where(ingested >= last["until"]).select(*RAW_WEEKS.key).distinct()
-    rows = seen.join(touched, list(RAW_WEEKS.key), "left_semi").withColumn("raw_rows", F.lit(1))
-    sums = roll_up(rows, ["city_id"], RAW_WEEKS.week, ["total_cases", "raw_rows"])
-    run = {"run": last["run"] + 1, "until": limit}
-    weeks.upsert(sums.withColumns({"cases": F.col("total_cases"), "last_run": F.lit(run["run"])}), mark=run)
+    reached = limit if until else max(last["until"], last["until"] if latest is None else latest + 1)
+    run = {"run": last["run"] + 1, "position": raw.position, "until": reached, "waiting": bool(until)}
+    stored = weeks.read() if gained is None else weeks.read_around(touched)
+    # A week that comes out as it is stored keeps its last run.
+    compared = sums.join(stored, [*_KEY, "total_cases", "raw_rows"], "left").withColumn("cases", F.col("total_cases"))
+    if gained is None:
+        return weeks.replace(compared.fillna(run["run"], ["last_run"]), mark=run).read()
+    weeks.upsert(compared.where("last_run is null").fillna(run["run"], ["last_run"]), mark=run)
     return weeks.read()
+
+
+def _in_weeks(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date", RAW_WEEKS.week.label("date"))

@@ -17,7 +17,7 @@ from episeries.sources.landing import find_case_files, find_weather_files, read_
 from episeries.sources.stations import STATION_HEADERS, read_station_files
 from episeries.sources.tables import read_table
 from episeries.store.migration import migrate
-from episeries.store.schemas import PLACE_CASES, PLACE_WEATHER, WEEKLY_CASES, open_table
+from episeries.store.schemas import PLACE_CASES, PLACE_WEATHER, RAW_WEEKS, WEEKLY_CASES, open_table
 from episeries.store.table import Table
 from episeries.store.views import CASES_VIEW, WEATHER_VIEW
 from tests import by_hand
@@ -182,3 +182,22 @@ def test_a_roll_up_sums_just_the_weeks_that_gained_a_row(spark, tmp_path):
     Table(spark, f"{store}/other/raw_weeks", WEEKLY_CASES).ensure()
     with pytest.raises(WeekMismatchError):
         raw_weeks.roll_up_raw_cases(spark, f"{store}/other")
+
+
+def test_a_roll_up_finds_restored_rows_and_follows_a_replaced_table(spark, tmp_path):
+    store, sunday, backup = str(tmp_path), day("2023-12-31"), tmp_path / "cases_20200101_000000.csv"
+    open_table(spark, store, "cities").replace(frame("cities", [(1, "Um", "um")]))
+    recent = [(city, sunday, 5, None, None, None, None, hour(0)) for city in (1, 2, 3)]
+    open_table(spark, store, "raw_cases").replace(frame("raw_cases", recent))
+    raw_weeks.roll_up_raw_cases(spark, store)
+    # This backup is made up for the test. Its day lies in another year than the Sunday of its week.
+    backup.write_text("date,municipality,dengue\n2024-01-03,Um,100\n")
+    restore.restore_raw_cases(spark, store, [str(backup)])
+    open_table(spark, store, "raw_cases").compact()
+    untouched = [(city, sunday, 5, 5, 1, 1) for city in (2, 3)]
+    for _ in range(2):
+        assert_rows(raw_weeks.roll_up_raw_cases(spark, store), [(1, sunday, 105, 105, 2, 2), *untouched])
+    assert Table(spark, f"{store}/raw_weeks", RAW_WEEKS).version == 2
+
+    open_table(spark, store, "raw_cases").replace(frame("raw_cases", recent[:2]))
+    assert_rows(raw_weeks.roll_up_raw_cases(spark, store), [(1, sunday, 5, 5, 1, 3), untouched[0]])
