@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -18,11 +19,16 @@ Result = TypeVar("Result")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A session for each open block that had to switch that setting on. Blocks may be opened from several threads.
+_releasing: list[SparkSession] = []
+_releasing_lock = Lock()
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share.
 
-    Only a local session may leave the setting out; it then gets a temporary folder, which ends with the process.
+    All paths of an application lie in one folder named by its id, which can be expired once it has ended. Only a
+    local session may leave the setting out; it then gets a temporary folder, which ends with the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,7 +39,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
         atexit.register(own_folder.cleanup)
         context.setCheckpointDir(own_folder.name)
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -52,15 +58,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection.
 
-    A job of many written steps then needs the disk of its largest step instead of their sum.
+    A job of many written steps then needs the disk of its largest step instead of their sum. Sessions from
+    ``build_session`` always do this; any other gets its setting back when the last such block ends.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _releasing_lock:
+        borrows = spark in _releasing or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        if borrows:
+            _releasing.append(spark)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _releasing_lock:
+            if borrows:
+                _releasing.remove(spark)
+                if spark not in _releasing:
+                    spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 @contextmanager

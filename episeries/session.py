@@ -12,11 +12,10 @@ RECOMMENDED_SETTINGS = {
     # A capital can hold a third of the rows, so splitting its join partition is worth a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep a small state per place and week for good, which need not fit in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job of many written steps then needs the disk of its largest step instead of their sum.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of text is held several times over outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording a Python call site per expression dominates the planning of wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

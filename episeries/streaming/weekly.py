@@ -1,94 +1,97 @@
 """Weekly tables fed by streams.
 
-Each stream is one stateful aggregate keyed by place and week, with a state of fixed size per key. Rows are
-combined map-side, so a busy place costs no more than a quiet one. The aggregate emits the full value of
-every week that changed, which makes the upsert safe to repeat when a micro-batch is replayed.
+The streams keep no state of their own. What a week is computed from lies in a table beside the weekly one, and each
+micro-batch recomputes just the weeks that it touches, reading only their periods. So a revision of any age lands, and
+neither memory nor the checkpoint grows with history. Rows are combined map-side before they meet a stored one, which
+makes a busy place no dearer than a quiet one. Every step may be repeated when a micro-batch is replayed.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from episeries.functions.numbers import parse_count
 from episeries.functions.weeks import Week
 from episeries.operators.codes import attach_cities, dated_notifications
 from episeries.operators.reports import keyed_reports
-from episeries.operators.rollup import roll_up
-from episeries.runtime.workspace import cached
+from episeries.operators.rollup import WEATHER_MEASURES, roll_up
+from episeries.runtime.workspace import materialize
 from episeries.sources.weather_service import archive_days, archive_responses
 from episeries.store.schemas import LIVE_CASES, LIVE_WEATHER, WEEKLY_CASES
 from episeries.store.table import Table, TableSpec
 from episeries.streaming.sink import start
 
-_ROWS_PER_TASK = 500_000
+_WEEK = Week.MONDAY_START
+
+# What the weekly tables are computed from. Days are filed under their week, so that no period cuts a week in two.
+REPORTED_DAYS = TableSpec(
+    "place string, week date, date date, cases bigint, row_id bigint", ("place", "week", "date"), partition_by="week"
+)
+ARCHIVED_DAYS = TableSpec(
+    "city_id bigint, week date, date date, "
+    + ", ".join(f"{name} double, {name}_from struct<response_id: bigint, position: int>" for name in WEATHER_MEASURES),
+    key=("city_id", "week", "date"),
+    partition_by="week",
+)
+CODE_WEEKS = TableSpec("code string, date date, cases bigint", key=("code", "date"), week=_WEEK)
 
 
 def refresh_from_reports(reports: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Weekly cases per place from reports, of which the highest ``row_id`` of each day counts."""
-    days = keyed_reports(reports).withColumn("cases", parse_count("total_cases"))
-    weekly = _roll_up_latest(days, "place", "row_id", sums=["cases"]).withColumn("total_cases", F.col("cases"))
-    return start(_upserting(weekly, table_path, LIVE_CASES), table_path, "reports", every)
+    latest = F.max_by("cases", "row_id").alias("cases"), F.max("row_id").alias("row_id")
 
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        reported = keyed_reports(batch).withColumn("cases", parse_count("total_cases"))
+        days = _revised_weeks(reported, f"{table_path}/days", REPORTED_DAYS, *latest)
+        weeks = roll_up(days, ["place"], _WEEK, ["cases", "days"]).withColumn("total_cases", F.col("cases"))
+        Table(batch.sparkSession, table_path, LIVE_CASES).upsert(weeks)
 
-def refresh_from_notifications(
-    notifications: DataFrame, cities: DataFrame, table_path: str, every: str | None = None
-) -> StreamingQuery:
-    """Weekly cases per city from coded notifications, which all add up. Their sum replaces what was stored."""
-    by_code = roll_up(dated_notifications(notifications), ["code"], Week.MONDAY_START, ["cases"])
-    weekly = by_code.withColumn("total_cases", F.col("cases"))
-    # Cities are joined to the changed weeks and not to the notifications, whose codes are heavily skewed.
-    writer = _upserting(weekly, table_path, WEEKLY_CASES, lambda changed: attach_cities(changed, cities))
-    return start(writer, table_path, "notifications", every)
+    return start(reports.writeStream.foreachBatch(apply), table_path, "reported-days", every)
 
 
 def refresh_from_archives(responses: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Weekly weather per city from overlapping daily responses, so that a fragment revises only its own days."""
-    days = archive_days(archive_responses(responses).where("city_id is not null"))
-    weekly = _roll_up_latest(days, "city_id", "struct(response_id, position)", sums=["prec"], means=["temp", "umid"])
-    return start(_upserting(weekly, table_path, LIVE_WEATHER), table_path, "archives", every)
+    source = F.struct("response_id", "position")
+    ranks = {f"{name}_from": F.when(F.isnotnull(name), source) for name in WEATHER_MEASURES}
+    latest = [F.max_by(name, f"{name}_from").alias(name) for name in WEATHER_MEASURES]
+    latest += [F.max(rank).alias(rank) for rank in ranks]
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        readings = archive_days(archive_responses(batch).where("city_id is not null")).withColumns(ranks)
+        days = _revised_weeks(readings, f"{table_path}/days", ARCHIVED_DAYS, *latest)
+        weeks = roll_up(days, ["city_id"], _WEEK, sums=["prec", "days"], means=["temp", "umid"])
+        Table(batch.sparkSession, table_path, LIVE_WEATHER).upsert(weeks)
 
+    return start(responses.writeStream.foreachBatch(apply), table_path, "archived-days", every)
 
-def _upserting(
-    weekly: DataFrame, table_path: str, spec: TableSpec, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataStreamWriter:
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        # Spark 4.1 fails to cache a micro-batch that still carries the ordering of a sort-based aggregate.
-        with cached(batch.sortWithinPartitions("date")) as changed:
-            # Counting commits the state of every partition, and tells how many files the changes are worth.
-            if count := changed.count():
-                compact = changed.coalesce(math.ceil(count / _ROWS_PER_TASK))
-                Table(weekly.sparkSession, table_path, spec).upsert(to_rows(compact))
 
-    return weekly.writeStream.outputMode("update").foreachBatch(upsert)
+def refresh_from_notifications(
+    notifications: DataFrame, cities: DataFrame, table_path: str, every: str | None = None
+) -> StreamingQuery:
+    """Weekly cases per city from coded notifications, which all add up. Their sum replaces what was stored."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table = Table(batch.sparkSession, f"{table_path}/by_code", CODE_WEEKS)
+        arrived = materialize(roll_up(dated_notifications(batch), ["code"], _WEEK, ["cases"]), "arrived")
+        sums = table.read_around(arrived).join(arrived, list(CODE_WEEKS.key), "left_semi")
+        # Adding is not safe to repeat. The mark is published with the sums, so a replay finds them complete.
+        if table.mark != batch_id:
+            sums = table.upsert(roll_up(sums.unionByName(arrived), ["code"], _WEEK, ["cases"]), mark=batch_id)
+        # Cities are joined to the changed weeks and not to the notifications, whose codes are heavily skewed.
+        weeks = attach_cities(sums, cities).withColumn("total_cases", F.col("cases"))
+        Table(batch.sparkSession, table_path, WEEKLY_CASES).upsert(weeks)
 
-def _roll_up_latest(days: DataFrame, key: str, rank: str, sums: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
-    """Weekly sums and means of each day's highest-ranked value, and the number of ``days`` seen.
+    return start(notifications.writeStream.foreachBatch(apply), table_path, "coded-weeks", every)
 
-    A stream in update mode cannot aggregate twice, by day and then by week. One slot per weekday does both.
-    """
 
-    def latest_values(name: str) -> str:
-        slots = (f"max_by({name}, if(weekday = {day} and {name} is not null, {rank}, null))" for day in range(7))
-        return f"array({', '.join(slots)}) as {name}"
-
-    def total(name: str) -> str:
-        return f"aggregate(slice({name}, 2, 6), get({name}, 0), (total, value) -> total + value)"
-
-    measures = [*sums, *means]
-    slotted = days.withColumn("weekday", F.weekday("date")).groupBy(key, Week.MONDAY_START.label("date").alias("date"))
-    weeks = slotted.agg(
-        *(F.expr(latest_values(name)) for name in measures), F.expr("bit_count(bit_or(shiftleft(1, weekday))) as days")
-    )
-    return weeks.withColumns({name: F.array_compact(name) for name in measures}).selectExpr(
-        key,
-        "date",
-        *(f"{total(name)} as {name}" for name in sums),
-        *(f"try_divide({total(name)}, size({name})) as {name}" for name in means),
-        "days",
-    )
+def _revised_weeks(rows: DataFrame, path: str, spec: TableSpec, *latest: Column) -> DataFrame:
+    """Merge dated rows into a table of days, and return all its days in the weeks that they touch.
+
+    ``latest`` are the aggregates that reduce several versions of a day to the one that counts.
+    """
+    table, place = Table(rows.sparkSession, path, spec), spec.key[0]
+    arrived = materialize(rows.withColumn("week", _WEEK.label("date")).groupBy(*spec.key).agg(*latest), "arrived")
+    earlier = table.read_around(arrived).join(arrived, [place, "week"], "left_semi")
+    return table.upsert(earlier.unionByName(arrived).groupBy(*spec.key).agg(*latest)).withColumn("days", F.lit(1))

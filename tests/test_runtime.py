@@ -12,13 +12,14 @@ from episeries.runtime.workspace import work_folder
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """A stand-in for a session on a cluster, made up for the tests."""
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     folders = {work_folder(session, "step") for _ in range(2)}
-    assert [folder.startswith("hdfs:///shared/step-") for folder in folders] == [True, True]
+    assert [folder.startswith("hdfs:///shared/app-1/step-") for folder in folders] == [True, True]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from episeries.queries import streams_sql
 from episeries.sources.tables import stream_table
@@ -15,7 +18,7 @@ from episeries.store.schemas import WEEKLY_CASES
 from episeries.store.table import Table, read_stored
 from episeries.streaming import kpis, observations, weekly
 from tests.awkward_tables import TABLES
-from tests.support import assert_matches_sql, frame, hour, rows_on_disk, week, write_table
+from tests.support import assert_matches_sql, assert_rows, frame, hour, rows_on_disk, week, write_table
 
 PIECES = 3
 
@@ -94,3 +97,34 @@ def test_a_late_micro_batch_writes_far_fewer_rows_than_a_year_has(spark, tmp_pat
     weekly.refresh_from_notifications(arriving, known, output).awaitTermination()
     assert read_stored(spark, output).groupBy().sum("cases").first()[0] == len(a_year) + 8
     assert rows_on_disk(Path(output)) - len(a_year) < len(a_year) / 100
+
+
+def test_a_year_late_revision_lands_after_a_restart_without_any_stream_state(spark, tmp_path, output):
+    def deliver(name: str, reports: list[tuple]) -> None:
+        rows = [(row_id, name, str(date), place, *[None] * 5, cases) for row_id, date, place, cases in reports]
+        write_table(tmp_path / "case_reports.parquet" / f"{name}.parquet", "case_reports", rows)
+        query = weekly.refresh_from_reports(stream_table(spark, str(tmp_path), "case_reports"), output)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+
+    days = [week(0) + dt.timedelta(days) for days in range(7 * 60)]
+    deliver("history", [(n, date, place, "1") for n, (date, place) in enumerate(product(days, ["Um", "Dois", "Três"]))])
+    before = rows_on_disk(Path(output)) + rows_on_disk(Path(output) / "days")
+    deliver("late", [(10_000, days[2], "TRES", "10"), (-1, days[3], "tres", "99")])
+    assert_rows(read_stored(spark, output).where("cases != 7 or days != 7"), [("tres", week(0), 16, 16, 7)])
+    assert rows_on_disk(Path(output)) + rows_on_disk(Path(output) / "days") - before == 1 + 7
+    assert not list(Path(output).glob("checkpoints/*/state"))
+
+
+def test_a_stop_between_the_sums_and_the_weekly_table_doubles_nothing(spark, tmp_path, output):
+    def drain(known: DataFrame) -> None:
+        arriving = stream_table(spark, str(tmp_path), "notifications")
+        weekly.refresh_from_notifications(arriving, known, output).awaitTermination()
+
+    rows, known = [("3100001", "2024-01-02", "9", None, hour(0))], frame("cities", [(1, "Um", "um", "3100001")])
+    write_table(tmp_path / "notifications.parquet" / "first.parquet", "notifications", rows)
+    with pytest.raises(Exception, match="stopped"):
+        drain(known.withColumn("id", F.expr("bigint(raise_error('stopped'))")))
+    assert not read_stored(spark, f"{output}/by_code").isEmpty()
+    drain(known)
+    assert_rows(read_stored(spark, output), [(1, week(0), 9, 9)])
