@@ -26,6 +26,7 @@ from episeries.plans import (
     raw_loads,
     raw_weeks,
     rebuild,
+    recover,
     refresh,
     restore,
     retrain,
@@ -40,7 +41,9 @@ from episeries.queries.loads import store_contents
 from episeries.queries.model_inputs import station_features
 from episeries.runtime.workspace import materialize
 from episeries.session import build_session
+from episeries.sources.alert_tree import read_alert_tree
 from episeries.sources.csv_files import Dialect
+from episeries.sources.header_csv import scan_csv
 from episeries.sources.landing import find_case_files, find_weather_files, read_tagged_files
 from episeries.sources.tables import read_table, stream_table
 from episeries.store.migration import migrate
@@ -121,6 +124,39 @@ def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return rebuild.surveillance_snapshot(spark, args.paths, args.table, args.weeks, args.dialect)
 
 
+@command(
+    "scan",
+    PATHS,
+    DELIMITER,
+    argument("--columns", "headers of the wanted columns", nargs="+", required=True),
+    argument("--date-header", "header of the date column", default="date"),
+)
+def scan(spark: SparkSession, args: Namespace) -> JobResult:
+    """Read chosen columns of every record of large CSV files, whatever their line ends."""
+    rows, skipped = scan_csv(spark, args.paths, args.columns, args.date_header, args.dialect)
+    return JobResult(rows, {"skipped_files": skipped})
+
+
+@command(
+    "scan-alerts",
+    argument("root", "folder of geocode=/disease=/year= folders"),
+    argument("--geocodes", "read only these places", nargs="+"),
+    argument("--diseases", "read only these diseases", nargs="+"),
+    argument("--years", "read only these years", type=int, nargs=2, metavar=("FIRST", "LAST")),
+)
+def scan_alerts(spark: SparkSession, args: Namespace) -> JobResult:
+    """Stack a tree of alert files into typed weekly rows."""
+    years = args.years and range(args.years[0], args.years[1] + 1)
+    rows, skipped = read_alert_tree(spark, args.root, args.geocodes, args.diseases, years)
+    return JobResult(rows, {"skipped_files": skipped})
+
+
+@command("resolve-paths", STORE, PATHS)
+def resolve_paths(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell which weather files some files and folders select, and which paths are ignored or absent."""
+    return backfill.account_for_weather_paths(args.paths, _stored(spark, args, "cities"))
+
+
 @command("backfill-cases", TABLE, PATHS)
 def backfill_cases(spark: SparkSession, args: Namespace) -> JobResult:
     """Upsert case files of any layout; in folders they are found by name."""
@@ -155,6 +191,13 @@ def refresh_store(spark: SparkSession, args: Namespace) -> JobResult:
     return refresh.refresh_store(args.store, responses, args.paths, _start(args), end, args.slugs, args.dialect)
 
 
+@command("weekly-run", STORE, DATA_DIR, PATHS, START, DELIMITER, argument("--model", "a saved twelve-week model"))
+def weekly_run(spark: SparkSession, args: Namespace) -> JobResult:
+    """Refresh the store, rebuild its features, and log a forecast for every city, by its last count where needed."""
+    inputs = read_table(spark, args.data_dir, "api_responses"), args.paths
+    return refresh.refresh_to_forecasts(args.store, *inputs, args.model, args.run_at, _start(args), args.dialect)
+
+
 @command("ingest-coded", STORE, PATHS, START, SLUGS, DELIMITER)
 def ingest_coded(spark: SparkSession, args: Namespace) -> JobResult:
     """Upsert a large case extract keyed by municipality code."""
@@ -191,6 +234,17 @@ def restore_raw_cases(spark: SparkSession, args: Namespace) -> JobResult:
     return restore.restore_raw_cases(spark, args.store, args.paths)
 
 
+@command(
+    "recover",
+    STORE,
+    argument("--alerts", "root of a tree of alert files"),
+    argument("--backups", "time-stamped CSV backups", nargs="+", default=[]),
+)
+def recover_case_series(spark: SparkSession, args: Namespace) -> JobResult:
+    """Load alert files into the raw cases, fill their gaps from backups, and bring the weekly sums up to date."""
+    return recover.recover_case_series(spark, args.store, args.run_at, args.alerts, args.backups)
+
+
 @command("roll-up", STORE, argument("--until", "read only rows ingested before this time, in UTC", type=_instant))
 def roll_up_raw_cases(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the weekly sums of the raw cases up to date."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ SPACE = r"\p{IsWhite_Space}"
 # The characters of that class. Python also takes four control characters for white space.
 _SPACE_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 
+# The code points of Latin-1 with Latin Extended-A, and those of the combining accents.
+_LATIN_BLOCKS = (range(0x180), range(0x300, 0x370))
+
 # Libraries that ship with Spark. It has no normalisation function of its own, and its lower() and initcap()
 # first tabulate all of Unicode, which holds up every new executor for several seconds.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
@@ -36,41 +42,71 @@ def whole_cell(text: Column | str, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text).when(text.rlike(padded), trim(text))
 
 
+def percent_decoded(text: Column | str) -> Column:
+    """The text with its ``%HH`` escapes decoded, or as it is if they are no valid ones."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def lower_case(text: Column | str) -> Column:
     """The text in lower case, whatever the executor's locale."""
-    return _keeping_null(text, _java(_STRINGS, "toRootLowerCase", _or_empty(text)))
+    return _LOWER.or_else(text, _java(_STRINGS, "toRootLowerCase", text))
 
 
 def strip_accents(text: Column | str) -> Column:
     """The compatibility decomposition (NFKD) of the text without its combining marks."""
-    return _keeping_null(text, _unaccented(text))
+    return _UNACCENTED.or_else(text, _unaccented(text))
 
 
 def fold(text: Column | str) -> Column:
     """The text without accents and in lower case."""
-    return _keeping_null(text, _java(_STRINGS, "toRootLowerCase", _unaccented(text)))
+    return _FOLDED.or_else(text, _java(_STRINGS, "toRootLowerCase", _unaccented(text)))
 
 
 def title_case(text: Column | str) -> Column:
     """Compose accents (NFC) and capitalise every run of letters, also after a hyphen, apostrophe or digit."""
-    lowered = _java(_STRINGS, "toRootLowerCase", _java(_NORMALIZER, "compose", _or_empty(text), F.lit(False)))
+    lowered = _java(_STRINGS, "toRootLowerCase", _java(_NORMALIZER, "compose", text, F.lit(False)))
     # A word is capitalised only after a space, so each run borrows one for the call.
-    capitalised = _java(_WORDS, "capitalize", F.regexp_replace(lowered, r"\p{L}+", " $0"))
-    return _keeping_null(text, F.regexp_replace(capitalised, r" (?=\p{L})", ""))
+    spaced = _java(_WORDS, "capitalize", F.regexp_replace(lowered, r"\p{L}+", " $0"))
+    runs = F.split(_LOWER.apply(text), r"(?<!\p{L})(?=\p{L})")
+    by_table = F.transform(runs, lambda run: F.overlay(run, _CAPITAL.apply(F.substring(run, 1, 1)), 1))
+    is_unusual = F.rlike(text, F.lit(rf"{_LOWER.beyond}|\p{{M}}"))
+    return F.when(is_unusual, F.regexp_replace(spaced, r" (?=\p{L})", "")).otherwise(F.array_join(by_table, ""))
 
 
-def _unaccented(text: Column | str) -> Column:
-    return F.regexp_replace(_java(_NORMALIZER, "decompose", _or_empty(text), F.lit(True)), r"\p{M}+", "")
+class _LatinTable:
+    """A conversion tabulated for the Latin letters and accents that it turns into one character or none.
 
+    Ordinary names are converted by compiled code. Only a text with a character ``beyond`` the table, which is a
+    pattern, needs the general way by reflection.
+    """
 
-def _java(owner: str, method: str, *arguments: Column) -> Column:
-    """A call of a static method. It knows nothing of SQL nulls, hence the two helpers below."""
-    return F.java_method(F.lit(owner), F.lit(method), *arguments)
+    def __init__(self, convert: Callable[[str], str]) -> None:
+        results = {character: convert(character) for block in _LATIN_BLOCKS for character in map(chr, block)}
+        # Those that vanish come last, where translate() has nothing to put in their place.
+        changed = sorted((c for c, new in results.items() if new != c and len(new) < 2), key=lambda c: not results[c])
+        self._old, self._new = "".join(changed), "".join(map(results.get, changed))
+        blocks = "".join(rf"\x{{{block[0]:x}}}-\x{{{block[-1]:x}}}" for block in _LATIN_BLOCKS)
+        self.beyond = f"[[^{blocks}]{''.join(c for c, new in results.items() if len(new) > 1)}]"
+
+    def apply(self, text: Column | str) -> Column:
+        return F.translate(text, self._old, self._new)
 
+    def or_else(self, text: Column | str, general: Column) -> Column:
+        return F.when(F.rlike(text, F.lit(self.beyond)), general).otherwise(self.apply(text))
 
-def _or_empty(text: Column | str) -> Column:
-    return F.concat_ws("", text)
 
+def _without_marks(character: str) -> str:
+    return "".join(part for part in unicodedata.normalize("NFKD", character) if unicodedata.category(part)[0] != "M")
 
-def _keeping_null(text: Column | str, result: Column) -> Column:
-    return F.when(F.isnotnull(text), result)
+
+_LOWER, _CAPITAL, _UNACCENTED = _LatinTable(str.lower), _LatinTable(str.title), _LatinTable(_without_marks)
+_FOLDED = _LatinTable(lambda character: _without_marks(character).lower())
+
+
+def _unaccented(text: Column | str) -> Column:
+    return F.regexp_replace(_java(_NORMALIZER, "decompose", text, F.lit(True)), r"\p{M}+", "")
+
+
+def _java(owner: str, method: str, *arguments: Column | str) -> Column:
+    """A call of a static method, which must not be given a null."""
+    return F.java_method(F.lit(owner), F.lit(method), *arguments)

@@ -5,7 +5,7 @@ The jobs compute whole weeks from their files and replace what is stored, so a r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +17,32 @@ from episeries.operators.merge import collapse_updates
 from episeries.operators.rollup import WEATHER_MEASURES, roll_up_spellings
 from episeries.plans.publish import store_feature_table
 from episeries.plans.result import JobResult, finish, table_size, write_reports
+from episeries.runtime.workspace import materialize
 from episeries.sources import case_files, weather_files
-from episeries.sources.landing import ABSENT, read_files
+from episeries.sources.delimited import explode_cells, open_csv
+from episeries.sources.landing import find_weather_files, resolve_paths
+from episeries.sources.listing import ABSENT, Paths
 from episeries.store.schemas import PLACE_CASES, PLACE_WEATHER
 from episeries.store.table import Table
 
 
-def gather_files(spark: SparkSession, paths: Sequence[str], find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The CSV files among ``paths`` whatever their names, what ``find`` picks in the folders, and the absent paths."""
-    named = [path for path in paths if path.lower().endswith(".csv")]
-    given, listed = read_files(spark, named), read_files(spark, [path for path in paths if path not in named])
-    return union_all([given, find(listed), listed.where(F.col("problem") == ABSENT)]).dropDuplicates(["path"])
+def gather_files(spark: SparkSession, paths: Paths, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The files among ``paths`` whatever their names, what ``find`` picks in the folders, and the absent paths."""
+    return materialize(resolve_paths(spark, paths, find).where("status != 'ignored'").drop("status"), "files")
+
+
+def account_for_weather_paths(paths: Paths, cities: DataFrame) -> DataFrame:
+    """What a weather backfill makes of literal paths, with folders taken without their subfolders.
+
+    A row per file and per absent path, with the ``status`` and ``mentions`` of ``resolve_paths``, ``size_bytes``,
+    and for a selected file its number of ``data_rows``. Each is read once, however often it is mentioned.
+    """
+    resolved = resolve_paths(cities.sparkSession, paths, lambda files: find_weather_files(files, cities), exact=True)
+    resolved = materialize(resolved, "files")
+    counts = explode_cells(open_csv(resolved.where("status = 'selected'")), "location").groupBy("location").count()
+    data_rows = "if(status = 'selected', coalesce(count, 0), null) as data_rows"
+    counted = resolved.join(counts, "location", "left")
+    return counted.selectExpr("path", "status", "mentions", "size as size_bytes", data_rows)
 
 
 def backfill_cases(files: DataFrame, table_path: str) -> JobResult:

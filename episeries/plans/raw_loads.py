@@ -25,23 +25,29 @@ ALERT_SOURCE = "SINAN"
 
 
 def ingest_disease_alerts(responses: DataFrame, cities: DataFrame, store_path: str, run_at: dt.datetime) -> JobResult:
-    """Back up the pivoted alert responses as CSV and add their new weeks to the store's raw case table.
+    """``insert_alerts`` for the newest successful responses of the years that a run covers."""
+    return insert_alerts(alert_lines(responses, alert_years(run_at)), cities, store_path, run_at)
+
+
+def insert_alerts(lines: DataFrame, cities: DataFrame, store_path: str, run_at: dt.datetime) -> JobResult:
+    """Back up the pivot of some alert lines as CSV and add its new weeks to the store's raw case table.
 
     The output is that table with its sources named. Reports ``summary``, ``unknown_places`` and ``inserted``.
-    If no response has a line, nothing at all is written.
+    Without any line, nothing at all is written.
     """
-    spark = responses.sparkSession
+    spark = lines.sparkSession
     raw, sources = open_table(spark, store_path, "raw_cases"), open_table(spark, store_path, "sources")
-    extract, reports = materialize(pivot_diseases(alert_lines(responses, alert_years(run_at))), "alerts"), {}
+    extract, reports = materialize(pivot_diseases(lines), "alerts"), {}
     if not extract.isEmpty():
         extract.write.csv(f"{store_path}/backups/alerts_{run_at:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}", header=True)
         stamps = {"source_id": F.lit(_source_id(sources, raw, ALERT_SOURCE)), "ingested_at": F.lit(run_at)}
         inserted = raw.insert_absent(alerts_by_city(extract, cities).withColumns(stamps))
+        unknown = attach_cities(extract, cities, "geocode", "left_anti")
         reports = write_reports(
             spark,
             raw.path,
             summary=summarize(extract, "geocode", ALERT_DISEASES),
-            unknown_places=attach_cities(extract, cities, "geocode", "left_anti"),
+            unknown_places=unknown.withColumn("reason", F.lit("unknown_geocode")),
             inserted=inserted.agg(F.count("*").alias("row_count")),
         )
     named = join_lookup(raw.read(), sources.read().selectExpr("id as source_id", "name as source"), "source_id")

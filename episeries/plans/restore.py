@@ -56,7 +56,7 @@ def restore_raw_cases(spark: SparkSession, store_path: str, backups: Sequence[st
 
 def _read_backup(spark: SparkSession, path: str) -> DataFrame:
     columns = {name: [name] for name in ("date", *_OPTIONAL)}
-    cells = read_header_csv(spark, [path], columns, optional=_OPTIONAL, ordered=True)
+    cells = read_header_csv(spark, [path], columns, optional=_OPTIONAL, ordered=True).rows
     typed = cells.withColumns({name: parse_truncated(name) for name in (*COUNTS, "chikungunya")})
     return typed.withColumns(
         {

@@ -41,20 +41,21 @@ group by all
 
 ALERT_LINES = rf"""
 with newest as (
-    select {padded("geocode")} as code, disease, regexp_split_to_array(body, '\r?\n') as lines
+    select {padded("geocode")} as code, disease, year, regexp_split_to_array(body, '\r?\n') as lines
     from api_responses
     where service = 'alerts' and status = 200 and year between 2020 and 2025 and code is not null
       and disease in ('dengue', 'zika', 'chikungunya')
     qualify row_number() over (partition by code, disease, year order by response_id desc) = 1
 ), split as (
-    select code, disease, string_split(lines[1], ',') as header, string_split(unnest(lines[2:]), ',') as cells
+    select code, disease, year, string_split(lines[1], ',') as header, string_split(unnest(lines[2:]), ',') as cells
     from newest
 ), named as (
-    select code, disease, cells[list_position(header, 'data_iniSE')] as date_cell,
+    select code, disease, year, cells[list_position(header, 'data_iniSE')] as date_cell,
            cells[list_position(header, 'SE')] as week_cell, {count("cells[list_position(header, 'casos')]")} as cases
     from split where list_has_all(header, ['data_iniSE', 'SE', 'casos'])
 )
-select code as geocode, disease, {day("date_cell")} as date, try_cast({trimmed("week_cell")} as bigint) as se, cases
+select code as geocode, disease, year, {day("date_cell")} as date,
+       try_cast({trimmed("week_cell")} as bigint) as se, cases
 from named where date is not null and regexp_full_match({trimmed("week_cell")}, '[+-]?[0-9]+')
 """
 

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from typing import Any, NamedTuple
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -36,6 +36,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if not is_hidden(name))
 
+    def matching(self, pattern: str) -> Iterator[tuple[str, int | None, int]]:
+        """The path without scheme, size (None for a folder) and millisecond of last change of each match."""
+        for entry in self._fs.globStatus(self._to_hadoop(self.path_of(pattern))) or ():
+            size = None if entry.isDirectory() else entry.getLen()
+            yield entry.getPath().toUri().getPath(), size, entry.getModificationTime()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_hadoop(self.path_of(name)))
 
@@ -64,32 +70,6 @@ class Folder:
         self.create(name, json.dumps(value, indent=indent, ensure_ascii=False).encode())
 
 
-class ListedFile(NamedTuple):
-    """A file's plain ``path``, its percent-encoded ``location``, and whether it or a folder above it is hidden."""
-
-    path: str
-    location: str
-    size: int
-    modified_millis: int
-    hidden: bool
-
-
-def list_files(spark: SparkSession, pattern: str) -> Iterator[ListedFile]:
-    """The files that a pattern matches and all below the folders that it does, empty and hidden ones included."""
-    root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    waiting = [(entry, False) for entry in system.globStatus(root) or ()]
-    while waiting:
-        entry, below_hidden = waiting.pop()
-        path = entry.getPath()
-        hidden = below_hidden or is_hidden(path.getName())
-        if entry.isDirectory():
-            waiting += [(child, hidden) for child in system.listStatus(path)]
-        else:
-            location = path.toUri().toString().replace(":///", ":/")
-            yield ListedFile(path.toString(), location, entry.getLen(), entry.getModificationTime(), hidden)
-
-
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file of this name without a word."""
     return name.startswith((".", "_")) and name not in (".", "..")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -42,3 +43,15 @@ def spread(documents: DataFrame) -> DataFrame:
 def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by keys without letting Spark merge small partitions, for work that is not in proportion to bytes."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shared_out(work: DataFrame, *keys: str) -> DataFrame:
+    """Deal out short rows that each stand for much work, such as a folder or a byte range, to all cores at least."""
+    spark = work.sparkSession
+    return work.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)
+
+
+def split_bytes(spark: SparkSession, size: Column) -> Column:
+    """The length of a file's splits: a share for every core, but at most ``spark.sql.files.maxPartitionBytes``."""
+    share = F.greatest(F.ceil(size / spark.sparkContext.defaultParallelism), F.lit(_SMALLEST_SPLIT_BYTES))
+    return F.least(share, F.lit(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))

@@ -1 +1,8 @@
 """Readers that turn landed files and service responses into typed rows."""
+
+from pyspark import cloudpickle
+
+from episeries.sources import file_tasks
+
+# Sent along with each task, this module spares a cluster from having the package installed on its workers.
+cloudpickle.register_pickle_by_value(file_tasks)

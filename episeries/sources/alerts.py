@@ -23,27 +23,44 @@ def alert_attempts(responses: DataFrame) -> DataFrame:
     return alerts.withColumn("geocode", padded_code("geocode")).dropna(subset="geocode")
 
 
-def alert_lines(responses: DataFrame, years: range) -> DataFrame:
-    """The lines of each request's newest successful response: ``geocode``, ``disease``, ``date``, ``se``, ``cases``."""
+def newest_answers(responses: DataFrame, years: range) -> DataFrame:
+    """The ``body`` of the newest successful response for each ``geocode``, ``disease`` and ``year``."""
     requested = F.col("disease").isin(*ALERT_DISEASES) & F.col("year").between(years[0], years[-1])
     answers = alert_attempts(responses.where("status = 200").where(requested))
-    newest = answers.groupBy(*ALERT_REQUEST).agg(F.max_by("body", "response_id").alias("body"))
-    # A place now has one body per disease and year at most. Bringing those together while they are still
+    return answers.groupBy(*ALERT_REQUEST).agg(F.max_by("body", "response_id").alias("body"))
+
+
+def alert_lines(responses: DataFrame, years: range) -> DataFrame:
+    """The lines of each request's newest successful response: ``geocode``, ``disease``, ``date``, ``se``, ``cases``."""
+    # A place has one body per disease and year at most. Bringing those together while they are still
     # compact text saves the pivot from shuffling their lines.
-    by_place = spread_by(newest, "geocode")
+    return typed_lines(open_alerts(spread_by(newest_answers(responses, years), "geocode")), "geocode", "disease")
+
 
+def open_alerts(answers: DataFrame) -> DataFrame:
+    """Cut each ``body`` into records and find its columns. ``reason`` is null unless it has no line to give."""
     comma = F.lit(",")
-    lined = by_place.withColumns({"delimiter": comma, "lines": F.array_remove(split_records(F.col("body"), comma), "")})
+    lined = answers.withColumns({"delimiter": comma, "lines": split_records(F.col("body"), comma)})
     indexes = {f"{name}_at": index_of(header, "header") for name, header in ALERT_HEADERS.items()}
     opened = with_computed(
         lined.withColumn("header", split_cells(F.get("lines", 0), comma)),
         records=F.expr("slice(lines, 2, size(lines))"),
         **indexes,
     )
-    lines = explode_cells(opened.dropna(subset=list(indexes)), "geocode", "disease", *indexes)
+    reason = (
+        f"case when header is null then 'empty_file' when {' + '.join(indexes)} is null then 'missing_columns' "
+        "when size(records) = 0 then 'header_only' end"
+    )
+    return opened.withColumn("reason", F.expr(reason))
+
+
+def typed_lines(opened: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns, ``date``, ``se`` and ``cases`` of the lines that have a date and a week number."""
+    indexes = [f"{name}_at" for name in ALERT_HEADERS]
+    lines = explode_cells(opened.dropna(subset=indexes), *carried, *indexes)
     dated = with_computed(lines, date=parse_date(F.get("cells", "date_at")), se=parse_integer(F.get("cells", "se_at")))
     cases = parse_count(F.get("cells", "cases_at")).alias("cases")
-    return dated.dropna(subset=["date", "se"]).select("geocode", "disease", "date", "se", cases)
+    return dated.dropna(subset=["date", "se"]).select(*carried, "date", "se", cases)
 
 
 def pivot_diseases(lines: DataFrame) -> DataFrame:

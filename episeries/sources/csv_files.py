@@ -1,110 +1,79 @@
-"""CSV files on a file system, which Spark's CSV source reads in splits once their dialects are known."""
+"""Reading real CSV files in splits, even where their cells span lines (after Ge et al., 2019).
+
+Whether a line starts a record depends on every quote before it. So each split is first surveyed for the state that it
+would leave under either state of entry, and a scan over those few numbers per file tells every split its true one.
+A task then reads just the records that start in its range. No line is shuffled, and no file name leaves the executors.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+import codecs
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from episeries.runtime.files import escape_glob
-
-DELIMITERS = (",", ";")
+from episeries.runtime.sizing import shared_out, split_bytes
+from episeries.sources import file_tasks
 
-# How many of a file's first lines are kept to learn its dialect from.
-_FIRST_LINES = 1000
-
-# Patterns for one line, written for semicolons. A quote counts only at the start of a cell.
-_INSIDE = r'(?:[^"]++|"")*+'
-_CLOSED_CELLS = rf'(?:(?:"{_INSIDE}"|(?!"))[^;]*+;)*+'
-_OPENS = rf'\A{_CLOSED_CELLS}"{_INSIDE}\z'
-_STAYS_OPEN = rf'\A{_INSIDE}(?:";{_CLOSED_CELLS}"{_INSIDE})?\z'
-_CLOSES_BADLY = rf'\A{_INSIDE}"(?!;|\z)'
+_SURVEY = "is_utf8 boolean, exits array<array<tinyint>>"
+_OPENED = (
+    "encoding string, delimiter string, multiline boolean, unclosed string, first string, body bigint, "
+    "ranges array<struct<start: bigint, stop: bigint, inside: boolean>>"
+)
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How CSV files are written. Files with ``multiline`` cells cannot be split: each is read by one task."""
+    """How CSV files are written. Unless they may have ``multiline`` cells, each line is a record."""
 
     delimiter: str = ","
     encoding: str = "UTF-8"
     multiline: bool = False
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"sep": self.delimiter, "encoding": self.encoding, "multiLine": self.multiline}
-        return spark.read.options(header=True, escape='"', recursiveFileLookup=True, **options)
-
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter.isalnum():
+            raise ValueError(f"A delimiter is a single sign, not {self.delimiter!r}.")
+        if self.multiline and self.delimiter not in file_tasks.DELIMITERS:
+            raise ValueError("Only cells between commas or semicolons can span lines.")
 
-def scanned_location() -> Column:
-    """The percent-encoded address of the file that a scanned row comes from, spelled as a listing spells it."""
-    return F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/")).alias("location")
 
+def in_tasks(
+    rows: DataFrame, step: Callable[[file_tasks.Row], Iterable[file_tasks.Row]], kept: Sequence[str], added: str
+) -> DataFrame:
+    """Run a function of ``file_tasks`` on every row. What it yields are the ``added`` columns, given as DDL."""
+    new = StructType.fromDDL(added)
+    kernel = partial(file_tasks.expand_rows, step=step, kept=list(kept), added=to_arrow_schema(new))
+    return rows.mapInArrow(kernel, StructType([*(rows.schema[name] for name in kept), *new]))
 
-def path_to_read(location: str) -> str:
-    return escape_glob(unquote(location))
 
+def survey_files(files: DataFrame, dialect: Dialect | None = None, by_header: bool = False) -> DataFrame:
+    """Add to listed files their dialect, their ``first`` record (null if unreadable) and the ``ranges`` to read.
 
-def place_in_file() -> Column:
-    """A value that orders the scanned rows of one file."""
-    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-
-
-def profile_files(spark: SparkSession, paths: Sequence[str], skip_unreadable: bool = False) -> DataFrame:
-    """Go over all lines in splits, and describe each file that has any by its ``location``.
-
-    ``start`` has the bytes of its first lines, ``latin`` says that it is not valid UTF-8, and ``open_under`` lists
-    the delimiters under which one of its lines would end inside a quoted cell.
-    """
-    options = dict.fromkeys(("ignoreCorruptFiles", "ignoreMissingFiles"), skip_unreadable)
-    opens = (F.when(_matches(_OPENS, delimiter), delimiter) for delimiter in DELIMITERS)
-    lines = spark.read.options(recursiveFileLookup=True, **options).text(list(paths))
-    marked = lines.select(
-        scanned_location(),
-        F.when(F.col("_metadata.file_block_start") == 0, F.col("value")).alias("early"),
-        F.monotonically_increasing_id().alias("row"),
-        (~F.is_valid_utf8("value")).alias("latin"),
-        F.when(F.col("value").contains('"'), F.concat_ws("", *opens)).otherwise("").alias("opens"),
-    )
-    # Each task passes on only the first lines of every kind, so no file weighs on the aggregate.
-    kind = Window.partitionBy("location", F.isnull("early"), "latin", "opens").orderBy("row")
-    telling = marked.where("early is not null or latin or opens != ''").withColumn("rank", F.row_number().over(kind))
-    return (
-        telling.where(F.col("rank") <= _FIRST_LINES)
-        .groupBy("location")
-        .agg(
-            F.expr("binary(concat_ws('\\n', sort_array(collect_list(struct(row, early))).early)) as start"),
-            F.bool_or("latin").alias("latin"),
-            F.concat_ws("", F.collect_set("opens")).alias("open_under"),
-        )
-    )
-
-
-def unclosed_quotes(spark: SparkSession, paths: Sequence[str], delimiter: str) -> DataFrame:
-    """The ``location`` and ``line`` of each quoted cell that never ends, or that a later cell's quote would end.
-
-    Only the lines with a quote are looked at. Each either sets whether a cell is open after it, or leaves or
-    swaps that, so running totals tell the state before every line.
+    The delimiter is sniffed from the start of a file, or ``by_header`` from its first line that is not empty. A stated
+    ``dialect`` without multi-line cells saves the pass over the files.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(list(paths))
-    quoted = lines.select(
-        scanned_location(),
-        place_in_file().alias("place"),
-        "value",
-        _matches(_OPENS, delimiter).cast("int").alias("if_closed"),
-        _matches(_STAYS_OPEN, delimiter).cast("int").alias("if_open"),
-    ).where(F.col("value").contains('"'))
-    in_order = "over (partition by location order by place)"
-    last_set = f"last(if(if_closed = if_open, if_closed + swaps, null), true) {in_order}"
-    traced = (
-        quoted.withColumn("swaps", F.expr(f"count_if(if_closed > if_open) {in_order}"))
-        .withColumn("leaves_open", F.expr(f"(coalesce({last_set}, 0) + swaps) % 2 = 1"))
-        .withColumn("closes_badly", _matches(_CLOSES_BADLY, delimiter))
-        .withColumn("ends_badly", F.expr(f"lead(closes_badly, 1, true) {in_order}"))
-    )
-    return traced.where("leaves_open and ends_badly").select("location", F.make_valid_utf8("value").alias("line"))
-
-
-def _matches(pattern: str, delimiter: str) -> Column:
-    return F.col("value").rlike(pattern.replace(";", delimiter))
+    longest = F.when(F.col("location").rlike(file_tasks.COMPRESSED), F.col("size"))
+    stepped = files.withColumn("step", F.greatest(longest, split_bytes(files.sparkSession, F.col("size"))))
+    starts = stepped.withColumn("start", F.expr("explode(sequence(0L, greatest(size - 1, 0), step))"))
+    splits = starts.withColumn("stop", F.expr("least(start + step, size)")).drop("step")
+    if not dialect or dialect.multiline:
+        splits = in_tasks(shared_out(splits), file_tasks.survey_split, splits.columns, _SURVEY)
+    in_order = F.sort_array(F.collect_set(F.struct(*splits.columns[len(files.columns) :])))
+    surveyed = shared_out(splits, "location").groupBy(*files.columns).agg(in_order.alias("splits"))
+    stated = asdict(dialect) | {"encoding": codecs.lookup(dialect.encoding).name} if dialect else {}
+    return in_tasks(surveyed, partial(file_tasks.open_file, by_header=by_header, stated=stated), files.columns, _OPENED)
+
+
+def read_blocks(surveyed: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The data records of surveyed files as blocks of ``text``, in order for each split, which has its ``start``."""
+    kept = list(dict.fromkeys([*carried, "delimiter", "multiline", "start"]))
+    splits = surveyed.select("*", F.inline("ranges"))
+    needed = {*kept, "location", "fetched", "encoding", "body", "stop", "inside"}
+    splits = shared_out(splits.select(*(name for name in splits.columns if name in needed)))
+    blocks = in_tasks(splits, file_tasks.read_split, kept, "content binary")
+    return blocks.select(*kept, F.col("content").cast("string").alias("text"))

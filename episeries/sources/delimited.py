@@ -1,13 +1,12 @@
 """CSV files of which each may have its own encoding, delimiter and header.
 
-Listed files are profiled, grouped by dialect, and read in splits by Spark's CSV source. That source cannot read
-text that is held in a column, as packed files and service responses are; for those, expressions take the dialect
-from the row and cut the text in one pass. Both kinds are *opened* into a row per file and then give the same lines.
+Expressions take the dialect from the row and cut text into records and cells. That text is a packed file, a service
+response, or a block of whole records that a task has read from a real file, so one rule serves them all. Files of
+both kinds are first *opened* into a row each.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,19 +16,17 @@ from pyspark.sql import functions as F
 from episeries.functions.dates import day_first_vote
 from episeries.functions.numbers import decimal_point
 from episeries.functions.text import trim
-from episeries.operators.columns import local_rows, union_all, with_computed
-from episeries.operators.joins import join_stored
+from episeries.operators.columns import with_computed
 from episeries.runtime.workspace import materialize
-from episeries.sources.csv_files import Dialect, path_to_read, profile_files, scanned_location, unclosed_quotes
+from episeries.sources.csv_files import Dialect, read_blocks, survey_files
+from episeries.sources.file_tasks import SNIFFED_CHARACTERS, WELL_QUOTED
 from episeries.sources.landing import unreadable_without
 
-SNIFFED_CHARACTERS = 4096
-
 # Patterns for text with quotes, written for semicolons. A quote counts only at the start of a cell.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:;{_CELL})*+)(?:\r?\n|\z)"
-_FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 class LineSum(NamedTuple):
@@ -39,16 +36,22 @@ class LineSum(NamedTuple):
     matters: Column
 
 
-def split_records(text: Column, delimiter: Column) -> Column:
-    """The records of a text, empty ones included. Line ends inside quoted cells do not end a record."""
+def split_records(text: Column, delimiter: Column, multiline: Column | None = None) -> Column:
+    """The records of a text that are not empty.
+
+    Line ends inside quoted cells do not end a record if ``multiline`` holds, by default if no quote is left open.
+    """
+    if multiline is None:
+        multiline = F.rlike(text, _with_delimiter(rf"\A{WELL_QUOTED}\z", delimiter))
     quoted = F.regexp_extract_all(text, _with_delimiter(_RECORD, delimiter), 1)
-    return F.when(text.contains('"'), quoted).otherwise(F.split(text, r"\r?\n"))
+    return F.array_remove(F.when(text.contains('"') & multiline, quoted).otherwise(F.split(text, r"\r?\n")), "")
 
 
 def split_cells(record: Column, delimiter: Column) -> Column:
     """The unquoted cells of a record."""
     written = F.regexp_extract_all(F.concat(delimiter, record), _with_delimiter(f";({_CELL})", delimiter), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, delimiter))
+    plain = F.split(record, _with_delimiter(";", delimiter))
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
 
 
 def sniff_delimiter(text: Column | str) -> Column:
@@ -61,20 +64,31 @@ def sniff_delimiter(text: Column | str) -> Column:
 def open_csv(files: DataFrame) -> DataFrame:
     """Add each file's ``encoding``, ``delimiter`` and ``header``. A packed file's ``content`` becomes its ``records``.
 
-    A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1. A listed
-    file with a quoted cell that never ends is read line by line; in a packed file that cell runs to the next quote.
+    A file is UTF-8, with or without a byte-order mark, unless it is not valid as such: then it is Latin-1. Lines end
+    in LF or CRLF. A file with a quoted cell that never ends is read line by line, so that it loses no other line.
     """
-    if "content" in files.columns:
-        headed = _with_header(files, ~F.is_valid_utf8("content"))
-        lined = headed.withColumn("lines", F.array_remove(split_records(F.col("text"), F.col("delimiter")), ""))
-        return lined.withColumn("records", F.expr("slice(lines, 2, size(lines))")).drop("text", "lines")
-    readable = files.where("problem is null and size > 0").select("location").distinct().collect()
-    profiles = profile_files(files.sparkSession, [path_to_read(row.location) for row in readable], skip_unreadable=True)
-    started = files.join(profiles, "location", "left").withColumns(
-        {"problem": unreadable_without("start"), "content": F.coalesce("start", F.lit(b""))}
+    if "content" not in files.columns:
+        return open_listed(files)
+    decoded = files.withColumn("encoding", F.when(F.is_valid_utf8("content"), "utf-8").otherwise("latin-1")).withColumn(
+        "text",
+        F.expr(
+            "case when encoding = 'latin-1' then decode(content, 'ISO-8859-1') "
+            "when startswith(content, X'EFBBBF') then string(substring(content, 4)) else string(content) end"
+        ),
     )
-    headed = _with_header(started, F.col("latin")).withColumn("multiline", F.contains("open_under", "delimiter"))
-    return _by_line_if_unclosed(materialize(headed.drop("text", "start", "latin", "open_under"), "opened-files"))
+    text, delimiter = F.col("text"), F.col("delimiter")
+    sniffed = with_computed(decoded.drop("content"), text=text, delimiter=sniff_delimiter(text))
+    # A plain header is found on its own, so that a query of headers alone never splits the rest.
+    line = F.regexp_extract(text, _FIRST_LINE, 1)
+    first = F.when(line.contains('"'), F.get(split_records(text, delimiter), 0)).otherwise(line)
+    lined = _with_header(sniffed.withColumn("first", first)).withColumn("lines", split_records(text, delimiter))
+    return lined.withColumn("records", F.expr("slice(lines, 2, size(lines))")).drop("text", "lines")
+
+
+def open_listed(files: DataFrame, dialect: Dialect | None = None, by_header: bool = False) -> DataFrame:
+    """``open_csv`` for real files, with the options of ``survey_files``."""
+    surveyed = survey_files(files, dialect, by_header)
+    return materialize(_with_header(surveyed.withColumn("problem", unreadable_without("first"))), "opened-files")
 
 
 def explode_cells(documents: DataFrame, *carried: str) -> DataFrame:
@@ -82,9 +96,11 @@ def explode_cells(documents: DataFrame, *carried: str) -> DataFrame:
 
     Lines that are held in a column also get their ``line`` index.
     """
-    if "records" not in documents.columns:
-        return _scan_listed(documents, carried)
-    records = documents.select(*carried, "delimiter", F.posexplode("records").alias("line", "record"))
+    if "records" in documents.columns:
+        records = documents.select(*carried, "delimiter", F.posexplode("records").alias("line", "record"))
+    else:
+        record = F.explode(split_records(F.col("text"), F.col("delimiter"), F.col("multiline")))
+        records = read_blocks(documents, carried).select(*carried, "delimiter", record.alias("record"))
     return records.withColumn("cells", split_cells(F.col("record"), F.col("delimiter"))).drop("record")
 
 
@@ -133,56 +149,14 @@ def day_first_votes(date_index: str) -> LineSum:
     return LineSum(lambda cells: day_first_vote(F.get(cells, date_index)), has_slash)
 
 
-def _with_header(files: DataFrame, is_latin: Column) -> DataFrame:
-    """Replace ``content``, which is a file or its start, by ``encoding``, ``text``, ``delimiter`` and ``header``."""
-    decoded = files.withColumn("encoding", F.when(is_latin, "latin-1").otherwise("utf-8")).withColumn(
-        "text",
-        F.expr(
-            "case when encoding = 'latin-1' then decode(content, 'ISO-8859-1') "
-            "when startswith(content, X'EFBBBF') then string(substring(content, 4)) else string(content) end"
-        ),
-    )
-    text, delimiter, first = F.col("text"), F.col("delimiter"), F.col("first")
-    sniffed = with_computed(decoded.drop("content"), text=text, delimiter=sniff_delimiter(text))
-    # The header is found on its own, so that a query of headers alone never splits the rest.
-    headed = sniffed.withColumn(
-        "first", F.call_function("regexp_extract", text, _with_delimiter(_FIRST_RECORD, delimiter))
-    )
-    header = F.when(first == "", F.array()).otherwise(F.transform(split_cells(first, delimiter), trim))
-    return with_computed(headed, header=header).drop("first")
-
-
-def _by_line_if_unclosed(opened: DataFrame) -> DataFrame:
-    paths = defaultdict(list)
-    for location, delimiter in opened.where("multiline").select("location", "delimiter").collect():
-        paths[delimiter].append(path_to_read(location))
-    if not paths:
-        return opened
-    unclosed = union_all(unclosed_quotes(opened.sparkSession, files, delimiter) for delimiter, files in paths.items())
-    marked = opened.join(unclosed.groupBy("location").agg(F.min("line").alias("unclosed")), "location", "left")
-    return materialize(marked.withColumn("multiline", F.expr("multiline and unclosed is null")), "opened-files")
-
-
-def _scan_listed(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One scan per dialect, of which there are eight at most, joined with what is known of each file."""
-    spark, kept = documents.sparkSession, list(dict.fromkeys(["location", *carried, "delimiter"]))
-    traits = F.struct("delimiter", "encoding", "multiline", F.size("header").alias("width")).alias("traits")
-    files = materialize(documents.where(F.size("header") > 0).select(*kept, traits), "opened-files")
-    paths, widths = defaultdict(list), defaultdict(int)
-    for location, (delimiter, encoding, multiline, width) in files.select("location", "traits").collect():
-        dialect = Dialect(delimiter, "UTF-8" if encoding == "utf-8" else "ISO-8859-1", multiline)
-        paths[dialect].append(path_to_read(location))
-        widths[dialect] = max(widths[dialect], width)
-
-    scans = [local_rows(spark, "location string, cells array<string>")]
-    for dialect, width in widths.items():
-        lines = dialect.reader(spark).csv(paths[dialect], ", ".join(f"cell{index} string" for index in range(width)))
-        scans.append(lines.select(scanned_location(), F.array(*lines.columns).alias("cells")))
-    return join_stored(union_all(scans), files.select(*kept), "location").select(*carried, "delimiter", "cells")
+def _with_header(files: DataFrame) -> DataFrame:
+    """Replace each file's ``first`` record by its ``header``."""
+    names = F.transform(split_cells(F.col("first"), F.col("delimiter")), trim)
+    return with_computed(files, header=F.when(F.col("first") != "", names).otherwise(F.array())).drop("first")
 
 
 def _with_delimiter(pattern: str, delimiter: Column) -> Column:
-    return F.replace(F.lit(pattern), F.lit(";"), delimiter)
+    return F.replace(F.lit(pattern), F.lit(";"), F.concat(F.lit("\\"), delimiter))
 
 
 def _unquote(cell: Column) -> Column:

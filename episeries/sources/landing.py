@@ -6,51 +6,51 @@ are later read in splits. A *packed* table holds many small files, with their by
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episeries.functions.names import csv_stem, file_name
-from episeries.functions.text import lower_case
-from episeries.operators.columns import local_rows, union_all
+from episeries.functions.text import lower_case, percent_decoded
+from episeries.operators.columns import local_rows
 from episeries.operators.joins import join_lookup
-from episeries.runtime.files import Folder, list_files, path_exists, pattern_of
-from episeries.runtime.sizing import spread
-from episeries.sources.csv_files import path_to_read, scanned_location
+from episeries.runtime.files import Folder, path_exists, pattern_of
+from episeries.runtime.sizing import shared_out, spread
+from episeries.sources.csv_files import in_tasks
+from episeries.sources.file_tasks import read_whole
+from episeries.sources.listing import ABSENT, UNREADABLE, Paths, list_paths
 from episeries.sources.tables import SCHEMAS
 
-ABSENT = "absent_file"
-
-_LISTING = "path string, location string, size bigint, modified_millis bigint, hidden boolean"
-
 # What the names of case files and of weather files contain.
 CASE_FILE_NAME = r"(?i:sinan|caso|arbovirose)|\Areal_data\.csv\z"
 WEATHER_FILE_NAME = r"(?i:weather|inmet|meteo|clima|tempo)"
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], origin: str | None = None) -> DataFrame:
-    """List the given files and all files below the given folders, each once however often it is named.
+def read_files(spark: SparkSession, paths: Paths, exact: bool = False) -> DataFrame:
+    """List the given files and all files below the given folders as ``list_paths`` does, each once.
 
-    Every path is accounted for: one that does not exist has the ``problem`` ``absent_file``, and a file that Spark
-    cannot read because its name starts with a dot or an underscore has ``hidden_name``. Without ``origin``, a
-    file's is that of an enclosing folder named ``origin=<percent-encoded text>``, if any.
+    If ``exact``, no path is a pattern and no subfolder is entered. A file's ``origin`` is that in a table of paths,
+    or else that of an enclosing folder named ``origin=<percent-encoded text>``, if any.
     """
-    listed = {}
-    for path in paths:
-        if pattern := pattern_of(spark, path):
-            listed |= {file.location: file._asdict() for file in list_files(spark, pattern)}
-        else:
-            listed[path] = {"path": path}
-    by_folder = _percent_decoded(F.regexp_substr("path", F.lit("(?<=/origin=)[^/]+(?=/)")))
-    return local_rows(spark, _LISTING, list(listed.values())).select(
-        "path",
-        F.timestamp_millis("modified_millis").alias("landed_at"),
-        F.coalesce(F.lit(origin), by_folder).alias("origin"),
-        "size",
-        F.when(F.isnull("location"), ABSENT).when(F.col("hidden"), "hidden_name").alias("problem"),
-        "location",
-    )
+    files = list_paths(spark, paths, descend=not exact, patterns=not exact)
+    by_folder = percent_decoded(F.regexp_substr("path", F.lit("(?<=/origin=)[^/]+(?=/)")))
+    return files if "origin" in files.columns else files.withColumn("origin", by_folder)
+
+
+def resolve_paths(
+    spark: SparkSession, paths: Paths, find: Callable[[DataFrame], DataFrame], exact: bool = False
+) -> DataFrame:
+    """``read_files`` with each row's ``status``, which is ``selected``, ``ignored`` or ``absent``.
+
+    A path selects the file that it names whatever it is called, and in a folder the files that ``find`` picks.
+    ``mentions`` counts the paths that select or name a file.
+    """
+    files = read_files(spark, paths, exact)
+    marked = files.join(find(files).select("location", F.col("times_listed").alias("times_found")), "location", "left")
+    counted = marked.select(*files.columns, F.expr("times_named + coalesce(times_found, 0) as mentions"))
+    status = F.when(F.col("problem") == ABSENT, "absent").when(F.col("mentions") > 0, "selected").otherwise("ignored")
+    return counted.withColumn("status", status)
 
 
 def packed_files(rows: DataFrame) -> DataFrame:
@@ -64,24 +64,19 @@ def with_content(files: DataFrame) -> DataFrame:
     """Files with their bytes, for formats that are small by nature. A listed file that cannot be read has none."""
     if "content" in files.columns:
         return files
-    readable = files.where("problem is null and size > 0").select("location")
-    reader = files.sparkSession.read.format("binaryFile").options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    scan = reader.load([path_to_read(location) for (location,) in readable.distinct().collect()])
-    read = files.join(scan.select(scanned_location(), "content"), "location", "left")
+    read = in_tasks(shared_out(files), read_whole, files.drop("fetched").columns, "content binary")
     return read.withColumns({"problem": unreadable_without("content"), "content": F.coalesce("content", F.lit(b""))})
 
 
 def unreadable_without(result: str) -> Column:
     """The ``problem`` of a listed file after reading it gave ``result``."""
-    return F.coalesce("problem", F.when(F.isnull(result) & (F.col("size") > 0), "unreadable_file"))
+    return F.coalesce("problem", F.when(F.isnull(result) & (F.col("size") > 0), UNREADABLE))
 
 
 def read_tagged_files(spark: SparkSession, origins: Mapping[str, str]) -> DataFrame:
     """Like ``read_files`` for a mapping from each file or folder to its origin."""
-    paths_by_origin: dict[str, list[str]] = {}
-    for path, origin in origins.items():
-        paths_by_origin.setdefault(origin, []).append(path)
-    return union_all(read_files(spark, paths, origin) for origin, paths in paths_by_origin.items())
+    tagged = [{"path": path, "origin": origin} for path, origin in origins.items()]
+    return read_files(spark, local_rows(spark, "path string, origin string", tagged))
 
 
 def read_landing_folder(spark: SparkSession, area: str, folder: str) -> DataFrame:
@@ -121,7 +116,3 @@ def find_case_files(files: DataFrame) -> DataFrame:
 
 def find_weather_files(files: DataFrame, cities: DataFrame) -> DataFrame:
     return classify(files, cities).where("is_weather").select(*files.columns)
-
-
-def _percent_decoded(text: Column | str) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -223,7 +223,8 @@ class Table:
         return union_all([merged, self._scan(untouched)]) if untouched else merged
 
     def _shown(self, rows: DataFrame) -> DataFrame:
-        return with_week(self.spec.conform(rows), self.spec.week)
+        as_stored = self._is_current() and not self.spec.generated
+        return with_week(rows.drop("_version", "_kept") if as_stored else self.spec.conform(rows), self.spec.week)
 
     def _changes(self, rows: DataFrame, keep_known: Sequence[str] = ()) -> DataFrame:
         require_same_week(week_of(rows), self.spec.week)

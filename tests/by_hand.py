@@ -84,12 +84,20 @@ class CsvFile:
         return [count(cell, self.delimiter == ";") for cell in self.column(index)]
 
 
+def leaves_a_quote_open(text: str, delimiter: str) -> bool:
+    """Whether a quoted cell never ends, or spans lines and is closed where no cell can end."""
+    cells = re.finditer(rf'(?<![^{delimiter}\n])"((?:[^"]|"")*+)("?)(?=(\r\n|.?))', text, re.DOTALL)
+    return any(not cell[2] or "\n" in cell[1] and cell[3] not in (delimiter, "\n", "\r\n", "") for cell in cells)
+
+
 def read_csv(content: bytes) -> CsvFile:
     try:
         encoding, text = "utf-8", content.decode("utf-8-sig")
     except UnicodeDecodeError:
         encoding, text = "latin-1", content.decode("latin-1")
     delimiter = ";" if text[:4096].count(";") > text[:4096].count(",") else ","
-    header, *lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=delimiter) if line] or [[]]
+    parts = re.split(r"\r?\n", text) if leaves_a_quote_open(text, delimiter) else [text]
+    readers = (csv.reader(io.StringIO(part, newline=""), delimiter=delimiter) for part in parts)
+    header, *lines = [line for reader in readers for line in reader if line] or [[]]
     padded = [[cell or None for cell in (line + [""] * len(header))[: len(header)]] for line in lines]
     return CsvFile(encoding, delimiter, [name.strip() for name in header], padded)

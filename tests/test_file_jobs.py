@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import sys
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from episeries.functions.weeks import WeekMismatchError
+from episeries.learning.network import Layers
+from episeries.learning.recipe import MULTI_HORIZON
 from episeries.operators.features import feature_table, finite_weather
-from episeries.plans import backfill, ingest, raw_loads, raw_weeks, rebuild, refresh, restore
+from episeries.plans import backfill, ingest, multi_horizon, raw_loads, raw_weeks, rebuild, recover, refresh, restore
+from episeries.plans.publish import season_origin, store_feature_table
 from episeries.queries import loads, loads_sql, weekly_sql
+from episeries.queries.run_dates import RUN_AT
 from episeries.sources.landing import find_case_files, find_weather_files, read_files
 from episeries.sources.stations import STATION_HEADERS, read_station_files
-from episeries.sources.tables import read_table
+from episeries.sources.tables import read_table, read_tables
 from episeries.store.migration import migrate
 from episeries.store.schemas import PLACE_CASES, PLACE_WEATHER, RAW_WEEKS, WEEKLY_CASES, open_table
-from episeries.store.table import Table
+from episeries.store.table import Table, read_stored
 from episeries.store.views import CASES_VIEW, WEATHER_VIEW
 from tests import by_hand
 from tests.support import (
@@ -32,6 +38,7 @@ from tests.support import (
     unpack_landed_files,
     week,
 )
+from tests.test_loads import put
 
 START, END = day("2020-09-23"), day("2025-10-02")
 
@@ -201,3 +208,52 @@ def test_a_roll_up_finds_restored_rows_and_follows_a_replaced_table(spark, tmp_p
 
     open_table(spark, store, "raw_cases").replace(frame("raw_cases", recent[:2]))
     assert_rows(raw_weeks.roll_up_raw_cases(spark, store), [(1, sunday, 5, 5, 1, 3), untouched[0]])
+
+
+def test_a_lost_series_is_recovered_even_if_a_run_stops_before_its_roll_up(spark, tmp_path, monkeypatch):
+    # The alert files and the backup are made up for the test.
+    store, tree = str(tmp_path / "store"), tmp_path / "alerts"
+    open_table(spark, store, "cities").replace(frame("cities", [(1, "Um", "um", "42")]))
+    for geocode in ("0000042", "7777777"):
+        lines = "data_iniSE,SE,casos\n2023-12-31,202401,5\n2024-01-07,202402,7\n"
+        put(tree / f"geocode={geocode}/disease=zika/year=2024/a.csv", lines)
+    lines = "date,municipality,dengue\n2023-12-31,Um,99\n2024-01-08,Um,1\n2024-01-14,Um,2\n2024-01-14,Outro,3\n"
+    backups = [put(tmp_path / "cases_20200101_000000.csv", lines)]
+
+    first = recover.recover_case_series(spark, store, hour(0), str(tree))
+    assert_rows(first.reports["unknown_places"].select("geocode", "reason"), [("7777777", "unknown_geocode")] * 2)
+    with monkeypatch.context() as stopping, pytest.raises(SystemExit):
+        stopping.setattr(recover, "roll_up_raw_cases", lambda *_: sys.exit())
+        recover.recover_case_series(spark, store, hour(0), backups=backups)
+    expected = [("2023-12-31", 5, 5, 1, 1), ("2024-01-07", 8, 8, 2, 2), ("2024-01-14", 2, 2, 1, 2)]
+    again = recover.recover_case_series(spark, store, hour(0), str(tree), backups)
+    assert_rows(again.output, [(1, day(sunday), *counts) for sunday, *counts in expected])
+    assert_rows(again.reports["rejected_lines"].select("municipality", "reason"), [("Outro", "unknown_place")])
+
+
+def test_the_weekly_run_serves_every_city_once_by_the_saved_model_or_its_last_count(spark, small_dir, tmp_path):
+    store = filled_store(spark, tmp_path, small_dir, "cities", "weekly_cases", "weather_weekly", "forecasts")
+    features_path, model_path = f"{store}/features_wide", f"{store}/model"
+    store_feature_table(*read_tables(spark, small_dir, "weekly_cases", "weather_weekly"), features_path, week(0))
+    model = multi_horizon.train(spark, features_path, model_path, replace(MULTI_HORIZON, epochs=1))
+    inputs = store, read_table(spark, small_dir, "api_responses"), as_csv(small_dir, "notifications", tmp_path)
+    served = refresh.refresh_to_forecasts(*inputs, model_path, RUN_AT, START).output
+    assert season_origin(spark, features_path) == week(0)
+
+    expected, scaler, target = [], model.feature_scaler, model.target_scaler
+    layers = Layers(model.recipe.network(len(scaler.columns)), model.fit.weights)
+    for city, rows in read_stored(spark, features_path).orderBy("date").toPandas().groupby("city_id"):
+        window, last = rows.dropna().tail(24), rows.fillna(0).iloc[-1]
+        name, first_date, yhat = "naive_repeat_last", None, [last.cases] * 12
+        if len(window) == 24 and window.date.iloc[-1] == last.date:
+            (outputs,) = layers.forward(((window[scaler.columns] - scaler.centers) / scaler.scales).values[None])
+            name, first_date, yhat = "global_lstm:v1", window.date.min(), outputs * target.scales + target.centers
+        near = pytest.approx(list(yhat), rel=1e-3, abs=1e-3)
+        expected.append((city, RUN_AT, name, first_date, last.cases, last.date + dt.timedelta(7), near))
+    assert tuples(served) == expected and len({row[2] for row in expected}) == 2
+
+    assert tuples(refresh.refresh_to_forecasts(*inputs, model_path, RUN_AT, START).output) == tuples(served)
+    later = refresh.refresh_to_forecasts(*inputs, f"{store}/no-model", RUN_AT + dt.timedelta(hours=1), START).output
+    assert_rows(later.select("city_id", "yhat"), [(row[0], [row[4]] * 12) for row in expected])
+    earlier = len(table_rows(small_dir, "forecasts"))
+    assert open_table(spark, store, "forecasts").read().count() == earlier + 2 * len(expected)

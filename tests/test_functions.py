@@ -9,7 +9,7 @@ import datetime as dt
 from math import inf, nan
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from episeries.sources.delimited import scan_lines
 from tests import by_hand
 from tests.support import assert_rows, column, day, frame, hour
 
-few_large_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
+# Every example is a Spark job, so shrinking a failing one would take minutes.
+few_large_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
 def applied(expression: Column, values: list, kind: str = "string") -> list:
@@ -52,6 +53,23 @@ def test_accents_are_stripped_by_compatibility_decomposition():
     assert applied(text.fold("cell"), ["ﬁm", "Nº ²", "Łódź", "İz", "ΟΔΌΣ"]) == ["fim", "no 2", "łodz", "iz", "οδος"]
 
 
+def test_the_latin_tables_give_what_the_general_way_gives():
+    # Hebrew has no case and no decomposition, but sends a text the general way.
+    ordinary = [f"{letter}{letter}a-{letter} b{letter}" for letter in map(chr, range(0x370))]
+    for convert in (text.lower_case, text.strip_accents, text.fold, text.title_case):
+        general = applied(convert("cell"), [f"{cell} א" for cell in ordinary])
+        assert applied(convert("cell"), [*ordinary, "", None]) == [*(cell[:-2] for cell in general), "", None]
+
+
+def test_ordinary_names_need_no_reflection(monkeypatch):
+    monkeypatch.setattr(text, "_java", lambda *_: F.expr("string(raise_error('reflection'))"))
+    cells = ["SÃO  joão\N{NO-BREAK SPACE}d'água", "Łódź_2b"]
+    assert applied(names.place_slug("cell"), [*cells, "A\N{COMBINING TILDE}"]) == ["sao_joao_d'agua", "łodz_2b", "a"]
+    assert applied(names.display_name("cell"), cells) == ["São João D'Água", "Łódź 2B"]
+    with pytest.raises(Exception, match="reflection"):
+        applied(names.place_slug("cell"), ["Αθήνα"])
+
+
 @few_large_examples
 @given(batches(*"aZçÃ'-_3 \t\xa0", "e\N{COMBINING ACUTE ACCENT}", "\N{EM SPACE}"))
 def test_names_agree_with_python(cells):

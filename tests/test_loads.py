@@ -81,15 +81,15 @@ def test_an_unclosed_quote_in_a_real_file_costs_no_other_line(spark, tmp_path):
 
 
 def test_absent_hidden_and_unreadable_paths_are_reported_and_the_others_load(spark, tmp_path, table_path):
-    for name in ("clima-x.csv", "_clima.csv", "clima-gone.csv"):
+    for name in ("clima-x.csv", "_clima.csv", "clima-gone.csv", "_temporary/clima-y.csv"):
         put(tmp_path / "in" / name, "data;chuva\n2024-01-01;1,5\n")
     paths = [str(tmp_path / name) for name in ("in", "absent [.csv", "no_folder")]
     files = backfill.gather_files(spark, paths, lambda found: find_weather_files(found, frame("cities")))
     (tmp_path / "in" / "clima-gone.csv").write_bytes(b"")
     result = backfill.backfill_weather(files, table_path)
-    assert_rows(result.output, [("clima_x", week(0), None, 1.5, None)])
+    assert_rows(result.output, [(place, week(0), None, 1.5, None) for place in ("clima", "clima_x")])
     assert by_name(result.reports["skipped_files"]) == {
-        "_clima.csv": "hidden_name",
+        "clima-y.csv": "hidden_name",
         "clima-gone.csv": "unreadable_file",
         "absent [.csv": "absent_file",
         "no_folder": "absent_file",
@@ -106,29 +106,28 @@ def test_header_csv_files_may_differ_in_every_way(spark, tmp_path):
     put(tmp_path / "sub" / "b.csv", "\ncasos;date;cases;nota\n2;2024-01-02;9;ação\n3\n", "latin-1")
     put(tmp_path / "empty.csv", "")
     columns = {"date": ["date", "data"], "n": ["casos", "cases"], "note": ["nota"]}
-    rows = tuples(read_header_csv(spark, [str(tmp_path), str(tmp_path / "absent")], columns))
+    rows = tuples(read_header_csv(spark, [str(tmp_path), str(tmp_path / "absent")], columns).rows)
     assert [row[:2] for row in rows] == [("2024-01-01", "1"), ("2024-01-02", "2"), (None, "3")]
-    assert [note and note.split() for *_, note in rows] == [["x,", '"y"'], ["ação"], None]
+    assert [note for *_, note in rows] == ['x,\r\n"y"', "ação", None]
 
 
-def test_files_of_a_stated_dialect_must_share_their_header(spark, tmp_path):
+def test_files_of_a_stated_dialect_each_have_their_own_header(spark, tmp_path):
     def read() -> list[tuple]:
-        return tuples(read_header_csv(spark, [str(tmp_path)], {"n": ["casos"]}, Dialect(";", "ISO-8859-1")))
+        return tuples(read_header_csv(spark, [str(tmp_path)], {"n": ["casos"]}, Dialect(";", "ISO-8859-1")).rows)
 
     put(tmp_path / "a.csv", "Município;Casos\nx;1\n", "latin-1")
     put(tmp_path / "b.csv", "Município;Casos\ny;2\n", "latin-1")
     assert read() == [("1",), ("2",)]
     put(tmp_path / "c.csv", "Casos;Município\n3;z\n", "latin-1")
-    with pytest.raises(Exception, match="header does not conform"):
-        read()
+    assert read() == [("1",), ("2",), ("3",)]
 
 
 @pytest.mark.parametrize("note", ['"a, b"', '5" de chuva'])
 def test_a_large_file_is_read_in_splits(spark, tmp_path, configure, note):
     configure("spark.sql.files.maxPartitionBytes", "4096")
     path = put(tmp_path / "large.csv", "n,note\n" + "".join(f"{n},{note}\n" for n in range(3000)))
-    rows = read_header_csv(spark, [path], {"n": ["n"]})
-    assert rows.rdd.getNumPartitions() > 4
+    rows = read_header_csv(spark, [path], {"n": ["n"]}).rows
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
     assert sorted(int(n) for (n,) in tuples(rows)) == list(range(3000))
 
 
@@ -147,19 +146,18 @@ def test_an_unclosed_quote_raises_with_the_table_intact(spark, tmp_path, table_p
 def test_cells_with_line_ends_are_read_whole_among_stray_quotes(spark, tmp_path):
     path = put(tmp_path / "w.csv", 'n,note\n1,"\n"\n2,5" de chuva\n3,"a\n""b""\n\nc"\n"4","\nd"\n')
     expected = [("1", "\n"), ("2", '5" de chuva'), ("3", 'a\n"b"\n\nc'), ("4", "\nd")]
-    assert tuples(read_header_csv(spark, [path], {"n": ["n"], "note": ["note"]})) == expected
+    assert tuples(read_header_csv(spark, [path], {"n": ["n"], "note": ["note"]}).rows) == expected
 
 
 def test_a_path_is_taken_literally_before_it_is_taken_as_a_pattern(spark, tmp_path):
     def read(name: str, dialect: Dialect | None = None) -> list[tuple]:
-        return tuples(read_header_csv(spark, [str(tmp_path / name)], {"n": ["n"]}, dialect))
+        return tuples(read_header_csv(spark, [str(tmp_path / name)], {"n": ["n"]}, dialect).rows)
 
     for name, number in (("w [1].csv", 1), ("w 1.csv", 2), ("_w.csv", 3)):
         put(tmp_path / name, f"n\n{number}\n")
     assert read("w [1].csv") == read("w [1].csv", Dialect()) == [("1",)]
     assert read("w*.csv") == [("1",), ("2",)]
-    with pytest.raises(ValueError, match="underscore"):
-        read("_w.csv")
+    assert read("_w.csv") == [("3",)]
 
 
 def test_a_rebuild_replaces_everything_but_not_on_bad_input(spark, tmp_path, table_path):
