@@ -55,13 +55,14 @@ def format_conversations(
     turns: DataFrame,
     template: Template = chat_template.render,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = 512,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     Returns ``conv_id``, ``part``, ``is_whole``, ``text``, ``rewrites_history`` and ``spans``: per turn its role,
-    its ``Span``, and whether its text is under the loss mask. A conversation of more than ``max_turns`` turns
-    becomes several consecutive parts, which bounds a task's work; no turn is left out and no text is cut.
+    its ``Span``, and whether its text is under the loss mask. Each conversation is rendered as one, since a
+    template may look at all of it, at a cost that grows with the square of its turns. Only if ``max_turns`` is given
+    does a longer one become several consecutive parts, each rendered as a conversation of its own.
 
     A null text or role is empty. Null turn numbers come last, and ties are ordered by role and text, with repeated
     rows all kept. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table
@@ -71,13 +72,7 @@ def format_conversations(
     rows = with_valid_text(picked(turns, "conv_id", "turn", "role", "text")).select(
         "conv_id", or_empty(F.col("conv_id").cast("string")).alias("conversation"), F.struct(*order).alias("said")
     )
-    long_ones = rows.groupBy("conversation").count().where(F.col("count") > max_turns).select("conversation")
-    long_ones = materialize(long_ones, "long-conversations")
-    parts = join_stored(rows, long_ones, "conversation", "left_anti")
-    parts = parts.selectExpr("conv_id", "said", "0L as part", "true as is_whole")
-    if not long_ones.isEmpty():
-        numbered = _numbered(join_stored(rows, long_ones, "conversation", "left_semi"))
-        parts = parts.union(numbered.selectExpr("conv_id", "said", f"number div {max_turns}", "false"))
+    parts = _in_parts(rows, max_turns) if max_turns else _uncut(rows)
     gathered = parts.groupBy("conv_id", "part", "is_whole").agg(F.sort_array(F.collect_list("said")).alias("turns"))
     return map_rows(gathered, _render_parts, _FORMATTED, template=template, loss_roles=frozenset(loss_roles))
 
@@ -107,6 +102,17 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     return map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_parts, _DIGESTS)
 
 
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("conv_id", "said", "0L as part", "true as is_whole")
+
+
+def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+    long_ones = rows.groupBy("conversation").count().where(F.col("count") > max_turns).select("conversation")
+    long_ones = materialize(long_ones, "long-conversations")
+    short, long = (join_stored(rows, long_ones, "conversation", how) for how in ("left_anti", "left_semi"))
+    return _uncut(short).union(_numbered(long).selectExpr("conv_id", "said", f"number div {max_turns}", "false"))
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add each turn's ``number`` in its conversation, with every conversation spread over as many tasks as it needs."""
     ordered = rows.repartitionByRange("conversation", "said").sortWithinPartitions("conversation", "said")

@@ -64,7 +64,7 @@ def parse(formatted: str) -> list[Turn]:
 
 
 # Successive prefixes of a conversation ask for the same turns again and again.
-@lru_cache(maxsize=1024)
+@lru_cache(maxsize=8192)
 def _render_turn(turn: Turn) -> str:
     if turn.role not in MARKERS:
         return OTHER_ROLE.format(role=escape(turn.role), text=escape(turn.text))

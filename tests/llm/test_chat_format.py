@@ -79,3 +79,14 @@ def test_a_long_conversation_is_rendered_in_parts_and_reads_back_whole():
     assert tuples(formatted.selectExpr("conv_id", "part", "size(spans)")) == sizes
     expected = [digests(1, said), digests(2, [("user", "x")] * 11), digests(3, said[1:2])]
     assert_rows(digest_conversations(formatted).drop("formatted_chars", "rewrites_history"), expected)
+
+
+def test_a_long_conversation_is_rendered_as_one_under_any_template():
+    def forgetful(turns: list[Turn]) -> str:
+        return "".join(f"{turn.text.partition(' ')[2]};" for turn in turns[:-1]) + turns[-1].text
+
+    said = [Turn("assistant" if n % 2 else "user", f"(thinking) turn {n}") for n in range(601)]
+    rows = frame(TURNS, [(1, n, *turn) for n, turn in enumerate(said)])
+    for template in (render, forgetful):
+        (row,) = format_conversations(rows, template).collect()
+        assert (row.text, len(row.spans), row.rewrites_history) == (template(said), 601, template is forgetful)
