@@ -58,12 +58,13 @@ SIGNALS = (
 class Fences:
     """Thresholds lie ``spreads`` interquartile ranges beyond the quartiles.
 
-    A source with fewer than ``min_docs`` documents in a language is judged by that whole language, and such a
-    language by the whole corpus.
+    A source's quartiles in a language are blended with that language's, and a language's with those of the corpus.
+    The weight of its own is ``n**2 / (n**2 + half_weight_docs**2)`` for n documents, so a few junk documents cannot
+    vouch for themselves, a large source is judged by itself, and no single document tips the balance.
     """
 
     spreads: float = 3.0
-    min_docs: int = 100
+    half_weight_docs: int = 50
 
 
 def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -130,16 +131,16 @@ def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
 
 def thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """Per ``lang`` and ``source``, a struct ``limits`` with the ``low`` and ``high`` threshold of each signal."""
-    limits = F.struct(*(_limits(signal, fences).alias(signal.name) for signal in SIGNALS))
-    trusted = F.when(F.col("n_docs") >= fences.min_docs, limits)
     sources = materialize(sketches.withColumns({"language": _group("lang"), "corpus": F.lit(0)}), "sketches")
-    languages = merge_sketches(sources, "corpus", "language")
-    of_language = materialize(languages.select("language", trusted.alias("of_language")), "limits")
-    of_corpus = materialize(merge_sketches(languages, "corpus").select("corpus", limits.alias("of_corpus")), "limits")
-
-    of_source = sources.select("lang", "source", "language", "corpus", trusted.alias("of_source"))
-    joined = join_stored(join_stored(of_source, of_language, "language"), of_corpus, "corpus")
-    return joined.select("lang", "source", F.coalesce("of_source", "of_language", "of_corpus").alias("limits"))
+    languages = materialize(merge_sketches(sources, "corpus", "language"), "sketches")
+    level = merge_sketches(languages, "corpus").withColumn("quartiles", _quartiles())
+    weight = F.col("n_docs") ** 2 / (F.col("n_docs") ** 2 + fences.half_weight_docs**2)
+    blended = F.zip_with(_quartiles(), "wider", lambda own, wider: wider + weight * (own - wider))
+    for groups, parent in ((languages, "corpus"), (sources, "language")):
+        above = materialize(level.select(parent, F.col("quartiles").alias("wider")), "quartiles")
+        level = join_stored(groups, above, parent).withColumn("quartiles", blended)
+    limits = (_limits(signal, F.slice("quartiles", 2 * n + 1, 2), fences) for n, signal in enumerate(SIGNALS))
+    return level.select("lang", "source", F.struct(*limits).alias("limits"))
 
 
 def _judged(rows: DataFrame, fences: Fences) -> DataFrame:
@@ -174,11 +175,17 @@ def _repeated_words(tokens: Column) -> Column:
     return F.size(F.array_distinct(covered))
 
 
-def _limits(signal: Signal, fences: Fences) -> Column:
-    lower, upper = (F.kll_sketch_get_quantile_float(signal.name, F.lit(rank)) for rank in (0.25, 0.75))
+def _quartiles() -> Column:
+    """The lower and upper quartile of each signal in turn, from a row of sketches."""
+    ranks = [(signal.name, F.lit(rank)) for signal in SIGNALS for rank in (0.25, 0.75)]
+    return F.array(*(F.kll_sketch_get_quantile_float(*rank).cast("double") for rank in ranks))
+
+
+def _limits(signal: Signal, quartiles: Column, fences: Fences) -> Column:
+    lower, upper = quartiles[0], quartiles[1]
     margin = F.greatest(fences.spreads * (upper - lower), F.lit(signal.slack))
     low = lower - margin if signal.two_sided else F.lit(0.0)
-    return F.struct(low.cast("float").alias("low"), (upper + margin).cast("float").alias("high"))
+    return F.struct(low.cast("float").alias("low"), (upper + margin).cast("float").alias("high")).alias(signal.name)
 
 
 def _is_outlier(signal: Signal) -> Column:

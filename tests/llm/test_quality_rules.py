@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from episeries.llm.quality_rules import (
+    SIGNALS,
     Fences,
     judge_quality,
     keep_good_documents,
@@ -30,6 +32,30 @@ def base_counts(content: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def kept_by_hand(rows: list[tuple]) -> list[tuple]:
+    """The verdicts on rows of id, text, language and source, from exact quartiles."""
+    ratios = {}
+    for row in rows:
+        n_words, chars, symbols, duplicates, repeats, failed = base_counts(row[1])
+        if not failed:
+            lines, capitals = sum(bool(words_of(line)) for line in row[1].split("\n")), sum(map(str.isupper, row[1]))
+            counts = chars, symbols, capitals, duplicates, repeats
+            ratios[row] = np.divide(counts, [n_words, n_words, chars, lines, n_words])
+
+    def quartiles(group: tuple) -> np.ndarray:
+        members = [values for row, values in ratios.items() if row[2 : 2 + len(group)] == group]
+        own = np.quantile(members, [0.25, 0.75], axis=0, method="inverted_cdf")
+        return np.average([own, quartiles(group[:-1])], 0, [len(members) ** 2, 50**2]) if group else own
+
+    def is_kept(row: tuple) -> bool:
+        lower, upper = by_group[row[2:]]
+        margins = np.maximum(3 * (upper - lower), [signal.slack for signal in SIGNALS])
+        return bool((ratios[row] <= upper + margins).all() and ratios[row][0] >= lower[0] - margins[0])
+
+    by_group = {group: quartiles(group) for group in {row[2:] for row in ratios}}
+    return [(row[0], row in ratios and is_kept(row)) for row in rows]
+
+
 def code(seed: int) -> str:
     return " | ".join(prose(seed, 60))
 
@@ -48,11 +74,19 @@ def test_what_is_usual_for_one_source_is_an_outlier_in_another():
     rows = [(n, text(n, 80), "en", None) for n in range(60)] + [(100 + n, code(n), "en", "code") for n in range(12)]
     rows += [(200, code(200), "en", None), (201, code(201), "en", "rare"), (202, code(202), None, "code")]
     rows += [(203, text(203, 80).upper(), "en", None), (204, text(204, 80), "xx", "rare")]
-    rejected = judge_quality(docs(rows), Fences(min_docs=10)).where("not kept")
+    rejected = judge_quality(docs(rows), Fences(half_weight_docs=5)).where("not kept")
     found = {doc_id: set(outliers) - {"word_length"} for doc_id, outliers in tuples(rejected["doc_id", "outliers"])}
     assert found == {200: {"symbols"}, 201: {"symbols"}, 202: {"symbols"}, 203: {"capitals"}}
 
 
+def test_a_source_gains_weight_smoothly_with_its_documents():
+    rows = [(0, "plain", "en", "web")] * 50_000 + [(0, "#", "en", str(n)) for n in range(1, 150) for _ in range(n)]
+    counted = docs(rows).select("lang", "source", F.inline(F.array(text_counts("text"))))
+    limits = thresholds(sketch_signals(counted)).where("source != 'web'")
+    highs = [high for _, high in tuples(limits.selectExpr("int(source)", "limits.symbols.high"))]
+    assert highs[0] < 0.11 and highs[-1] > 0.99 and 0 < np.diff(highs).min() <= np.diff(highs).max() < 0.02
+
+
 def test_sketches_of_two_deliveries_merge_into_that_of_both():
     def sketched(seeds: range):
         rows = docs((n, f"{text(n, 60)} {'#' * n}", "en", "web") for n in seeds)
