@@ -44,8 +44,8 @@ class CompressionClassifier:
         """Learn from the documents that ``labels`` (``doc_id``, ``quality`` 1 or 0) covers.
 
         Two thirds of them, chosen by a hash of the text, are for the dictionaries, and the rest for the curve, so
-        copies never straddle the two. Each dictionary is trained on one piece from each of at most ``sample_rows``
-        texts, and the curve on the margins of at most ``sample_rows`` whole texts.
+        copies never straddle the two. Each dictionary is trained on at most ``sample_rows`` whole texts, which are
+        held where the application runs, and the curve on the margins of as many. Lower it if texts are very long.
 
         Labels that are null or lack an id are ignored. An id labelled several times takes the majority, and no
         label on a tie. Without any label every score is 0.5; with one class only, every score leans to that class.
@@ -67,7 +67,11 @@ class CompressionClassifier:
         The score depends on the whole text and nothing else, so ids may be null or repeated. A null or empty text
         has margin 0. Other columns are ignored, and an empty table gives an empty result.
         """
-        margins = self._with_margins(rereadable(picked(docs, "doc_id", "text")))
+        return self.with_scores(rereadable(picked(docs, "doc_id", "text")))
+
+    def with_scores(self, texts: DataFrame) -> DataFrame:
+        """The rows with ``margin`` and ``score`` in place of their ``text``."""
+        margins = self._with_margins(texts)
         return margins.withColumn("score", 1 / (1 + F.exp(-(self.slope * F.col("margin") + self.intercept))))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -119,11 +123,9 @@ def _drawn_labels(labels: DataFrame, rows: int) -> DataFrame:
 
 
 def _train_dictionary(sample: DataFrame, rows: int) -> bytes:
-    """A dictionary from one piece of each text, taken at a place that the text's hash picks."""
-    start = F.pmod("lot", F.greatest(F.octet_length("text") - PIECE_BYTES + 1, F.lit(1))).cast("int") + 1
-    piece = F.substring(F.col("text").cast("binary"), start, PIECE_BYTES).alias("piece")
-    drawn = sample.select("lot", piece).orderBy("lot").limit(rows).collect()
-    pieces = list(dict.fromkeys(bytes(row.piece) for row in drawn))
+    """A dictionary from all pieces of some texts."""
+    drawn = sample.select("lot", F.col("text").cast("binary")).orderBy("lot").limit(rows).toArrow()
+    pieces = list(dict.fromkeys(piece for text in drawn["text"].to_pylist() for piece in _pieces(text)))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -131,6 +133,10 @@ def _train_dictionary(sample: DataFrame, rows: int) -> bytes:
         return b"".join(pieces)[:DICTIONARY_BYTES]
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+
+
 def _margins(batches: Batches, good: bytes, bad: bytes) -> Iterator[pa.RecordBatch]:
     compressors = [
         zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
@@ -138,7 +144,7 @@ def _margins(batches: Batches, good: bytes, bad: bytes) -> Iterator[pa.RecordBat
     ]
 
     def margin(text: bytes) -> float:
-        pieces = [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+        pieces = _pieces(text)
         as_good, as_bad = (sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors)
         return (as_bad - as_good) / len(text) if text else 0.0
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+import zstandard
 
 from episeries.llm.quality_classifier import CompressionClassifier, fit_logistic
 from tests.llm.support import AWKWARD_TEXTS, docs, prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, tuples
 
 LABELS = "doc_id bigint, quality int"
 
@@ -37,6 +40,26 @@ def test_odd_rows_are_scored_by_their_text_alone(classifier):
     assert len(scored) == len(rows)
 
 
+def test_margins_and_scores_are_those_of_plain_compression(classifier):
+    def size(content: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(content[start : start + 2048])) for start in range(0, len(content), 2048))
+
+    texts, expected = [*AWKWARD_TEXTS, styled(1, 7, 3000), styled(0, 8, 700)], []
+    for doc_id, content in enumerate((text or "").encode() for text in texts):
+        margin = (size(content, classifier.bad) - size(content, classifier.good)) / max(len(content), 1)
+        expected.append((doc_id, margin, 1 / (1 + np.exp(-classifier.slope * margin - classifier.intercept))))
+    assert_rows(classifier.score(docs(enumerate(texts))), expected)
+
+
+def test_dictionaries_are_trained_on_whole_texts(monkeypatch):
+    train = Mock(wraps=zstandard.train_dictionary)
+    monkeypatch.setattr(zstandard, "train_dictionary", train)
+    texts = [styled(1, n, 3000) for n in range(30)]
+    CompressionClassifier.fit(docs(enumerate(texts)), frame(LABELS, [(n, 1) for n in range(30)]), sample_rows=5)
+    assert sum(content.encode() in b"".join(train.call_args_list[0].args[1]) for content in texts) == 5
+
+
 def test_a_saved_classifier_is_loaded_as_it_was(spark, classifier, tmp_path):
     classifier.save(spark, str(tmp_path))
     assert CompressionClassifier.load(spark, str(tmp_path)) == classifier
