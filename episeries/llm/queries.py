@@ -55,8 +55,12 @@ def packed_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES``, or else by its host's path templates, labelled by page content."""
-    return filter_urls(label_by_content(read_corpus_table(spark, data_dir, "pages")), URL_RULES)
+    """Allow or block each page by ``URL_RULES``, or else by its host's path templates.
+
+    The templates learn from page labels, which a quality classifier fitted on the labelled documents gives.
+    """
+    classifier = CompressionClassifier.fit(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return filter_urls(label_by_content(read_corpus_table(spark, data_dir, "pages"), classifier), URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episeries.llm.expressions import let, or_empty, words
-from episeries.llm.quality_rules import SYMBOLS
+from episeries.llm.expressions import or_empty, words
+from episeries.llm.quality_classifier import CompressionClassifier
 from episeries.llm.tables import picked
 from episeries.operators.joins import join_stored
 from episeries.runtime.workspace import materialize
@@ -54,14 +54,13 @@ class TreeSettings:
 
     A branch stays apart from its siblings with ``min_support`` labelled pages and a bad share that is ``z_score``
     standard errors from theirs; such branches merge with each other within each of ``bands`` equal ranges of that
-    share. What lies deeper than ``max_depth`` counts as one last segment. A template's *purity* is its bad share
-    after adding ``smoothing`` pages at the corpus's share, and from ``reject_at`` it is rejected.
+    share. A template's *purity* is its bad share after adding ``smoothing`` pages at the corpus's share, and from
+    ``reject_at`` it is rejected.
     """
 
     min_support: int = 5
     z_score: float = 3.0
     bands: int = 5
-    max_depth: int = 8
     smoothing: float = 2.0
     reject_at: float = 0.8
 
@@ -93,21 +92,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSett
     )
 
 
-def label_by_content(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and a rough label from ``html``, for crawls that come without labels.
+def label_by_content(pages: DataFrame, classifier: CompressionClassifier) -> DataFrame:
+    """``page_id``, ``url`` and a label from ``html``, for crawls that come without labels.
 
-    A page is bad if its visible text is nearly empty, uses the same few words throughout, or is full of symbols.
-    A page without HTML has no label.
+    A page is ``bad`` if the classifier scores its visible text below one half. One without such text has no label.
     """
-
-    def is_junk(text: Column, tokens: Column) -> Column:
-        n_words, n_symbols = F.size(tokens), F.regexp_count(text, F.lit(SYMBOLS))
-        # The vocabulary of natural text is several times the square root of its length.
-        return (n_words < 20) | (F.size(F.array_distinct(tokens)) < 3 * F.sqrt(n_words)) | (n_symbols > n_words / 4)
-
-    visible = F.regexp_replace("html", _MARKUP, " ")
-    bad = F.when(F.isnotnull("html"), let(visible, lambda text: let(words(text), lambda tokens: is_junk(text, tokens))))
-    return picked(pages, "page_id", "url", "html").select("page_id", "url", bad.alias("bad"))
+    visible = F.array_join(words(F.regexp_replace("html", _MARKUP, " ")), " ")
+    texts = picked(pages, "page_id", "url", "html").select("page_id", "url", visible.alias("text"))
+    scored = classifier.with_scores(texts.withColumn("has_text", F.col("text") != ""))
+    return scored.select("page_id", "url", F.when(F.col("has_text"), F.col("score") < 0.5).alias("bad"))
 
 
 def path_shape(path: Column | str) -> Column:
@@ -120,11 +113,11 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     """For each ``host`` and ``shape`` of labelled pages: its ``template``, ``purity`` and whether ``rejected``."""
     labelled, bad = F.col("n_labelled"), F.col("n_bad")
     leaves = pages.groupBy("host", "shape").agg(F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad"))
-    segments = F.split("shape", "/", settings.max_depth)
-    leaves = materialize(leaves.withColumns({"segments": segments, "template": F.lit("")}), "leaves")
-    depth, prior = leaves.agg(F.max(F.size("segments")), F.try_divide(F.sum(bad), F.sum(labelled))).first()
-    for level in range(depth or 0):
-        leaves = materialize(_descend(leaves, level, settings), "leaves")
+    at_root = {"rest": F.split("shape", "/"), "template": F.lit("")}
+    leaves = materialize(leaves.withColumns(at_root), "leaves")
+    prior = leaves.agg(F.try_divide(F.sum(bad), F.sum(labelled))).first()[0]
+    while not leaves.where(F.size("rest") > 0).isEmpty():
+        leaves = materialize(_descend(leaves, settings), "leaves")
 
     purity = F.try_divide(bad + settings.smoothing * (prior or 0.0), labelled + settings.smoothing)
     rejected = (labelled > 0) & (purity >= settings.reject_at)
@@ -132,20 +125,38 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     return join_stored(leaves.select(*_NODE, "shape"), materialize(templates, "templates"), _NODE)
 
 
-def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend the template of each path that is deep enough by the branch that its next segment belongs to."""
-    stepped = leaves.withColumn("segment", F.get("segments", level))
-    children = materialize(_summed(stepped.where(F.isnotnull("segment")), *_NODE, "segment"), "branches")
-    parents = _summed(children, *_NODE).selectExpr(*_NODE, "n_labelled as all_labelled", "n_bad as all_bad")
-    compared = join_stored(children, materialize(parents, "nodes"), _NODE)
-    grouped = compared.select(*_NODE, "segment", _sibling_group(settings).alias("group"))
+def _descend(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each node's templates down to the first level at which it splits, or else to the ends of its paths.
+
+    Above that level all siblings merge, so every level can be tested at once. The passes then grow with the number
+    of splits within each other, and not with the depth of the paths.
+    """
+    level, branch = [*_NODE, "level"], [*_NODE, "level", "segment"]
+    steps = leaves.select(*leaves.drop("rest").columns, F.posexplode("rest").alias("level", "segment"))
+    children = materialize(_summed(steps, *branch), "branches")
+    parents = _summed(children, *level).selectExpr(*level, "n_labelled as all_labelled", "n_bad as all_bad")
+    compared = join_stored(children, materialize(parents, "nodes"), level)
+    grouped = materialize(compared.select(*branch, _sibling_group(settings).alias("group")), "branches")
 
     first, last = F.min("segment"), F.max("segment")
     merged = F.when(F.col("group") < 0, "*").otherwise(F.format_string("{%s..%s}", first, last))
-    names = grouped.groupBy(*_NODE, "group").agg(F.when(first == last, first).otherwise(merged).alias("branch"))
-    branches = join_stored(grouped, materialize(names, "branches"), [*_NODE, "group"]).drop("group")
-    extended = join_stored(stepped, materialize(branches, "branches"), [*_NODE, "segment"])
-    return extended.withColumn("template", F.concat_ws("/", "template", "branch")).select(*leaves.columns)
+    names = grouped.groupBy(*level, "group").agg(F.when(first == last, first).otherwise(merged).alias("name"))
+    # A node has one name per level and band at most.
+    nodes = names.groupBy(*_NODE).agg(
+        F.min(F.when(F.col("group") >= 0, F.col("level"))).alias("level"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct("level", "group"), "name"))).alias("names"),
+    )
+    at_split = join_stored(leaves, materialize(nodes, "nodes"), _NODE).withColumn("segment", F.get("rest", "level"))
+    placed = join_stored(at_split, materialize(grouped.where("group >= 0"), "branches"), branch)
+
+    def name_at(_: Column, n: Column) -> Column:
+        group = F.coalesce(F.when(n == F.col("level"), F.col("group")), F.lit(-1))
+        return F.col("names")[F.struct(n.alias("level"), group.alias("group"))]
+
+    passed = F.coalesce(F.col("level") + 1, F.size("rest"))
+    template = F.concat_ws("/", "template", F.transform(F.slice("rest", 1, passed), name_at))
+    descended = {"template": template, "rest": F.slice("rest", passed + 1, F.size("rest"))}
+    return placed.withColumns(descended).select(*leaves.columns)
 
 
 def _sibling_group(settings: TreeSettings) -> Column:

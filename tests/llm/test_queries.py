@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from episeries.llm import queries, queries_sql
 from episeries.llm.chat_format import digest_conversations, format_conversations
+from episeries.llm.quality_classifier import CompressionClassifier
 from episeries.llm.tables import read_corpus_table
+from episeries.llm.url_filter import label_by_content
 from episeries.runtime.workspace import in_parallel
 from tests.llm import test_bpe, test_token_files
 from tests.llm.support import assert_matches_corpus_sql, sha256
 from tests.llm.test_chat_format import digests
-from tests.llm.test_quality_rules import base_counts
+from tests.llm.test_quality_rules import base_counts, kept_by_hand
 from tests.llm.test_sharding import assert_gapless
 from tests.llm.test_token_alignment import alignment_by_hand
+from tests.llm.test_url_filter import tree_by_hand
 from tests.support import assert_rows, table_rows, tuples
 
 
@@ -55,6 +58,10 @@ def test_formatted_conversations_read_back_as_they_were(spark, medium_dir):
     expected = [digests(conv_id, [(row["role"], row["text"]) for row in rows]) for conv_id, rows in turns]
     result = digest_conversations(format_conversations(read_corpus_table(spark, medium_dir, "conversations")))
     assert_rows(result.drop("formatted_chars", "rewrites_history"), expected)
+    markers = {"system": "<<SYS>>\n\n<</SYS>>\n", "user": "[INST]  [/INST]", "assistant": " </s>"}
+    turns = groupby(in_order, itemgetter("conv_id"))
+    lengths = [(conv_id, 3 + sum(len(markers[row["role"]] + row["text"]) for row in rows)) for conv_id, rows in turns]
+    assert_rows(result.select("conv_id", "formatted_chars"), lengths)
 
 
 def test_url_verdicts(spark, medium_dir):
@@ -65,13 +72,18 @@ def test_url_verdicts(spark, medium_dir):
         fitting = [r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
         expected.append((page["page_id"], host, path, rule and rule.name, rule and rule.verdict))
-    judged = queries.url_verdicts(spark, medium_dir).where("verdict in ('allow', 'block')")
-    assert_rows(judged.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, null)"), expected)
+    pages, *labelled = (read_corpus_table(spark, medium_dir, name) for name in ("pages", "documents", "labels"))
+    is_bad = dict(tuples(label_by_content(pages, CompressionClassifier.fit(*labelled)).drop("url")))
+    judged = tree_by_hand([(*row[1:3], row[4] == "block" if row[4] else is_bad[row[0]]) for row in expected])
+    rows = [(*row[:4], row[4] or verdict, *rest) for row, (verdict, *rest) in zip(expected, judged)]
+    assert_rows(queries.url_verdicts(spark, medium_dir), rows)
 
 
 def test_quality_verdicts_keep_the_good_and_reject_the_bad(spark, medium_dir):
     judged = queries.quality_verdicts(spark, medium_dir)
     assert_rows(judged.select(judged.columns[:7]), [(doc_id, *base_counts(text)) for doc_id, text in texts(medium_dir)])
+    rows = [tuple(row.values())[:4] for row in table_rows(medium_dir, "documents")]
+    assert_rows(judged.select("doc_id", "kept"), kept_by_hand(rows))
     labelled = judged.where("not base_failed").join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
     kept = dict(tuples(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.98 and kept[0] < 0.1

@@ -2,16 +2,70 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import defaultdict
+from statistics import fmean
+
 import pytest
 
+from episeries.llm.quality_classifier import CompressionClassifier
 from episeries.llm.queries import URL_RULES
 from episeries.llm.url_filter import Rule, filter_urls, label_by_content
-from tests.llm.support import prose, text, with_clashing_columns
+from tests.llm.support import docs, prose, with_clashing_columns
+from tests.llm.test_quality_classifier import LABELS, styled
 from tests.support import assert_rows, frame, tuples
 
 PAGES = "page_id bigint, url string, bad boolean"
 
 
+def tree_by_hand(pages: list[tuple]) -> list[tuple]:
+    """The verdict, template and purity of rows of host, path and label, by a recursion over every level."""
+    named = (re.sub(r"\b[0-9a-fA-F][0-9a-fA-F-]{15,}", "{id}", path.strip("/")) for _, path, _ in pages)
+    shapes, judged = [re.sub("[0-9]+", "{n}", shape).split("/") for shape in named], {}
+    prior = fmean(bad for *_, bad in pages if bad is not None)
+
+    def labels(members: list[int]) -> list[bool]:
+        return [pages[n][2] for n in members if pages[n][2] is not None]
+
+    def band(own: list[bool], others: list[bool]) -> int:
+        if len(own) < 5 or not others:
+            return -1
+        error = (fmean(own + others) * (1 - fmean(own + others)) * (1 / len(own) + 1 / len(others))) ** 0.5
+        return min(int(5 * fmean(own)), 4) if abs(fmean(own) - fmean(others)) > 3 * error else -1
+
+    def grow(members: list[int], template: str, level: int) -> None:
+        ended, going_on = ([n for n in members if (len(shapes[n]) > level) == deeper] for deeper in (False, True))
+        purity = (sum(labels(ended)) + 2 * prior) / (len(labels(ended)) + 2)
+        judged.update(dict.fromkeys(ended, ("block" if labels(ended) and purity >= 0.8 else "allow", template, purity)))
+        groups = defaultdict(list)
+        for segment in sorted({shapes[n][level] for n in going_on}):
+            sides = ([n for n in going_on if (shapes[n][level] == segment) == own] for own in (True, False))
+            groups[band(*map(labels, sides))].append(segment)
+        for group, segments in groups.items():
+            name = segments[0] if len(segments) == 1 else "*" if group < 0 else f"{{{segments[0]}..{segments[-1]}}}"
+            grow([n for n in going_on if shapes[n][level] in segments], f"{template}/{name}", level + 1)
+
+    for host in {host for host, *_ in pages}:
+        grow([n for n, page in enumerate(pages) if page[0] == host], "", 0)
+    return [judged[n] for n in range(len(pages))]
+
+
+def test_the_tree_is_that_of_a_plain_recursion_and_finds_held_out_junk_at_any_depth():
+    chooser, users, pages, junk = random.Random(0), prose(1, 200), [], []
+    for number in range(6000):
+        depth, part, leaf = chooser.choice([0, 1, 12]), chooser.choice("abcde"), chooser.choice(["ads", "post", "42"])
+        path = "/".join(["", *["deep"] * depth, part, chooser.choice(users), leaf, *["x"] * chooser.randrange(3)])
+        junk.append(part in "ab" or part == "c" and leaf == "ads")
+        # A third of the labels is held out, and one in twenty of the others is wrong.
+        pages.append((f"h{depth}.org", path, junk[-1] != (chooser.random() < 0.05) if number % 3 else None))
+    judged = filter_urls(frame(PAGES, [(n, f"http://{host}{path}", bad) for n, (host, path, bad) in enumerate(pages)]))
+    expected = tree_by_hand(pages)
+    assert_rows(judged.drop("host", "path", "rule"), [(n, *row) for n, row in enumerate(expected)])
+    blocked = [is_junk for is_junk, (verdict, *_) in zip(junk[::3], expected[::3]) if verdict == "block"]
+    assert fmean(blocked) > 0.95 and sum(blocked) / sum(junk[::3]) > 0.9
+
+
 def test_the_longest_fitting_rule_decides_on_odd_rows():
     long_path = "/a" * 5000
     cases = [
@@ -54,12 +108,13 @@ def test_templates_carry_labels_over_to_unseen_urls():
 
 
 def test_pages_are_labelled_by_their_visible_text():
+    labels = [(n, n % 2) for n in range(100)]
+    classifier = CompressionClassifier.fit(docs((n, styled(label, n)) for n, label in labels), frame(LABELS, labels))
     pages = [
-        (1, "u", f"<script>a && b || c</script><p>{text(1, 60)} &amp; more</p>"),
-        (2, "u", f"<p>{'buy ' * 200}</p>"),
-        (3, "u", f"<p>{'### '.join(prose(2, 60))}</p>"),
-        (4, "u", f"<style>{text(3, 60)}"),
-        (5, "u", None),
+        (1, "u", f"<script>{styled(0, 1, 900)}</script><p>{styled(1, 2)} &amp; more</p>"),
+        (2, None, f"<p class='{styled(1, 3, 900)}'>{styled(0, 4)}</p>"),
+        (3, "u", f"<style>{styled(0, 5)}"),
+        (4, "u", None),
     ]
-    labelled = label_by_content(frame("page_id bigint, url string, html string", pages))
-    assert [bad for *_, bad in tuples(labelled)] == [False, True, True, True, None]
+    crawl = with_clashing_columns(frame("page_id bigint, url string, html string", pages))
+    assert [bad for *_, bad in tuples(label_by_content(crawl, classifier))] == [False, True, None, None]
