@@ -1,81 +1,77 @@
 """Benchmark decontamination that sees through changed numbers, names and units. It all runs inside the JVM.
 
-Texts become *templates*: tokens without case or punctuation, with typed placeholders in the slots. Windows of
-documents are hash-joined with those of the benchmark, once as templates and once word for word. A template match
-counts only if it fills the slots consistently, as a re-parameterised question does and a chance resemblance does not.
+Windows of the documents are hash-joined with those of the benchmark, as templates and word for word. Only an item's
+*specific* windows take part, those that it shares with the fewest other items, so an instruction that they all carry
+pairs nothing. Around each hit, every window of the item is then looked for. Template matches count only if they fill
+the slots consistently, as a re-parameterised question does and a chance resemblance does not.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from episeries.llm import templates
 from episeries.llm.execution import rereadable
-from episeries.llm.expressions import indexes, let, or_empty
+from episeries.llm.expressions import indexes, let
 from episeries.llm.tables import ROW_KEY, carried, join_findings, picked, restored, with_row_key
+from episeries.llm.templates import NAME, canonical_form, is_slot, part_starts, slots_agree, tokens_of
 from episeries.operators.joins import join_stored
 from episeries.runtime.workspace import materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# A benchmark of up to this many windows, about 30 MB, is broadcast. A larger one is joined by a shuffle.
+BROADCAST_WINDOWS = 500_000
 
-# A run of letters, a number with its separators, or a currency, percent or degree sign.
-TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}|[\p{Sc}%°]"
+# The views of a text: its words, its template, and short template windows that fit between names. These anchors
+# find a copy in which nothing shows what is a name, and it takes several of them to be worth a look.
+_WORDS, _TEMPLATE, _ANCHORS = range(3)
+_ANCHOR_WIDTH, _ENOUGH_ANCHORS = 4, 3
 
-# Numbers written as words.
-NUMBER_WORDS = (
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
-    "seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
-).split()
+# A window is looked for within this many words of where a hit says that it should be.
+_DRIFT = 6
 
-# Units of length, mass, volume, time, speed and money. They are slots only right after a number.
-UNIT_WORDS = (
-    "mm cm m km millimeters centimeters centimetres meter meters metre metres kilometer kilometers kilometre "
-    "kilometres inch inches ft foot feet yard yards mi mile miles "
-    "mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons tonnes "
-    "ml l milliliters liter liters litre litres cup cups pint pints gallon gallons "
-    "ms s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years "
-    "mph kph knots cent cents dollar dollars euro euros yen rupees usd eur gbp percent degree degrees"
-).split()
+_LEAK = [*ROW_KEY, "family", "item_id", "coverage", "reparameterised"]
 
-# Units written as signs, on either side of their number.
-UNIT_SIGNS = list("$€£¥₹%°")
-
-# A benchmark of up to this many windows, about 30 MB, is broadcast. A larger one is joined by a shuffle.
-BROADCAST_WINDOWS = 500_000
-
-_LEAK = [*ROW_KEY, "item", "item_id", "n_tokens"]
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak.
 
-    Windows have ``window`` tokens; a shorter item is one window, unless it has fewer than ``min_fixed`` tokens
-    and so cannot be told from chance. A template window needs that many tokens outside its slots. A document
-    holds an item if matching windows cover ``enough_tokens`` of the item's tokens or ``enough_share`` of them.
+    Windows have ``window`` words or template parts, and a shorter item is one window. A template window needs
+    ``min_fixed`` words outside its slots. An item's *own* words are those that only its specific windows cover. A
+    document holds the item if such windows match ``enough_tokens`` or ``enough_share`` of them. If they are too few
+    to fill a window, all words of the specific windows take their place, and no smaller share will do.
+
+    An item of fewer than ``min_tokens`` words turns up by chance, so it must be a whole line or sentence.
     """
 
     window: int = 8
     min_fixed: int = 3
     enough_tokens: int = 13
     enough_share: float = 0.8
+    min_tokens: int = 5
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Check whole documents (``doc_id``, ``text``) against benchmark items (``item_id``, ``text``).
 
     Returns a row per input row: ``doc_id``, ``contaminated``, ``n_items`` (the items it holds), and of the best
-    covered item its ``item_id``, ``coverage`` (the share of its tokens) and whether it was ``reparameterised``.
-    Among equally covered items the smallest id is named; a clean document has null, 0 and false.
+    covered item its ``item_id``, ``coverage`` (the share of its words) and whether it was ``reparameterised``. Among
+    equally covered items a verbatim one is named, then the smallest id; a clean document has null, 0 and false.
 
-    Null and blank texts match nothing, on either side. Rows are judged by their own text, whether their id is
-    null, repeated or unique. Items with the same text count once, under their smallest id, and an item without an
-    id still matches. Other columns are ignored. An empty benchmark leaves every document clean.
+    Null and blank texts match nothing, on either side; see ``unchecked_items``. Rows are judged by their own text,
+    whether their id is null, repeated or unique. Items with the same template count once, and an item without an id
+    still matches. Other columns are ignored. An empty benchmark leaves every document clean.
     """
-    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised"))
-    found = _leaks(docs, benchmark, matching).groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
+    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "reparameterised", "item_id", "coverage"))
+    leaks = _leaks(docs, benchmark, matching).groupBy(*ROW_KEY)
+    found = leaks.agg(F.count_distinct("family").alias("n_items"), best.alias("best"))
     return join_findings(with_row_key(picked(docs, "doc_id", "text")), found).selectExpr(
         "doc_id",
         "n_items is not null as contaminated",
@@ -92,76 +88,167 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return restored(join_findings(with_row_key(carried(docs, "doc_id", "text")), leaking, "left_anti"), docs)
 
 
-def canonical_form(text: Column | str) -> Column:
-    """A struct of the text's case-folded ``words``, and its ``template``: those words with placeholders for slots.
-
-    A name is any word with a capital before a small letter, so the word that opens a sentence is one too.
-    """
-
-    def forms(tokens: Column, folded: Column) -> Column:
-        def is_number(word: Column) -> Column:
-            return (word < ":") & (word >= "0") | word.isin(NUMBER_WORDS)
-
-        def placeholder(word: Column, n: Column) -> Column:
-            is_unit = word.isin(UNIT_WORDS + UNIT_SIGNS) & (word.isin(UNIT_SIGNS) | is_number(F.get(folded, n - 1)))
-            is_name = (tokens[n] != word) & tokens[n].rlike(r"\p{Lu}\p{M}*\p{Ll}")
-            return F.when(is_number(word), NUMBER).when(is_unit, UNIT).when(is_name, NAME).otherwise(word)
-
-        return F.struct(folded.alias("words"), F.transform(folded, placeholder).alias("template"))
-
-    def fold(tokens: Column) -> Column:
-        # The sharp s has no usual capital, so an upper-cased copy spells it SS.
-        line = F.replace(F.lower(F.array_join(tokens, " ")), F.lit("ß"), F.lit("ss"))
-        return F.when(F.size(tokens) > 0, F.split(line, " ")).otherwise(tokens)
-
-    tokenized = F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
-    return let(tokenized, lambda tokens: let(fold(tokens), lambda folded: forms(tokens, folded)))
+def unchecked_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that have no letter or digit to look for. Each run warns of them."""
+    return picked(benchmark, "item_id", "text").where(F.size(tokens_of("text")) == 0)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """A row per document and item that it holds, with ``item_id``, ``coverage`` and ``reparameterised``."""
-    items = picked(benchmark, "item_id", "text").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = _with_forms(items, "item_id").where(F.size("words") >= matching.min_fixed)
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
-    tokens = items.selectExpr(
-        "item", "item_id", "size(words) as n_tokens", "posexplode(arrays_zip(words, template)) as (position, token)"
-    ).selectExpr("item", "position", "item_id", "n_tokens", "token.words as asked", "token.template as kind")
-
-    # An alignment is one offset between a document and an item. Its windows overlap, so their tokens repeat.
-    aligned = (
-        _matching_windows(rereadable(picked(docs, "doc_id", "text")), items, matching)
-        .selectExpr(*ROW_KEY, "item", "item_start", "start - item_start as offset", "verbatim", "posexplode(found)")
-        .groupBy(*ROW_KEY, "item", "offset", F.expr("item_start + pos as position"), F.col("col").alias("found"))
-        .agg(F.bool_or("verbatim").alias("verbatim"))
-    )
-    aligned = join_stored(materialize(aligned, "aligned"), materialize(tokens, "tokens"), ["item", "position"], "inner")
-    covered = (
-        aligned.groupBy(*_LEAK, "offset")
-        .agg(F.collect_list(F.struct("position", "verbatim", "kind", "asked", "found")).alias("tokens"))
-        .withColumn("consistent", _slots_agree(F.col("tokens")))
-        .select(*_LEAK, "consistent", F.inline("tokens"))
-        .where("consistent or verbatim")
-        .groupBy(*_LEAK)
-        .agg(F.size(F.collect_set("position")).alias("covered"), F.expr("bool_or(asked != found) as reparameterised"))
-        .withColumn("coverage", F.col("covered") / F.col("n_tokens"))
-    )
-    return covered.where((F.col("covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share))
-
-
-def _matching_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The document windows that equal a window of an item, with the words ``found`` in them."""
-    sized = items.withColumn("width", F.least(F.size("words"), F.lit(matching.window)))
-    widths = sorted(row.width for row in sized.select("width").distinct().collect()) or [matching.window]
-    fixed = F.size(F.filter(F.slice("template", F.col("start") + 1, "width"), lambda token: ~_is_slot(token)))
-    index = _windows(sized, widths).where(F.col("verbatim") | (fixed >= matching.min_fixed))
-    index = materialize(index.select("hash", "item", F.col("start").alias("item_start")), "benchmark-windows")
+    """A row of ``_LEAK`` per document and item that it holds."""
+    if unchecked := unchecked_items(benchmark).count():
+        log.warning("%d benchmark items have no words and are not checked.", unchecked)
+    texts = with_row_key(rereadable(picked(docs, "doc_id", "text")))
+    distinct = _with_forms(picked(benchmark, "item_id", "text"), "item_id").groupBy("words", "template")
+    keys = {"item": F.monotonically_increasing_id(), "family": F.xxhash64("template"), "n_words": F.size("words")}
+    items = materialize(distinct.agg(F.min("item_id").alias("item_id")).withColumns(keys), "items")
+
+    long_ones = items.where(F.col("n_words") >= matching.min_tokens)
+    windows = _item_windows(long_ones, matching)
+    leaks = _verified(_excerpts(texts, _candidates(texts, windows)), _probes(long_ones, windows, matching))
+    short_ones = items.where(F.col("n_words").between(1, matching.min_tokens - 1))
+    return leaks if short_ones.isEmpty() else leaks.union(_whole_sentences(texts, short_ones, matching))
+
+
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of all items in all views, with whether each is ``specific`` and whether the index ``lists`` it."""
+    views = _views(items).withColumn("view", F.explode("views"))
+    width = F.when(F.col("view") == _ANCHORS, _ANCHOR_WIDTH).otherwise(F.least(F.size("codes"), F.lit(matching.window)))
+    kinds = F.slice("template", F.col("first") + 1, F.col("stop") - F.col("first"))
+    has_enough = F.size(F.filter(kinds, lambda kind: ~is_slot(kind))) >= matching.min_fixed
+    telling = (F.col("view") == _WORDS) | has_enough & ((F.col("view") == _TEMPLATE) | ~F.array_contains(kinds, NAME))
+    # Items that differ only in their values count as one under a template, and one of each pattern stands for them.
+    groups = {
+        "owner": F.when(F.col("view") == _WORDS, F.xxhash64("words")).otherwise(F.col("family")),
+        "pattern": F.xxhash64("family", F.transform("words", lambda word: F.array_position("words", word))),
+    }
+    hashed = _hashed(views.withColumns(groups | {"width": width}), range(1, max(matching.window, _ANCHOR_WIDTH) + 1))
+    kept = ("item", "item_id", "n_words", *groups, "view", "width", "first", "stop", "hash")
+    windows = materialize(hashed.where(telling).select(*kept), "item-windows")
+
+    shared = materialize(windows.groupBy("hash").agg(F.count_distinct("owner").alias("owners")), "shared-windows")
+    fewest = F.min("owners").over(Window.partitionBy("item", "view"))
+    leaders = windows.groupBy("pattern").agg(F.min_by("item", F.struct("item_id", "item")).alias("leader"))
+    led = join_stored(join_stored(windows, shared, "hash"), materialize(leaders, "leaders"), "pattern")
+    lists = F.col("specific") & ((F.col("view") == _WORDS) | (F.col("item") == F.col("leader")))
+    return materialize(led.withColumn("specific", F.col("owners") == fewest).withColumn("lists", lists), "item-windows")
+
+
+def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document that resembles some items, its ``hits``: each ``item`` with an ``offset`` at which it may start."""
+    listed, is_anchor = windows.where("lists"), F.col("view") == _ANCHORS
+    anchors = F.size(F.collect_set(F.when(is_anchor, F.col("hash"))).over(Window.partitionBy("item")))
+    needed = F.when(is_anchor, F.least(anchors, F.lit(_ENOUGH_ANCHORS))).otherwise(1).alias("needed")
+    index = materialize(listed.select("hash", "item", "n_words", F.col("first").alias("asked_at"), needed), "index")
     # In the shuffled join, adaptive execution splits the partition of a common window.
     index = F.broadcast(index) if index.count() <= BROADCAST_WINDOWS else index.hint("shuffle_hash")
 
-    forms = _with_forms(with_row_key(texts), *ROW_KEY)
-    windows = _windows(forms.withColumn("width", F.explode(F.lit(widths))), widths)
-    found = F.slice("words", F.col("start") + 1, "width").alias("found")
-    return windows.join(index, "hash").select(*ROW_KEY, "item", "item_start", "start", "verbatim", found)
+    shapes = listed.select("view", "width").distinct().collect() or [(_WORDS, 1)]
+    wanted = F.array(*(F.struct(F.lit(view).alias("view"), F.lit(width).alias("width")) for view, width in shapes))
+    of_view = F.inline(F.filter(wanted, lambda shape: F.array_contains("views", shape.view)))
+    sized = _views(_with_forms(texts, *ROW_KEY)).select(*ROW_KEY, "codes", "bounds", of_view)
+    hits = _hashed(sized, {width for _, width in shapes}).join(index, "hash")
+    pairs = hits.groupBy(*ROW_KEY, "item", "n_words").agg(
+        F.collect_set(F.col("first") - F.col("asked_at")).alias("offsets"),
+        (F.size(F.collect_set("hash")) >= F.min("needed")).alias("is_candidate"),
+    )
+    placed = pairs.where("is_candidate").withColumn("offset", F.explode("offsets"))
+    return placed.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("item", "offset", "n_words")).alias("hits"))
+
+
+def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per hit, the ``words`` around it, those words ``marked``, and the ``offset`` of the item among them."""
+    forms = _with_forms(join_findings(texts, candidates, "inner"), *ROW_KEY, "hits").select("*", F.inline("hits"))
+    start = F.greatest(F.col("offset") - _DRIFT, F.lit(0))
+    words, template = (F.slice(name, start + 1, F.col("n_words") + 2 * _DRIFT) for name in ("words", "template"))
+    cut = {"words": words, "marked": templates.marked_words(words, template), "offset": F.col("offset") - start}
+    return materialize(forms.withColumns(cut).select(*ROW_KEY, "item", *cut), "excerpts")
+
+
+def _probes(items: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
+    """Per item: the ``quotes`` and ``patterns`` to look for, its ``own`` words, and how many are ``needed``."""
+
+    def spans(view: int) -> Column:
+        return F.collect_list(F.when(F.col("view") == view, F.struct("first", "stop", "specific", "hash")))
+
+    def spelled(first: Column, stop: Column) -> Column:
+        return F.array_join(F.slice("words", first + 1, stop - first), " ")
+
+    def part(first: Column, n: Column) -> Column:
+        kind, stop = F.get("template", first), F.coalesce(F.get("starts", n + 1), "n_words")
+        named = {"first": first, "kind": kind, "length": stop - first, "asked": spelled(first, stop)}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
+
+    def as_pattern(span: Column) -> Column:
+        inside = F.filter("parts", lambda part: (part.first >= span.first) & (part.first < span.stop))
+        # A window that the item repeats may be found at its twin's place, so it says nothing about the slots.
+        is_single = F.size(F.filter("patterns", lambda other: other.hash == span.hash)) == 1
+        slots = F.filter(inside, lambda part: is_slot(part.kind) & is_single)
+        return span.withField("pattern", let(inside, templates.window_pattern)).withField("slots", slots)
+
+    gathered = windows.groupBy("item").agg(spans(_WORDS).alias("quotes"), spans(_TEMPLATE).alias("patterns"))
+    described = (
+        items.join(gathered, "item")
+        .withColumn("starts", part_starts(F.col("template")))
+        .withColumn("parts", F.transform("starts", part))
+        .withColumn("near", _covered(F.filter("quotes", lambda span: span.specific)))
+        .withColumn("own", F.array_except("near", _covered(F.filter("quotes", lambda span: ~span.specific))))
+    )
+    stands_alone = F.size("own") >= F.least("n_words", F.lit(matching.window))
+    needed = F.when(stands_alone, F.size("own") * matching.enough_share).otherwise(F.size("near"))
+    probes = {
+        "quotes": F.transform("quotes", lambda span: span.withField("quote", spelled(span.first, span.stop))),
+        "patterns": F.transform("patterns", as_pattern),
+        "own": F.when(stands_alone, F.col("own")).otherwise(F.col("near")),
+        "needed": F.least(needed, F.lit(matching.enough_tokens)),
+    }
+    return materialize(described.withColumns(probes).select("item", "item_id", "family", "n_words", *probes), "probes")
+
+
+def _verified(excerpts: DataFrame, probes: DataFrame) -> DataFrame:
+    def around(words: str, span: Column) -> Column:
+        first, stop = (F.greatest(F.col("offset") + at, F.lit(0)) for at in (span.first - _DRIFT, span.stop + _DRIFT))
+        return F.concat_ws(" ", F.lit(""), F.slice(words, first + 1, stop - first), F.lit(""))
+
+    def is_quoted(span: Column) -> Column:
+        return around("words", span).contains(F.concat(F.lit(" "), span.quote, F.lit(" ")))
+
+    def fillings(span: Column) -> Column:
+        def filled(slot: Column, n: Column) -> Column:
+            found = F.call_function("regexp_extract", around("marked", span), span.pattern, n + 1)
+            return slot.dropFields("first", "length").withField("found", F.translate(found, "#@", ""))
+
+        return F.transform(span.slots, filled)
+
+    # A copy that is quoted in full needs no patterns.
+    is_partial = F.size("quoted") < F.size("quotes")
+    compared = (
+        join_stored(excerpts, probes, "item", "inner")
+        .withColumn("quoted", F.filter("quotes", is_quoted))
+        .withColumn("matched", F.filter("patterns", lambda at: is_partial & F.rlike(around("marked", at), at.pattern)))
+        .withColumn("consistent", let(F.array_distinct(F.flatten(F.transform("matched", fillings))), slots_agree))
+    )
+    found = (F.filter("matched", lambda _: F.col("consistent")), "quoted")
+    spans = F.concat(*(F.transform(some, lambda at: at.dropFields("quote", "pattern", "slots")) for some in found))
+    positions = {
+        "covered": _covered(spans),
+        "verbatim": _covered(F.col("quoted")),
+        "evidence": F.array_intersect("own", _covered(F.filter(spans, lambda span: span.specific))),
+    }
+    # Longer names shift what follows them, so one copy may be found at several offsets.
+    totals = (F.size(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in positions)
+    pairs = compared.withColumns(positions).groupBy(*ROW_KEY, "item", "item_id", "family", "n_words", "needed")
+    verdict = {"coverage": F.col("covered") / F.col("n_words"), "reparameterised": F.col("covered") > F.col("verbatim")}
+    return pairs.agg(*totals).where("evidence >= needed").withColumns(verdict).select(*_LEAK)
+
+
+def _whole_sentences(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The leaks of items that are all the words of a line or sentence."""
+    pieces = F.array_union(F.split("text", "\n"), F.split("text", r"[\n。！？：]|[.!?:](?!\S)"))
+    cut = texts.select(*ROW_KEY, F.explode(F.transform(pieces, tokens_of)).alias("tokens"))
+    short = cut.where(F.size("tokens") < matching.min_tokens).withColumn("line", templates.folded_line(cut.tokens))
+    lines = materialize(items.select(F.array_join("words", " ").alias("line"), "family", "item_id"), "short-items")
+    exact = {"coverage": F.lit(1.0), "reparameterised": F.lit(False)}
+    return join_stored(short, lines, "line", "inner").withColumns(exact).select(*_LEAK)
 
 
 def _with_forms(texts: DataFrame, *keep: str) -> DataFrame:
@@ -169,33 +256,33 @@ def _with_forms(texts: DataFrame, *keep: str) -> DataFrame:
     return texts.select(*keep, F.inline(F.array(canonical_form("text"))))
 
 
-def _windows(forms: DataFrame, widths: list[int]) -> DataFrame:
-    """Two rows per ``start`` of ``width`` tokens: the ``hash`` of its words (``verbatim``) and that of its template."""
+def _views(forms: DataFrame) -> DataFrame:
+    """Two rows per text: the ``codes`` of its words or its template's parts, their ``bounds`` and ``views``."""
 
-    def window_hash(width: int) -> Column:
-        return F.xxhash64("verbatim", *(F.col("codes")[F.col("start") + n] for n in range(width)))
-
-    views = (
-        F.struct(F.lit(name == "words").alias("verbatim"), F.transform(name, lambda t: F.xxhash64(t)).alias("codes"))
-        for name in ("words", "template")
-    )
-    return (
-        forms.select("*", F.inline(F.array(*views)))
-        .withColumn("start", F.explode(indexes(F.size("codes") - F.col("width") + 1)))
-        .withColumn("hash", F.coalesce(*(F.when(F.col("width") == n, window_hash(n)) for n in widths), F.lit(0)))
-    )
+    def view(starts: Column, tokens: str, *views: int) -> Column:
+        codes = F.transform(starts, lambda n: F.xxhash64(F.get(tokens, n)))
+        bounds = F.array_append(starts, F.size(tokens))
+        return F.struct(codes.alias("codes"), bounds.alias("bounds"), F.lit(list(views)).alias("views"))
 
+    by_part = let(part_starts(F.col("template")), lambda starts: view(starts, "template", _TEMPLATE, _ANCHORS))
+    return forms.select("*", F.inline(F.array(view(indexes(F.size("words")), "words", _WORDS), by_part)))
 
-def _slots_agree(tokens: Column) -> Column:
-    """Whether each value of the item is replaced by one value throughout, and different names stay different."""
 
-    def distinct(rows: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(rows, lambda row: F.concat_ws(" ", *(row[f] for f in fields)))))
+def _hashed(views: DataFrame, widths: Iterable[int]) -> DataFrame:
+    """A row per window of ``width`` codes, with its ``hash`` and its words from ``first`` to before ``stop``."""
 
-    slots, names = F.filter(tokens, lambda t: _is_slot(t.kind)), F.filter(tokens, lambda t: t.kind == NAME)
-    one_value_each = distinct(slots, "kind", "asked") == distinct(slots, "kind", "asked", "found")
-    return one_value_each & (distinct(names, "asked") == distinct(names, "found"))
+    def window_hash(width: int) -> Column:
+        return F.xxhash64("view", *(F.col("codes")[F.col("start") + n] for n in range(width)))
+
+    return views.withColumn("start", F.explode(indexes(F.size("codes") - F.col("width") + 1))).withColumns(
+        {
+            "hash": F.coalesce(*(F.when(F.col("width") == n, window_hash(n)) for n in widths), F.lit(0)),
+            "first": F.col("bounds")[F.col("start")],
+            "stop": F.col("bounds")[F.col("start") + F.col("width")],
+        }
+    )
 
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
+def _covered(spans: Column) -> Column:
+    """The positions of the words that some of the spans cover."""
+    return F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.first, span.stop - 1))))
