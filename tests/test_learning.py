@@ -100,6 +100,14 @@ def test_models_trained_together_share_their_jobs_and_end_as_they_would_alone(sh
     assert all(np.array_equal(fit.weights, alone.fit().weights) for fit, alone in zip(fits, [first, *others]))
 
 
+def test_a_cheap_model_does_not_share_the_jobs_of_a_costly_one(shards, legs_run):
+    cheap = trainer(shards)
+    costly = cheap.with_recipe(replace(TINY, epochs=1, lstm_units=(96,)))
+    fits = fit_together([cheap, costly], [None] * 2)
+    assert {len(legs) for legs, _ in legs_run} == {1}
+    assert all(np.array_equal(fit.weights, alone.fit().weights) for fit, alone in zip(fits, [cheap, costly]))
+
+
 def test_windows_cut_in_shards_are_the_windows_cut_by_spark(series, shards):
     training_run = trainer(shards, learning_rate=0.02)
     model = Forecaster(TINY, training_run.fit(), SCALER, SCALER)
