@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from episeries.runtime.sizing import shared_out, split_bytes
 from episeries.sources import file_tasks
 
+# A task reads about this many bytes, and opening a file is as much work as reading that many.
+_TASK_BYTES, _OPENING_BYTES = 256 * 1024 * 1024, 256 * 1024
+
 _SURVEY = "is_utf8 boolean, exits array<array<tinyint>>"
 _OPENED = (
     "encoding string, delimiter string, multiline boolean, unclosed string, first string, body bigint, "
@@ -51,6 +54,25 @@ def in_tasks(
     return rows.mapInArrow(kernel, StructType([*(rows.schema[name] for name in kept), *new]))
 
 
+def reading_work(spark: SparkSession) -> list[Column]:
+    """Aggregates over listed files: their number of ``splits``, and the ``work`` of reading them, in bytes."""
+    size = F.col("size")
+    terms = {"splits": F.ceil(size / split_bytes(spark, size)), "work": size + _OPENING_BYTES}
+    return [F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in terms.items()]
+
+
+def with_task_count(files: DataFrame, splits: int, work: int) -> DataFrame:
+    """Note with the files' ``location`` how many tasks they are worth, which spares each later pass from asking."""
+    tasks = min(splits, max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES))
+    return files.withMetadata("location", {"tasks": max(tasks, 1)})
+
+
+def dealt_out(files: DataFrame, *keys: str) -> DataFrame:
+    """Files or their splits, in as many partitions as their listing is worth."""
+    tasks = files.schema["location"].metadata.get("tasks")
+    return files.repartition(tasks, *keys) if tasks else shared_out(files, *keys)
+
+
 def survey_files(files: DataFrame, dialect: Dialect | None = None, by_header: bool = False) -> DataFrame:
     """Add to listed files their dialect, their ``first`` record (null if unreadable) and the ``ranges`` to read.
 
@@ -62,9 +84,9 @@ def survey_files(files: DataFrame, dialect: Dialect | None = None, by_header: bo
     starts = stepped.withColumn("start", F.expr("explode(sequence(0L, greatest(size - 1, 0), step))"))
     splits = starts.withColumn("stop", F.expr("least(start + step, size)")).drop("step")
     if not dialect or dialect.multiline:
-        splits = in_tasks(shared_out(splits), file_tasks.survey_split, splits.columns, _SURVEY)
+        splits = in_tasks(dealt_out(splits), file_tasks.survey_split, splits.columns, _SURVEY)
     in_order = F.sort_array(F.collect_set(F.struct(*splits.columns[len(files.columns) :])))
-    surveyed = shared_out(splits, "location").groupBy(*files.columns).agg(in_order.alias("splits"))
+    surveyed = dealt_out(splits, "location").groupBy(*files.columns).agg(in_order.alias("splits"))
     stated = asdict(dialect) | {"encoding": codecs.lookup(dialect.encoding).name} if dialect else {}
     return in_tasks(surveyed, partial(file_tasks.open_file, by_header=by_header, stated=stated), files.columns, _OPENED)
 
@@ -74,6 +96,6 @@ def read_blocks(surveyed: DataFrame, carried: Sequence[str]) -> DataFrame:
     kept = list(dict.fromkeys([*carried, "delimiter", "multiline", "start"]))
     splits = surveyed.select("*", F.inline("ranges"))
     needed = {*kept, "location", "fetched", "encoding", "body", "stop", "inside"}
-    splits = shared_out(splits.select(*(name for name in splits.columns if name in needed)))
+    splits = dealt_out(splits.select(*(name for name in splits.columns if name in needed)))
     blocks = in_tasks(splits, file_tasks.read_split, kept, "content binary")
     return blocks.select(*kept, F.col("content").cast("string").alias("text"))

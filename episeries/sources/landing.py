@@ -16,8 +16,8 @@ from episeries.functions.text import lower_case, percent_decoded
 from episeries.operators.columns import local_rows
 from episeries.operators.joins import join_lookup
 from episeries.runtime.files import Folder, path_exists, pattern_of
-from episeries.runtime.sizing import shared_out, spread
-from episeries.sources.csv_files import in_tasks
+from episeries.runtime.sizing import spread
+from episeries.sources.csv_files import dealt_out, in_tasks
 from episeries.sources.file_tasks import read_whole
 from episeries.sources.listing import ABSENT, UNREADABLE, Paths, list_paths
 from episeries.sources.tables import SCHEMAS
@@ -64,7 +64,7 @@ def with_content(files: DataFrame) -> DataFrame:
     """Files with their bytes, for formats that are small by nature. A listed file that cannot be read has none."""
     if "content" in files.columns:
         return files
-    read = in_tasks(shared_out(files), read_whole, files.drop("fetched").columns, "content binary")
+    read = in_tasks(dealt_out(files), read_whole, files.drop("fetched").columns, "content binary")
     return read.withColumns({"problem": unreadable_without("content"), "content": F.coalesce("content", F.lit(b""))})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,7 +16,7 @@ from episeries.runtime.files import Folder, escape_glob
 from episeries.runtime.sizing import shared_out
 from episeries.runtime.workspace import materialize
 from episeries.sources import file_tasks
-from episeries.sources.csv_files import in_tasks
+from episeries.sources.csv_files import in_tasks, reading_work, with_task_count
 
 ABSENT, HIDDEN, UNREADABLE = "absent_file", "hidden_name", "unreadable_file"
 
@@ -46,13 +47,17 @@ def list_paths(spark: SparkSession, paths: Paths, descend: Column | bool = True,
     roots = waiting.select(F.regexp_substr("address", F.lit(file_tasks.ROOT)))
     in_reach = all(_can_reach(root) for (root,) in set((roots.distinct() if is_table else roots).collect()))
 
-    levels = []
-    while not levels or not waiting.isEmpty():
+    is_entered = F.col("is_folder") & F.lit(descend)
+    levels, totals, subfolders = [], Counter(), True
+    while subfolders:
         step = partial(file_tasks.list_address, patterns=patterns and not levels)
         shared = shared_out(waiting) if is_table or levels else waiting
         entries = in_tasks(shared, step, given.columns, _ENTRY) if in_reach else _through_hadoop(waiting, step)
         levels.append(materialize(entries, "listing"))
-        waiting = levels[-1].where(F.col("is_folder") & F.lit(descend)).select(*waiting.columns)
+        waiting = levels[-1].where(is_entered).select(*waiting.columns)
+        counts = levels[-1].agg(F.count_if(is_entered).alias("subfolders"), *reading_work(spark)).first().asDict()
+        subfolders = counts.pop("subfolders")
+        totals.update(counts)
 
     found = union_all(levels).where("not is_folder")
     files = found.groupBy("location", *given.drop("path").columns).agg(
@@ -63,7 +68,7 @@ def list_paths(spark: SparkSession, paths: Paths, descend: Column | bool = True,
         F.expr("count_if(named) as times_named"),
         F.expr("count_if(not named) as times_listed"),
     )
-    return files if in_reach else _with_fetched(files)
+    return with_task_count(files if in_reach else _with_fetched(files), **totals)
 
 
 def scanned_path() -> Column:

@@ -20,7 +20,7 @@ from episeries.plans import rebuild
 from episeries.plans.backfill import account_for_weather_paths
 from episeries.queries.responses_sql import ALERT_LINES
 from episeries.queries.run_dates import RUN_DATE
-from episeries.sources import file_tasks
+from episeries.sources import csv_files, file_tasks
 from episeries.sources.alert_tree import read_alert_tree
 from episeries.sources.alerts import newest_answers
 from episeries.sources.csv_files import Dialect
@@ -175,6 +175,14 @@ def test_calls_into_the_jvm_do_not_grow_with_the_files(spark, tmp_path, monkeypa
     assert calls_for(10) + 50 > calls_for(3000)
 
 
+def test_the_tasks_of_a_read_grow_with_the_bytes_listed(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "_TASK_BYTES", 1000)
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    for lines, tasks in ((1, 1), (20_000, 40)):
+        files = read_files(spark, [put(tmp_path / f"{lines}.csv", "n\n" * lines)])
+        assert scan_lines(files).rdd.getNumPartitions() == tasks
+
+
 def test_a_store_that_only_hadoop_can_open_is_still_read(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", tmp_path.as_uri())
     put(tmp_path / "cases" / "a [1] é.csv", 'n\n"1\n2"\r\n3\n')
