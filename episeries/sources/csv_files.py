@@ -1,6 +1,6 @@
 """Reading real CSV files in splits, even where their cells span lines (after Ge et al., 2019).
 
-Whether a line starts a record depends on every quote before it. So each split is first surveyed for the state that it
+Whether a line starts a record depends on every quote before it. So each split is first profiled for the state that it
 would leave under either state of entry, and a scan over those few numbers per file tells every split its true one.
 A task then reads just the records that start in its range. No line is shuffled, and no file name leaves the executors.
 """
@@ -23,7 +23,7 @@ from episeries.sources import file_tasks
 # A task reads about this many bytes, and opening a file is as much work as reading that many.
 _TASK_BYTES, _OPENING_BYTES = 256 * 1024 * 1024, 256 * 1024
 
-_SURVEY = "is_utf8 boolean, exits array<array<tinyint>>"
+_PROFILE = "is_utf8 boolean, exits array<array<tinyint>>"
 _OPENED = (
     "encoding string, delimiter string, multiline boolean, unclosed string, first string, body bigint, "
     "ranges array<struct<start: bigint, stop: bigint, inside: boolean>>"
@@ -73,7 +73,7 @@ def dealt_out(files: DataFrame, *keys: str) -> DataFrame:
     return files.repartition(tasks, *keys) if tasks else shared_out(files, *keys)
 
 
-def survey_files(files: DataFrame, dialect: Dialect | None = None, by_header: bool = False) -> DataFrame:
+def profile_files(files: DataFrame, dialect: Dialect | None = None, by_header: bool = False) -> DataFrame:
     """Add to listed files their dialect, their ``first`` record (null if unreadable) and the ``ranges`` to read.
 
     The delimiter is sniffed from the start of a file, or ``by_header`` from its first line that is not empty. A stated
@@ -84,17 +84,18 @@ def survey_files(files: DataFrame, dialect: Dialect | None = None, by_header: bo
     starts = stepped.withColumn("start", F.expr("explode(sequence(0L, greatest(size - 1, 0), step))"))
     splits = starts.withColumn("stop", F.expr("least(start + step, size)")).drop("step")
     if not dialect or dialect.multiline:
-        splits = in_tasks(dealt_out(splits), file_tasks.survey_split, splits.columns, _SURVEY)
+        splits = in_tasks(dealt_out(splits), file_tasks.profile_split, splits.columns, _PROFILE)
     in_order = F.sort_array(F.collect_set(F.struct(*splits.columns[len(files.columns) :])))
-    surveyed = dealt_out(splits, "location").groupBy(*files.columns).agg(in_order.alias("splits"))
+    profiled = dealt_out(splits, "location").groupBy(*files.columns).agg(in_order.alias("splits"))
     stated = asdict(dialect) | {"encoding": codecs.lookup(dialect.encoding).name} if dialect else {}
-    return in_tasks(surveyed, partial(file_tasks.open_file, by_header=by_header, stated=stated), files.columns, _OPENED)
+    opening = partial(file_tasks.open_file, by_header=by_header, stated=stated)
+    return in_tasks(profiled, opening, files.columns, _OPENED)
 
 
-def read_blocks(surveyed: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The data records of surveyed files as blocks of ``text``, in order for each split, which has its ``start``."""
+def read_blocks(profiled: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The data records of profiled files as blocks of ``text``, in order for each split, which has its ``start``."""
     kept = list(dict.fromkeys([*carried, "delimiter", "multiline", "start"]))
-    splits = surveyed.select("*", F.inline("ranges"))
+    splits = profiled.select("*", F.inline("ranges"))
     needed = {*kept, "location", "fetched", "encoding", "body", "stop", "inside"}
     splits = dealt_out(splits.select(*(name for name in splits.columns if name in needed)))
     blocks = in_tasks(splits, file_tasks.read_split, kept, "content binary")

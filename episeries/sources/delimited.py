@@ -18,7 +18,7 @@ from episeries.functions.numbers import decimal_point
 from episeries.functions.text import trim
 from episeries.operators.columns import with_computed
 from episeries.runtime.workspace import materialize
-from episeries.sources.csv_files import Dialect, read_blocks, survey_files
+from episeries.sources.csv_files import Dialect, read_blocks, profile_files
 from episeries.sources.file_tasks import SNIFFED_CHARACTERS, WELL_QUOTED
 from episeries.sources.landing import unreadable_without
 
@@ -86,9 +86,9 @@ def open_csv(files: DataFrame) -> DataFrame:
 
 
 def open_listed(files: DataFrame, dialect: Dialect | None = None, by_header: bool = False) -> DataFrame:
-    """``open_csv`` for real files, with the options of ``survey_files``."""
-    surveyed = survey_files(files, dialect, by_header)
-    return materialize(_with_header(surveyed.withColumn("problem", unreadable_without("first"))), "opened-files")
+    """``open_csv`` for real files, with the options of ``profile_files``."""
+    profiled = profile_files(files, dialect, by_header)
+    return materialize(_with_header(profiled.withColumn("problem", unreadable_without("first"))), "opened-files")
 
 
 def explode_cells(documents: DataFrame, *carried: str) -> DataFrame:

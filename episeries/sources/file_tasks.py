@@ -1,4 +1,4 @@
-"""What one Spark task does with real files: list a folder, survey a byte range, or hand over its whole records.
+"""What one Spark task does with real files: list a folder, profile a byte range, or hand over its whole records.
 
 Spark's own file sources pass over empty files and names that start with an underscore, and cannot split a CSV file
 whose cells hold line ends. So tasks fetch the bytes through Arrow. Cutting them into records and cells is left to the
@@ -152,7 +152,7 @@ def read_whole(file: Row) -> Iterator[Row]:
         yield {}
 
 
-def survey_split(split: Row) -> Iterator[Row]:
+def profile_split(split: Row) -> Iterator[Row]:
     """Whether the lines that start in a byte range are UTF-8, and where they lead.
 
     A split does not know the state in which it is entered, so ``exits`` has the state after it for each delimiter
@@ -287,7 +287,7 @@ def _unclosed_line(file: Row, entered: Iterable[tuple[Row, int]], delimiter: str
                 last, state = line if state == _OUTSIDE else last, _state_after(line, delimiter, state)
             if last:
                 return last
-    raise OSError(f"{file['location']} has changed since it was surveyed.")
+    raise OSError(f"{file['location']} has changed since it was profiled.")
 
 
 def _matching(store: Store, pattern: str) -> list[Entry]:

@@ -75,8 +75,8 @@ def test_splits_of_any_length_hand_over_each_record_once(text, length):
     content = text.encode()
     file = {"location": "file:/made-up.csv", "fetched": content, "size": len(content), "problem": None}
     splits = [{"start": start, "stop": min(start + length, len(content))} for start in range(0, len(content), length)]
-    surveyed = [split | survey for split in splits for survey in file_tasks.survey_split(file | split)]
-    (opened,) = file_tasks.open_file(file | {"splits": surveyed}, by_header=False, stated={})
+    profiled = [split | profile for split in splits for profile in file_tasks.profile_split(file | split)]
+    (opened,) = file_tasks.open_file(file | {"splits": profiled}, by_header=False, stated={})
     ranges = (file | opened | dict(zip(("start", "stop", "inside"), split)) for split in opened["ranges"])
     blocks = [opened["first"], *(row["content"].decode() for split in ranges for row in file_tasks.read_split(split))]
     read = [record for block in blocks for record in records_by_hand(block, opened["delimiter"], opened["multiline"])]
