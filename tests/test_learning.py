@@ -100,6 +100,18 @@ def test_models_trained_together_share_their_jobs_and_end_as_they_would_alone(sh
     assert all(np.array_equal(fit.weights, alone.fit().weights) for fit, alone in zip(fits, [first, *others]))
 
 
+def test_many_models_share_tasks_and_end_as_they_would_alone(spark, shards):
+    context, first = spark.sparkContext, trainer(shards, epochs=1)
+    models = [first.with_recipe(replace(TINY, epochs=1, seed=seed)) for seed in range(context.defaultParallelism + 1)]
+    context.setLocalProperty("spark.jobGroup.id", "many-models")
+    fits = fit_together(models, [None] * len(models))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("many-models") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= len(models) < len(models) * shards.count
+    assert all(np.array_equal(fits[n].weights, models[n].fit().weights) for n in (1, -1))
+
+
 def test_a_cheap_model_does_not_share_the_jobs_of_a_costly_one(shards, legs_run):
     cheap = trainer(shards)
     costly = cheap.with_recipe(replace(TINY, epochs=1, lstm_units=(96,)))
