@@ -1,24 +1,42 @@
-"""Alert responses kept as files, one CSV in each folder ``geocode=<code>/disease=<name>/year=<year>``."""
+"""Alert responses kept as files, one CSV in each folder ``geocode=<code>/disease=<name>/year=<year>``.
+
+Spark's partition discovery reads and prunes the tree. It cannot see names that start with an underscore or a dot, and
+refuses a whole tree for one file at another depth. Executors therefore list the chosen folders too, and fetch from
+that listing whatever the discovery cannot give.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episeries.functions.names import CODE_LENGTH, file_name
 from episeries.functions.text import percent_decoded
-from episeries.operators.columns import local_rows
-from episeries.runtime.files import escape_glob, path_exists
+from episeries.operators.columns import local_rows, union_all
+from episeries.runtime.files import Folder, escape_glob, path_exists
+from episeries.sources import file_tasks
 from episeries.sources.alerts import open_alerts, typed_lines
+from episeries.sources.csv_files import dealt_out, in_tasks
 from episeries.sources.header_csv import Scan
 from episeries.sources.landing import is_csv_file
-from episeries.sources.listing import HIDDEN, list_paths, scanned_path
+from episeries.sources.listing import UNREADABLE, list_paths, scanned_path
+
+MISPLACED = "misplaced_file"
+
+_LEVELS = ("geocode", "disease", "year")
+_FILES = "body string, geocode string, disease string, year string"
+_PLACED = r"\A(/geocode=([^/]+))/disease=([^/]+)/year=(\d{1,9})/[^/]+\z"
+
+# The errors with which partition discovery refuses a tree.
+_IRREGULAR = ("CONFLICTING_DIRECTORY_STRUCTURES", "CONFLICTING_PARTITION_COLUMN_NAMES")
 
-_FILES = "body string, geocode string, disease string, year int"
+log = logging.getLogger(__name__)
 
 
 def read_alert_tree(
@@ -30,32 +48,70 @@ def read_alert_tree(
 ) -> Scan:
     """Stack the files of a tree as rows of ``geocode``, ``disease``, ``year``, ``date``, ``se`` and ``cases``.
 
-    The first three come from the folder names, and choosing some of them prunes the others unread. Each file has its
-    own header. Lines without a valid date or week number are dropped, and repeated ones stay. A file is skipped as
-    ``empty_file``, ``header_only``, ``missing_columns``, or ``hidden_name`` if it starts with a dot or an underscore.
+    The first three come from the folder names, and choosing some of them prunes the others unread; the folders of
+    other places are not even listed. Each file has its own header and may have any name that ends in ``.csv``. Lines
+    without a valid date or week number are dropped, and repeated ones stay. A file is skipped as ``empty_file``,
+    ``header_only`` or ``missing_columns``, as ``hidden_name`` below a folder that starts with a dot or an underscore,
+    and as ``misplaced_file`` anywhere else outside the folder of a year.
     """
     if not path_exists(spark, escape_glob(root)):
         raise FileNotFoundError(f"There is no alert tree at {root}.")
     padded = None if geocodes is None else [code.strip().rjust(CODE_LENGTH, "0") for code in geocodes]
-    wanted = {"geocode": padded, "disease": diseases, "year": years}
+    wanted = dict(zip(_LEVELS, (padded, diseases, years)))
 
     def is_chosen(value_of: Callable[[str], Column]) -> Column:
         tests = (value_of(name).isin(list(map(str, values))) for name, values in wanted.items() if values is not None)
         return reduce(and_, tests, F.lit(True))
 
-    # Spark's own index leaves out empty and hidden files, which are to be reported.
-    listed = list_paths(spark, [root], F.coalesce(is_chosen(_folder_value), F.lit(True))).where(is_csv_file())
-    is_hidden = F.isnotnull("problem") | file_name("path").rlike("^[._]")
-    unseen = listed.select("path", F.when(is_hidden, HIDDEN).when(F.col("size") == 0, "empty_file").alias("reason"))
-    if unseen.where("reason is null").isEmpty():
-        files = local_rows(spark, f"{_FILES}, path string")
-    else:
-        scan = spark.read.schema(_FILES).text(escape_glob(root), wholetext=True, pathGlobFilter="*.csv")
-        files = scan.where(is_chosen(lambda name: F.col(name).cast("string"))).withColumn("path", scanned_path())
-
-    opened = open_alerts(files)
-    skipped = unseen.union(opened.select("path", "reason")).dropna()
-    return Scan(typed_lines(opened, "geocode", "disease", "year"), skipped)
+    base = "".join(file_tasks.split_address(Folder(spark, root).uri()))
+    listed = _placed(list_paths(spark, [base], F.coalesce(is_chosen(_folder_value), F.lit(True))), base)
+    readable, is_visible = listed.where("reason is null"), file_name("path").rlike(r"(?s)\A[^._].*\.csv\z")
+    # The caller's list of places bounds the number of their folders.
+    folder = F.lit(base) if geocodes is None else F.col("place_folder")
+    folders, n_unseen = readable.agg(F.collect_set(F.when(is_visible, folder)), F.count_if(~is_visible)).first()
+
+    parts = [local_rows(spark, f"{_FILES}, path string")]
+    discovered = _discovered(spark, base, folders) if folders else None
+    if discovered is not None:
+        parts.append(discovered.where(is_chosen(F.col) & _below(base).rlike(_PLACED)))
+        readable = readable.where(~is_visible)
+    if n_unseen or folders and discovered is None:
+        fetched = in_tasks(dealt_out(readable), file_tasks.read_whole, [*_LEVELS, "path"], "content binary")
+        parts.append(fetched.withColumn("body", F.col("content").cast("string")).drop("content"))
+
+    opened = open_alerts(union_all(parts).withColumn("year", F.col("year").try_cast("int")))
+    reason = F.when(F.isnull("body"), UNREADABLE).otherwise(F.col("reason"))
+    skipped = listed.select("path", "reason").union(opened.select("path", reason)).dropna()
+    return Scan(typed_lines(opened, *_LEVELS), skipped)
+
+
+def _placed(listed: DataFrame, base: str) -> DataFrame:
+    """The CSV files of a listing with what their folders say, and the ``reason`` for which some need not be opened."""
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(_below(base), _PLACED, group)
+
+    values = {name: percent_decoded(part(group)) for group, name in enumerate(_LEVELS, start=2)}
+    reason = F.coalesce("problem", F.when(part(0) == "", MISPLACED).when(F.col("size") == 0, "empty_file"))
+    described = values | {"place_folder": F.concat(F.lit(base), part(1)), "reason": reason}
+    return listed.where(is_csv_file()).withColumns(described)
+
+
+def _discovered(spark: SparkSession, base: str, folders: Collection[str]) -> DataFrame | None:
+    """Spark's own scan of some folders of a tree, or None if stray files keep it from telling the partitions."""
+    reader = spark.read.schema(_FILES).option("basePath", base)
+    try:
+        scan = reader.text(sorted(map(escape_glob, folders)), wholetext=True, pathGlobFilter="*.csv")
+    except SparkRuntimeException as error:
+        if error.getCondition() not in _IRREGULAR:
+            raise
+        log.warning("%s holds files outside the folders of its years, so it is read by its listing.", base)
+        return None
+    return scan.select("body", *_LEVELS, scanned_path().alias("path"))
+
+
+def _below(base: str) -> Column:
+    return F.substr("path", F.lit(len(base) + 1))
 
 
 def _folder_value(name: str) -> Column:

@@ -212,10 +212,29 @@ def test_an_alert_tree_is_pruned_by_its_folders_and_reports_what_it_skips(spark,
     rows, skipped = read_alert_tree(spark, str(root), ["42"], ["zika"], range(2020, 2025))
     # A pruned file is never opened, so the scan does not notice that it has gone.
     (root / "geocode=3100001/disease=zika/year=2020/g.csv").unlink()
-    assert_rows(rows, [("0000042", "zika", 2020, day("2023-12-31"), 202401, 2)])
-    reasons = {"b.csv": "empty_file", "c.csv": "missing_columns", "_d.csv": "hidden_name", "e.csv": "header_only"}
-    assert by_name(skipped) == reasons
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    (filters,) = re.findall(r"PartitionFilters: \[(.*?)\], Pushed", plan)
+    assert_rows(rows, [("0000042", "zika", year, day("2023-12-31"), 202401, 2) for year in (2020, 2023)])
+    assert by_name(skipped) == {"b.csv": "empty_file", "c.csv": "missing_columns", "e.csv": "header_only"}
+    assert not any("3100001" in path for path in rows.inputFiles())
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    (filters,) = re.findall(r"FileScan text .*PartitionFilters: \[(.*?)\], Pushed", plan)
     assert all(name in filters for name in ("geocode", "disease", "year"))
     assert read_alert_tree(spark, str(root), diseases=["febre"]).rows.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "strays",
+    [
+        ("all.csv", "geocode=1/disease=zika/year=last/copy.csv"),
+        ("old/all.csv",),
+        ("geocode=1/notes.csv", "geocode=1/disease=dengue/readme.txt"),
+    ],
+)
+def test_stray_files_in_an_alert_tree_are_reported_and_cost_no_row(spark, tmp_path, strays):
+    placed = ("geocode=1/disease=zika/year=2020/a.csv", "geocode=a%2Fb/disease=zika/year=2021/_b.csv")
+    for name in (*placed, "geocode=1/disease=zika/year=2020/_temporary/part.csv", *strays):
+        put(tmp_path / name, ALERT)
+    rows, skipped = read_alert_tree(spark, f"{tmp_path}/", diseases=["zika"])
+    line = day("2023-12-31"), 202401, 2
+    assert_rows(rows, [("1", "zika", 2020, *line), ("a/b", "zika", 2021, *line)])
+    misplaced = {Path(name).name: "misplaced_file" for name in strays if name.endswith(".csv")}
+    assert by_name(skipped) == misplaced | {"part.csv": "hidden_name"}
