@@ -2,8 +2,8 @@
 
 Each metadata dimension is quantised into cells of about equally many rows, the documents are sorted by their cell's
 index on the curve, and that order is cut into runs. A run of the curve is a compact box in all dimensions at once,
-where a plain sort is narrow only in its first column. The texts are shuffled once, by ranges that split even a single
-cell or a run of identical rows.
+where a plain sort is narrow only in its first column. The texts are shuffled once, by ranges of equal bytes that split
+even a single cell or a run of identical rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from episeries.llm.execution import rereadable
 from episeries.llm.expressions import or_empty
@@ -31,6 +31,9 @@ _PLACE = ("curve", "slot", "shard", "file")
 # A task sorts about this many stored bytes at most, and no file is larger.
 _RUN_BYTES = 128 * 1024 * 1024
 
+# What a row weighs in a sort beside its text.
+_ROW_BYTES = 100
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -87,8 +90,8 @@ def assign_shards(docs: DataFrame, layout: Layout) -> DataFrame:
         "arrival": F.monotonically_increasing_id(),
     }
     keyed = rows.withColumns(cells).withColumns(order).drop(*cells)
-    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(estimated_bytes(rows) / _RUN_BYTES))
-    runs = _sorted_runs(keyed.repartitionByRange(tasks, *order), list(order))
+    ranged = _in_equal_ranges(keyed, list(order), document_size(own["text"]) + _ROW_BYTES, _sort_tasks(rows))
+    runs = _sorted_runs(ranged, list(order))
     rows_before, n_rows = _before_run(runs, F.lit(1))
     ranked = runs.withColumn("rank", rows_before + F.col("place"))
 
@@ -171,14 +174,37 @@ def _dense_bounds(starts: Sequence[tuple[int, Any]]) -> list[Any]:
 
 def _count_up_to(value: str, bounds: Sequence[Any]) -> Column:
     """How many of the ascending bounds are at most the value, by binary search. For null there are none."""
-    if not bounds:
+    return _search(F.col(value), F.lit(list(bounds)), len(bounds))
+
+
+def _search(value: Column, bounds: Column, n_bounds: int) -> Column:
+    if not n_bounds:
         return F.lit(0)
-    known, strides = F.lit(list(bounds)), F.lit([2**n for n in reversed(range(len(bounds).bit_length()))])
+    strides = F.lit([2**n for n in reversed(range(n_bounds.bit_length()))])
     return F.aggregate(
-        strides, F.lit(0), lambda n, more: F.when(F.get(known, n + more - 1) <= F.col(value), n + more).otherwise(n)
+        strides, F.lit(0), lambda n, more: F.when(F.get(bounds, n + more - 1) <= value, n + more).otherwise(n)
     )
 
 
+def _sort_tasks(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(estimated_bytes(rows) / _RUN_BYTES))
+
+
+def _in_equal_ranges(rows: DataFrame, order: Sequence[str], weight: Column, count: int) -> DataFrame:
+    """Partition by ranges of ``order`` whose weights are within one row's of the mean.
+
+    Spark's own ranges hold equally many rows, and the curve brings the longest texts together, so a few of them would
+    get most of the bytes. The cuts are found by sorting just keys and weights, and one key per range is fetched.
+    """
+    keys = materialize(rows.select(*order, weight.alias("weight")), "keys")
+    centred, total = _with_centres(_sorted_runs(keys.repartitionByRange(_sort_tasks(keys), *order), order), "weight")
+    key = F.struct(*order)
+    firsts = centred.groupBy(F.floor(F.col("centre") * count / total).alias("range")).agg(F.min(key).alias("key"))
+    cuts = _dense_bounds(firsts.select("range", F.to_json("key")).collect())
+    known = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(firsts.schema["key"].dataType))
+    return rows.withColumn("range", _search(key, known, len(cuts))).repartitionById(count, "range").drop("range")
+
+
 def _sorted_runs(ranged: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort and store range-partitioned rows with their ``run`` and ``place`` in it, as each sort draws new ranges."""
     place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

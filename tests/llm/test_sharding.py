@@ -94,6 +94,16 @@ def test_identical_rows_are_shared_out_over_shards_and_tasks():
     assert max(count for _, count in tuples(placed.groupBy("file").count())) < 450
 
 
+def test_long_texts_that_the_curve_brings_together_do_not_weigh_on_one_task(configure):
+    configure("spark.sql.shuffle.partitions", "8")
+    sizes = [20_000 + number if number % 10 == 0 else number % 50 for number in range(2000)]
+    rows = [(number % 7 or None, "x" * size, "en", "hot", size) for number, size in enumerate(sizes)]
+    # With a single shard, each task of the sort makes one file.
+    files = tuples(assign_shards(docs(rows), Layout(1)).groupBy("file").agg(F.sum("n_chars"), F.count("*")))
+    assert len(files) == 8 and sum(count for *_, count in files) == len(rows)
+    assert max(size for _, size, _ in files) < 1.1 * sum(sizes) / 8
+
+
 @pytest.mark.parametrize("law", ["rows", "bytes"])
 def test_odd_rows_and_an_empty_table_come_back_as_they_were(spark, tmp_path, law):
     odd = [(number % 3 or None, content, None, None, None) for number, content in enumerate(AWKWARD_TEXTS * 2)]
