@@ -6,9 +6,11 @@ flat vector, which is what Spark broadcasts and averages. Inside, arrays are lai
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,10 @@ class _Dense:
 
 
 class _Lstm:
-    """The matrix has the rows of the output, input and forget gates, then those of the candidate."""
+    """The matrix has the rows of the output, input and forget gates, then those of the candidate.
+
+    Steps work in place, since allocating their small arrays would cost as much as filling them.
+    """
 
     def __init__(self, matrix: np.ndarray, gradient: np.ndarray, last_only: bool) -> None:
         self._matrix, self._gradient, self._last_only = matrix, gradient, last_only
@@ -105,49 +110,50 @@ class _Lstm:
     def forward(self, x: np.ndarray) -> np.ndarray:
         (steps, width, size), units = x.shape, self._units
         joined = self._buffer("joined", steps + 1, width + units + 1, size)  # input, previous output and 1
-        gates = self._buffer("gates", steps, 4, units, size)
+        gates, halved = self._buffer("gates", steps, 4, units, size), self._buffer("halved", 4, units, len(joined[0]))
         cells, squashed = self._buffer("cells", steps + 1, units, size), self._buffer("squashed", steps, units, size)
-        hidden = joined[:, width:-1]
+        hidden, halved[:] = joined[:, width:-1], self._matrix.reshape(halved.shape)
+        halved[:3] *= 0.5  # a sigmoid is (1 + tanh(z / 2)) / 2, which cannot overflow
         joined[:-1, :width], hidden[0], joined[:, -1], cells[0] = x, 0, 1, 0
         for step, active in enumerate(gates):
-            np.matmul(self._matrix.reshape(4, units, -1), joined[step], out=active)
-            sigmoids = active[:3]  # as (1 + tanh(z / 2)) / 2, which cannot overflow
-            sigmoids *= 0.5
-            np.tanh(active, out=active)
+            sigmoids = np.tanh(np.matmul(halved, joined[step], out=active), out=active)[:3]
             sigmoids += 1
             sigmoids *= 0.5
             output, admit, forget, candidate = active
-            np.add(forget * cells[step], admit * candidate, out=cells[step + 1])
-            np.multiply(output, np.tanh(cells[step + 1], out=squashed[step]), out=hidden[step + 1])
+            cell = np.multiply(forget, cells[step], out=cells[step + 1])
+            cell += np.multiply(admit, candidate, out=squashed[step])
+            np.multiply(output, np.tanh(cell, out=squashed[step]), out=hidden[step + 1])
         self._trace = joined[:-1], gates, cells, squashed
         return hidden[-1] if self._last_only else hidden[1:]
 
     def backward(self, upstream: np.ndarray) -> np.ndarray:
         joined, gates, cells, squashed = self._trace
         steps, _, units, size = gates.shape
-        d_joined, d_gates = self._buffer("d_joined", *joined.shape), self._buffer("d_gates", 4 * units, steps, size)
-        d_hidden, d_cell = upstream if self._last_only else 0, np.zeros_like(cells[0])
+        d_joined, by_sample = self._buffer("d_joined", *joined.shape), self._buffer("by_sample", *joined.mT.shape)
+        d_gates, d_matrix = self._buffer("d_gates", 4 * units, size), self._buffer("d_matrix", *self._matrix.shape)
+        d_output, d_admit, d_forget, d_candidate = slopes = d_gates.reshape(4, units, size)
+        d_cell, term = self._buffer("terms", 2, units, size)
+        d_hidden, d_cell[:], self._gradient[:], by_sample[:] = upstream if self._last_only else 0, 0, 0, joined.mT
         for step in reversed(range(steps)):
             output, admit, forget, candidate = gates[step]
             if not self._last_only:
                 d_hidden = d_hidden + upstream[step]
-            d_cell += d_hidden * output * (1 - squashed[step] ** 2)
-            slopes = (1 - gates[step]) * gates[step]
-            slopes[0] *= d_hidden * squashed[step]
-            slopes[1] *= candidate
-            slopes[2] *= cells[step]
-            slopes[3] = admit * (1 - candidate**2)
-            slopes[1:] *= d_cell
+            np.subtract(1, gates[step], out=slopes)  # a sigmoid's is (1 - y) y, and the candidate's (1 - y) (1 + y)
+            d_cell += np.multiply(d_hidden, output, out=term)
+            d_output *= np.multiply(term, squashed[step], out=term)
+            d_cell -= np.multiply(term, squashed[step], out=term)
+            d_candidate *= np.multiply(d_cell, admit, out=term)
+            d_admit *= np.multiply(term, candidate, out=term)
+            d_candidate += np.multiply(d_candidate, candidate, out=term)
             d_cell *= forget
-            d_gates[:, step] = slopes = slopes.reshape(-1, size)
-            d_hidden = np.matmul(self._matrix.T, slopes, out=d_joined[step])[-units - 1 : -1]
-        all_inputs = joined.swapaxes(0, 1).reshape(-1, steps * size)
-        np.matmul(d_gates.reshape(-1, steps * size), all_inputs.T, out=self._gradient)
+            d_forget *= np.multiply(d_cell, cells[step], out=term)
+            self._gradient += np.matmul(d_gates, by_sample[step], out=d_matrix)
+            d_hidden = np.matmul(self._matrix.T, d_gates, out=d_joined[step])[-units - 1 : -1]
         return d_joined[:, : -units - 1]
 
     def _buffer(self, name: str, *shape: int) -> np.ndarray:
-        """Memory that is reused from one mini-batch to the next; allocating it costs as much as filling it."""
-        length = int(np.prod(shape))
+        """Memory that every mini-batch reuses. Arrow starts it on a cache line, which speeds up vector loads."""
+        length, dtype = math.prod(shape), self._matrix.dtype
         if len(self._memory.get(name, ())) < length:
-            self._memory[name] = np.empty(length, self._matrix.dtype)
+            self._memory[name] = np.frombuffer(pa.allocate_buffer(length * dtype.itemsize), dtype)
         return self._memory[name][:length].reshape(shape)
