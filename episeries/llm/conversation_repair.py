@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episeries.llm.execution import map_rows
@@ -61,7 +61,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), stretch_turns
     """
     rows = picked(turns, "conv_id", "turn", "role", "text").select(
         "conv_id",
-        or_empty(F.col("conv_id").cast("string")).alias("conversation"),
+        _conversation(),
         "turn",
         *(F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")),
     )
@@ -76,6 +76,21 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), stretch_turns
     return union_all(map_rows(_in_order(part), _repair_stretches, _EDITS, costs=costs) for part in arranged)
 
 
+def repaired_turns(edits: DataFrame) -> DataFrame:
+    """The table that the rows of ``repair_conversations`` leave: ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Turns are numbered anew from 0 without gaps. Each stretch is numbered by itself, after the sizes of those before it,
+    so no task holds a whole long conversation. One that loses all its turns has no rows, and nor has an empty table.
+    """
+    kept = edits.where("edit != 'Delete'").select("conv_id", _conversation(), "stretch", "step", "role", "text")
+    kept = materialize(kept, "repaired-turns")
+    sizes = kept.where("stretch > 0").groupBy(*_STRETCH).count()
+    before = F.sum("count").over(Window.partitionBy("conversation").orderBy("stretch")) - F.col("count")
+    starts = materialize(sizes.select(*_STRETCH, before.alias("start")), "stretch-starts")
+    turn = F.zeroifnull("start") + F.row_number().over(Window.partitionBy(*_STRETCH).orderBy("step")) - 1
+    return join_stored(kept, starts, _STRETCH).select("conv_id", turn.alias("turn"), "role", "text")
+
+
 def report_repairs(edits: DataFrame) -> DataFrame:
     """Sum up the rows of ``repair_conversations`` by ``conv_id``.
 
@@ -103,6 +118,11 @@ def report_repairs(edits: DataFrame) -> DataFrame:
     return map_rows(summed.repartition("conv_id").sortWithinPartitions("conv_id", "stretch"), _join_reports, _REPORT)
 
 
+def _conversation() -> Column:
+    """A key that joins can match even where ``conv_id`` is null."""
+    return or_empty(F.col("conv_id").cast("string")).alias("conversation")
+
+
 def _in_stretches(rows: DataFrame, count: int) -> DataFrame:
     """Cut the sorted rows into ``count`` ranges, and tell whether each turn was ``said_before`` its own stretch."""
     # Stored rows are read in the same order by a retried task, so their number can split a run of identical ones.

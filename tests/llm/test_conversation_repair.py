@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import pytest
 
-from episeries.llm.conversation_repair import repair_conversations, report_repairs
+from episeries.llm.conversation_repair import repair_conversations, repaired_turns, report_repairs
 from episeries.llm.survivors import Survivors
 from episeries.llm.turn_grammar import START, Costs, closing_move, turn_moves
 from tests.llm.support import sha256, with_clashing_columns
@@ -109,10 +109,26 @@ def test_every_edit_is_a_row_with_its_turn_as_repaired():
     ]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_repaired_table_has_the_cheapest_repairs_under_gapless_turn_numbers(broadcast, configure):
+    if not broadcast:
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [row for conv_id in (None, *range(8)) for row in random_turns(conv_id, 3 + 9 * (conv_id or 5))]
+    rows += [(20, 0, "user", " "), (20, 1, None, None)]
+    repaired = repaired_turns(repair_conversations(with_clashing_columns(frame(TURNS, rows)), stretch_turns=25))
+    assert repaired.dtypes == frame(TURNS).dtypes
+    turns = repaired.orderBy("turn").collect()
+    for conv_id, *_, digest in reports_by_hand(rows):
+        own = [turn for turn in turns if turn.conv_id == conv_id]
+        assert [turn.turn for turn in own] == list(range(len(own)))
+        assert sha256("\n".join(f"{turn.role}:{turn.text}" for turn in own)) == digest
+
+
 def test_very_long_texts_and_an_empty_table():
     rows = [(1, 0, "user", "word " * 300_000 + "?"), (1, 1, "assistant", "word " * 300_000 + "end.")]
     assert_rows(report_repairs(repair_conversations(frame(TURNS, rows))), reports_by_hand(rows))
     assert report_repairs(repair_conversations(frame(TURNS))).isEmpty()
+    assert repaired_turns(repair_conversations(frame(TURNS))).isEmpty()
 
 
 def settled_after_each(initials: str) -> list[str]:
