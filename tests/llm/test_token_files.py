@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from episeries.llm import pfor
@@ -76,3 +77,12 @@ def test_odd_rows_are_written_in_order_and_any_range_can_be_read(spark, tmp_path
 
     with pytest.raises(Exception, match="already exists"):
         write_token_files(docs(), path, PATHS[WORD_TOKENIZER], end_id=1)
+
+
+def test_texts_of_one_id_are_ordered_by_their_hash_however_they_arrive(spark, tmp_path):
+    rows = [(7, text(number, 5 + number)) for number in range(12)]
+    by_hash = docs(rows).orderBy(F.xxhash64("text")).collect()
+    expected = [np.array([*library_ids(row.text), 1], "<u4").tobytes() for row in by_hash]
+    for name, arriving in (("forward", rows), ("backward", rows[::-1])):
+        write_token_files(docs(arriving), str(tmp_path / name), PATHS[WORD_TOKENIZER], end_id=1)
+        assert [row.ids for row in read_token_files(spark, str(tmp_path / name)).orderBy("start").collect()] == expected
