@@ -68,10 +68,10 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), stretch_turns
     sizes = rows.groupBy("conversation").count()
     long_ones = materialize(sizes.where(F.col("count") > stretch_turns), "long-conversations")
     uncut = join_stored(rows, long_ones, "conversation", "left_anti")
-    arranged = [_with_faults(uncut.withColumns({"stretch": F.lit(0), "said_before": F.lit(False)}))]
+    arranged = [_with_faults(uncut.withColumns({"stretch": F.lit(0), "said_before": F.lit(False)}), "conversation")]
     if long_turns := long_ones.agg(F.sum("count")).first()[0]:
         cut = _in_stretches(join_stored(rows, long_ones, "conversation", "left_semi"), long_turns // stretch_turns + 1)
-        marked = materialize(_with_faults(cut), "stretches")
+        marked = materialize(_with_faults(cut, *_STRETCH), "stretches")
         arranged.append(join_stored(marked, _routes(marked, costs), _STRETCH).repartition(*_STRETCH))
     return union_all(map_rows(_in_order(part), _repair_stretches, _EDITS, costs=costs) for part in arranged)
 
@@ -135,16 +135,19 @@ def _in_stretches(rows: DataFrame, count: int) -> DataFrame:
     return recurring.selectExpr(*rows.columns, "stretch", "coalesce(first < stretch, false) as said_before")
 
 
-def _with_faults(rows: DataFrame) -> DataFrame:
-    """Bring each stretch into one partition and add its turns' ``fault``."""
-    copies = Window.partitionBy(*_STRETCH, "role", "text").orderBy("turn")
+def _with_faults(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each stretch, told by ``keys``, into one partition and add its turns' ``fault``.
+
+    No key may be a constant. Spark would drop it from the window alone, and then shuffle again by role and text.
+    """
+    copies = Window.partitionBy(*keys, "role", "text").orderBy("turn")
     ending = F.right(F.rtrim("text", F.lit(" \t\n\v\f\r")), F.lit(1))
     fault = (
         F.when(ending == "", "blank")
         .when(F.col("said_before") | (F.row_number().over(copies) > 1), "duplicate")
         .when(~ending.isin(".", "!", "?"), "truncated")
     )
-    return rows.repartition(*_STRETCH).withColumn("fault", fault).drop("said_before")
+    return rows.repartition(*keys).withColumn("fault", fault).drop("said_before")
 
 
 def _in_order(rows: DataFrame) -> DataFrame:

@@ -95,6 +95,12 @@ def test_long_conversations_are_cut_into_stretches_without_changing_an_edit(cost
     assert max(size for *_, size in tuples(edits.where("edit != 'Insert'").groupBy("conv_id", "stretch").count())) < 50
 
 
+def test_a_conversation_stays_whole_when_the_table_fills_several_partitions(configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [row for conv_id in range(40) for row in random_turns(conv_id, 10)]
+    assert_rows(report_repairs(repair_conversations(frame(TURNS, rows))), reports_by_hand(rows))
+
+
 def test_every_edit_is_a_row_with_its_turn_as_repaired():
     said = [("system", "Be kind."), ("user", "Hi!"), ("user", "Hi!"), ("user", "Hello."), ("user", "And")]
     turns = frame(TURNS, [(7, 2 * number, *turn) for number, turn in enumerate(said)])
