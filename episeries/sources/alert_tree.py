@@ -1,8 +1,8 @@
 """Alert responses kept as files, one CSV in each folder ``geocode=<code>/disease=<name>/year=<year>``.
 
-Spark's partition discovery reads and prunes the tree. It cannot see names that start with an underscore or a dot, and
-refuses a whole tree for one file at another depth. Executors therefore list the chosen folders too, and fetch from
-that listing whatever the discovery cannot give.
+Executors list the chosen folders and fetch their files, so no process holds the names of a whole tree. Spark's partition
+discovery keeps every name in one index, and therefore serves only a request for a few places. Even then the listing
+supplies names that start with an underscore or a dot, and all files if one at another depth makes the discovery fail.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ _LEVELS = ("geocode", "disease", "year")
 _FILES = "body string, geocode string, disease string, year string"
 _PLACED = r"\A(/geocode=([^/]+))/disease=([^/]+)/year=(\d{1,9})/[^/]+\z"
 
+# The most places whose folders are left to partition discovery.
+_FEW_PLACES = 32
+
 # The errors with which partition discovery refuses a tree.
 _IRREGULAR = ("CONFLICTING_DIRECTORY_STRUCTURES", "CONFLICTING_PARTITION_COLUMN_NAMES")
 
@@ -66,16 +69,15 @@ def read_alert_tree(
     base = "".join(file_tasks.split_address(Folder(spark, root).uri()))
     listed = _placed(list_paths(spark, [base], F.coalesce(is_chosen(_folder_value), F.lit(True))), base)
     readable, is_visible = listed.where("reason is null"), file_name("path").rlike(r"(?s)\A[^._].*\.csv\z")
-    # The caller's list of places bounds the number of their folders.
-    folder = F.lit(base) if geocodes is None else F.col("place_folder")
-    folders, n_unseen = readable.agg(F.collect_set(F.when(is_visible, folder)), F.count_if(~is_visible)).first()
-
-    parts = [local_rows(spark, f"{_FILES}, path string")]
-    discovered = _discovered(spark, base, folders) if folders else None
+    parts, discovered, n_unseen = [local_rows(spark, f"{_FILES}, path string")], None, 0
+    if geocodes is not None and len(geocodes) <= _FEW_PLACES:
+        places = F.collect_set(F.when(is_visible, F.col("place_folder")))
+        folders, n_unseen = readable.agg(places, F.count_if(~is_visible)).first()
+        discovered = _discovered(spark, base, folders) if folders else None
     if discovered is not None:
         parts.append(discovered.where(is_chosen(F.col) & _below(base).rlike(_PLACED)))
         readable = readable.where(~is_visible)
-    if n_unseen or folders and discovered is None:
+    if n_unseen or discovered is None:
         fetched = in_tasks(dealt_out(readable), file_tasks.read_whole, [*_LEVELS, "path"], "content binary")
         parts.append(fetched.withColumn("body", F.col("content").cast("string")).drop("content"))
 

@@ -221,6 +221,16 @@ def test_an_alert_tree_is_pruned_by_its_folders_and_reports_what_it_skips(spark,
     assert read_alert_tree(spark, str(root), diseases=["febre"]).rows.isEmpty()
 
 
+@pytest.mark.parametrize("geocodes", [None, [str(place) for place in range(40)]])
+def test_the_files_of_many_places_are_read_without_an_index_of_their_names(spark, tmp_path, geocodes):
+    for place in range(40):
+        put(tmp_path / f"geocode={place:07}/disease=zika/year=2020/a.csv", ALERT)
+    rows, skipped = read_alert_tree(spark, str(tmp_path), geocodes)
+    assert_rows(rows, [(f"{place:07}", "zika", 2020, day("2023-12-31"), 202401, 2) for place in range(40)])
+    assert skipped.isEmpty()
+    assert not any(path.endswith(".csv") for path in (*rows.inputFiles(), *skipped.inputFiles()))
+
+
 @pytest.mark.parametrize(
     "strays",
     [
