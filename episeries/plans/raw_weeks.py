@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episeries.runtime.sizing import shuffled_if_many
 from episeries.runtime.workspace import materialize
 from episeries.store.schemas import RAW_WEEKS, open_table
 from episeries.store.table import Table
@@ -39,7 +40,7 @@ def roll_up_raw_cases(spark: SparkSession, store_path: str, until: dt.datetime |
             gained = gained.union(rows.where((ingested >= last["until"]) & (ingested < limit)).select(_KEY))
         touched = materialize(_in_weeks(gained).distinct(), "touched-weeks")
         days = touched.withColumn("date", F.explode(F.sequence("date", F.date_add("date", 6))))
-        rows = _in_weeks(raw.read_around(days)).join(touched, _KEY, "left_semi")
+        rows = _in_weeks(raw.read_around(days)).join(shuffled_if_many(touched, touched.count()), _KEY, "left_semi")
     by_week = rows.where(ingested < limit).groupBy("city_id", RAW_WEEKS.week.label("date").alias("date"))
     totals = F.sum("total_cases").alias("total_cases"), F.count("*").alias("raw_rows")
     sums = materialize(by_week.agg(*totals, F.max(ingested).alias("latest")), "raw-weeks")
@@ -49,7 +50,7 @@ def roll_up_raw_cases(spark: SparkSession, store_path: str, until: dt.datetime |
 
     reached = limit if until else max(last["until"], last["until"] if latest is None else latest + 1)
     run = {"run": last["run"] + 1, "position": raw.position, "until": reached, "waiting": bool(until)}
-    stored = weeks.read() if gained is None else weeks.read_around(touched)
+    stored = (weeks.read() if gained is None else weeks.read_around(touched)).hint("merge")
     # A week that comes out as it is stored keeps its last run.
     compared = sums.join(stored, [*_KEY, "total_cases", "raw_rows"], "left").withColumn("cases", F.col("total_cases"))
     if gained is None:
