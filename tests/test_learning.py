@@ -152,6 +152,20 @@ def test_averaging_in_a_tree_gives_the_flat_average(shards, monkeypatch):
     np.testing.assert_allclose(trainer(shards, epochs=1).fit().weights, flat.weights, atol=1e-6)
 
 
+def test_a_long_epoch_hands_back_one_state_a_leg_and_reaches_the_same_weights(shards, monkeypatch):
+    run, collected, to_arrow = trainer(shards, batch_size=1, epochs=1), [], type(shards.rows).toArrow
+
+    def recording(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(shards.rows), "toArrow", recording)
+    weights = run.fit().weights
+    assert {table.num_rows for table in collected} == {1}
+    monkeypatch.setattr(training, "MOST_COLLECTED", 100)
+    assert np.array_equal(run.fit().weights, weights)
+
+
 def test_training_halves_its_rate_then_stops_and_keeps_the_best_weights(series):
     # The held-out targets are the opposite of the training ones, so every epoch validates worse.
     contrary = series.withColumn("cases", F.expr("if(position < length * 0.8, 30, -30)"))
