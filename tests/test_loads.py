@@ -325,6 +325,23 @@ def test_exports_are_one_ordered_file_per_city(tmp_path):
     assert file.read_text() == "date,cases,temp,ma4\n2024-09-30,3,20.5,3\n2024-10-07,0,,2\n"
 
 
+def test_an_export_is_read_back_from_its_files_without_an_index_of_their_names(spark, tmp_path):
+    cities, folder = (None, *range(40)), tmp_path / "my export"
+    cases = frame("weekly_cases", [(city, week(n), 2 * n) for city in cities for n in (1, 0)])
+    exported = publish.export_series(cases, frame("weather_weekly"), str(folder))
+    expected = [(city, week(n), 2 * n, None, n) for city in cities for n in (0, 1)]
+    assert_rows(exported, expected)
+    assert not any(path.endswith(".csv") for path in exported.inputFiles())
+    assert_rows(spark.read.csv(str(folder), exported.schema, header=True).select(*exported.columns), expected)
+    assert (folder / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        publish.export_series(cases, frame("weather_weekly"), str(folder))
+    (file,) = (folder / "city_id=7").iterdir()
+    file.write_text("")
+    with pytest.raises(Exception, match="cannot be read back"):
+        exported.collect()
+
+
 def test_logging_a_run_again_adds_only_the_missing_cities(spark, table_path):
     publish.log_naive_forecast(frame("weekly_cases", [(1, week(0), 1)]), table_path, hour(0), weeks=1)
     publish.log_naive_forecast(frame("weekly_cases", [(1, week(0), 2)]), table_path, hour(1), weeks=1)
