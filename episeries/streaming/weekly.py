@@ -17,6 +17,7 @@ from episeries.functions.weeks import Week
 from episeries.operators.codes import attach_cities, dated_notifications
 from episeries.operators.reports import keyed_reports
 from episeries.operators.rollup import WEATHER_MEASURES, roll_up
+from episeries.runtime.sizing import shuffled_if_many
 from episeries.runtime.workspace import materialize
 from episeries.sources.weather_service import archive_days, archive_responses
 from episeries.store.schemas import LIVE_CASES, LIVE_WEATHER, WEEKLY_CASES
@@ -73,12 +74,13 @@ def refresh_from_notifications(
     """Weekly cases per city from coded notifications, which all add up. Their sum replaces what was stored."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, f"{table_path}/by_code", CODE_WEEKS)
+        table, key = Table(batch.sparkSession, f"{table_path}/by_code", CODE_WEEKS), list(CODE_WEEKS.key)
         arrived = materialize(roll_up(dated_notifications(batch), ["code"], _WEEK, ["cases"]), "arrived")
-        sums = table.read_around(arrived).join(arrived, list(CODE_WEEKS.key), "left_semi")
+        sums = table.read_around(arrived).join(shuffled_if_many(arrived, arrived.count()), key, "left_semi")
         # Adding is not safe to repeat. The mark is published with the sums, so a replay finds them complete.
         if table.mark != batch_id:
-            sums = table.upsert(roll_up(sums.unionByName(arrived), ["code"], _WEEK, ["cases"]), mark=batch_id)
+            paired = arrived.join(sums.withColumnRenamed("cases", "earlier").hint("merge"), key, "left")
+            sums = table.upsert(paired.selectExpr(*key, "cases + coalesce(earlier, 0) as cases"), mark=batch_id)
         # Cities are joined to the changed weeks and not to the notifications, whose codes are heavily skewed.
         weeks = attach_cities(sums, cities).withColumn("total_cases", F.col("cases"))
         Table(batch.sparkSession, table_path, WEEKLY_CASES).upsert(weeks)
