@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from episeries.learning import trainer as training
 from episeries.learning.forecaster import Forecaster, load_forecaster
 from episeries.learning.network import Layers, Network
-from episeries.learning.recipe import Recipe
+from episeries.learning.recipe import MULTI_HORIZON, STATION, Recipe
 from episeries.learning.sharding import MAX_SHARD_ROWS, Shards, shard_count, sharded
 from episeries.learning.trainer import DivergedError, Trainer, fit_together
 from episeries.operators.scaling import Scaler
@@ -74,6 +74,29 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(gradient, numeric, atol=1e-7)
 
 
+def test_a_station_batch_needs_only_products_small_enough_to_run_in_place(monkeypatch):
+    network, multiplications, matmul = STATION.network(12), [], np.matmul
+
+    def recording(left, right, out):
+        multiplications.append(math.prod(left.shape[-2:]) * right.shape[-1])
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", recording)
+    layers = Layers(network, network.initial_weights(1))
+    layers.backward(layers.forward(np.ones((STATION.batch_size, STATION.lookback, 12), np.float32)))
+    assert max(multiplications) <= 10**6
+
+
+@pytest.mark.parametrize(("recipe", "inputs"), [(STATION, 12), (MULTI_HORIZON, 42)])
+def test_the_gradient_of_a_full_batch_is_the_sum_over_its_uneven_parts(recipe, inputs):
+    network = recipe.network(inputs)
+    layers = Layers(network, network.initial_weights(1).astype(np.float64))
+    x = np.random.default_rng(0).normal(size=(recipe.batch_size, recipe.lookback, inputs))
+    few, whole, rest, again = (layers.backward(layers.forward(part)).copy() for part in (x[:5], x, x[5:], x))
+    np.testing.assert_allclose(few + rest, whole, atol=1e-10)
+    assert np.array_equal(again, whole)
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
