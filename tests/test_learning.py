@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episeries.learning import tasks
 from episeries.learning import trainer as training
 from episeries.learning.forecaster import Forecaster, load_forecaster
 from episeries.learning.network import Layers, Network
@@ -97,6 +98,18 @@ def test_the_gradient_of_a_full_batch_is_the_sum_over_its_uneven_parts(recipe, i
     assert np.array_equal(again, whole)
 
 
+def test_moments_without_gradient_do_not_decay_into_subnormal_numbers(shards):
+    # The weights of an input that is always zero get no gradient.
+    run = Trainer(shards, replace(TINY, batch_size=1), F.array(F.lit(0)), 1, SCALER, tail_split(5, 2))
+    leg = next(run.legs(None))
+    leg.state[1] = 1e-29
+    *_, content = tasks._Shard(run.packed.first().asDict(), leg._replace(state=leg.state.copy())).train()
+    state = tasks.decode_state(content)
+    assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).smallest_normal
+    before, after = (leg.network.matrices(weights)[0][:, 0] for weights in (leg.state[0], state[0]))
+    assert np.array_equal(before, after)
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
