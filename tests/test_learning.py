@@ -110,6 +110,19 @@ def test_moments_without_gradient_do_not_decay_into_subnormal_numbers(shards):
     assert np.array_equal(before, after)
 
 
+def test_packed_shards_are_cached_for_as_long_as_a_model_trains(shards, monkeypatch):
+    run, in_memory, run_legs = trainer(shards, epochs=1), [], training._run_legs
+
+    def recording(trainers, legs):
+        in_memory.append(run.packed.storageLevel.useMemory)
+        return run_legs(trainers, legs)
+
+    monkeypatch.setattr(training, "_run_legs", recording)
+    run.fit()
+    assert in_memory == [True, True]
+    assert not run.packed.storageLevel.useMemory
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
