@@ -123,6 +123,25 @@ def test_packed_shards_are_cached_for_as_long_as_a_model_trains(shards, monkeypa
     assert not run.packed.storageLevel.useMemory
 
 
+def test_small_batches_are_cut_together_and_end_as_if_cut_one_by_one(shards, monkeypatch):
+    run, cuts, cut = trainer(shards, batch_size=7), [], tasks._Shard._cut
+    packed, leg = run.packed.first().asDict(), next(run.legs(None))._replace(validate=True)
+
+    def recording(shard, starts):
+        cuts.append(len(starts))
+        return cut(shard, starts)
+
+    def outcome() -> tuple:
+        shard = tasks._Shard(packed, leg)
+        return shard.validate(), shard.train()
+
+    monkeypatch.setattr(tasks._Shard, "_cut", recording)
+    together = outcome()
+    assert cuts == [packed["n_validation"], packed["n_train"]]
+    monkeypatch.setattr(tasks, "_CUT_VALUES", 1)
+    assert outcome() == together
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
