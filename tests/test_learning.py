@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,6 +143,23 @@ def test_small_batches_are_cut_together_and_end_as_if_cut_one_by_one(shards, mon
     assert outcome() == together
 
 
+def test_models_on_the_same_samples_share_their_reads_and_end_as_they_would_alone(shards, monkeypatch):
+    first, reads, union_all = trainer(shards, epochs=1), [], training.union_all
+    other = Trainer(shards, first.recipe, F.array(F.lit(1)), 1, SCALER, tail_split(5, 2))
+    models = [run.with_recipe(replace(first.recipe, seed=seed)) for seed in range(3) for run in (first, other)]
+    alone = [model.fit() for model in models]
+
+    def recording(frames):
+        reads.append(list(frames))
+        return union_all(reads[-1])
+
+    monkeypatch.setattr(training, "union_all", recording)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    fits = fit_together(models, [None] * len(models))
+    assert set(map(len, reads)) == {2}
+    assert all(np.array_equal(fit.weights, expected.weights) for fit, expected in zip(fits, alone))
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
