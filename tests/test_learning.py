@@ -160,6 +160,21 @@ def test_models_on_the_same_samples_share_their_reads_and_end_as_they_would_alon
     assert all(np.array_equal(fit.weights, expected.weights) for fit, expected in zip(fits, alone))
 
 
+def test_a_twelve_week_batch_needs_only_small_products_whose_results_fit_the_cache(monkeypatch):
+    network, products, matmul = MULTI_HORIZON.network(42), [], np.matmul
+
+    def recording(left, right, out):
+        products.append((math.prod(left.shape[-2:]) * right.shape[-1], out.nbytes))
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", recording)
+    layers = Layers(network, network.initial_weights(1))
+    layers.backward(layers.forward(np.ones((MULTI_HORIZON.batch_size, MULTI_HORIZON.lookback, 42), np.float32)))
+    multiplications, result_bytes = map(max, zip(*products))
+    assert multiplications <= 10**6
+    assert result_bytes <= 2**18
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
