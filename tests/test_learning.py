@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
@@ -56,6 +59,16 @@ def legs_run(monkeypatch) -> list[tuple[dict, dict]]:
     return jobs
 
 
+@pytest.fixture
+def task(shards) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
+    """A packed shard, and the outcomes of a first leg that runs on it in this process as they are read."""
+    run = trainer(shards)
+    leg = next(run.legs(None))
+    (batch,) = run.packed.withColumn("models", F.lit([0])).limit(1).toArrow().to_batches()
+    yield batch, tasks.run_legs(iter([batch]), {0: leg}, {0: SimpleNamespace(value=leg.state)})
+    gc.unfreeze()
+
+
 def trainer(shards: Shards, **changes) -> Trainer:
     return Trainer(
         shards, replace(TINY, **changes), SCALER.vector(), 1, SCALER, tail_split(TINY.lookback, TINY.horizon)
@@ -175,6 +188,14 @@ def test_a_twelve_week_batch_needs_only_small_products_whose_results_fit_the_cac
     assert result_bytes <= 2**18
 
 
+def test_the_garbage_collection_after_a_task_does_not_visit_the_libraries(task):
+    (batch, outcomes), before = task, len(gc.get_objects())
+    (outcome,) = outcomes
+    assert outcome["trained"] == batch["n_train"]
+    assert len(gc.get_objects()) < before / 10
+    assert gc.isenabled()
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
