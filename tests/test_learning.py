@@ -196,6 +196,24 @@ def test_the_garbage_collection_after_a_task_does_not_visit_the_libraries(task):
     assert gc.isenabled()
 
 
+def test_scoring_keeps_no_past_gates_and_predicts_as_a_learning_network_does(monkeypatch):
+    network, sizes, allocate = MULTI_HORIZON.network(42), [], pa.allocate_buffer
+    weights = network.initial_weights(1)
+    x = np.random.default_rng(0).normal(size=(70, MULTI_HORIZON.lookback, 42)).astype(np.float32)
+
+    def recording(size):
+        sizes.append(size)
+        return allocate(size)
+
+    monkeypatch.setattr(pa, "allocate_buffer", recording)
+    learning = Layers(network, weights.astype(np.float64))
+    expected = np.vstack([learning.forward(part) for part in np.split(x, [32, 64])]).astype(np.float32)
+    learning_bytes = sum(sizes)
+    sizes.clear()
+    assert tasks.score_windows(network, weights, pa.array(x.tolist())).to_pylist() == expected.tolist()
+    assert sum(sizes) < learning_bytes / 2
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
