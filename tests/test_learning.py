@@ -214,6 +214,24 @@ def test_scoring_keeps_no_past_gates_and_predicts_as_a_learning_network_does(mon
     assert sum(sizes) < learning_bytes / 2
 
 
+def test_a_long_validation_runs_beside_the_training_and_ends_alike(shards, monkeypatch):
+    run, collected, to_arrow = trainer(shards, epochs=2), [], type(shards.rows).toArrow
+    in_turn = run.fit()
+
+    def recording(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(shards.rows), "toArrow", recording)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", shards.count + 1)
+    monkeypatch.setattr(Trainer, "sample_cost", 10**9)
+    beside = run.fit()
+    assert [table.num_rows for table in collected] == [shards.count, 2 * shards.count, shards.count]
+    assert all(bool(row["trained"]) != bool(row["validated"]) for row in collected[1].to_pylist())
+    assert beside.history == in_turn.history
+    assert np.array_equal(beside.weights, in_turn.weights)
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
