@@ -232,6 +232,25 @@ def test_a_long_validation_runs_beside_the_training_and_ends_alike(shards, monke
     assert np.array_equal(beside.weights, in_turn.weights)
 
 
+def test_a_task_cuts_its_windows_from_the_batch_that_it_received(task, monkeypatch):
+    (batch, outcomes), sources, cut = task, [], tasks._Shard._cut
+
+    def recording(shard, starts):
+        sources.append(shard._features)
+        return cut(shard, starts)
+
+    monkeypatch.setattr(tasks._Shard, "_cut", recording)
+    list(outcomes)
+    assert np.shares_memory(sources[0], np.frombuffer(batch["features"].buffers()[-1], np.uint8))
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+@pytest.mark.parametrize("contents", [[b"abcd", b"", b"efghijkl"], [b""]])
+def test_each_shard_of_a_batch_gets_its_own_content(kind, contents):
+    column = pa.array([b"", *contents, *contents], kind).slice(1 + len(contents))
+    assert [bytes(tasks._cell(column, index)) for index in range(len(column))] == contents
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
