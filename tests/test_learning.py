@@ -26,6 +26,7 @@ from episeries.operators.scaling import Scaler
 from episeries.operators.series import with_position
 from episeries.operators.splits import VALIDATION, tail_split
 from episeries.operators.windows import chosen_samples
+from episeries.plans.tuning import DEFAULT_SETTINGS
 from tests.support import frame, tuples, week
 
 TINY = Recipe(
@@ -251,6 +252,21 @@ def test_each_shard_of_a_batch_gets_its_own_content(kind, contents):
     assert [bytes(tasks._cell(column, index)) for index in range(len(column))] == contents
 
 
+def test_a_small_layer_needs_no_stacked_products_and_has_the_gradient_of_its_uneven_parts(monkeypatch):
+    recipe, dimensions, matmul = DEFAULT_SETTINGS.recipe(), [], np.matmul
+    layers = Layers(recipe.network(4), recipe.network(4).initial_weights(1).astype(np.float64))
+    x = np.random.default_rng(0).normal(size=(recipe.batch_size, recipe.lookback, 4))
+    few, rest = (layers.backward(layers.forward(part)).copy() for part in (x[:5], x[5:]))
+
+    def recording(left, right, out):
+        dimensions.append(left.ndim)
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", recording)
+    np.testing.assert_allclose(layers.backward(layers.forward(x)), few + rest, atol=1e-10)
+    assert dimensions == [2] * (recipe.lookback - 1)
+
+
 def test_shards_stay_small_however_large_the_table():
     assert all(rows / shard_count(rows) <= MAX_SHARD_ROWS for rows in (0, 10, 10**5, 10**7, 10**12))
 
